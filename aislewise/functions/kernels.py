@@ -1,4 +1,4 @@
-"""The dense linear algebra that Spark tasks apply to blocks of bounded size."""
+"""Moving vectors between Arrow and NumPy, and ranking one tile of bounded size inside a task."""
 
 import sys
 from collections.abc import Iterator
@@ -12,7 +12,6 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _SCORES_PER_SLAB = 1 << 19
-_SYSTEMS_PER_SLAB = 1024
 
 # Up to this list length, taking the maximum repeatedly is cheaper than sorting.
 _SHALLOW_DEPTH = 64
@@ -91,32 +90,3 @@ def rank_tile(tile: pa.Table, decimals: int | None) -> Iterator[pa.RecordBatch]:
             [query_ids.take(rows), ranks, item_ids.take(columns), scores, depths[rows]],
             names=["query", "rank", "item", "score", "depth"],
         )
-
-
-def solve_sums(
-    sums: np.ndarray, counts: np.ndarray, gram: np.ndarray, regularization: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """The loss-minimising vector of each target, and its share of the loss.
-
-    ``sums[t]`` is the sum of ``x [x, 1]`` over the vectors x of the target's partners, ``gram`` the
-    sum of ``x x`` over all vectors. A partner weighs 2 and aims at 1, any other weighs 1 and aims at 0.
-    """
-    matrices = sums[:, :, :-1] + gram
-    np.einsum("tii->ti", matrices)[...] += regularization * counts[:, None]
-    right_sides = 2 * sums[:, :, -1:]
-    vectors = np.linalg.solve(matrices, right_sides)
-    return vectors[:, :, 0], 2 * counts - (vectors * right_sides).sum(axis=(1, 2))
-
-
-def partner_sums(links: pa.Table, partners: pa.Table) -> Iterator[tuple[np.ndarray, int, np.ndarray]]:
-    """Yield, for slabs of targets with equally many links here: a link of each, that number, their sums."""
-    vectors = np.pad(to_matrix(partners["features"]), ((0, 0), (0, 1)), constant_values=1.0)
-    partner_of_link = pc.index_in(links["partner"], partners["partner"].combine_chunks()).to_numpy()
-    targets = links["target"].to_numpy()
-    by_target = np.argsort(targets, kind="stable")
-    _, starts, sizes = np.unique(targets[by_target], return_index=True, return_counts=True)
-    for size in np.unique(sizes):
-        alike = starts[sizes == size]
-        for slab in np.split(alike, range(_SYSTEMS_PER_SLAB, len(alike), _SYSTEMS_PER_SLAB)):
-            stacked = vectors[partner_of_link[by_target[slab[:, None] + np.arange(size)]]]
-            yield by_target[slab], size, stacked[:, :, :-1].transpose(0, 2, 1) @ stacked

@@ -6,6 +6,7 @@ number of interactions (Hu, Koren and Volinsky, 2008).
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,8 +20,8 @@ from aislewise.functions.kernels import to_matrix
 from aislewise.functions.vectors import dot
 from aislewise.operators.dictionary import assign_product_ids, encode_ratings
 from aislewise.operators.interactions import products_per_user, users_per_product
-from aislewise.operators.least_squares import LINKS_PER_BLOCK, SideSolver, gram_matrix
-from aislewise.runtime.scratch import materialize, materialize_measured
+from aislewise.operators.least_squares import LINKS_PER_BLOCK, ProductSide, UserBlocks, gram_matrix
+from aislewise.runtime.scratch import discard, materialize, materialize_counted, materialize_measured
 from aislewise.runtime.session import run_together
 from aislewise.settings import FactorSettings
 
@@ -82,32 +83,35 @@ class TrainingSet:
         return self.products.select(F.col("product_id").alias("id"), features.alias("features"))
 
 
-class AlternatingSolver:
-    """Exact alternating least squares from given product vectors, with hot users and products split."""
-
-    def __init__(self, training: TrainingSet, regularization: float, links_per_block: int = LINKS_PER_BLOCK):
-        def side(target: str, partner: str) -> SideSolver:
-            links = training.ratings.select(target, partner).toDF("target", "partner")
-            return SideSolver(links, regularization, links_per_block)
-
-        self._training = training
-        self._users, self._products = run_together(
-            training.spark, [lambda: side("user_id", "product_id"), lambda: side("product_id", "user_id")]
-        )
+def alternate(
+    training: TrainingSet,
+    start: DataFrame,
+    settings: FactorSettings = FactorSettings(),
+    n_done: int = 0,
+    after_iteration: Callable[[DataFrame, float], None] | None = None,
+    links_per_block: int = LINKS_PER_BLOCK,
+) -> FactorModel:
+    """Exact alternating least squares from the product vectors ``start``, as of iteration ``n_done``.
 
-    def run(self, start: DataFrame, n_iterations: int) -> tuple[FactorModel, list[float]]:
-        """Solve for users and then products, repeatedly; return the model and the loss after each time."""
-        vectors = materialize(start)
-        gram, losses, spent = gram_matrix(vectors), [], ()
-        for _ in range(n_iterations):
-            users = self._users.solve(vectors, gram)
-            products = self._products.solve(users.vectors, users.gram())
-            vectors, gram = products.vectors, products.gram()
-            losses.append(products.loss + users.penalty)
-            for solution in spent:
-                solution.discard()
-            spent = users, products
-        return self._training.model(users.vectors, products.vectors), losses
+    ``after_iteration`` is told the product vectors and the loss each time they have been solved.
+    """
+    links, n_links = training.ratings, training.n_ratings
+    blocks, products = run_together(
+        training.spark,
+        [
+            lambda: UserBlocks(links, n_links, settings.n_factors, settings.regularization, links_per_block),
+            lambda: ProductSide.of(start),
+        ],
+    )
+    previous = None
+    for _ in range(n_done, settings.n_iterations):
+        if previous:
+            discard(previous.vectors)
+        previous = products
+        products, loss = blocks.iterate(previous)
+        if after_iteration:
+            after_iteration(products.vectors, loss)
+    return training.model(blocks.solve_users(previous or products), products.vectors.select("id", "features"))
 
 
 def fit(
@@ -116,8 +120,7 @@ def fit(
     """Train from a random start: with MLlib where its tasks are sure to fit, else with split hot keys."""
     n_blocks = math.ceil(training.n_ratings / MLLIB_RATINGS_PER_BLOCK)
     if training.max_degree > max_degree or not 0 < n_blocks <= MLLIB_MAX_BLOCKS:
-        solver = AlternatingSolver(training, settings.regularization)
-        return solver.run(training.random_start(settings), settings.n_iterations)[0]
+        return alternate(training, training.random_start(settings), settings)
 
     cores = min(training.spark.sparkContext.defaultParallelism, MLLIB_MAX_BLOCKS)
     # Blocks are chosen by id modulo their number; a prime spreads ids that follow a pattern.
@@ -148,15 +151,15 @@ class FoldIn:
 
     def __init__(self, product_vectors: DataFrame, regularization: float = FactorSettings.regularization):
         keyed = product_vectors.select("product", "features", F.monotonically_increasing_id().alias("id"))
-        self._products = materialize(keyed)
-        self._gram = gram_matrix(self._products)
+        self._products = ProductSide.of(keyed)
         self._regularization = regularization
 
     def user_vectors(self, interactions: DataFrame) -> DataFrame:
         """``(user_id, features)`` for each user who has at least one product with a vector."""
-        links = interactions.join(self._products, "product").select("user_id", "id").toDF("target", "partner")
-        solver = SideSolver(materialize(links), self._regularization)
-        return solver.solve(self._products, self._gram).vectors.toDF("user_id", "features")
+        known = interactions.join(self._products.vectors, "product")
+        links, n_links = materialize_counted(known.select("user_id", F.col("id").alias("product_id")))
+        blocks = UserBlocks(links, n_links, len(self._products.gram), self._regularization)
+        return materialize(blocks.solve_users(self._products).toDF("user_id", "features"))
 
 
 def loss_per_user(model: FactorModel, interactions: DataFrame) -> DataFrame:

@@ -1,15 +1,17 @@
-"""One half of an alternating-least-squares iteration: the best vectors of one side, given the other.
+"""Least-squares steps for what MLlib's ALS does not offer: given start vectors, and very hot keys.
 
-This is what MLlib's ALS does not offer: starting from given vectors, solving for some users only, and
-coping with a product that most users have. The side being solved are the *targets*, the other side
-their *partners*. A target's solution depends on its partners only through sums of fixed size, so a
-target with very many links is spread over blocks, and only those sums are brought together.
+Users are hashed into blocks of bounded size. One iteration is one Spark plan with two grouped steps:
 
-Vectors are ``(id, features)`` with integer ids; links are ``(target, partner)``.
+1. A user block receives the vectors of its products, solves its users, and condenses their vectors into
+   evidence of bounded size per product. User vectors, by far the larger side, are never shuffled.
+2. A product block merges the evidence from all user blocks and solves its products.
+
+A best-seller thus costs one small matrix per user block. A crawler's products are cut into parts that
+lie in different blocks; such users are solved beforehand, from the condensed evidence of their parts.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,26 +19,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aislewise.functions.evidence import EVIDENCE_COLUMNS, Evidence, with_ones
 from aislewise.functions.hashing import bucket
-from aislewise.functions.kernels import partner_sums, solve_sums, to_lists, to_matrix
-from aislewise.operators.joins import skew_join
-from aislewise.runtime.scratch import discard, materialize, materialize_measured
-
-LINKS_PER_BLOCK = 400_000
-
-# A block yields three kinds of row: solved targets (features), the sums of targets that continue in
-# other blocks (id and sums), and the Gram matrix of the vectors it solved (sums alone).
-_BLOCK_ROWS = "id BIGINT, n BIGINT, features ARRAY<DOUBLE>, loss DOUBLE, weight DOUBLE, sums ARRAY<DOUBLE>"
-_BLOCK_SCHEMA = pa.schema(
-    {
-        "id": pa.int64(),
-        "n": pa.int64(),
-        "features": pa.list_(pa.float64()),
-        "loss": pa.float64(),
-        "weight": pa.float64(),
-        "sums": pa.list_(pa.float64()),
-    }
-)
+from aislewise.functions.kernels import to_lists, to_matrix
+from aislewise.runtime.scratch import materialize, materialize_counted, materialize_measured
+
+LINKS_PER_BLOCK = 1_000_000
+
+# Small inputs get smaller blocks, down to this size, so that all cores have work.
+_MIN_LINKS_PER_BLOCK = 25_000
+
+# Up to this many blocks report their Gram matrices with the write, which saves a job per iteration.
+_MAX_REPORTING_BLOCKS = 256
+
+# An imaginary product that every user has. Its evidence gives the Gram matrix of all users.
+_EVERYONE = -1
+
+_VECTORS = "id BIGINT, features ARRAY<DOUBLE>"
 
 
 def gram_matrix(vectors: DataFrame) -> np.ndarray:
@@ -47,125 +46,146 @@ def gram_matrix(vectors: DataFrame) -> np.ndarray:
             matrix = to_matrix(batch["features"])
             yield pa.record_batch({"sums": to_lists((matrix.T @ matrix)[None])})
 
-    return _add_matrices(vectors.select("features").mapInArrow(partial_sums, "sums ARRAY<DOUBLE>"))
-
-
-def _add_matrices(rows: DataFrame) -> np.ndarray:
-    """Add flattened square matrices on the cluster, and collect only the cells of the total."""
-    cells = sorted(rows.select(F.posexplode("sums")).groupBy("pos").agg(F.sum("col")).collect())
+    parts = vectors.select("features").mapInArrow(partial_sums, "sums ARRAY<DOUBLE>")
+    cells = sorted(parts.select(F.posexplode("sums")).groupBy("pos").agg(F.sum("col")).collect())
     width = math.isqrt(len(cells))
     return np.array([value for _, value in cells]).reshape(width, width)
 
 
 @dataclass(frozen=True)
-class Solution:
-    """The solved side. ``loss`` leaves out only the other side's ``penalty`` for vector lengths."""
-
-    parts: tuple[DataFrame, ...]
-    loss: float
-    penalty: float
+class ProductSide:
+    """Written product vectors ``(id, features)``, with non-negative ids, and their Gram matrix."""
 
-    @property
-    def _rows(self) -> DataFrame:
-        first, *more = self.parts
-        return first.unionByName(*more) if more else first
+    vectors: DataFrame
+    gram: np.ndarray
 
-    @property
-    def vectors(self) -> DataFrame:
-        return self._rows.where(F.col("features").isNotNull()).select("id", "features")
+    @classmethod
+    def of(cls, vectors: DataFrame) -> "ProductSide":
+        written = materialize(vectors)
+        return cls(written, gram_matrix(written))
 
-    def gram(self) -> np.ndarray:
-        """Equal to ``gram_matrix(self.vectors)``, without reading the vectors again."""
-        return _add_matrices(self._rows.where(F.col("id").isNull()))
 
-    def discard(self) -> None:
-        for part in self.parts:
-            discard(part)
+class UserBlocks:
+    """``n_links`` rows of ``(user_id, product_id)``, laid out once and then solved any number of times."""
 
+    def __init__(
+        self,
+        links: DataFrame,
+        n_links: int,
+        n_factors: int,
+        regularization: float,
+        links_per_block: int = LINKS_PER_BLOCK,
+    ):
+        cores = links.sparkSession.sparkContext.defaultParallelism
 
-class SideSolver:
-    """The links of one side, laid out once in blocks of bounded size and then solved any number of times."""
+        def blocks_for(n_rows: int) -> int:
+            return max(1, math.ceil(n_rows / links_per_block), min(cores, n_rows // _MIN_LINKS_PER_BLOCK))
 
-    def __init__(self, links: DataFrame, regularization: float, links_per_block: int = LINKS_PER_BLOCK):
-        links = links.select(F.col("target").cast("bigint"), F.col("partner").cast("bigint"))
-        degrees, measured = materialize_measured(
-            links.groupBy("target").agg(F.count("*").alias("n")), total=F.sum("n"), most=F.max("n")
-        )
-        n_links, links_per_part = measured["total"] or 0, max(1, links_per_block // 8)
-        cores = links.sparkSession.sparkContext.defaultParallelism
-        self._n_blocks = max(1, math.ceil(n_links / links_per_block), min(cores, n_links // 10_000))
-        self._has_split_targets = (measured["most"] or 0) > links_per_part
+        self._n_factors = n_factors
         self._regularization = regularization
-
-        # The hottest targets reach every block anyway. Placing their links by partner means that a
-        # user's vector travels once for all the best-sellers they viewed.
-        everywhere = F.col("n") > max(links_per_part, 32 * self._n_blocks)
-        part = bucket(F.ceil(F.col("n") / links_per_part), "partner")
-        block = F.when(everywhere, bucket(self._n_blocks, "partner")).otherwise(
-            bucket(self._n_blocks, "target", part)
+        self._n_user_blocks = blocks_for(n_links)
+
+        part_size = max(1, links_per_block // 8)
+        sizes = links.groupBy("user_id").agg(F.count("*").alias("whole_size"))
+        split_users, self._n_split_users = materialize_counted(sizes.where(F.col("whole_size") > part_size))
+        part = bucket(F.ceil(F.col("whole_size") / part_size), "product_id")
+        self._baskets = materialize(
+            links.join(split_users, "user_id", "left")
+            .groupBy(F.col("user_id").alias("id"), "whole_size", part.alias("part"))
+            .agg(F.collect_list(F.col("product_id").cast("bigint")).alias("products"))
+            .withColumn("block", bucket(self._n_user_blocks, "id", "part"))
         )
-        self._links = materialize(skew_join(links, degrees, ["target"]).withColumn("block", block))
-        self._routes = materialize(self._links.select("block", "partner").distinct())
-
-    def solve(self, partners: DataFrame, gram: np.ndarray) -> Solution:
-        """Solve for all targets, given vectors for all their ``partners`` and the other side's ``gram``."""
-        solve_block, finish_target = _block_functions(gram, self._regularization)
-        vectors = partners.select(F.col("id").alias("partner"), "features")
-        links, needed = (
-            rows.repartitionById(self._n_blocks, "block").groupBy("block")
-            for rows in (self._links, self._routes.join(vectors, "partner"))
+        routes = self._baskets.select("block", F.explode("products").alias("id")).groupBy("block", "id").count()
+        evidence_rows = F.sum(F.least("count", F.lit(n_factors + 1)))
+        self._routes, measured = materialize_measured(routes, evidence_rows=evidence_rows)
+        self._n_product_blocks = blocks_for(measured["evidence_rows"] or 0)
+
+    def solve_users(self, products: ProductSide) -> DataFrame:
+        """``(id, features)``: every user's best vector, given the products'."""
+        gram, regularization = products.gram, self._regularization
+
+        def solve(baskets: pa.Table, vectors: pa.Table) -> pa.Table:
+            users = Evidence.of_baskets(baskets, vectors)
+            return pa.table({"id": users.ids, "features": to_lists(users.solve(gram, regularization))})
+
+        solved = self._per_block(self._baskets.where("whole_size IS NULL"), products, solve, _VECTORS)
+        return solved.unionByName(self._solve_split_users(products)) if self._n_split_users else solved
+
+    def iterate(self, products: ProductSide) -> tuple[ProductSide, float]:
+        """Solve the users and then the products; return the new product vectors and the model's loss."""
+        n_factors, regularization, n_blocks = self._n_factors, self._regularization, self._n_product_blocks
+
+        def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            user_gram, evidence = Evidence.of_batches(batches, n_factors).split_off_first()
+            vectors = evidence.solve(user_gram, regularization)
+            # The block's two totals ride on its first row.
+            blanks = [None] * (len(vectors) - 1)
+            yield pa.record_batch(
+                {
+                    "id": evidence.ids,
+                    "features": to_lists(vectors),
+                    "loss": [evidence.loss(vectors, regularization), *blanks],
+                    "gram": [(vectors.T @ vectors).ravel(), *blanks],
+                }
+            )
+
+        everywhere, own = F.sequence(F.lit(0), F.lit(n_blocks - 1)), F.array(bucket(n_blocks, "id"))
+        solved = (
+            self._product_evidence(products)
+            .withColumn("block", F.explode(F.when(F.col("id") == _EVERYONE, everywhere).otherwise(own)))
+            .repartitionById(n_blocks, "block")
+            .groupBy("block")
+            .applyInArrow(solve, f"{_VECTORS}, loss DOUBLE, gram ARRAY<DOUBLE>")
         )
-        parts = [_store(links.cogroup(needed).applyInArrow(solve_block, _BLOCK_ROWS))]
-        if self._has_split_targets:
-            unfinished = parts[0][0].select("id", "n", "sums").dropna()
-            parts.append(_store(unfinished.groupBy("id").applyInArrow(finish_target, _BLOCK_ROWS)))
-        return Solution(
-            parts=tuple(rows for rows, _ in parts),
-            loss=sum(measured["loss"] or 0.0 for _, measured in parts),
-            penalty=self._regularization * sum(measured["weight"] or 0.0 for _, measured in parts),
+        if n_blocks <= _MAX_REPORTING_BLOCKS:
+            vectors, measured = materialize_measured(solved, loss=F.sum("loss"), grams=F.collect_list("gram"))
+            gram = np.reshape(measured["grams"], (-1, n_factors, n_factors)).sum(axis=0)
+        else:
+            vectors, measured = materialize_measured(solved, loss=F.sum("loss"))
+            gram = gram_matrix(vectors)
+        return ProductSide(vectors, gram), measured["loss"] or 0.0
+
+    def _product_evidence(self, products: ProductSide) -> DataFrame:
+        """Per user block, what its freshly solved users say about each of its products."""
+        gram, regularization = products.gram, self._regularization
+
+        def solve_and_condense(baskets: pa.Table, vectors: pa.Table) -> pa.Table:
+            users = Evidence.of_baskets(baskets, vectors)
+            solved, shares = users.solve(gram, regularization), np.ones(len(baskets))
+            is_part = baskets["whole_size"].is_valid().to_numpy()
+            if is_part.any():
+                solved[is_part] = to_matrix(baskets["features"].drop_null())
+                shares[is_part] = users.sizes[is_part] / baskets["whole_size"].drop_null().to_numpy()
+            rows, places = with_ones(solved), np.arange(len(baskets))
+            linked = Evidence.of_links(vectors["id"].to_numpy()[users.picks], np.repeat(places, users.sizes), rows)
+            # Weighted so that the parts of a split user together count once.
+            everyone = Evidence.of_links(np.full(len(baskets), _EVERYONE), places, rows * np.sqrt(shares)[:, None])
+            return pa.Table.from_batches([linked.condensed(), everyone.condensed()])
+
+        baskets = self._baskets
+        if self._n_split_users:
+            baskets = baskets.join(self._solve_split_users(products), "id", "left")
+        return self._per_block(baskets, products, solve_and_condense, EVIDENCE_COLUMNS)
+
+    def _solve_split_users(self, products: ProductSide) -> DataFrame:
+        gram, regularization = products.gram, self._regularization
+
+        def condense(baskets: pa.Table, vectors: pa.Table) -> pa.Table:
+            return pa.table(Evidence.of_baskets(baskets, vectors).condensed())
+
+        def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            user = Evidence.of_batches(batches, len(gram))
+            yield pa.record_batch({"id": user.ids, "features": to_lists(user.solve(gram, regularization))})
+
+        parts = self._per_block(self._baskets.where("whole_size IS NOT NULL"), products, condense, EVIDENCE_COLUMNS)
+        return materialize(parts.groupBy("id").applyInArrow(solve, _VECTORS))
+
+    def _per_block(
+        self, baskets: DataFrame, products: ProductSide, task: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+    ) -> DataFrame:
+        """Apply ``task`` to each block's baskets and the vectors of the products in that block."""
+        needed = self._routes.join(products.vectors, "id").select("block", "id", "features")
+        left, right = (
+            rows.repartitionById(self._n_user_blocks, "block").groupBy("block") for rows in (baskets, needed)
         )
-
-
-def _store(block_rows: DataFrame) -> tuple[DataFrame, dict[str, float | None]]:
-    return materialize_measured(block_rows, loss=F.sum("loss"), weight=F.sum("weight"))
-
-
-def _block_functions(gram: np.ndarray, regularization: float):
-    """The two task functions: one solves a block, the other a target that was spread over blocks."""
-
-    def rows(**columns) -> pa.RecordBatch:
-        size = len(next(iter(columns.values())))
-        return pa.record_batch(
-            [columns.get(column.name, pa.nulls(size, column.type)) for column in _BLOCK_SCHEMA],
-            schema=_BLOCK_SCHEMA,
-        )
-
-    def solved(ids: np.ndarray, counts: np.ndarray, sums: np.ndarray) -> tuple[pa.RecordBatch, np.ndarray]:
-        vectors, losses = solve_sums(sums, counts, gram, regularization)
-        weights = counts * np.square(vectors).sum(axis=1)
-        batch = rows(id=ids, n=counts, features=to_lists(vectors), loss=losses, weight=weights)
-        return batch, vectors.T @ vectors
-
-    def solve_block(links: pa.Table, partners: pa.Table) -> pa.Table:
-        targets, counts = links["target"].to_numpy(), links["n"].to_numpy()
-        batches, own_gram = [], np.zeros_like(gram)
-        for link, n_here, sums in partner_sums(links, partners):
-            split = counts[link] > n_here
-            if split.any():
-                batches.append(rows(id=targets[link[split]], n=counts[link[split]], sums=to_lists(sums[split])))
-                link, sums = link[~split], sums[~split]
-            batch, slab_gram = solved(targets[link], counts[link], sums)
-            batches.append(batch)
-            own_gram += slab_gram
-        return pa.Table.from_batches([*batches, rows(sums=to_lists(own_gram[None]))]).combine_chunks()
-
-    def finish_target(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((1, len(gram), len(gram) + 1))
-        for batch in batches:
-            sums += to_matrix(batch["sums"]).sum(axis=0).reshape(sums.shape)
-            target, count = batch["id"][:1].to_numpy(), batch["n"][:1].to_numpy()
-        batch, own_gram = solved(target, count, sums)
-        yield batch
-        yield rows(sums=to_lists(own_gram[None]))
-
-    return solve_block, finish_target
+        return left.cogroup(right).applyInArrow(task, schema)

@@ -15,6 +15,7 @@ Queries are ``(query, features, depth)``, items ``(item, features)``, exclusions
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import accumulate
 
 import pyarrow as pa
@@ -26,6 +27,7 @@ from aislewise.functions.kernels import rank_tile
 from aislewise.functions.vectors import norm
 from aislewise.operators.ranking import top_per_group
 from aislewise.runtime.scratch import materialize, materialize_counted, materialize_measured
+from aislewise.runtime.session import run_together
 
 # Vector lengths are sorted into bands, this many to a doubling. Zero vectors get the lowest band.
 _BANDS_PER_DOUBLING = 4
@@ -67,12 +69,13 @@ def best_matches(
 
     Ties go to the smaller item. With ``decimals``, scores are compared at that precision.
     """
-    queries, measured = materialize_measured(
-        queries.where(F.col("depth") > 0), n=F.count("*"), deepest=F.max("depth")
+    band = F.greatest(F.ceil(_BANDS_PER_DOUBLING * F.log2(norm("features"))), F.lit(_LOWEST_BAND))
+    write_queries = partial(materialize_measured, queries.where("depth > 0"), n=F.count("*"), deepest=F.max("depth"))
+    (queries, measured), band_sizes = run_together(
+        queries.sparkSession, [write_queries, items.groupBy(band).count().collect]
     )
     n_open, deepest = measured["n"], measured["deepest"] or 0
-    band = F.greatest(F.ceil(_BANDS_PER_DOUBLING * F.log2(norm("features"))), F.lit(_LOWEST_BAND))
-    tiers = _tiers(items.groupBy(band).count().collect(), tile.items)
+    tiers = _tiers(band_sizes, tile.items)
     if len(tiers) == 1:
         return match_in_groups(queries, items, excluded, [(n_open, tiers[0].n_items)], deepest, decimals, tile)
 

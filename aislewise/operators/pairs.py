@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from aislewise.functions.hashing import bucket
 from aislewise.operators.joins import skew_join
-from aislewise.runtime.scratch import materialize, materialize_counted, materialize_measured
+from aislewise.runtime.scratch import materialize, materialize_counted
 
 MAX_BASKET = 256
 
@@ -105,44 +105,51 @@ def join_in_tiles(left: DataFrame, right: DataFrame, tile_side: int = MAX_BASKET
 
 
 def add_heavy_users(
-    counts: DataFrame, heavy: DataFrame, threshold: int, wanted: Column, max_basket: int = MAX_BASKET
+    counts: DataFrame, heavy: DataFrame, n_heavy: int, threshold: int, wanted: Column, max_basket: int = MAX_BASKET
 ) -> DataFrame:
-    """Add the heavy users' ``(user_id, item)`` rows to all other users' ``(a, b, n)`` counts.
+    """Add the ``(user_id, item)`` rows of ``n_heavy`` users to all other users' ``(a, b, n)`` counts.
 
-    Returns exactly the pairs whose total exceeds ``threshold``. ``heavy`` is read several times.
+    Returns exactly the pairs whose total exceeds ``threshold``.
     """
-    reach, measured = materialize_measured(
-        heavy.groupBy("item").agg(F.count("*").alias("reach")), most=F.max("reach")
-    )
-    if measured["most"] is None:
-        return counts.where(F.col("n") > threshold)
+    candidates = counts.where(F.col("n") > threshold - n_heavy)
+    if not n_heavy:
+        return candidates
+
+    heavy = materialize(heavy)
+    reach = heavy.groupBy("item").agg(F.count("*").alias("reach"))
+    parts = _look_up_heavy_users(candidates, heavy, reach, threshold)
+    if n_heavy > threshold:
+        crowded = skew_join(heavy, reach.where(F.col("reach") > threshold), ["item"], "left_semi")
+        firsts, seconds = crowded.withColumnRenamed("item", "a"), crowded.withColumnRenamed("item", "b")
+        met = join_in_tiles(firsts, seconds, max_basket).where(wanted)
+        parts = parts.unionByName(met.selectExpr("a", "b", "0L AS n", "1 AS hit"))
+    totals = parts.groupBy("a", "b").agg(F.expr("max(n) + count(hit) AS n"))
+    return totals.where(F.col("n") > threshold)
 
-    a_is_rarer = F.col("reach_a") <= F.col("reach_b")
-    candidates = materialize(
-        counts.where(F.col("n") + measured["most"] > threshold)
-        .join(reach.toDF("a", "reach_a"), "a", "left")
+
+def _look_up_heavy_users(counts: DataFrame, heavy: DataFrame, reach: DataFrame, threshold: int) -> DataFrame:
+    """``(a, b, n, hit)`` for the pairs that can still pass, with a hit for each heavy user who has both.
+
+    A pair is looked up from the end that has fewer heavy users, and not at all if both ends have more
+    than the threshold, since those are paired up anyway.
+    """
+    candidates = (
+        counts.join(reach.toDF("a", "reach_a"), "a", "left")
         .join(reach.toDF("b", "reach_b"), "b", "left")
         .fillna(0, ["reach_a", "reach_b"])
-        .select("a", "b", "n", a_is_rarer.alias("a_is_rarer"), F.least("reach_a", "reach_b").alias("gain"))
-        .where(F.col("n") + F.col("gain") > threshold)
-    )
-    rarer = F.when(F.col("a_is_rarer"), F.col("a")).otherwise(F.col("b"))
-    other = F.when(F.col("a_is_rarer"), F.col("b")).otherwise(F.col("a"))
-    found = (
-        candidates.where(F.col("gain").between(1, threshold))
-        .withColumn("item", rarer)
-        .join(heavy, "item")
-        .withColumn("item", other)
-        .join(heavy, ["user_id", "item"], "left_semi")
-        .select("a", "b")
+        .selectExpr(
+            "a",
+            "b",
+            "n",
+            "least(reach_a, reach_b) AS most_gained",
+            "if(reach_a <= reach_b, a, b) AS rarer",
+            "if(reach_a <= reach_b, b, a) AS other",
+        )
+        .where(f"n + most_gained > {threshold}")
     )
-    if measured["most"] > threshold:
-        crowded = heavy.join(reach.where(F.col("reach") > threshold), "item", "left_semi")
-        firsts, seconds = crowded.withColumnRenamed("item", "a"), crowded.withColumnRenamed("item", "b")
-        found = found.unionByName(join_in_tiles(firsts, seconds, max_basket).where(wanted).select("a", "b"))
-
-    parts = candidates.select("a", "b", "n").unionByName(found.withColumn("n", F.lit(1)))
-    return parts.groupBy("a", "b").agg(F.sum("n").alias("n")).where(F.col("n") > threshold)
+    has_rarer = candidates.join(heavy, F.expr(f"rarer = item AND most_gained <= {threshold}"), "left")
+    has_other = heavy.selectExpr("user_id", "item AS other", "1 AS hit")
+    return has_rarer.join(has_other, ["user_id", "other"], "left").select("a", "b", "n", "hit")
 
 
 def _count_members(members: DataFrame, threshold: int, wanted: Column, max_basket: int) -> DataFrame:
@@ -155,25 +162,17 @@ def _count_members(members: DataFrame, threshold: int, wanted: Column, max_baske
         .withColumn("item", 2 * F.monotonically_increasing_id() + F.col("side"))
     )
     baskets = members.join(items, ["product", "side"]).select("user_id", "item")
-    light, heavy = _split_off_heavy_users(baskets, max_basket) if n_items > max_basket else (baskets, None)
-    counts = count_small_baskets(light, wanted)
-    if heavy is None:
-        counts = counts.where(F.col("n") > threshold)
+    if n_items <= max_basket:
+        counts = count_small_baskets(baskets, wanted).where(F.col("n") > threshold)
     else:
-        counts = add_heavy_users(counts, heavy, threshold, wanted, max_basket)
+        sizes = baskets.groupBy("user_id").count()
+        heavy_users, n_heavy = materialize_counted(sizes.where(F.col("count") > max_basket))
+        light, heavy = (baskets.join(heavy_users, "user_id", how) for how in ("left_anti", "left_semi"))
+        counts = add_heavy_users(count_small_baskets(light, wanted), heavy, n_heavy, threshold, wanted, max_basket)
     ends = items.select("item", F.struct("product", "users"))
     return counts.join(ends.toDF("a", "first"), "a").join(ends.toDF("b", "second"), "b")
 
 
-def _split_off_heavy_users(baskets: DataFrame, max_basket: int) -> tuple[DataFrame, DataFrame | None]:
-    sizes = baskets.groupBy("user_id").count()
-    heavy_users, n_heavy = materialize_counted(sizes.where(F.col("count") > max_basket))
-    if not n_heavy:
-        return baskets, None
-    heavy = materialize(baskets.join(heavy_users, "user_id", "left_semi"))
-    return baskets.join(heavy_users, "user_id", "left_anti"), heavy
-
-
 def _flatten(pairs: DataFrame, end_a: Column, end_b: Column) -> DataFrame:
     return pairs.select(
         end_a["product"].alias("product_a"),

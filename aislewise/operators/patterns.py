@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.operators.interactions import users_per_product
@@ -101,16 +101,19 @@ def _baskets(interactions: DataFrame, frequent: DataFrame) -> DataFrame:
     return kept.groupBy("user_id").agg(F.sort_array(F.collect_list("product")).alias("basket"))
 
 
-def _containing(baskets: DataFrame, sets: DataFrame, items: str) -> DataFrame:
+def _containing(baskets: DataFrame, sets: DataFrame, items: str, max_size: int) -> DataFrame:
     """Join baskets to the sets they contain whole, by way of each set's ``rarest`` item."""
     met = baskets.withColumn("rarest", F.explode("basket")).join(sets, "rarest")
-    return met.where(F.forall(items, lambda item: F.array_contains("basket", item)))
+    # Written out item by item because that is compiled, and a lambda over the array is not.
+    tests = (f"array_contains(basket, get({items}, {place})) IS NOT FALSE" for place in range(max_size))
+    return met.where(" AND ".join(tests))
 
 
 def _apply_rules(rules: DataFrame, interactions: DataFrame) -> DataFrame:
     """One row per rule and user who has its whole antecedent, with ``has_consequent``."""
     products = rules.select(F.explode(F.array_append("antecedent", F.col("consequent"))).alias("product"))
-    met = _containing(_baskets(interactions, products), rules, "antecedent")
+    longest = rules.agg(F.max(F.size("antecedent"))).first()[0] or 1
+    met = _containing(_baskets(interactions, products), rules, "antecedent", longest)
     return met.withColumn("has_consequent", F.array_contains("basket", F.col("consequent")))
 
 
@@ -141,7 +144,7 @@ def _grow_levels(interactions: DataFrame, products: DataFrame, needed: int) -> D
             paired = _baskets(interactions, pairs.select(F.explode("items").alias("product")))
             baskets = materialize(paired.where(F.size("basket") > 2).groupBy("basket").count())
         candidates = _candidates(levels[-1], len(levels), pairs)
-        met = _containing(baskets.where(F.size("basket") > len(levels)), candidates, "items")
+        met = _containing(baskets.where(F.size("basket") > len(levels)), candidates, "items", len(levels) + 1)
         counted = met.groupBy("items").agg(F.sum("count").alias("freq"))
         level, n_sets = materialize_counted(counted.where(F.col("freq") >= needed))
         levels.append(level)
@@ -150,7 +153,7 @@ def _grow_levels(interactions: DataFrame, products: DataFrame, needed: int) -> D
 
 def _candidates(level: DataFrame, size: int, pairs: DataFrame) -> DataFrame:
     """Sets one item larger whose leading items, trailing items and two ends are all frequent."""
-    items: Column = F.col("items")
+    items = F.col("items")
     heads = level.select(items[0].alias("rarest"), F.slice(items, 2, size - 1).alias("middle"))
     tails = level.select(F.slice(items, 1, size - 1).alias("middle"), items[size - 1].alias("last"))
     ends = pairs.select(items[0].alias("rarest"), items[1].alias("last"))

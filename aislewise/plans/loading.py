@@ -4,6 +4,7 @@ Every step either happens whole or not at all, and changes nothing when it is re
 at any point, running the same job again is all the recovery there is.
 """
 
+from collections.abc import Callable
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -79,21 +80,22 @@ def append_extracts(extracted: DataFrame, folder: str) -> None:
 
 def upsert_load_lines(lines: DataFrame, warehouse: Warehouse, event_type: str = VIEW) -> None:
     """Add the new keys of bulk load lines to an event table and replace the rows they supersede."""
-    parsed = loads.parse_load_lines(lines)
-    warehouse.set_aside(loads.invalid_lines(parsed))
-    warehouse.events(event_type).upsert(loads.valid_rows(parsed))
+    _store_load_lines(loads.parse_load_lines(lines), warehouse, warehouse.events(event_type).upsert)
 
 
 def reload_from_lines(lines: DataFrame, warehouse: Warehouse, event_type: str = VIEW) -> None:
     """Make bulk load lines the whole content of an event table. Readers never see it empty in between."""
-    parsed = loads.parse_load_lines(lines)
-    warehouse.set_aside(loads.invalid_lines(parsed))
-    warehouse.events(event_type).reload(loads.valid_rows(parsed))
+    _store_load_lines(loads.parse_load_lines(lines), warehouse, warehouse.events(event_type).reload)
 
 
 def merge_load_cells(lines: DataFrame, warehouse: Warehouse, event_type: str = VIEW) -> None:
     """Merge bulk load lines cell by cell, so that a line with fewer fields leaves the other cells alone."""
-    parsed = loads.parse_load_lines(lines, min_fields=2)
-    warehouse.set_aside(loads.invalid_lines(parsed))
     table = warehouse.events(event_type)
-    table.replace(loads.merge_cells(table.read(), loads.valid_rows(parsed)))
+    parsed = loads.parse_load_lines(lines, min_fields=2)
+    _store_load_lines(parsed, warehouse, lambda rows: table.replace(loads.merge_cells(table.read(), rows)))
+
+
+def _store_load_lines(parsed: DataFrame, warehouse: Warehouse, store: Callable[[DataFrame], None]) -> None:
+    """Hand the valid lines to ``store`` as table rows, and quarantine the others."""
+    steps = [partial(store, loads.valid_rows(parsed)), partial(warehouse.set_aside, loads.invalid_lines(parsed))]
+    run_together(warehouse.spark, steps)

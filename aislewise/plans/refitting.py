@@ -1,12 +1,16 @@
 """Retraining from given product vectors, saved along the way so that a stopped run can go on."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aislewise.operators.factorization import AlternatingSolver, TrainingSet
+from aislewise.operators.factorization import TrainingSet, alternate
 from aislewise.runtime.scratch import scratch_scope
+from aislewise.runtime.session import run_together
 from aislewise.settings import FactorSettings
 from aislewise.sources.models import ModelStore
+from aislewise.sources.tables import Store
 
 
 def refit(
@@ -16,29 +20,28 @@ def refit(
     settings: FactorSettings = FactorSettings(),
     save_every: int = 5,
 ) -> list[float]:
-    """Train from ``product_vectors``, save the model in ``folder``, and return each iteration's loss.
+    """Train from ``product_vectors``, save the model in ``folder/model``, and return each iteration's loss.
 
-    Vectors are saved in double precision, so a resumed run ends where an unbroken one would have.
-    A saved state is taken up only if it stems from the same input and settings.
+    Progress is saved in double precision, so a resumed run ends where an unbroken one would have.
+    It is taken up only if it stems from the same input and settings.
     """
     spark = interactions.sparkSession
-    store = ModelStore(spark, folder, precision="DOUBLE")
-    product_vectors = product_vectors.select("product", "features")
-    run = f"{_fingerprint(interactions)} {_fingerprint(product_vectors)} {settings}"
-    saved = store.facts(store.newest()) if store.commits() else {}
+    progress = Store(spark, f"{folder}/progress", vectors="id BIGINT, features ARRAY<DOUBLE>")
+    inputs = interactions, product_vectors.select("product", "features")
+    run = " ".join([*run_together(spark, [partial(_fingerprint, rows) for rows in inputs]), str(settings)])
+    saved = progress.newest_facts()
     losses = saved["losses"] if saved.get("run") == run else []
-    if len(losses) == settings.n_iterations:
-        return losses
+
+    def note(vectors: DataFrame, loss: float) -> None:
+        losses.append(loss)
+        if len(losses) % save_every == 0 and len(losses) < settings.n_iterations:
+            progress.replace({"vectors": vectors}, run=run, losses=losses)
 
     with scratch_scope(spark):
         training = TrainingSet(interactions)
-        solver = AlternatingSolver(training, settings.regularization)
-        while len(losses) < settings.n_iterations:
-            start = training.start_from(store.load().products if losses else product_vectors, settings.n_factors)
-            with scratch_scope(spark):
-                model, further = solver.run(start, min(save_every, settings.n_iterations - len(losses)))
-                losses = losses + further
-                store.save(model, run=run, losses=losses)
+        start = progress.read("vectors") if losses else training.start_from(product_vectors, settings.n_factors)
+        model = alternate(training, start, settings, n_done=len(losses), after_iteration=note)
+        ModelStore(spark, f"{folder}/model").save(model, losses=losses)
     return losses
 
 

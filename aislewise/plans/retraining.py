@@ -62,7 +62,10 @@ def nightly(
     inbox, warehouse = Inbox(spark, log_folder, stamped), Warehouse(spark, tables)
     with _stamped_run(spark, output) as stamp:
         delivery = ingest_log(inbox, warehouse, keep_ledger=True)
-        _retrain(warehouse.events(VIEW).read(), output, settings, stamp)
+        views = warehouse.events(VIEW)
+        # Keys are resolved once here, instead of by each of the table's readers.
+        views.compact()
+        _retrain(views.read(), output, settings, stamp)
         inbox.archive(delivery, archive, stamp)
 
 
@@ -109,8 +112,7 @@ def result_lines(spark: SparkSession, output: str) -> DataFrame:
 def _stamped_run(spark: SparkSession, output: str) -> Iterator[str]:
     """The run's time stamp. A restart keeps that of the stopped run, and so does not export pairs twice."""
     journal = Store(spark, f"{output}/runs")
-    entries = journal.commits()
-    stamp = journal.facts(entries[-1]).get("started") if entries else None
+    stamp = journal.newest_facts().get("started")
     if stamp is None:
         stamp = ResultFiles(spark, output).unused_stamp()
         journal.append({}, started=stamp)

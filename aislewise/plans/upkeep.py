@@ -50,9 +50,8 @@ class PairCountStore:
     def __init__(self, spark: SparkSession, path: str, max_basket: int | None = None):
         self._store = Store(spark, path, interactions=INTERACTIONS, counts=PAIR_COUNTS, heavy=INTERACTIONS)
         self._max_basket = max_basket
-        for commit in self._store.commits()[-1:]:
-            if self._store.facts(commit)["max_basket"] != max_basket:
-                raise ValueError(f"the pair counts in {path} were built with another max_basket")
+        if self._store.newest_facts().get("max_basket", max_basket) != max_basket:
+            raise ValueError(f"the pair counts in {path} were built with another max_basket")
 
     def exists(self) -> bool:
         return bool(self._store.commits())
@@ -79,5 +78,6 @@ class PairCountStore:
         """Exact counts, over all users, of the pairs above ``support`` of the covered interactions."""
         threshold = pair_threshold(support, self._store.read("interactions").count())
         heavy = self._store.read("heavy").toDF("user_id", "item")
-        totals = add_heavy_users(self.counts().toDF("a", "b", "n"), heavy, threshold, in_key_order())
+        n_heavy = heavy.select("user_id").distinct().count()
+        totals = add_heavy_users(self.counts().toDF("a", "b", "n"), heavy, n_heavy, threshold, in_key_order())
         return totals.toDF("product_a", "product_b", "n_users")

@@ -42,6 +42,14 @@ def warehouse_copy(spark: SparkSession, data_dir: str, *event_types: str) -> War
     return warehouse
 
 
+def inbox_and_warehouse(spark: SparkSession, data_dir: str, table: str, *event_types: str) -> tuple[Inbox, Warehouse]:
+    """What a load starts from: :func:`delivered` and :func:`warehouse_copy`, set up side by side."""
+    inbox, warehouse = run_together(
+        spark, [partial(delivered, spark, data_dir, table), partial(warehouse_copy, spark, data_dir, *event_types)]
+    )
+    return inbox, warehouse
+
+
 def view_rows(warehouse: Warehouse) -> DataFrame:
     return warehouse.events(VIEW).read().drop("line_id")
 

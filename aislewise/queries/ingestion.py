@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from aislewise.operators import events, loads
 from aislewise.operators.events import ADD_TO_CART, VIEW
 from aislewise.plans import loading
-from aislewise.queries.common import all_event_rows, delivered, view_rows, warehouse_copy
+from aislewise.queries.common import all_event_rows, delivered, inbox_and_warehouse, view_rows
 from aislewise.runtime.scratch import materialize, scratch_folder
 from aislewise.sources.shop import read_table
 from aislewise.sources.tables import write_table
@@ -33,15 +33,15 @@ def dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the log's views and cart events into their tables, and return both tables."""
-    warehouse = warehouse_copy(spark, data_dir, VIEW, ADD_TO_CART)
-    loading.ingest_log(delivered(spark, data_dir, "event_log"), warehouse)
+    inbox, warehouse = inbox_and_warehouse(spark, data_dir, "event_log", VIEW, ADD_TO_CART)
+    loading.ingest_log(inbox, warehouse)
     return all_event_rows(warehouse)
 
 
 def load_and_archive_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load and archive the waiting log files, and return the ledger that accounts for every line."""
-    warehouse = warehouse_copy(spark, data_dir, VIEW, ADD_TO_CART)
-    loading.load_and_archive(delivered(spark, data_dir, "event_log"), warehouse, archive=scratch_folder(spark))
+    inbox, warehouse = inbox_and_warehouse(spark, data_dir, "event_log", VIEW, ADD_TO_CART)
+    loading.load_and_archive(inbox, warehouse, archive=scratch_folder(spark))
     return loading.ledger_report(warehouse)
 
 
@@ -53,21 +53,21 @@ def validate_load_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reload_view_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the whole view table by the bulk load files, and return it."""
-    warehouse = warehouse_copy(spark, data_dir, VIEW)
-    loading.reload_from_lines(delivered(spark, data_dir, "view_load_lines").waiting().lines, warehouse)
+    inbox, warehouse = inbox_and_warehouse(spark, data_dir, "view_load_lines", VIEW)
+    loading.reload_from_lines(inbox.waiting().lines, warehouse)
     return view_rows(warehouse)
 
 
 def upsert_view_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the bulk load files into the view table by key, and return it with what happened to each row."""
-    warehouse = warehouse_copy(spark, data_dir, VIEW)
+    inbox, warehouse = inbox_and_warehouse(spark, data_dir, "view_load_lines", VIEW)
     before = warehouse.events(VIEW).read()
-    loading.upsert_load_lines(delivered(spark, data_dir, "view_load_lines").waiting().lines, warehouse)
+    loading.upsert_load_lines(inbox.waiting().lines, warehouse)
     return loads.with_upsert_action(warehouse.events(VIEW).read(), before).drop("line_id")
 
 
 def merge_partial_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the bulk load files cell by cell, so that short lines count too, and return the view table."""
-    warehouse = warehouse_copy(spark, data_dir, VIEW)
-    loading.merge_load_cells(delivered(spark, data_dir, "view_load_lines").waiting().lines, warehouse)
+    inbox, warehouse = inbox_and_warehouse(spark, data_dir, "view_load_lines", VIEW)
+    loading.merge_load_cells(inbox.waiting().lines, warehouse)
     return view_rows(warehouse)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from aislewise.functions.lists import comma_join
 from aislewise.operators.events import ADD_TO_CART, VIEW
 from aislewise.plans import retraining, serving
-from aislewise.queries.common import delivered, status, warehouse_copy
+from aislewise.queries.common import inbox_and_warehouse, status
 from aislewise.runtime.scratch import scratch_folder
 from aislewise.sources.shop import read_table
 
@@ -20,25 +20,25 @@ def batch_retrain_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reload_and_retrain_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the view table afresh from the bulk load files and retrain; one row per written line."""
-    inbox, output = delivered(spark, data_dir, "view_load_lines"), scratch_folder(spark)
-    tables = warehouse_copy(spark, data_dir, VIEW).path
-    retraining.reload_and_retrain(spark, inbox.path, tables, output, stamped=True)
+    inbox, warehouse = inbox_and_warehouse(spark, data_dir, "view_load_lines", VIEW)
+    output = scratch_folder(spark)
+    retraining.reload_and_retrain(spark, inbox.path, warehouse.path, output, stamped=True)
     return retraining.result_lines(spark, output)
 
 
 def nightly_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the log into the event tables, retrain, and archive the log; one row per written line."""
-    inbox, output = delivered(spark, data_dir, "event_log"), scratch_folder(spark)
-    tables = warehouse_copy(spark, data_dir, VIEW, ADD_TO_CART).path
-    retraining.nightly(spark, inbox.path, tables, output, archive=scratch_folder(spark), stamped=True)
+    inbox, warehouse = inbox_and_warehouse(spark, data_dir, "event_log", VIEW, ADD_TO_CART)
+    output = scratch_folder(spark)
+    retraining.nightly(spark, inbox.path, warehouse.path, output, archive=scratch_folder(spark), stamped=True)
     return retraining.result_lines(spark, output)
 
 
 def reload_and_serve_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload the view table, rebuild model and similar lists, and answer both kinds of logged call."""
-    inbox, tables = delivered(spark, data_dir, "view_load_lines"), warehouse_copy(spark, data_dir, VIEW).path
+    inbox, warehouse = inbox_and_warehouse(spark, data_dir, "view_load_lines", VIEW)
     calls = (read_table(spark, data_dir, name) for name in ("rebuild_requests", "reco_requests", "similar_requests"))
-    answers = serving.reload_and_serve(spark, inbox.path, tables, scratch_folder(spark), *calls, stamped=True)
+    answers = serving.reload_and_serve(spark, inbox.path, warehouse.path, scratch_folder(spark), *calls, stamped=True)
     return answers.select(
         "call_type",
         "request_id",

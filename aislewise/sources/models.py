@@ -21,8 +21,8 @@ def stored_model(spark: SparkSession, data_dir: str) -> FactorModel:
 class ModelStore(Store):
     """Versions of a trained model with its product dictionary, and any ``companions`` saved with it."""
 
-    def __init__(self, spark: SparkSession, path: str, precision: str = "FLOAT", **companions: str):
-        features = f"n_interactions BIGINT, features ARRAY<{precision}>"
+    def __init__(self, spark: SparkSession, path: str, **companions: str):
+        features = "n_interactions BIGINT, features ARRAY<FLOAT>"
         super().__init__(
             spark,
             path,

@@ -19,8 +19,8 @@ from pyspark.sql.types import StructType
 
 from aislewise.operators.joins import missing_from
 from aislewise.operators.ranking import newest_per_key
-from aislewise.runtime.session import run_together
 from aislewise.runtime.filesystem import FileSystem
+from aislewise.runtime.session import run_together
 
 MARKER = "_COMMITTED"
 SNAPSHOT = "snapshot"
@@ -70,6 +70,11 @@ class Store:
         """The small values, such as settings, that were recorded with a change."""
         return json.loads(self._files.read_text(f"{commit.path}/{MARKER}"))
 
+    def newest_facts(self) -> dict[str, Any]:
+        """The facts of the last change; none if there has been no change."""
+        commits = self.commits()
+        return self.facts(commits[-1]) if commits else {}
+
     def read(self, name: str, commits: Sequence[Commit] | None = None) -> DataFrame:
         """A table's present rows, or the rows that the given changes wrote to it."""
         commits = self.live_commits() if commits is None else commits
@@ -125,6 +130,11 @@ class Table:
     def append(self, rows: DataFrame) -> None:
         self.store.append({"rows": rows})
         if len(self.store.live_commits()) >= MAX_LIVE_COMMITS:
+            self.compact()
+
+    def compact(self) -> None:
+        """Fold the additions, if there are any, into a new snapshot with the same content."""
+        if any(commit.kind == ADDITION for commit in self.store.live_commits()):
             self.replace(self.read())
 
     def append_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
