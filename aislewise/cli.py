@@ -1,21 +1,35 @@
 """Product recommendations from a shop's tracking logs. Every job can be run again after a stop."""
 
-import argparse
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from aislewise.operators.events import EVENT_NAMES, VIEW
 from aislewise.plans import loading, retraining, serving
+from aislewise.plans.rebuilds import SimilarVersions
 from aislewise.queries.catalog import all_queries
 from aislewise.runtime.session import build_session
 from aislewise.settings import DEFAULTS, FactorSettings, RetrainSettings
 from aislewise.sources.inbox import Inbox
+from aislewise.sources.models import Releases
 from aislewise.sources.shop import SCHEMAS
 from aislewise.sources.warehouse import Warehouse
-from aislewise.streaming.loading import start_log_ingest
-from aislewise.streaming.serving import AnswerLog, ModelVersions, start_rebuilds, start_versioned_reco_answers
+from aislewise.streaming.interactions import (
+    InteractionFeed,
+    LiveRecommendations,
+    LiveSimilarProducts,
+    LiveUserCounts,
+    ViewFollower,
+)
+from aislewise.streaming.loading import start_deduplication, start_log_ingest, start_view_upserts
+from aislewise.streaming.serving import (
+    AnswerLog,
+    ModelVersions,
+    start_rebuilds,
+    start_similar_answers,
+    start_versioned_reco_answers,
+)
 
 _PATHS = {
     "logs": "folder of waiting tracking-log files",
@@ -58,19 +72,12 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
 
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Load bulk load files into one event table."""
-    lines = Inbox(spark, args.loads).required_lines()
-    _LOAD_MODES[args.mode](lines, Warehouse(spark, args.tables), args.event_type)
+    _LOAD_MODES[args.mode](_require_files(spark, args.loads), Warehouse(spark, args.tables), args.event_type)
 
 
 def _retrain(spark: SparkSession, args: Namespace) -> None:
     """Write recommendations, similar pairs, itemsets and rules from the view table."""
-    if args.views:
-        views = _read(spark, "product_views", args.views)
-    else:
-        table = Warehouse(spark, args.tables).events(VIEW)
-        if not table.exists():
-            raise FileNotFoundError(f"no views have been loaded into {args.tables}")
-        views = table.read()
+    views = _read(spark, "product_views", args.views) if args.views else _loaded_views(spark, args.tables)
     retraining.retrain(views, args.output, args.settings)
 
 
@@ -81,6 +88,7 @@ def _nightly(spark: SparkSession, args: Namespace) -> None:
 
 def _reload_and_retrain(spark: SparkSession, args: Namespace) -> None:
     """Replace the view table by bulk load files, and retrain."""
+    _require_files(spark, args.loads)
     retraining.reload_and_retrain(spark, args.loads, args.tables, args.output, args.settings)
 
 
@@ -92,6 +100,7 @@ def _serve(spark: SparkSession, args: Namespace) -> None:
 
 def _reload_and_serve(spark: SparkSession, args: Namespace) -> None:
     """Replace the view table, retrain as the latest rebuild call asks, and answer the logged calls."""
+    _require_files(spark, args.loads)
     names = "rebuild_requests", "reco_requests", "similar_requests"
     calls = (_read(spark, name, getattr(args, name)) for name in names)
     serving.reload_and_serve(spark, args.loads, args.tables, args.output, *calls, args.settings)
@@ -100,21 +109,60 @@ def _reload_and_serve(spark: SparkSession, args: Namespace) -> None:
 def _stream_ingest(spark: SparkSession, args: Namespace) -> None:
     """Load log files into the view and cart tables as they arrive."""
     inbox, warehouse = Inbox(spark, args.logs), Warehouse(spark, args.tables)
-    start_log_ingest(inbox, warehouse, f"{args.tables}/progress", args.archive, args.interval).awaitTermination()
+    start_log_ingest(inbox, warehouse, f"{args.tables}/log-progress", args.archive, args.interval).awaitTermination()
+
+
+def _stream_load(spark: SparkSession, args: Namespace) -> None:
+    """Upsert bulk load files into the view table as they arrive."""
+    inbox, warehouse = Inbox(spark, args.loads), Warehouse(spark, args.tables)
+    start_view_upserts(inbox, warehouse, f"{args.tables}/load-progress", args.archive, args.interval).awaitTermination()
+
+
+def _stream_dedupe(spark: SparkSession, args: Namespace) -> None:
+    """Pass each log event on once, remembering the last two days."""
+    start_deduplication(Inbox(spark, args.logs), f"{args.output}/distinct", interval=args.interval).awaitTermination()
+
+
+def _stream_interactions(spark: SparkSession, args: Namespace) -> None:
+    """Emit each user-product pair when the log first shows it."""
+    _follow(InteractionFeed(spark, f"{args.output}/live-interactions"), args)
+
+
+def _stream_counts(spark: SparkSession, args: Namespace) -> None:
+    """Keep each user's number of viewed products current."""
+    _follow(LiveUserCounts(spark, f"{args.output}/live-counts"), args)
+
+
+def _stream_similar(spark: SparkSession, args: Namespace) -> None:
+    """Keep pair counts and similar products current."""
+    _follow(LiveSimilarProducts(spark, f"{args.output}/live-similar", args.pair_support, args.max_sims), args)
+
+
+def _stream_recommendations(spark: SparkSession, args: Namespace) -> None:
+    """Refresh the lists of active users, with the product vectors of the newest release in the output folder."""
+    folder, products = f"{args.output}/live-recommendations", Releases(spark, args.output).load().products
+    _follow(LiveRecommendations(spark, folder, products, args.n_recommendations), args)
 
 
 def _stream_rebuilds(spark: SparkSession, args: Namespace) -> None:
-    """Train a model version for each rebuild call as it arrives."""
-    models, views = ModelVersions(spark, f"{args.output}/models"), Warehouse(spark, args.tables).events(VIEW).read
-    start_rebuilds(args.rebuild_requests, models, views, f"{args.output}/training", args.interval).awaitTermination()
+    """Build a version of the similar lists and of the model for each rebuild call as it arrives."""
+    targets = SimilarVersions(spark, f"{args.output}/lists"), ModelVersions(spark, f"{args.output}/models")
+    views = Warehouse(spark, args.tables).events(VIEW)
+    start_rebuilds(args.rebuild_requests, targets, views, f"{args.output}/training", args.interval).awaitTermination()
 
 
-def _stream_answers(spark: SparkSession, args: Namespace) -> None:
+def _stream_reco_answers(spark: SparkSession, args: Namespace) -> None:
     """Answer recommendation calls as they arrive, from the model versions in the output folder."""
-    models, log = ModelVersions(spark, f"{args.output}/models"), AnswerLog(spark, f"{args.output}/serving")
+    models, log = ModelVersions(spark, f"{args.output}/models"), AnswerLog(spark, f"{args.output}/reco-calls")
     start_versioned_reco_answers(args.reco_requests, models, log, args.interval).awaitTermination()
 
 
+def _stream_similar_answers(spark: SparkSession, args: Namespace) -> None:
+    """Answer similar-product calls as they arrive, from the versions of the lists in the output folder."""
+    lists, log = SimilarVersions(spark, f"{args.output}/lists"), AnswerLog(spark, f"{args.output}/similar-calls")
+    start_similar_answers(args.similar_requests, lists, log, args.interval).awaitTermination()
+
+
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query over a folder of recorded tables."""
     result = all_queries()[args.name](spark, args.data)
@@ -128,18 +176,41 @@ def _read(spark: SparkSession, table: str, path: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(path)
 
 
-def _add_settings(command: ArgumentParser) -> None:
-    for defaults, options in ((DEFAULTS, _SETTINGS), (DEFAULTS.factors, _FACTOR_SETTINGS)):
-        for name, meaning in options.items():
-            default = getattr(defaults, name)
-            flag = f"--{name.replace('_', '-')}"
-            command.add_argument(flag, type=type(default), default=default, help=f"{meaning} (default: {default})")
-    command.add_argument("--database", help="catalog database in which to register the published tables")
+def _require_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The waiting lines. A reload from a folder to which nothing was delivered would wipe its table."""
+    delivery = Inbox(spark, folder).waiting()
+    if not delivery.files:
+        raise FileNotFoundError(f"no files are waiting in {folder}")
+    return delivery.lines
+
+
+def _loaded_views(spark: SparkSession, tables: str) -> DataFrame:
+    table = Warehouse(spark, tables).events(VIEW)
+    if not table.exists():
+        raise FileNotFoundError(f"no views have been loaded into {tables}")
+    return table.read()
+
+
+def _follow(follower: ViewFollower, args: Namespace) -> None:
+    inbox, stored = Inbox(follower.spark, args.logs), _loaded_views(follower.spark, args.tables)
+    follower.start(inbox, stored, args.interval).awaitTermination()
+
+
+def _add_settings(command: ArgumentParser, *names: str) -> ArgumentParser:
+    defaults, meanings = vars(DEFAULTS) | vars(DEFAULTS.factors), _SETTINGS | _FACTOR_SETTINGS
+    for name in names:
+        flag, default = f"--{name.replace('_', '-')}", defaults[name]
+        command.add_argument(flag, type=type(default), default=default, help=f"{meanings[name]} (default: {default})")
+    return command
 
 
 def _settings(args: Namespace) -> RetrainSettings:
-    factors = FactorSettings(**{name: getattr(args, name) for name in _FACTOR_SETTINGS})
-    return RetrainSettings(factors, **{name: getattr(args, name) for name in (*_SETTINGS, "positional", "database")})
+    """The settings that the command has, checked; the others keep their defaults."""
+
+    def given(*names: str) -> dict:
+        return {name: getattr(args, name) for name in names if name in args}
+
+    return RetrainSettings(FactorSettings(**given(*_FACTOR_SETTINGS)), **given(*_SETTINGS, "positional", "database"))
 
 
 def build_parser() -> ArgumentParser:
@@ -170,23 +241,32 @@ def build_parser() -> ArgumentParser:
         add("reload-and-serve", _reload_and_serve, "loads", "tables", "output", "rebuild-requests", *calls),
     ]
     for command in training_commands:
-        _add_settings(command)
+        _add_settings(command, *_SETTINGS, *_FACTOR_SETTINGS)
+        command.add_argument("--database", help="catalog database in which to register the published tables")
     for command in (*training_commands, add("serve", _serve, "output", *calls)):
         command.add_argument(
             "--positional", action="store_true", help="skip as many top products as a user has seen, seen or not"
         )
 
+    following = "logs", "tables", "output"
     for command in (
         add("stream-ingest", _stream_ingest, "logs", "tables", "archive"),
+        add("stream-load", _stream_load, "loads", "tables", "archive"),
+        add("stream-dedupe", _stream_dedupe, "logs", "output"),
+        add("stream-interactions", _stream_interactions, *following),
+        add("stream-counts", _stream_counts, *following),
+        _add_settings(add("stream-similar", _stream_similar, *following), "pair_support", "max_sims"),
+        _add_settings(add("stream-recommendations", _stream_recommendations, *following), "n_recommendations"),
         add("stream-rebuilds", _stream_rebuilds, "rebuild-requests", "tables", "output"),
-        add("stream-answers", _stream_answers, "reco-requests", "output"),
+        add("stream-reco-answers", _stream_reco_answers, "reco-requests", "output"),
+        add("stream-similar-answers", _stream_similar_answers, "similar-requests", "output"),
     ):
         command.add_argument("--interval", help="keep running, e.g. every '5 minutes'; else stop once caught up")
 
     queries, query = all_queries(), add("query", _query, "data")
     query.add_argument("name", choices=queries, metavar="NAME", help="one of the queries below")
     query.add_argument("--output", metavar="PATH", help="new folder for the result as Parquet; else rows are shown")
-    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.formatter_class = RawDescriptionHelpFormatter
     query.epilog = "\n".join(f"{name}\n    {run.__doc__.splitlines()[0]}" for name, run in queries.items())
     return parser
 
@@ -195,9 +275,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the command line names. Arguments are checked before Spark is started."""
     parser = build_parser()
     args = parser.parse_args(argv)
-    if "n_factors" in args:
-        try:
-            args.settings = _settings(args)
-        except ValueError as error:
-            parser.error(str(error))
+    try:
+        args.settings = _settings(args)
+    except ValueError as error:
+        parser.error(str(error))
     args.run(build_session(), args)

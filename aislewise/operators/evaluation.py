@@ -47,6 +47,17 @@ class Holdout:
         hits = self.tested.toDF(*INTERACTION).join(ranking, list(INTERACTION), "left_semi")
         return hits.count() / max(1, self.n_tested)
 
+    def report(self, ranking: DataFrame) -> DataFrame:
+        """One row on the tested users: how many got a list and a hit, and how many products those lists hold."""
+        is_hit = F.col("product") == F.col("held_out")
+        return ranking.join(self.tested, "user_id").agg(
+            F.lit(self.n_tested).cast("bigint").alias("n_tested"),
+            F.count_if(F.col("rank") == 1).alias("n_served"),
+            F.count_if(is_hit).alias("n_hits"),
+            (F.count_if(is_hit) / max(1, self.n_tested)).alias("hit_rate"),
+            F.count_distinct("product").alias("n_products"),
+        )
+
 
 @dataclass(frozen=True)
 class Trial:

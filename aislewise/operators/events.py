@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aislewise.functions.parsing import count_fields, field, is_filled, parse_user_id
+from aislewise.operators.joins import sift
 
 VIEW = "view"
 ADD_TO_CART = "addtocart"
@@ -108,5 +109,6 @@ def count_new_keys(
     """Per file, ``n_new``: the unstored ``(event_type, row_key)`` that it is first in ``order`` to bring."""
     key = ["event_type", "row_key"]
     firsts = events.groupBy(*key).agg(F.min_by(F.struct(*file), F.struct(*order)).alias("first"))
-    new = firsts.join(stored_keys, key, "left_anti").select("first.*")
+    possibly_stored, _ = sift(stored_keys, events, key)
+    new = firsts.join(possibly_stored, key, "left_anti").select("first.*")
     return new.groupBy(*file).agg(F.count("*").alias("n_new"))

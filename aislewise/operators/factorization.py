@@ -9,18 +9,16 @@ import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aislewise.functions.hashing import unit_draw
 from aislewise.functions.kernels import to_matrix
 from aislewise.functions.vectors import dot
 from aislewise.operators.dictionary import assign_product_ids, encode_ratings
 from aislewise.operators.interactions import products_per_user, users_per_product
-from aislewise.operators.least_squares import LINKS_PER_BLOCK, ProductSide, UserBlocks, gram_matrix
+from aislewise.operators.least_squares import BlockLimits, ProductSide, UserBlocks, gram_matrix
 from aislewise.runtime.scratch import discard, materialize, materialize_counted, materialize_measured
 from aislewise.runtime.session import run_together
 from aislewise.settings import FactorSettings
@@ -49,7 +47,8 @@ class TrainingSet:
     def __init__(self, interactions: DataFrame):
         def index_users():
             counts = products_per_user(interactions).toDF("user_id", "n_interactions")
-            return materialize_measured(counts, most=F.max("n_interactions"), total=F.sum("n_interactions"))
+            sizes = {"n": F.count("*"), "most": F.max("n_interactions"), "total": F.sum("n_interactions")}
+            return materialize_measured(counts, **sizes)
 
         def index_products():
             counts = materialize(users_per_product(interactions).toDF("product", "n_interactions"))
@@ -60,6 +59,7 @@ class TrainingSet:
             self.spark, [index_users, index_products]
         )
         self.ratings = encode_ratings(interactions, self.products)
+        self.n_users = of_users["n"]
         self.n_ratings = of_users["total"] or 0
         self.max_degree = max(of_users["most"] or 0, of_products["most"] or 0)
 
@@ -76,11 +76,16 @@ class TrainingSet:
         return known.select(F.col("product_id").alias("id"), features.alias("features"))
 
     def random_start(self, settings: FactorSettings) -> DataFrame:
-        """``(id, features)`` for every product: a repeatable random vector of about unit length."""
-        scale = math.sqrt(12 / settings.n_factors)
-        factors = F.sequence(F.lit(1), F.lit(settings.n_factors))
-        features = F.transform(factors, lambda no: (unit_draw("product", no, F.lit(settings.seed)) - 0.5) * scale)
-        return self.products.select(F.col("product_id").alias("id"), features.alias("features"))
+        """``(id, features)``: roughly the product vectors that fit random user vectors of unit length.
+
+        Products with the same users thus start alike. That ends in a lower loss, and in clearly better
+        lists, than a start from random product vectors.
+        """
+        n_factors = settings.n_factors
+        scale = 2 * math.sqrt(n_factors) / (self.n_users + F.count("*") * (1 + n_factors * settings.regularization))
+        signs = (f"2 * bit_get(xxhash64(user_id, {settings.seed}, {i // 64}), {i % 64}) - 1" for i in range(n_factors))
+        features = F.array(*(F.sum(F.expr(sign)) * scale for sign in signs))
+        return self.ratings.groupBy(F.col("product_id").alias("id")).agg(features.alias("features"))
 
 
 def alternate(
@@ -89,7 +94,7 @@ def alternate(
     settings: FactorSettings = FactorSettings(),
     n_done: int = 0,
     after_iteration: Callable[[DataFrame, float], None] | None = None,
-    links_per_block: int = LINKS_PER_BLOCK,
+    limits: BlockLimits = BlockLimits(),
 ) -> FactorModel:
     """Exact alternating least squares from the product vectors ``start``, as of iteration ``n_done``.
 
@@ -99,7 +104,7 @@ def alternate(
     blocks, products = run_together(
         training.spark,
         [
-            lambda: UserBlocks(links, n_links, settings.n_factors, settings.regularization, links_per_block),
+            lambda: UserBlocks(links, n_links, settings.n_factors, settings.regularization, limits),
             lambda: ProductSide.of(start),
         ],
     )

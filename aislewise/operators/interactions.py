@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from aislewise.functions.lists import comma_join, ordered_list
 from aislewise.functions.parsing import is_filled, is_integer, parse_user_id
-from aislewise.operators.joins import skew_join
+from aislewise.operators.joins import look_up
+from aislewise.runtime.scratch import materialize
 from aislewise.settings import DEFAULTS, RetrainSettings
 
 INTERACTION = ("user_id", "product")
@@ -44,6 +45,11 @@ def distinct_interactions(events: DataFrame) -> DataFrame:
     return usable_events(events).select(*INTERACTION).distinct()
 
 
+def events_of(events: DataFrame, users: DataFrame) -> DataFrame:
+    """The usable events of those who occur in ``users``, so that nobody else's history is shuffled."""
+    return look_up(usable_events(events), users, ["user_id"])
+
+
 def counted_interactions(events: DataFrame) -> DataFrame:
     """Interactions with ``n_events``, the number of event rows behind each."""
     return usable_events(events).groupBy(*INTERACTION).agg(F.count("*").alias("n_events"))
@@ -71,8 +77,8 @@ def users_per_product(interactions: DataFrame) -> DataFrame:
 
 def without_heavy_users(interactions: DataFrame, max_products: int) -> DataFrame:
     """Leave out, entirely, crawlers and other users with more than ``max_products`` products."""
-    heavy = products_per_user(interactions).where(F.col("n_products") > max_products)
-    return skew_join(interactions, heavy, ["user_id"], "left_anti")
+    heavy = materialize(products_per_user(interactions).where(F.col("n_products") > max_products))
+    return interactions.join(heavy, "user_id", "left_anti")
 
 
 def summarize(events: DataFrame, settings: RetrainSettings = DEFAULTS) -> DataFrame:
@@ -97,6 +103,21 @@ def summarize(events: DataFrame, settings: RetrainSettings = DEFAULTS) -> DataFr
     )
 
 
+def summarize_loads(events: DataFrame) -> DataFrame:
+    """Per ``loaded_at``: its rows, the skipped ones, and the interactions, users and products it brought first."""
+    dated = materialize(dated_interactions(events).withColumnRenamed("first_loaded_at", "loaded_at"))
+    first_load = F.min("loaded_at").alias("loaded_at")
+    arrivals = {
+        "n_new_interactions": dated,
+        "n_new_users": dated.groupBy("user_id").agg(first_load),
+        "n_new_products": dated.groupBy("product").agg(first_load),
+    }
+    loads = events.groupBy("loaded_at").agg(F.count("*").alias("n_rows"), F.count_if(~_is_usable()).alias("n_skipped"))
+    for name, rows in arrivals.items():
+        loads = loads.join(rows.groupBy("loaded_at").agg(F.count("*").alias(name)), "loaded_at", "left")
+    return loads.fillna(0, list(arrivals))
+
+
 def viewers_and_carters(views: DataFrame, carts: DataFrame) -> DataFrame:
     """Per product of two event tables, the users who viewed it, carted it, and did both."""
     tagged = usable_events(views).select(*INTERACTION, F.lit(True).alias("is_view")).unionByName(

@@ -1,22 +1,33 @@
-"""Joins that stay balanced when one key holds a large share of the rows.
+"""Joins that stay balanced when one key holds a large share of the rows, or when one side dwarfs the other.
 
-None of them forces a broadcast: Spark chooses one only for a side whose size it has measured.
+Only the sieve, whose size is fixed, is broadcast on purpose. Any other broadcast is Spark's choice, for
+a side whose size it has measured.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A sieve has at most this many rows of two numbers. It lets few others through for up to 30 million keys.
+SIEVE_WORDS = 1 << 22
+
+# The low 24 bits of a key's hash pick four bits of a word; the remaining bits pick the word.
+_SIEVE_BITS = " | ".join(f"shiftleft(1L, int(shiftright(key_hash, {start}) & 63))" for start in (0, 6, 12, 18))
+
+
+def _key_hash(keys: Sequence[str], typed_like: DataFrame) -> Column:
+    return F.xxhash64(*(F.col(key).try_cast(typed_like.schema[key].dataType) for key in keys))
+
 
 def skew_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, which may have hot keys, to a ``table`` that was aggregated by the same keys.
 
     Adaptive execution splits a hot partition only if both sides come straight out of a shuffle, but
     Spark would reuse the aggregate's partitioning. Joining on a hash of the keys as well gives each
-    side a shuffle of its own. The keys must have the same types on both sides.
+    side a shuffle of its own.
     """
-    key_hash = F.hash(*keys)
+    key_hash = _key_hash(keys, rows)
     tagged = table.withColumn("key_hash", key_hash)
     return rows.withColumn("key_hash", key_hash).join(tagged, [*keys, "key_hash"], how).drop("key_hash")
 
@@ -26,10 +37,31 @@ def restrict_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> Data
     return skew_join(rows, wanted.select(*keys).distinct(), keys, "left_semi")
 
 
-def missing_from(batch: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of ``batch`` whose keys a much larger ``table`` lacks.
+def sift(
+    table: DataFrame, batch: DataFrame, keys: Sequence[str], n_words: int = SIEVE_WORDS
+) -> tuple[DataFrame, DataFrame]:
+    """Split a large ``table`` into the rows whose keys may occur in ``batch``, and those whose keys do not.
 
-    The table is first cut down to the batch's keys, so for a small batch it is scanned, not shuffled.
+    The table is scanned, not shuffled: it meets a sieve, a Bloom filter of the batch's keys. A batch
+    that outgrows the sieve only puts more rows into the first part.
     """
-    present = restrict_to(table.select(*keys), batch, keys).distinct()
-    return skew_join(batch, present, keys, "left_anti")
+    key_hash, bits = _key_hash(keys, table), F.expr(_SIEVE_BITS)
+    word = F.shiftrightunsigned("key_hash", 24) % n_words
+    words = batch.withColumn("key_hash", key_hash).groupBy(word.alias("sieve_word"))
+    sieve = F.broadcast(words.agg(F.bit_or(bits).alias("sieve_bits")))
+    caught = (word == F.col("sieve_word")) & (bits.bitwiseAND(F.bitwise_not("sieve_bits")) == 0)
+    hashed = table.withColumn("key_hash", key_hash)
+    possible, ruled_out = (hashed.join(sieve, caught, how).drop("key_hash") for how in ("left_semi", "left_anti"))
+    return possible, ruled_out
+
+
+def look_up(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a large ``table`` whose keys occur in ``batch``. Few of the others are shuffled."""
+    possible, _ = sift(table, batch, keys)
+    return restrict_to(possible, batch, keys)
+
+
+def missing_from(batch: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of ``batch`` whose keys a much larger ``table`` lacks."""
+    possible, _ = sift(table.select(*keys), batch, keys)
+    return skew_join(batch, possible.distinct(), keys, "left_anti")

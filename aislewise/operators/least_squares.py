@@ -6,8 +6,9 @@ Users are hashed into blocks of bounded size. One iteration is one Spark plan wi
    evidence of bounded size per product. User vectors, by far the larger side, are never shuffled.
 2. A product block merges the evidence from all user blocks and solves its products.
 
-A best-seller thus costs one small matrix per user block. A crawler's products are cut into parts that
-lie in different blocks; such users are solved beforehand, from the condensed evidence of their parts.
+A best-seller thus costs one small matrix per user block, and with very many blocks those matrices are
+merged in two levels. A crawler's products are cut into parts that lie in different blocks; such users
+are solved beforehand, from the condensed evidence of their parts.
 """
 
 import math
@@ -24,20 +25,23 @@ from aislewise.functions.hashing import bucket
 from aislewise.functions.kernels import to_lists, to_matrix
 from aislewise.runtime.scratch import materialize, materialize_counted, materialize_measured
 
-LINKS_PER_BLOCK = 1_000_000
-
 # Small inputs get smaller blocks, down to this size, so that all cores have work.
 _MIN_LINKS_PER_BLOCK = 25_000
 
-# Up to this many blocks report their Gram matrices with the write, which saves a job per iteration.
-_MAX_REPORTING_BLOCKS = 256
-
 # An imaginary product that every user has. Its evidence gives the Gram matrix of all users.
 _EVERYONE = -1
 
 _VECTORS = "id BIGINT, features ARRAY<DOUBLE>"
 
 
+@dataclass(frozen=True)
+class BlockLimits:
+    """The ``links`` in one block, and from how many blocks one place may gather. They affect only speed."""
+
+    links: int = 1_000_000
+    fan_in: int = 256
+
+
 def gram_matrix(vectors: DataFrame) -> np.ndarray:
     """The sum of each ``features`` vector's outer product with itself; empty if there are none."""
 
@@ -74,18 +78,19 @@ class UserBlocks:
         n_links: int,
         n_factors: int,
         regularization: float,
-        links_per_block: int = LINKS_PER_BLOCK,
+        limits: BlockLimits = BlockLimits(),
     ):
         cores = links.sparkSession.sparkContext.defaultParallelism
 
         def blocks_for(n_rows: int) -> int:
-            return max(1, math.ceil(n_rows / links_per_block), min(cores, n_rows // _MIN_LINKS_PER_BLOCK))
+            return max(1, math.ceil(n_rows / limits.links), min(cores, n_rows // _MIN_LINKS_PER_BLOCK))
 
         self._n_factors = n_factors
         self._regularization = regularization
+        self._fan_in = limits.fan_in
         self._n_user_blocks = blocks_for(n_links)
 
-        part_size = max(1, links_per_block // 8)
+        part_size = max(1, limits.links // 8)
         sizes = links.groupBy("user_id").agg(F.count("*").alias("whole_size"))
         split_users, self._n_split_users = materialize_counted(sizes.where(F.col("whole_size") > part_size))
         part = bucket(F.ceil(F.col("whole_size") / part_size), "product_id")
@@ -131,13 +136,14 @@ class UserBlocks:
 
         everywhere, own = F.sequence(F.lit(0), F.lit(n_blocks - 1)), F.array(bucket(n_blocks, "id"))
         solved = (
-            self._product_evidence(products)
+            self._premerged(self._product_evidence(products))
             .withColumn("block", F.explode(F.when(F.col("id") == _EVERYONE, everywhere).otherwise(own)))
             .repartitionById(n_blocks, "block")
             .groupBy("block")
             .applyInArrow(solve, f"{_VECTORS}, loss DOUBLE, gram ARRAY<DOUBLE>")
         )
-        if n_blocks <= _MAX_REPORTING_BLOCKS:
+        # A few blocks can report their Gram matrices with the write, which saves a job per iteration.
+        if n_blocks <= self._fan_in:
             vectors, measured = materialize_measured(solved, loss=F.sum("loss"), grams=F.collect_list("gram"))
             gram = np.reshape(measured["grams"], (-1, n_factors, n_factors)).sum(axis=0)
         else:
@@ -167,6 +173,21 @@ class UserBlocks:
             baskets = baskets.join(self._solve_split_users(products), "id", "left")
         return self._per_block(baskets, products, solve_and_condense, EVIDENCE_COLUMNS)
 
+    def _premerged(self, evidence: DataFrame) -> DataFrame:
+        """Leave each product with about the square root of its number of matrices, if they are many."""
+        if self._n_user_blocks <= self._fan_in:
+            return evidence
+        n_factors, n_teams = self._n_factors, math.isqrt(self._n_user_blocks)
+        n_blocks = max(self._n_product_blocks, n_teams)
+
+        def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield Evidence.of_batches(batches, n_factors).condensed()
+
+        # A partition is one user block here, so a retried task sends its rows where the lost one did.
+        teamed = evidence.withColumn("team", F.spark_partition_id() % n_teams)
+        placed = teamed.withColumn("block", bucket(n_blocks, "id", "team")).repartitionById(n_blocks, "block")
+        return placed.groupBy("block").applyInArrow(merge, EVIDENCE_COLUMNS)
+
     def _solve_split_users(self, products: ProductSide) -> DataFrame:
         gram, regularization = products.gram, self._regularization
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.functions.parsing import count_fields, field
+from aislewise.operators.joins import sift
 from aislewise.operators.ranking import newest_per_key
 
 CELLS = ("u_id", "p_id", "c_id")
@@ -50,34 +51,40 @@ def line_verdicts(lines: DataFrame, stored: DataFrame) -> DataFrame:
     a key that is sent very often makes no large group.
     """
     parsed = parse_load_lines(lines)
-    winners = newest_per_key(valid_rows(parsed), ["row_key"], VERSION_ORDER)
-    held = stored.select("row_key", F.col("loaded_at").alias("held_at"), F.struct(*CELLS).alias("held"))
-    effect = (
-        F.when(F.col("held_at").isNull(), "insert")
-        .when(F.col("held_at") > F.col("loaded_at"), "stale")
-        .when(F.col("held") == F.struct(*CELLS), "unchanged")
-        .otherwise("update")
-    )
-    effects = winners.join(held, "row_key", "left").select("line_id", effect.alias("effect"))
+    effects = _effects(parsed, stored).select("line_id", "effect")
     verdict = F.coalesce("reason", "effect", F.lit("superseded"))
     return parsed.join(effects, "line_id", "left").select("line_id", verdict.alias("verdict"))
 
 
-def with_upsert_action(after: DataFrame, before: DataFrame) -> DataFrame:
-    """Mark each row of a table as 'inserted', 'replaced' or 'kept' since an earlier state."""
-    version = F.struct(*VERSION_ORDER)
-    action = (
-        F.when(F.col("earlier").isNull(), "inserted")
-        .when(version > F.col("earlier"), "replaced")
-        .otherwise("kept")
-    )
-    compared = after.join(before.select("row_key", version.alias("earlier")), "row_key", "left")
-    return compared.select(*after.columns, action.alias("action"))
+def upsert_actions(lines: DataFrame, stored: DataFrame) -> DataFrame:
+    """``(row_key, action)`` for the keys that an upsert of the lines leaves 'inserted' or 'replaced'."""
+    written = _effects(parse_load_lines(lines), stored).where(F.col("effect") != "stale")
+    action = F.when(F.col("effect") == "insert", "inserted").otherwise("replaced")
+    return written.select("row_key", action.alias("action"))
 
 
 def merge_cells(stored: DataFrame, updates: DataFrame) -> DataFrame:
     """One row per key in which each cell has its newest non-null setting."""
     version = F.struct(*VERSION_ORDER)
     cells = [F.max_by(cell, F.when(F.col(cell).isNotNull(), version)).alias(cell) for cell in CELLS]
-    merged = stored.unionByName(updates).groupBy("row_key").agg(*cells, F.max(version).alias("newest"))
-    return merged.select(*LOAD_FIELDS, "newest.*")
+    contested, settled = sift(stored, updates, ["row_key"])
+    merged = contested.unionByName(updates).groupBy("row_key").agg(*cells, F.max(version).alias("newest"))
+    return merged.select(*LOAD_FIELDS, "newest.*").unionByName(settled)
+
+
+def _effects(parsed: DataFrame, stored: DataFrame) -> DataFrame:
+    """``(row_key, line_id, effect)``: what the winning line of each key does to the table."""
+    rows = valid_rows(parsed)
+    if "line_id" not in stored.columns:
+        stored = stored.withColumn("line_id", F.lit(None).cast("bigint"))
+    version, cells = F.struct(*VERSION_ORDER), F.struct(*CELLS)
+    contested, _ = sift(stored, rows, ["row_key"])
+    held = contested.select("row_key", version.alias("held_version"), cells.alias("held_cells"))
+    effect = (
+        F.when(F.col("held_version").isNull(), "insert")
+        .when(F.col("held_version") > version, "stale")
+        .when(F.col("held_cells") == cells, "unchanged")
+        .otherwise("update")
+    )
+    winners = newest_per_key(rows, ["row_key"], VERSION_ORDER)
+    return winners.join(held, "row_key", "left").select("row_key", "line_id", effect.alias("effect"))

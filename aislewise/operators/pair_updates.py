@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.operators.interactions import INTERACTION
-from aislewise.operators.joins import restrict_to, skew_join
-from aislewise.operators.pairs import count_small_baskets, in_key_order, join_in_tiles
+from aislewise.operators.joins import look_up, skew_join
+from aislewise.operators.pairs import in_key_order, join_in_tiles, pair_up, sum_pairs
 from aislewise.runtime.scratch import materialize
 
 
@@ -20,39 +20,52 @@ class PairUpdate:
     heavy: DataFrame
 
 
-def pair_update(known: DataFrame, batch: DataFrame, max_basket: int | None) -> PairUpdate:
+def pair_update(known: DataFrame, batch: DataFrame, max_basket: int) -> PairUpdate:
     """Work out how ``batch`` changes the pair counts of the ``known`` interactions.
 
-    Without ``max_basket`` the counts cover every user, and large users are paired up in tiles. With
-    it, a user who outgrows the limit is taken out of the counts and listed in ``heavy`` from then
-    on, as :func:`aislewise.operators.pairs.add_heavy_users` expects.
+    The counts cover the users with at most ``max_basket`` products. A user who outgrows the limit is
+    taken out of them, and has their products listed in ``heavy`` from then on.
     """
     baskets = _grown_baskets(known, batch)
     is_new = F.col("is_new")
-    was_light = F.lit(True) if max_basket is None else F.col("size_before") <= max_basket
-    is_light = F.lit(True) if max_basket is None else F.col("size_after") <= max_basket
-
-    arrivals = baskets.where(is_light & is_new).select("user_id", F.col("product").alias("a"))
-    partners = baskets.where(is_light).select("user_id", F.col("product").alias("b"), "is_new")
-    met = join_in_tiles(arrivals, partners) if max_basket is None else arrivals.join(partners, "user_id")
-    gains = met.where(~is_new | in_key_order()).select(
-        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), F.lit(1).alias("n")
-    )
-    leaving = baskets.where(was_light & ~is_light & ~is_new)
-    losses = count_small_baskets(leaving.select("user_id", F.col("product").alias("item")), in_key_order())
-    changes = gains.unionByName(losses.withColumn("n", -F.col("n"))).groupBy("a", "b").agg(F.sum("n"))
+    was_light, is_light = F.col("size_before") <= max_basket, F.col("size_after") <= max_basket
+
+    arrivals, partners = _arrivals_and_partners(baskets.where(is_light))
+    gains = _new_pairs(arrivals.join(partners.hint("merge"), "user_id"))
+    leaving = baskets.where(was_light & ~is_light & ~is_new).select("user_id", F.col("product").alias("item"))
+    losses = pair_up(leaving, in_key_order()).withColumn("n", -F.col("n"))
     return PairUpdate(
         interactions=baskets.where(is_new).select(*INTERACTION),
-        counts=changes.toDF("product_a", "product_b", "n_users"),
+        counts=sum_pairs(gains, losses).toDF("product_a", "product_b", "n_users"),
         heavy=baskets.where(~is_light & (is_new | was_light)).select(*INTERACTION),
     )
 
 
-def _grown_baskets(known: DataFrame, batch: DataFrame) -> DataFrame:
-    """All interactions of users who gain one, with ``is_new``, ``size_before`` and ``size_after``."""
-    history = restrict_to(known, batch, ["user_id"]).select(*INTERACTION, F.lit(False).alias("is_new"))
+def pair_gains(known: DataFrame, batch: DataFrame) -> DataFrame:
+    """``(a, b, n)``: how many users, heavy or not, each pair gains through ``batch``."""
+    return sum_pairs(_new_pairs(join_in_tiles(*_arrivals_and_partners(_baskets_of(known, batch)))))
+
+
+def _arrivals_and_partners(baskets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    arrivals = baskets.where("is_new").select("user_id", F.col("product").alias("a"))
+    return arrivals, baskets.select("user_id", F.col("product").alias("b"), "is_new")
+
+
+def _new_pairs(met: DataFrame) -> DataFrame:
+    """Two new products of a user meet twice, and are to count once."""
+    return met.where(~F.col("is_new") | in_key_order()).selectExpr("least(a, b) a", "greatest(a, b) b", "1L AS n")
+
+
+def _baskets_of(known: DataFrame, batch: DataFrame) -> DataFrame:
+    """All interactions of the batch's users, with ``is_new``."""
+    history = look_up(known, batch, ["user_id"]).select(*INTERACTION, F.lit(False).alias("is_new"))
     both = history.unionByName(batch.select(*INTERACTION, F.lit(True).alias("is_new")))
-    baskets = materialize(both.groupBy(*INTERACTION).agg(F.bool_and("is_new").alias("is_new")))
+    return materialize(both.groupBy(*INTERACTION).agg(F.bool_and("is_new").alias("is_new")))
+
+
+def _grown_baskets(known: DataFrame, batch: DataFrame) -> DataFrame:
+    """Like :func:`_baskets_of`, for the users who gain a product, with ``size_before`` and ``size_after``."""
+    baskets = _baskets_of(known, batch)
     sizes = baskets.groupBy("user_id").agg(
         F.count_if(~F.col("is_new")).alias("size_before"), F.count("*").alias("size_after")
     )

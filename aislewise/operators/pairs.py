@@ -1,28 +1,37 @@
 """Exact counts of the users that two products share.
 
-Pairing up everything a user has viewed is quadratic in that user, so it is done only for baskets of
-bounded size. Three steps, none of which changes the result, deal with the rest:
+Pairing up everything a user has viewed is quadratic in that user, so a task only ever pairs up a bounded
+number of one user's products. None of these steps changes the result:
 
 1. A product with no more users than the threshold cannot be in a pair above it and is dropped first.
    Fewer than ``1 / support`` products remain, however large the data.
-2. *Heavy* users, who still have more than ``max_basket`` products, are not paired up. They are looked
-   up only for those pairs of the other users that they could lift over the threshold.
-3. That misses pairs which pass on heavy users alone. Both products must then have more heavy users
-   than the threshold; just those products are paired up, in tiles spread over many tasks.
+2. Users who still have a large basket, such as crawlers, are *marked* instead of being paired up. Each
+   has one bit in a mask per product, and a pair's count grows by the bits that its two masks share.
+3. A pair might pass on marked users alone. It then has more of them than the threshold, so one is left
+   when each product's ``threshold`` largest are struck out. Only that remainder is searched for such
+   pairs, and at the usual thresholds it is empty.
+4. The remainder, and large baskets for which no mark is left, are cut into tiles spread over all tasks.
 
 Internally products are ``item`` keys, and pairs are ``(a, b, n)``.
 """
 
 import math
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.functions.hashing import bucket
-from aislewise.operators.joins import skew_join
 from aislewise.runtime.scratch import materialize, materialize_counted
 
-MAX_BASKET = 256
+
+@dataclass(frozen=True)
+class PairLimits:
+    """The largest ``basket`` that one task pairs up, and how many users can be marked. They affect only speed."""
+
+    basket: int = 256
+    marks: int = 1024
 
 
 def pair_threshold(support: float, n_interactions: int) -> int:
@@ -35,27 +44,26 @@ def frequent_pairs(interactions: DataFrame, support: float) -> DataFrame:
     return count_pairs(interactions, pair_threshold(support, interactions.count()))
 
 
-def count_pairs(interactions: DataFrame, threshold: int, max_basket: int = MAX_BASKET) -> DataFrame:
+def count_pairs(interactions: DataFrame, threshold: int, limits: PairLimits = PairLimits()) -> DataFrame:
     """Each pair of products with more than ``threshold`` shared users, the smaller code first.
 
     Returns ``(product_a, product_b, n_users, users_a, users_b)``; the last two count the users of
     either product alone.
     """
     members = interactions.select("user_id", "product", F.lit(0).alias("side"))
-    pairs = _count_members(members, threshold, in_key_order(), max_basket)
-    low, high = F.least("first", "second"), F.greatest("first", "second")
-    return _flatten(pairs, low, high)
+    pairs = _count_members(members, threshold, in_key_order(), limits)
+    return _flatten(pairs, F.least("first", "second"), F.greatest("first", "second"))
 
 
 def count_cross_pairs(
-    left: DataFrame, right: DataFrame, threshold: int, max_basket: int = MAX_BASKET
+    left: DataFrame, right: DataFrame, threshold: int, limits: PairLimits = PairLimits()
 ) -> DataFrame:
     """Like :func:`count_pairs`, for users with ``product_a`` in ``left`` and ``product_b`` in ``right``."""
     members = left.select("user_id", "product", F.lit(0).alias("side")).unionByName(
         right.select("user_id", "product", F.lit(1).alias("side"))
     )
     left_with_right = (F.col("a").bitwiseAND(1) == 0) & (F.col("b").bitwiseAND(1) == 1)
-    pairs = _count_members(members, threshold, left_with_right, max_basket)
+    pairs = _count_members(members, threshold, left_with_right, limits)
     return _flatten(pairs, F.col("first"), F.col("second"))
 
 
@@ -64,14 +72,73 @@ def in_key_order() -> Column:
     return F.col("a") < F.col("b")
 
 
-def count_small_baskets(baskets: DataFrame, wanted: Column) -> DataFrame:
-    """``(a, b, n)`` from ``(user_id, item)`` rows of users known to have few items."""
+class Baskets:
+    """Distinct ``(user_id, item)`` rows in which to count the pairs that meet the condition ``wanted``.
+
+    Knowing that there are at most ``n_items`` items may save the search for large baskets.
+    """
+
+    def __init__(self, rows: DataFrame, wanted: Column, limits: PairLimits = PairLimits(), n_items: float = math.inf):
+        largest = _largest_users(rows, limits) if n_items > limits.basket else []
+        is_marked = F.col("user_id").isin(largest)
+        self._wanted = wanted
+        self._limits = limits
+        self._n_marked = len(largest)
+        self._words = range(math.ceil(len(largest) / 64))
+        self._unmarked = rows.where(~is_marked)
+        self._marks = self._marks_per_item(rows.where(is_marked), largest) if largest else None
+
+    def pairs_above(self, threshold: int, *counted: DataFrame) -> DataFrame:
+        """``(a, b, n)`` for all pairs with more than ``threshold`` users, here and in ``counted`` together."""
+        parts = [self._pairs_of_unmarked(), *counted]
+        if self._n_marked > threshold:
+            left_over = F.explode(F.slice("marks", threshold + 1, self._n_marked))
+            remainder = self._marks.select(left_over.alias("user_id"), "item")
+            parts.append(pair_up(remainder, self._wanted, self._limits.basket).withColumn("n", F.lit(0)))
+        candidates = sum_pairs(*parts).where(F.col("n") > threshold - self._n_marked)
+        return self._add_marked(candidates).where(F.col("n") > threshold)
+
+    def add_to(self, *counted: DataFrame) -> DataFrame:
+        """Exact totals ``(a, b, n)`` over these users and ``counted``, for at least the pairs listed there."""
+        return self._add_marked(sum_pairs(self._pairs_of_unmarked(), *counted))
+
+    def _pairs_of_unmarked(self) -> DataFrame:
+        all_are_small = self._n_marked < self._limits.marks
+        return pair_up(self._unmarked, self._wanted, None if all_are_small else self._limits.basket)
+
+    def _marks_per_item(self, rows: DataFrame, largest: list[int]) -> DataFrame:
+        """``(item, marks, mask)``: the places in ``largest`` of the item's users, as a list and as bits."""
+        marked = rows.withColumn("mark", F.array_position(F.lit(largest), F.col("user_id")).cast("int") - 1)
+        words = (F.expr(f"bit_or(if(mark div 64 = {word}, shiftleft(1L, mark % 64), 0L))") for word in self._words)
+        both_forms = F.sort_array(F.collect_list("mark")).alias("marks"), F.array(*words).alias("mask")
+        return materialize(marked.groupBy("item").agg(*both_forms))
+
+    def _add_marked(self, counts: DataFrame) -> DataFrame:
+        if self._marks is None:
+            return counts
+        masks = self._marks.select("item", "mask")
+        masked = counts.join(masks.toDF("a", "mask_a"), "a", "left").join(masks.toDF("b", "mask_b"), "b", "left")
+        shared = " + ".join(f"bit_count(mask_a[{word}] & mask_b[{word}])" for word in self._words)
+        return masked.selectExpr("a", "b", f"n + coalesce({shared}, 0) AS n")
+
+
+def pair_up(baskets: DataFrame, wanted: Column, tile_side: int | None = None) -> DataFrame:
+    """``(a, b, 1)`` for each user's wanted pairs. Unless all baskets are small, ``tile_side`` must be given."""
     firsts, seconds = baskets.withColumnRenamed("item", "a"), baskets.withColumnRenamed("item", "b")
-    pairs = firsts.join(seconds.hint("merge"), "user_id").where(wanted)
-    return pairs.groupBy("a", "b").agg(F.count("*").alias("n"))
+    if tile_side is None:
+        # A merge join reads one shuffle twice, and keeps a small input from being paired up in one task.
+        met = firsts.join(seconds.hint("merge"), "user_id")
+    else:
+        met = join_in_tiles(firsts, seconds, tile_side)
+    return met.where(wanted).selectExpr("a", "b", "1L AS n")
+
+
+def sum_pairs(*parts: DataFrame) -> DataFrame:
+    """One ``(a, b, n)`` per pair from any number of such rows, pre-aggregated before the shuffle."""
+    return reduce(DataFrame.unionByName, parts).groupBy("a", "b").agg(F.sum("n").alias("n"))
 
 
-def join_in_tiles(left: DataFrame, right: DataFrame, tile_side: int = MAX_BASKET) -> DataFrame:
+def join_in_tiles(left: DataFrame, right: DataFrame, tile_side: int = PairLimits.basket) -> DataFrame:
     """Join on ``user_id``, cutting each user's share into tiles of about ``tile_side`` squared rows.
 
     Tiles are placed independently, so the largest user's output comes from all tasks alike.
@@ -104,55 +171,13 @@ def join_in_tiles(left: DataFrame, right: DataFrame, tile_side: int = MAX_BASKET
     return rows.join(columns.hint("merge"), tile).drop("tile_row", "tile_column")
 
 
-def add_heavy_users(
-    counts: DataFrame, heavy: DataFrame, n_heavy: int, threshold: int, wanted: Column, max_basket: int = MAX_BASKET
-) -> DataFrame:
-    """Add the ``(user_id, item)`` rows of ``n_heavy`` users to all other users' ``(a, b, n)`` counts.
-
-    Returns exactly the pairs whose total exceeds ``threshold``.
-    """
-    candidates = counts.where(F.col("n") > threshold - n_heavy)
-    if not n_heavy:
-        return candidates
-
-    heavy = materialize(heavy)
-    reach = heavy.groupBy("item").agg(F.count("*").alias("reach"))
-    parts = _look_up_heavy_users(candidates, heavy, reach, threshold)
-    if n_heavy > threshold:
-        crowded = skew_join(heavy, reach.where(F.col("reach") > threshold), ["item"], "left_semi")
-        firsts, seconds = crowded.withColumnRenamed("item", "a"), crowded.withColumnRenamed("item", "b")
-        met = join_in_tiles(firsts, seconds, max_basket).where(wanted)
-        parts = parts.unionByName(met.selectExpr("a", "b", "0L AS n", "1 AS hit"))
-    totals = parts.groupBy("a", "b").agg(F.expr("max(n) + count(hit) AS n"))
-    return totals.where(F.col("n") > threshold)
-
-
-def _look_up_heavy_users(counts: DataFrame, heavy: DataFrame, reach: DataFrame, threshold: int) -> DataFrame:
-    """``(a, b, n, hit)`` for the pairs that can still pass, with a hit for each heavy user who has both.
-
-    A pair is looked up from the end that has fewer heavy users, and not at all if both ends have more
-    than the threshold, since those are paired up anyway.
-    """
-    candidates = (
-        counts.join(reach.toDF("a", "reach_a"), "a", "left")
-        .join(reach.toDF("b", "reach_b"), "b", "left")
-        .fillna(0, ["reach_a", "reach_b"])
-        .selectExpr(
-            "a",
-            "b",
-            "n",
-            "least(reach_a, reach_b) AS most_gained",
-            "if(reach_a <= reach_b, a, b) AS rarer",
-            "if(reach_a <= reach_b, b, a) AS other",
-        )
-        .where(f"n + most_gained > {threshold}")
-    )
-    has_rarer = candidates.join(heavy, F.expr(f"rarer = item AND most_gained <= {threshold}"), "left")
-    has_other = heavy.selectExpr("user_id", "item AS other", "1 AS hit")
-    return has_rarer.join(has_other, ["user_id", "other"], "left").select("a", "b", "n", "hit")
+def _largest_users(baskets: DataFrame, limits: PairLimits) -> list[int]:
+    """As many users with a large basket as can be marked, the largest first."""
+    large = baskets.groupBy("user_id").count().where(F.col("count") > limits.basket)
+    return [row["user_id"] for row in large.orderBy(F.desc("count"), "user_id").take(limits.marks)]
 
 
-def _count_members(members: DataFrame, threshold: int, wanted: Column, max_basket: int) -> DataFrame:
+def _count_members(members: DataFrame, threshold: int, wanted: Column, limits: PairLimits) -> DataFrame:
     """``(first, second, n)``, the ends being ``(product, users)``, from ``(user_id, product, side)``."""
     # Pairs are counted on integer keys, which are fixed once written; the lowest bit is the side.
     items, n_items = materialize_counted(
@@ -161,14 +186,8 @@ def _count_members(members: DataFrame, threshold: int, wanted: Column, max_baske
         .where(F.col("users") > threshold)
         .withColumn("item", 2 * F.monotonically_increasing_id() + F.col("side"))
     )
-    baskets = members.join(items, ["product", "side"]).select("user_id", "item")
-    if n_items <= max_basket:
-        counts = count_small_baskets(baskets, wanted).where(F.col("n") > threshold)
-    else:
-        sizes = baskets.groupBy("user_id").count()
-        heavy_users, n_heavy = materialize_counted(sizes.where(F.col("count") > max_basket))
-        light, heavy = (baskets.join(heavy_users, "user_id", how) for how in ("left_anti", "left_semi"))
-        counts = add_heavy_users(count_small_baskets(light, wanted), heavy, n_heavy, threshold, wanted, max_basket)
+    rows = members.join(items, ["product", "side"]).select("user_id", "item")
+    counts = Baskets(rows, wanted, limits, n_items).pairs_above(threshold)
     ends = items.select("item", F.struct("product", "users"))
     return counts.join(ends.toDF("a", "first"), "a").join(ends.toDF("b", "second"), "b")
 

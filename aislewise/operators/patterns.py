@@ -140,10 +140,13 @@ def _grow_levels(interactions: DataFrame, products: DataFrame, needed: int) -> D
     baskets = None
     # A set one size up has as many subsets on this level as it has items.
     while n_sets > len(levels):
+        # Written down so that Spark knows how small they are, and need not shuffle the baskets.
+        candidates, n_candidates = materialize_counted(_candidates(levels[-1], len(levels), pairs))
+        if not n_candidates:
+            break
         if baskets is None:
             paired = _baskets(interactions, pairs.select(F.explode("items").alias("product")))
             baskets = materialize(paired.where(F.size("basket") > 2).groupBy("basket").count())
-        candidates = _candidates(levels[-1], len(levels), pairs)
         met = _containing(baskets.where(F.size("basket") > len(levels)), candidates, "items", len(levels) + 1)
         counted = met.groupBy("items").agg(F.sum("count").alias("freq"))
         level, n_sets = materialize_counted(counted.where(F.col("freq") >= needed))

@@ -24,6 +24,14 @@ def demand_of(users: DataFrame, n: int) -> DataFrame:
     return users.select("user_id").distinct().withColumn("depth", F.lit(n))
 
 
+def popularity_model(users: DataFrame, popularity: DataFrame) -> FactorModel:
+    """A model with one factor, in which all ``users`` rank the products ``(product, n_users)`` alike."""
+    return FactorModel(
+        users=users.select("user_id").distinct().withColumn("features", F.array(F.lit(1.0))),
+        products=popularity.select("product", F.array(F.col("n_users").cast("double")).alias("features")),
+    )
+
+
 def rank_products(
     model: FactorModel, demand: DataFrame | int, seen: DataFrame | None = None, decimals: int | None = None
 ) -> DataFrame:

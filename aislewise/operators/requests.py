@@ -14,7 +14,7 @@ from aislewise.functions.lists import or_empty, ordered_list, take
 from aislewise.operators.factorization import FactorModel
 from aislewise.operators.interactions import INTERACTION, products_per_user, users_per_product
 from aislewise.operators.joins import skew_join
-from aislewise.operators.recommendations import rank_positionally, rank_products
+from aislewise.operators.recommendations import popularity_model, rank_positionally, rank_products
 from aislewise.operators.similarity import both_directions
 from aislewise.runtime.scratch import materialize
 from aislewise.runtime.session import run_together
@@ -105,18 +105,12 @@ def answer_cold_start(requests: DataFrame, interactions: DataFrame, pairs: DataF
     """
     requests = materialize(requests.distinct().withColumn("user_id", F.coalesce("user_id", F.lit(_NOBODY))))
     popularity = materialize(users_per_product(interactions))
-
-    def popular_lists() -> DataFrame:
-        # Popularity is a model with one factor, in which all users have the same taste.
-        model = FactorModel(
-            users=requests.select("user_id", F.array(F.lit(1.0)).alias("features")).distinct(),
-            products=popularity.select("product", F.array(F.col("n_users").cast("double")).alias("features")),
-        )
-        return answer_reco(requests, model, interactions)
-
     similar, popular = run_together(
         requests.sparkSession,
-        [lambda: materialize(_similar_to_current(requests, interactions, pairs, popularity)), popular_lists],
+        [
+            lambda: materialize(_similar_to_current(requests, interactions, pairs, popularity)),
+            lambda: answer_reco(requests, popularity_model(requests, popularity), interactions),
+        ],
     )
     both = popular.join(similar, "request_id", "left").withColumn("similar", or_empty("similar"))
     products = take(F.array_union("similar", "products"), F.size("products"))
@@ -128,7 +122,8 @@ def _similar_to_current(
 ) -> DataFrame:
     """``(request_id, similar)``. A call has fewer candidates than one over the pairs' support."""
     calls = _reco_calls(requests).where(F.col("n_wanted") > 0)
-    entries = calls.select("request_id", "user_id", "n_wanted", F.explode(F.array_distinct("current_items")).alias("product"))
+    entry = F.explode(F.array_distinct("current_items"))
+    entries = calls.select("request_id", "user_id", "n_wanted", entry.alias("product"))
     affinities = (
         skew_join(entries, both_directions(pairs), ["product"])
         .groupBy("request_id", "user_id", "n_wanted", F.col("sim").alias("product"))

@@ -9,18 +9,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislewise.functions.times import time_literal
-from aislewise.operators.interactions import INTERACTION, dated_interactions
+from aislewise.operators.interactions import INTERACTION, dated_interactions, distinct_interactions
 from aislewise.operators.pairs import count_pairs, pair_threshold
 from aislewise.operators.similarity import lists_of_all_products, similar_lists
 from aislewise.runtime.scratch import materialize, scratch_scope
 from aislewise.runtime.session import run_together
 from aislewise.settings import DEFAULTS
 from aislewise.sources.shop import REBUILD_REQUESTS
-from aislewise.sources.tables import Commit, Store, Table
+from aislewise.sources.tables import Commit, KeyedTable, Store, Table
 
 # Every call becomes a job over the whole view table, so a longer backlog can only be a mistake.
 MAX_CALLS_AT_ONCE = 10_000
 
+Views = DataFrame | KeyedTable
+
 
 @dataclass(frozen=True, order=True)
 class RebuildCall:
@@ -74,11 +76,11 @@ def call_in_force(calls: Sequence[RebuildCall]) -> Column:
 
 
 def carry_out(
-    requests: DataFrame, views: DataFrame, store: Store, build: Callable[[RebuildCall, DataFrame], None]
+    requests: DataFrame, views: Views, store: Store, build: Callable[[RebuildCall, DataFrame], None]
 ) -> None:
     """Set invalid calls aside, and ``build`` a version for each valid one that has none in ``store`` yet.
 
-    The view table is read once. Each build gets the interactions that were loaded when its call was made.
+    Each build gets the interactions that were loaded when its call was made.
     """
     spark = store.spark
     rejected = Table(spark, f"{store.path}/rejected_calls", f"{REBUILD_REQUESTS}, reason STRING")
@@ -91,12 +93,20 @@ def carry_out(
     if not open_calls:
         return
     with scratch_scope(spark):
-        dated = materialize(dated_interactions(views))
+        interactions_at = _history(views)
+
+        def build_as_of(call: RebuildCall) -> None:
+            build(call, interactions_at(time_literal(call.requested_at)))
+
+        run_together(spark, [partial(build_as_of, call) for call in open_calls])
 
-        def as_of(call: RebuildCall) -> DataFrame:
-            return dated.where(F.col("first_loaded_at") <= time_literal(call.requested_at)).select(*INTERACTION)
 
-        run_together(spark, [partial(build, call, as_of(call)) for call in open_calls])
+def _history(views: Views) -> Callable[[Column], DataFrame]:
+    """The interactions as of any moment. A row that has been sent again counts with the version it had then."""
+    if isinstance(views, KeyedTable):
+        return lambda moment: materialize(distinct_interactions(views.read(F.col("loaded_at") <= moment)))
+    dated = materialize(dated_interactions(views))
+    return lambda moment: dated.where(F.col("first_loaded_at") <= moment).select(*INTERACTION)
 
 
 class SimilarVersions(Store):
@@ -105,7 +115,7 @@ class SimilarVersions(Store):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, lists="rebuild_id BIGINT, product STRING, threshold BIGINT, sims ARRAY<STRING>")
 
-    def rebuild(self, requests: DataFrame, views: DataFrame) -> None:
+    def rebuild(self, requests: DataFrame, views: Views) -> None:
         carry_out(requests, views, self, self._build)
 
     def _build(self, call: RebuildCall, interactions: DataFrame) -> None:
@@ -114,4 +124,4 @@ class SimilarVersions(Store):
         version = lists_of_all_products(lists, interactions).withColumns(
             {"rebuild_id": F.lit(call.request_id), "threshold": F.lit(threshold)}
         )
-        self.replace({"lists": version}, **call.as_facts())
+        self.append({"lists": version}, **call.as_facts())

@@ -7,11 +7,17 @@ from pyspark.sql import functions as F
 
 from aislewise.operators.dictionary import dictionary_additions
 from aislewise.operators.estimates import daily_reach_sketches, estimate_reach
-from aislewise.operators.pair_updates import pair_update
-from aislewise.operators.pairs import add_heavy_users, in_key_order, pair_threshold
-from aislewise.runtime.scratch import scratch_scope
+from aislewise.operators.interactions import users_per_product
+from aislewise.operators.joins import sift
+from aislewise.operators.pair_updates import pair_gains, pair_update
+from aislewise.operators.pairs import Baskets, in_key_order, pair_threshold, sum_pairs
+from aislewise.runtime.scratch import materialize, materialize_counted, scratch_scope
 from aislewise.sources.models import INTERACTIONS, PAIR_COUNTS
-from aislewise.sources.tables import MAX_LIVE_COMMITS, Store, Table
+from aislewise.sources.tables import Store, Table
+
+MAX_COUNTED_BASKET = 512
+
+_PAIR_COUNT = ("product_a", "product_b", "n_users")
 
 
 class GrowingDictionary(Table):
@@ -41,43 +47,56 @@ class ReachSummaries(Table):
 
 
 class PairCountStore:
-    """Pair counts together with the interactions they cover; both change in one commit.
+    """The counts of all pairs together with the interactions they cover; both change in one commit.
 
-    With ``max_basket``, users who have more products are kept out of the counts, which would otherwise
-    grow with the square of a crawler's history, and are added when frequent pairs are asked for.
+    A user with more than ``max_basket`` products is stored as a list of those products, not as their
+    pairs, which would grow with the square of a crawler's history. Every read counts such users in.
     """
 
-    def __init__(self, spark: SparkSession, path: str, max_basket: int | None = None):
+    def __init__(self, spark: SparkSession, path: str, max_basket: int = MAX_COUNTED_BASKET):
         self._store = Store(spark, path, interactions=INTERACTIONS, counts=PAIR_COUNTS, heavy=INTERACTIONS)
         self._max_basket = max_basket
         if self._store.newest_facts().get("max_basket", max_basket) != max_basket:
             raise ValueError(f"the pair counts in {path} were built with another max_basket")
 
-    def exists(self) -> bool:
-        return bool(self._store.commits())
-
-    def add(self, interactions: DataFrame) -> DataFrame:
-        """Count in those interactions that are not yet covered, and return the changes of the counts."""
+    def add(self, interactions: DataFrame) -> None:
+        """Count in those ``(user_id, product)`` rows that are not yet covered."""
         store = self._store
+        if store.is_fragmented():
+            counts = sum_pairs(self._changes()).where(F.col("n") > 0).toDF(*_PAIR_COUNT)
+            whole = {"interactions": store.read("interactions"), "counts": counts, "heavy": store.read("heavy")}
+            store.replace(whole, max_basket=self._max_basket)
         with scratch_scope(store.spark):
             update = pair_update(store.read("interactions"), interactions, self._max_basket)
-            commit = store.append(vars(update), max_basket=self._max_basket)
-        if len(store.live_commits()) >= MAX_LIVE_COMMITS:
-            whole = {"interactions": store.read("interactions"), "counts": self.counts(), "heavy": store.read("heavy")}
-            store.replace(whole, max_basket=self._max_basket)
-        return store.read("counts", [commit])
-
-    def counts(self, among: DataFrame | None = None) -> DataFrame:
-        """The stored ``(product_a, product_b, n_users)``, optionally only for the pairs in ``among``."""
-        pair, changes = ["product_a", "product_b"], self._store.read("counts")
-        if among is not None:
-            changes = changes.join(among, pair, "left_semi")
-        return changes.groupBy(*pair).agg(F.sum("n_users").alias("n_users")).where(F.col("n_users") > 0)
-
-    def frequent_pairs(self, support: float) -> DataFrame:
-        """Exact counts, over all users, of the pairs above ``support`` of the covered interactions."""
-        threshold = pair_threshold(support, self._store.read("interactions").count())
-        heavy = self._store.read("heavy").toDF("user_id", "item")
-        n_heavy = heavy.select("user_id").distinct().count()
-        totals = add_heavy_users(self.counts().toDF("a", "b", "n"), heavy, n_heavy, threshold, in_key_order())
-        return totals.toDF("product_a", "product_b", "n_users")
+            store.append(vars(update), max_basket=self._max_basket)
+
+    def counts(self, support: float = 0.0) -> DataFrame:
+        """``(product_a, product_b, n_users)`` for the pairs above ``support`` of the covered interactions.
+
+        Only the stored rows of products that are themselves above the support are added up.
+        """
+        covered = self._store.read("interactions")
+        threshold = pair_threshold(support, covered.count())
+        frequent, n_frequent = materialize_counted(users_per_product(covered).where(F.col("n_users") > threshold))
+
+        def of_frequent(rows: DataFrame, column: str) -> DataFrame:
+            return rows.join(frequent.select(F.col("product").alias(column)), column, "left_semi")
+
+        heavy = Baskets(of_frequent(self._heavy(), "item"), in_key_order(), n_items=n_frequent)
+        return heavy.pairs_above(threshold, of_frequent(of_frequent(self._changes(), "a"), "b")).toDF(*_PAIR_COUNT)
+
+    def last_growth(self) -> DataFrame:
+        """``(product_a, product_b, n_before, n_after)`` for the pairs that the last :meth:`add` made grow."""
+        commits = self._store.live_commits()
+        known, added = (self._store.read("interactions", part) for part in (commits[:-1], commits[-1:]))
+        gains = materialize(pair_gains(known, added))
+        stored, _ = sift(self._changes(), gains, ["a", "b"])
+        totals = Baskets(self._heavy(), in_key_order()).add_to(stored, gains.withColumn("n", F.lit(0)))
+        grown = totals.join(gains.withColumnRenamed("n", "gain"), ["a", "b"])
+        return grown.selectExpr("a AS product_a", "b AS product_b", "n - gain AS n_before", "n AS n_after")
+
+    def _changes(self) -> DataFrame:
+        return self._store.read("counts").toDF("a", "b", "n")
+
+    def _heavy(self) -> DataFrame:
+        return self._store.read("heavy").toDF("user_id", "item")

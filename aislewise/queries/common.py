@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from aislewise.functions.times import time_literal
 from aislewise.operators.events import ADD_TO_CART, VIEW
 from aislewise.operators.interactions import distinct_interactions, latest_load
+from aislewise.operators.patterns import Itemsets, derive_rules, mine_itemsets
 from aislewise.runtime.scratch import materialize, scratch_folder
 from aislewise.runtime.session import run_together
+from aislewise.settings import DEFAULTS
 from aislewise.sources.inbox import Inbox
 from aislewise.sources.replay import deliver_lines
 from aislewise.sources.shop import read_table
@@ -29,6 +31,14 @@ def read_interactions(spark: SparkSession, data_dir: str, table: str = "product_
     return materialize(distinct_interactions(read_table(spark, data_dir, table)))
 
 
+def long_tail_itemsets(interactions: DataFrame) -> Itemsets:
+    return mine_itemsets(interactions, LONG_TAIL_ITEMSET_SUPPORT, LONG_TAIL_MIN_USERS)
+
+
+def long_tail_rules(interactions: DataFrame) -> DataFrame:
+    return derive_rules(long_tail_itemsets(interactions), DEFAULTS.min_confidence)
+
+
 def delivered(spark: SparkSession, data_dir: str, table: str) -> Inbox:
     """A new inbox that holds a table's recorded lines as text files."""
     return deliver_lines(read_table(spark, data_dir, table), scratch_folder(spark))

@@ -61,9 +61,10 @@ def reload_view_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_view_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the bulk load files into the view table by key, and return it with what happened to each row."""
     inbox, warehouse = inbox_and_warehouse(spark, data_dir, "view_load_lines", VIEW)
-    before = warehouse.events(VIEW).read()
-    loading.upsert_load_lines(inbox.waiting().lines, warehouse)
-    return loads.with_upsert_action(warehouse.events(VIEW).read(), before).drop("line_id")
+    lines, before = inbox.waiting().lines, warehouse.events(VIEW).read()
+    loading.upsert_load_lines(lines, warehouse)
+    actions = materialize(loads.upsert_actions(lines, before))
+    return view_rows(warehouse).join(actions, "row_key", "left").fillna("kept", ["action"])
 
 
 def merge_partial_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from aislewise.functions.lists import comma_join
 from aislewise.operators import requests
 from aislewise.operators.dictionary import build_dictionary
-from aislewise.operators.interactions import distinct_interactions, usable_events
+from aislewise.operators.interactions import distinct_interactions, events_of, usable_events
 from aislewise.operators.pairs import frequent_pairs
 from aislewise.operators.similarity import lists_of_all_products, similar_lists
 from aislewise.queries.common import LONG_TAIL_PAIR_SUPPORT, read_interactions, status
@@ -21,10 +21,14 @@ def _listed_products() -> tuple[Column, Column]:
     return comma_join("products").alias("products"), F.size("products").cast("bigint").alias("n_products")
 
 
+def _seen_by_callers(calls: DataFrame, data_dir: str) -> DataFrame:
+    return distinct_interactions(events_of(read_table(calls.sparkSession, data_dir, "product_views"), calls))
+
+
 def user_count_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each recommendation call, how many products the user has seen and how deep the ranking must go."""
-    viewed = distinct_interactions(read_table(spark, data_dir, "product_views"))
-    return requests.ranking_depths(read_table(spark, data_dir, "reco_requests"), viewed)
+    calls = read_table(spark, data_dir, "reco_requests")
+    return requests.ranking_depths(calls, _seen_by_callers(calls, data_dir))
 
 
 def encode_request_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,18 +44,20 @@ def answer_reco_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer recommendation calls from the stored model, without seen products and the caller's current items."""
     calls, model = read_table(spark, data_dir, "reco_requests"), stored_model(spark, data_dir)
     write_table(requests.unknown_items(calls, model.products), scratch_folder(spark), view="unknown_request_items")
-    answers = requests.answer_reco(calls, model, read_interactions(spark, data_dir))
+    answers = requests.answer_reco(calls, model, materialize(_seen_by_callers(calls, data_dir)))
     return write_table(answers.select("request_id", status("unknown_user"), *_listed_products()), scratch_folder(spark))
 
 
 def answer_reco_requests_positional(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer recommendation calls after skipping as many top products as the user has seen."""
     calls, model = read_table(spark, data_dir, "reco_requests"), stored_model(spark, data_dir)
-    viewed = distinct_interactions(read_table(spark, data_dir, "product_views"))
-    return requests.answer_reco(calls, model, viewed, positional=True).select("request_id", *_listed_products())
+    seen = materialize(_seen_by_callers(calls, data_dir))
+    return requests.answer_reco(calls, model, seen, positional=True).select("request_id", *_listed_products())
 
 
-def answer_cold_start_requests(spark: SparkSession, data_dir: str, support: float = LONG_TAIL_PAIR_SUPPORT) -> DataFrame:
+def answer_cold_start_requests(
+    spark: SparkSession, data_dir: str, support: float = LONG_TAIL_PAIR_SUPPORT
+) -> DataFrame:
     """Answer users the model does not know, from products like their current items and then popular ones."""
     known_users = read_table(spark, data_dir, "user_vectors")
     calls = read_table(spark, data_dir, "reco_requests").join(known_users, "user_id", "left_anti")

@@ -6,20 +6,12 @@ from pyspark.sql import functions as F
 from aislewise.functions.lists import comma_join
 from aislewise.functions.parsing import count_fields
 from aislewise.operators import patterns
-from aislewise.queries.common import LONG_TAIL_ITEMSET_SUPPORT, LONG_TAIL_MIN_USERS, read_interactions
+from aislewise.queries.common import long_tail_itemsets, long_tail_rules, read_interactions
 from aislewise.runtime.scratch import materialize, scratch_folder
 from aislewise.settings import DEFAULTS
 from aislewise.sources.exports import ResultFiles
 
 
-def _long_tail_itemsets(interactions: DataFrame) -> patterns.Itemsets:
-    return patterns.mine_itemsets(interactions, LONG_TAIL_ITEMSET_SUPPORT, LONG_TAIL_MIN_USERS)
-
-
-def _long_tail_rules(interactions: DataFrame) -> DataFrame:
-    return patterns.derive_rules(_long_tail_itemsets(interactions), DEFAULTS.min_confidence)
-
-
 def itemsets_export(spark: SparkSession, data_dir: str, support: float = DEFAULTS.itemset_support) -> DataFrame:
     """Write the frequent-pattern file at the default support, and return its lines."""
     files = ResultFiles(spark, scratch_folder(spark))
@@ -37,25 +29,25 @@ def rules_export(spark: SparkSession, data_dir: str, support: float = DEFAULTS.i
 
 def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mine all product sets, of any size, that at least 0.2% of the users viewed together."""
-    sets = _long_tail_itemsets(read_interactions(spark, data_dir)).sets
+    sets = long_tail_itemsets(read_interactions(spark, data_dir)).sets
     return sets.select(comma_join("items").alias("itemset"), F.size("items").alias("n_items"), "freq")
 
 
 def closed_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep only those long-tail sets that no larger set with the same users makes redundant."""
-    closed = patterns.closed_sets(_long_tail_itemsets(read_interactions(spark, data_dir)))
+    closed = patterns.closed_sets(long_tail_itemsets(read_interactions(spark, data_dir)))
     return closed.select(comma_join("items").alias("itemset"), "freq", "is_maximal")
 
 
 def association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive long-tail rules, "who viewed these also viewed that", with confidence and lift."""
-    rules = _long_tail_rules(read_interactions(spark, data_dir))
+    rules = long_tail_rules(read_interactions(spark, data_dir))
     return rules.select(comma_join("antecedent").alias("antecedent"), "consequent", "freq", "confidence", "lift")
 
 
 def cart_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mine cross-selling rules from the carts, and measure how well each holds for views."""
-    rules = materialize(_long_tail_rules(read_interactions(spark, data_dir, "cart_adds")))
+    rules = materialize(long_tail_rules(read_interactions(spark, data_dir, "cart_adds")))
     checked = patterns.confidence_in(rules, read_interactions(spark, data_dir), "view_confidence")
     return checked.select(
         comma_join("antecedent").alias("antecedent"), "consequent", "freq", "confidence", "view_confidence"
@@ -65,4 +57,4 @@ def cart_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def rule_recommendations(spark: SparkSession, data_dir: str, n: int = DEFAULTS.n_recommendations) -> DataFrame:
     """Apply the long-tail rules to every user's views and recommend the consequents they lack."""
     viewed = read_interactions(spark, data_dir)
-    return patterns.recommend_from_rules(materialize(_long_tail_rules(viewed)), viewed, n)
+    return patterns.recommend_from_rules(materialize(long_tail_rules(viewed)), viewed, n)

@@ -55,6 +55,11 @@ def rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.summarize(read_table(spark, data_dir, "product_views"))
 
 
+def load_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what each load added to the view table, to spot a broken load and tell when a rebuild is due."""
+    return cleaning.summarize_loads(read_table(spark, data_dir, "product_views"))
+
+
 def user_product_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each user's number of distinct viewed products as the view ``user_product_counts``."""
     viewed = cleaning.distinct_interactions(read_table(spark, data_dir, "product_views"))

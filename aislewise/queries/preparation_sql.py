@@ -39,6 +39,20 @@ SELECT (SELECT count(*) FROM product_views) AS n_rows,
        ceil(0.4 * count(DISTINCT user_id))::BIGINT AS itemset_min_users
 FROM seen"""
 
+LOAD_HISTORY = f"""
+WITH {SEEN},
+dated AS (
+    SELECT *, min(first_loaded_at) OVER (PARTITION BY user_id) AS user_since,
+           min(first_loaded_at) OVER (PARTITION BY product) AS product_since
+    FROM seen),
+loads AS (
+    SELECT loaded_at, count(*) AS n_rows, count(*) - count(user_id) AS n_skipped
+    FROM product_views LEFT JOIN ({usable("product_views")}) USING (row_key, loaded_at) GROUP BY ALL)
+SELECT loaded_at, n_rows, n_skipped, count(product) AS n_new_interactions,
+       count(DISTINCT user_id) FILTER (user_since = loaded_at) AS n_new_users,
+       count(DISTINCT product) FILTER (product_since = loaded_at) AS n_new_products
+FROM loads LEFT JOIN dated ON first_loaded_at = loaded_at GROUP BY ALL"""
+
 PRODUCTS_PER_USER = f"WITH {SEEN} SELECT user_id, count(*) AS n_products FROM seen GROUP BY ALL"
 
 VIEWERS_AND_CARTERS = f"""

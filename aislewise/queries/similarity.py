@@ -46,10 +46,8 @@ def pair_counts_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     is_old = F.col("loaded_at") <= week_before_last_load(views)
     store = PairCountStore(spark, scratch_folder(spark))
     store.add(usable_events(views.where(is_old)))
-    gains = store.add(usable_events(views.where(~is_old))).withColumnRenamed("n_users", "gain")
-    return gains.join(store.counts(among=gains), _PAIR).select(
-        *_PAIR, (F.col("n_users") - F.col("gain")).alias("n_before"), F.col("n_users").alias("n_after")
-    )
+    store.add(usable_events(views.where(~is_old)))
+    return store.last_growth()
 
 
 def similar_products(
@@ -94,8 +92,8 @@ def rebuild_on_request(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write one version of the similar lists per valid rebuild call, and return all versions."""
     versions = SimilarVersions(spark, scratch_folder(spark))
     versions.rebuild(*(read_table(spark, data_dir, name) for name in ("rebuild_requests", "product_views")))
-    lists = versions.read("lists", versions.commits()).where(F.size("sims") > 0)
-    return lists.select(F.col("rebuild_id").alias("request_id"), "product", "threshold", comma_join("sims").alias("sims"))
+    lists = versions.read("lists").where(F.size("sims") > 0).withColumn("sims", comma_join("sims"))
+    return lists.withColumnRenamed("rebuild_id", "request_id")
 
 
 def cosine_similar_products(

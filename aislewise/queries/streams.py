@@ -121,11 +121,11 @@ def stream_serve_while_retraining(spark: SparkSession, data_dir: str) -> DataFra
     call_replay = CallReplay(calls, f"{folder}/reco_calls", breaks)
 
     warehouse = warehouse_copy(spark, data_dir, VIEW)
-    views = warehouse.events(VIEW).read
+    views = warehouse.events(VIEW)
     models, log = serving.ModelVersions(spark, f"{folder}/models"), serving.AnswerLog(spark, f"{folder}/serving")
     for _ in zip(log_replay.waves(), rebuild_replay.waves(), call_replay.waves(), strict=True):
         loading.start_log_ingest(log_replay.inbox, warehouse, f"{folder}/loading").awaitTermination()
-        serving.start_rebuilds(rebuild_replay.path, models, views, f"{folder}/training").awaitTermination()
+        serving.start_rebuilds(rebuild_replay.path, [models], views, f"{folder}/training").awaitTermination()
         serving.start_versioned_reco_answers(call_replay.path, models, log).awaitTermination()
     return log.read().select(
         "request_id", "rebuild_id", _versioned_status("unknown_user"), comma_join("products").alias("products")

@@ -1,6 +1,7 @@
 """Training, refitting and testing the factor model."""
 
 from dataclasses import asdict
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,12 +9,16 @@ from pyspark.sql import functions as F
 from aislewise.functions.lists import comma_join
 from aislewise.operators.evaluation import Holdout, try_factor_counts
 from aislewise.operators.factorization import FactorModel, FoldIn, TrainingSet, fit
-from aislewise.operators.interactions import distinct_interactions
-from aislewise.operators.recommendations import rank_products
+from aislewise.operators.interactions import distinct_interactions, users_per_product
+from aislewise.operators.pairs import frequent_pairs
+from aislewise.operators.patterns import recommend_from_rules
+from aislewise.operators.recommendations import popularity_model, rank_products
+from aislewise.operators.similarity import recommend_from_similar, top_similar
 from aislewise.plans.refitting import refit
 from aislewise.plans.retraining import quarantine_rows, write_recommendations
-from aislewise.queries.common import read_interactions
+from aislewise.queries.common import LONG_TAIL_PAIR_SUPPORT, long_tail_rules, read_interactions
 from aislewise.runtime.scratch import materialize, scratch_folder
+from aislewise.runtime.session import run_together
 from aislewise.settings import DEFAULTS
 from aislewise.sources.exports import ResultFiles
 from aislewise.sources.models import ModelStore, stored_model
@@ -44,7 +49,9 @@ def recommend_all_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_recommendations(_train_and_save(viewed, output), viewed, ResultFiles(spark, output))
 
 
-def recommend_from_views_and_carts(spark: SparkSession, data_dir: str, n: int = DEFAULTS.n_recommendations) -> DataFrame:
+def recommend_from_views_and_carts(
+    spark: SparkSession, data_dir: str, n: int = DEFAULTS.n_recommendations
+) -> DataFrame:
     """Train on views and cart events together, and recommend what each user has neither viewed nor carted."""
     events = read_table(spark, data_dir, "product_views").unionByName(read_table(spark, data_dir, "cart_adds"))
     interactions = materialize(distinct_interactions(events))
@@ -87,3 +94,23 @@ def tune_factor_model(spark: SparkSession, data_dir: str, factor_counts: tuple[i
         [(t.settings.n_factors, holdout.n_training, holdout.n_tested, t.hit_rate, t is best) for t in trials],
         "n_factors INT, n_train BIGINT, n_tested BIGINT, hit_rate DOUBLE, is_best BOOLEAN",
     )
+
+
+def compare_recommenders(spark: SparkSession, data_dir: str, n: int = DEFAULTS.n_recommendations) -> DataFrame:
+    """Test similar lists, rules and the factor model against plain popularity, to choose what the shop shows."""
+    holdout = Holdout(read_table(spark, data_dir, "product_views"))
+    known = holdout.training
+
+    def from_similar_lists() -> DataFrame:
+        similar = top_similar(frequent_pairs(known, LONG_TAIL_PAIR_SUPPORT), DEFAULTS.max_sims)
+        return recommend_from_similar(known, materialize(similar), n)
+
+    methods = {
+        "popularity": lambda: holdout.recommend(popularity_model(holdout.tested, users_per_product(known)), n),
+        "similar_lists": from_similar_lists,
+        "rules": lambda: recommend_from_rules(materialize(long_tail_rules(known)), known, n),
+        "factors": lambda: holdout.recommend(fit(TrainingSet(known)), n),
+    }
+    rankings = zip(methods, run_together(spark, methods.values()))
+    reports = (holdout.report(ranking).select(F.lit(name).alias("method"), "*") for name, ranking in rankings)
+    return reduce(DataFrame.unionByName, reports)

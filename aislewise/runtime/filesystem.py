@@ -1,5 +1,7 @@
 """The few file operations Spark has no API for, on whichever Hadoop file system a path names."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -49,10 +51,18 @@ class FileSystem:
         finally:
             stream.close()
 
-    def remove_scratch(self, path: str) -> None:
-        """Remove a scratch folder that this process made up and filled itself."""
-        self._fs.delete(self._path(path), True)
 
-    def remove_scratch_at_exit(self, path: str) -> None:
-        """Like :meth:`remove_scratch`, but when the application ends."""
-        self._fs.deleteOnExit(self._path(path))
+class OwnFolder(FileSystem):
+    """A new, randomly named ``path`` below ``parent``. Such folders are all that this library ever removes."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str = ""):
+        super().__init__(spark, parent)
+        self.path = f"{parent.rstrip('/')}/{prefix}{uuid.uuid4().hex}"
+
+    def remove(self) -> None:
+        self._fs.delete(self._path(self.path), True)
+
+    def keep_until_exit(self) -> None:
+        """Create the folder, and have it removed when the application ends."""
+        self.make_folder(self.path)
+        self._fs.deleteOnExit(self._path(self.path))

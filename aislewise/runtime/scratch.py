@@ -6,7 +6,6 @@ the optimizer its true size, which then decides whether it may be broadcast.
 
 import functools
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -16,10 +15,10 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from aislewise.runtime.filesystem import FileSystem
+from aislewise.runtime.filesystem import OwnFolder
 
 _scope_folder: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
-_written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_written: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -37,44 +36,45 @@ def shared_folder(spark: SparkSession) -> str:
 
 @functools.cache
 def _application_folder(spark: SparkSession) -> str:
-    folder = f"{shared_folder(spark).rstrip('/')}/aislewise-{uuid.uuid4().hex}"
-    files = FileSystem(spark, folder)
-    files.make_folder(folder)
-    files.remove_scratch_at_exit(folder)
-    return folder
+    folder = OwnFolder(spark, shared_folder(spark), prefix="aislewise-")
+    folder.keep_until_exit()
+    return folder.path
+
+
+def _new_folder(spark: SparkSession) -> OwnFolder:
+    return OwnFolder(spark, _scope_folder.get() or _application_folder(spark))
 
 
 def scratch_folder(spark: SparkSession) -> str:
     """An unused path that lives as long as the enclosing scope, or else as the application."""
-    return f"{_scope_folder.get() or _application_folder(spark)}/{uuid.uuid4().hex[:16]}"
+    return _new_folder(spark).path
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove, on leaving the block, the intermediate results that were written inside it."""
-    folder = scratch_folder(spark)
-    token = _scope_folder.set(folder)
+    folder = _new_folder(spark)
+    token = _scope_folder.set(folder.path)
     try:
         yield
     finally:
         _scope_folder.reset(token)
-        FileSystem(spark, folder).remove_scratch(folder)
+        folder.remove()
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once and return a scan of the result, in ``spark`` if given."""
     spark = spark or rows.sparkSession
-    path = scratch_folder(spark)
-    rows.write.parquet(path)
-    stored = spark.read.schema(rows.schema).parquet(path)
-    _written[stored] = path
+    folder = _new_folder(spark)
+    rows.write.parquet(folder.path)
+    stored = spark.read.schema(rows.schema).parquet(folder.path)
+    _written[stored] = folder
     return stored
 
 
 def discard(stored: DataFrame) -> None:
     """Free the space of a result of :func:`materialize` that an iteration has moved past."""
-    path = _written.pop(stored)
-    FileSystem(stored.sparkSession, path).remove_scratch(path)
+    _written.pop(stored).remove()
 
 
 def materialize_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:

@@ -1,8 +1,11 @@
 """The four headerless UTF-8 result files that the shop imports, and readers for them.
 
 Each "file" is a folder of part files written in parallel; read in name order, they are the file.
+It is written under a hidden name and renamed when complete, so an import never meets half a file.
+The file it replaces is kept in ``_superseded``, from where a bad run can be rolled back.
 """
 
+import uuid
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -40,7 +43,7 @@ def _with_figure(subject: Column, figure: str) -> Column:
 
 
 class ResultFiles:
-    """The result files below one output folder. Pair exports pile up; the others are overwritten."""
+    """The result files below one output folder. Pair exports pile up; the others are replaced."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -97,7 +100,12 @@ class ResultFiles:
         return self._read_figures(RULES)
 
     def _write(self, lines: DataFrame, name: str) -> None:
-        lines.toDF("value").write.mode("overwrite").text(f"{self.folder}/{name}")
+        target, attempt = f"{self.folder}/{name}", f"{name}.{time_stamp()}-{uuid.uuid4().hex[:8]}"
+        draft = f"{self.folder}/_drafts/{attempt}"
+        lines.toDF("value").write.text(draft)
+        if self._files.exists(target):
+            self._files.move(target, f"{self.folder}/_superseded/{attempt}")
+        self._files.move(draft, target)
 
     def _read_figures(self, name: str) -> DataFrame:
         figure = F.substring_index("value", FIGURE_SEPARATOR, -1)

@@ -66,13 +66,6 @@ class Inbox:
         lines = self._lines(text)
         return Delivery(files, lines if self._stamped else with_line_ids(lines))
 
-    def required_lines(self) -> DataFrame:
-        """The waiting lines, for a job such as a reload that would wipe its table if no file had come."""
-        delivery = self.waiting()
-        if not delivery.files:
-            raise FileNotFoundError(f"no files are waiting in {self.path}")
-        return delivery.lines
-
     def stream(self, archive: str | None = None) -> DataFrame:
         """Lines as they arrive; those of plain files get their ids from :func:`with_line_ids`.
 

@@ -13,11 +13,11 @@ from dataclasses import dataclass
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from aislewise.operators.joins import missing_from
+from aislewise.operators.joins import missing_from, sift
 from aislewise.operators.ranking import newest_per_key
 from aislewise.runtime.filesystem import FileSystem
 from aislewise.runtime.session import run_together
@@ -27,7 +27,7 @@ SNAPSHOT = "snapshot"
 ADDITION = "addition"
 
 # A table with this many folders to read is folded into a new snapshot.
-MAX_LIVE_COMMITS = 48
+MAX_LIVE_COMMITS = 128
 
 
 @dataclass(frozen=True)
@@ -63,6 +63,9 @@ class Store:
         snapshots = [place for place, commit in enumerate(commits) if commit.kind == SNAPSHOT]
         return commits[max(snapshots, default=0) :]
 
+    def is_fragmented(self) -> bool:
+        return len(self.live_commits()) >= MAX_LIVE_COMMITS
+
     def next_number(self) -> int:
         return 1 + max((commit.number for commit in self.commits()), default=0)
 
@@ -129,7 +132,7 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         self.store.append({"rows": rows})
-        if len(self.store.live_commits()) >= MAX_LIVE_COMMITS:
+        if self.store.is_fragmented():
             self.compact()
 
     def compact(self) -> None:
@@ -145,8 +148,8 @@ class Table:
 class KeyedTable(Table):
     """A table with one row per key, where the row that is highest in ``order`` wins.
 
-    An upsert writes only its own rows; versions of a key are resolved when the table is read.
-    Upserts may therefore be repeated and may come in any order.
+    An upsert writes only its own rows; versions of a key are resolved when the table is read, which
+    shuffles little more than the upserted keys. Upserts may be repeated and may come in any order.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: str, order: Sequence[str]):
@@ -158,12 +161,16 @@ class KeyedTable(Table):
         """Every stored row, superseded or not: enough to learn which keys exist, with no shuffle."""
         return self.store.read("rows")
 
-    def read(self) -> DataFrame:
+    def read(self, among: Column | str = "true") -> DataFrame:
+        """Each key's winning row, if need be only ``among`` the versions that meet a condition."""
         commits = self.store.live_commits()
-        rows = self.store.read("rows", commits)
-        if all(commit.kind == SNAPSHOT for commit in commits):
-            return rows
-        return newest_per_key(rows, [self._key], self._order)
+        snapshot = self.store.read("rows", [commit for commit in commits if commit.kind == SNAPSHOT]).where(among)
+        additions = [commit for commit in commits if commit.kind == ADDITION]
+        if not additions:
+            return snapshot
+        upserted = self.store.read("rows", additions).where(among)
+        contested, settled = sift(snapshot, upserted, [self._key])
+        return settled.unionByName(newest_per_key(contested.unionByName(upserted), [self._key], self._order))
 
     def upsert(self, rows: DataFrame) -> None:
         self.append(rows)

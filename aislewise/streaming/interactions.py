@@ -2,7 +2,7 @@
 
 A repeated view must be recognised however late it comes, so no watermark can bound what has to be
 remembered. The interactions are therefore kept in a Parquet table rather than in a state store; a batch
-only scans it for its own users, and writes only what it changes.
+sifts its own users out of it without shuffling the rest, and writes only what it changes.
 """
 
 from abc import ABC, abstractmethod
@@ -15,11 +15,10 @@ from aislewise.functions.lists import ordered_list
 from aislewise.operators.events import VIEW, extract_events, parse_log
 from aislewise.operators.factorization import FactorModel, FoldIn
 from aislewise.operators.interactions import INTERACTION, distinct_interactions, usable_events
-from aislewise.operators.joins import restrict_to
-from aislewise.operators.pairs import MAX_BASKET
+from aislewise.operators.joins import look_up
 from aislewise.operators.recommendations import rank_products
 from aislewise.operators.similarity import top_similar
-from aislewise.plans.upkeep import PairCountStore
+from aislewise.plans.upkeep import MAX_COUNTED_BASKET, PairCountStore
 from aislewise.runtime.scratch import materialize, scratch_scope
 from aislewise.settings import DEFAULTS
 from aislewise.sources.inbox import Inbox
@@ -73,7 +72,7 @@ class InteractionFeed(ViewFollower):
         self._interactions.append_missing(viewed.distinct().withColumn("from_log", F.lit(True)), INTERACTION)
 
     def _history_of(self, users: DataFrame) -> DataFrame:
-        return restrict_to(self._interactions.read(), users, ["user_id"])
+        return look_up(self._interactions.read(), users, ["user_id"])
 
 
 class _UserTable(KeyedTable):
@@ -149,7 +148,7 @@ class LiveSimilarProducts(ViewFollower):
         folder: str,
         support: float = DEFAULTS.pair_support,
         n: int = DEFAULTS.max_sims,
-        max_basket: int = MAX_BASKET,
+        max_basket: int = MAX_COUNTED_BASKET,
     ):
         super().__init__(spark, folder)
         self._pairs = PairCountStore(spark, f"{folder}/pairs", max_basket)
@@ -168,5 +167,5 @@ class LiveSimilarProducts(ViewFollower):
 
     def _update(self, viewed: DataFrame) -> None:
         self._pairs.add(viewed)
-        self._lists.replace(top_similar(self._pairs.frequent_pairs(self._support), self._n))
+        self._lists.replace(top_similar(self._pairs.counts(self._support), self._n))
         self._lists.store.register("rows", self.VIEW_NAME)

@@ -4,7 +4,7 @@ A call is answered from what was in force when it was made, not when it arrived.
 doubles as the memory of which calls are done, so a call logged twice is answered once.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,10 +13,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from aislewise.functions.lists import or_empty
 from aislewise.operators.factorization import FactorModel, TrainingSet, fit
-from aislewise.operators.interactions import dated_interactions, usable_events
-from aislewise.operators.joins import missing_from, restrict_to
+from aislewise.operators.interactions import dated_interactions, events_of
+from aislewise.operators.joins import missing_from
 from aislewise.operators.requests import answer_reco, answer_reco_as_of, answer_similar
-from aislewise.plans.rebuilds import RebuildCall, SimilarVersions, call_in_force, carry_out, versions
+from aislewise.plans.rebuilds import RebuildCall, SimilarVersions, Views, call_in_force, carry_out, versions
 from aislewise.runtime.scratch import materialize_counted, materialize_measured
 from aislewise.runtime.session import run_together
 from aislewise.settings import FactorSettings
@@ -56,7 +56,7 @@ class ModelVersions(ModelStore):
         super().__init__(spark, path, interactions=INTERACTIONS)
         self._settings = settings
 
-    def rebuild(self, requests: DataFrame, views: DataFrame) -> None:
+    def rebuild(self, requests: DataFrame, views: Views) -> None:
         carry_out(requests, views, self, self._build)
 
     def _build(self, call: RebuildCall, interactions: DataFrame) -> None:
@@ -69,7 +69,7 @@ def start_reco_answers(
     """Answer recommendation calls from a fixed model. ``views`` gives the view table's present state."""
 
     def answer(calls: DataFrame) -> DataFrame:
-        seen = dated_interactions(restrict_to(usable_events(views()), calls, ["user_id"]))
+        seen = dated_interactions(events_of(views(), calls))
         return answer_reco_as_of(calls, model, seen).withColumn("rebuild_id", F.lit(None))
 
     return log.start(inbox, RECO_REQUESTS, answer, interval)
@@ -82,7 +82,8 @@ def start_similar_answers(
 
     def answer(calls: DataFrame) -> DataFrame:
         assigned, needed = _assign_versions(calls, lists)
-        return answer_similar(assigned, lists.read("lists", list(needed.values()))).withColumnRenamed("sims", "products")
+        answers = answer_similar(assigned, lists.read("lists", list(needed.values())))
+        return answers.withColumnRenamed("sims", "products")
 
     return log.start(inbox, SIMILAR_REQUESTS, answer, interval)
 
@@ -114,14 +115,19 @@ def start_versioned_reco_answers(
 
 def start_rebuilds(
     inbox: str,
-    target: SimilarVersions | ModelVersions,
-    views: Callable[[], DataFrame],
+    targets: Sequence[SimilarVersions | ModelVersions],
+    views: Views,
     checkpoint: str,
     interval: str | None = None,
 ) -> StreamingQuery:
     """Carry out arriving rebuild calls on the views that were loaded when each was made."""
-    calls = arriving_files(target.spark).schema(REBUILD_REQUESTS).parquet(inbox)
-    return for_each_batch(calls, checkpoint, interval, lambda batch: target.rebuild(batch, views()))
+
+    def rebuild(calls: DataFrame) -> None:
+        for target in targets:
+            target.rebuild(calls, views)
+
+    arriving = arriving_files(targets[0].spark).schema(REBUILD_REQUESTS).parquet(inbox)
+    return for_each_batch(arriving, checkpoint, interval, rebuild)
 
 
 def _assign_versions(calls: DataFrame, store: Store) -> tuple[DataFrame, dict[int, Commit]]:
@@ -130,4 +136,5 @@ def _assign_versions(calls: DataFrame, store: Store) -> tuple[DataFrame, dict[in
     assigned, measured = materialize_measured(
         calls.withColumn("rebuild_id", call_in_force(list(finished))), ids=F.collect_set("rebuild_id")
     )
-    return assigned, {call.request_id: commit for call, commit in finished.items() if call.request_id in measured["ids"]}
+    by_id = {call.request_id: commit for call, commit in finished.items()}
+    return assigned, {rebuild_id: by_id[rebuild_id] for rebuild_id in measured["ids"]}
