@@ -1,17 +1,26 @@
 """Arithmetic on factor vectors held in array columns, always in double precision."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-
-def squared_norm(vector: Column | str) -> Column:
-    """The sum of the squared values."""
-    return F.aggregate(vector, F.lit(0.0), lambda total, x: total + x.cast("double") * x)
+from aislewise.functions.kernels import to_matrix
 
 
 def norm(vector: Column | str) -> Column:
     """The Euclidean length."""
-    return F.sqrt(squared_norm(vector))
+    return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, x: total + x.cast("double") * x))
+
+
+def norm_in(basis: np.ndarray, vector: Column | str) -> Column:
+    """The Euclidean length of the vector times the matrix ``basis``."""
+
+    @F.arrow_udf("double")
+    def length(vectors: pa.Array) -> pa.Array:
+        return pa.array(np.linalg.norm(to_matrix(vectors) @ basis, axis=1))
+
+    return length(vector)
 
 
 def divided(vector: Column | str, divisor: str) -> Column:
@@ -19,12 +28,11 @@ def divided(vector: Column | str, divisor: str) -> Column:
     return F.transform(vector, lambda x: x / F.col(divisor))
 
 
-def dot(left: str, right: str, width: int) -> Column:
-    """The dot product of two columns, written out term by term so that it is compiled."""
-    return F.expr(" + ".join(f"double({left}[{i}]) * {right}[{i}]" for i in range(width)))
+def dot(left: str, right: str) -> Column:
+    """The dot product of two columns."""
+    return F.aggregate(F.zip_with(left, right, lambda x, y: x.cast("double") * y), F.lit(0.0), lambda a, b: a + b)
 
 
-def distance(left: str, right: str, width: int) -> Column:
-    """The Euclidean distance between two columns, written out like :func:`dot`."""
-    terms = (f"pow(double({left}[{i}]) - {right}[{i}], 2)" for i in range(width))
-    return F.sqrt(F.expr(" + ".join(terms)))
+def distance(left: str, right: str) -> Column:
+    """The Euclidean distance between two columns."""
+    return norm(F.zip_with(left, right, lambda x, y: x.cast("double") - y))

@@ -40,6 +40,11 @@ class FactorModel:
     users: DataFrame
     products: DataFrame
 
+    def in_single_precision(self) -> "FactorModel":
+        """The model with the very scores that it gives once it has been saved and read back."""
+        features = F.col("features").cast("array<float>")
+        return FactorModel(self.users.withColumn("features", features), self.products.withColumn("features", features))
+
 
 class TrainingSet:
     """Interactions encoded once for any number of fits."""
@@ -123,9 +128,12 @@ def fit(
     training: TrainingSet, settings: FactorSettings = FactorSettings(), max_degree: int = MLLIB_MAX_DEGREE
 ) -> FactorModel:
     """Train from a random start: with MLlib where its tasks are sure to fit, else with split hot keys."""
+    if not training.n_ratings:
+        no_vectors = training.random_start(settings)
+        return training.model(no_vectors, no_vectors)
     n_blocks = math.ceil(training.n_ratings / MLLIB_RATINGS_PER_BLOCK)
-    if training.max_degree > max_degree or not 0 < n_blocks <= MLLIB_MAX_BLOCKS:
-        return alternate(training, training.random_start(settings), settings)
+    if training.max_degree > max_degree or n_blocks > MLLIB_MAX_BLOCKS:
+        return alternate(training, training.random_start(settings), settings).in_single_precision()
 
     cores = min(training.spark.sparkContext.defaultParallelism, MLLIB_MAX_BLOCKS)
     # Blocks are chosen by id modulo their number; a prime spreads ids that follow a pattern.
@@ -180,7 +188,7 @@ def loss_per_user(model: FactorModel, interactions: DataFrame) -> DataFrame:
         vectors = to_matrix(features)
         return pa.array(((vectors @ gram) * vectors).sum(axis=1))
 
-    score = dot("features", "product_features", len(gram)) if len(gram) else F.lit(None).cast("double")
+    score = dot("features", "product_features")
     background = sum_of_squared_scores("features") if len(gram) else F.lit(0.0)
     users = model.users.select("user_id", "features")
     products = model.products.select("product", F.col("features").alias("product_features"))

@@ -9,8 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A sieve has at most this many rows of two numbers. It lets few others through for up to 30 million keys.
-SIEVE_WORDS = 1 << 22
+# A sieve has at most this many rows of two numbers. It lets few others through for up to 15 million keys.
+SIEVE_WORDS = 1 << 21
 
 # The low 24 bits of a key's hash pick four bits of a word; the remaining bits pick the word.
 _SIEVE_BITS = " | ".join(f"shiftleft(1L, int(shiftright(key_hash, {start}) & 63))" for start in (0, 6, 12, 18))

@@ -6,8 +6,10 @@ query's best. Exclusions go straight to the tile they concern, so nobody's histo
 place, and nothing is collected or broadcast.
 
 A large item set is searched in tiers of falling vector length. A dot product cannot exceed the product
-of the lengths, so a query stops as soon as no remaining item could enter its list. In a trained model
-the long tail has short vectors, and most users never meet it.
+of the lengths, so a query stops as soon as no remaining item could enter its list. Lengths are measured
+in the basis that whitens the queries, where an item is short if few queries score it highly. In a trained
+model that is the whole long tail, crawled or not, and most users never meet it. Those who must are often
+alike, such as all who saw just the best-seller; queries with equal vectors search a tier only once.
 
 Queries are ``(query, features, depth)``, items ``(item, features)``, exclusions ``(query, item)``.
 """
@@ -18,13 +20,15 @@ from dataclasses import dataclass
 from functools import partial
 from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.functions.hashing import bucket
 from aislewise.functions.kernels import rank_tile
-from aislewise.functions.vectors import norm
+from aislewise.functions.vectors import norm_in
+from aislewise.operators.least_squares import gram_matrix
 from aislewise.operators.ranking import top_per_group
 from aislewise.runtime.scratch import materialize, materialize_counted, materialize_measured
 from aislewise.runtime.session import run_together
@@ -55,7 +59,10 @@ class _Tier:
 
     @property
     def longest(self) -> float:
-        return 2.0 ** (self.top_band / _BANDS_PER_DOUBLING) * (1 + 1e-9)
+        return 2.0 ** (self.top_band / _BANDS_PER_DOUBLING) * (1 + 1e-6)
+
+    def of(self, items: DataFrame) -> DataFrame:
+        return items.where(F.col("band").between(self.bottom_band, self.top_band))
 
 
 def best_matches(
@@ -69,26 +76,30 @@ def best_matches(
 
     Ties go to the smaller item. With ``decimals``, scores are compared at that precision.
     """
-    band = F.greatest(F.ceil(_BANDS_PER_DOUBLING * F.log2(norm("features"))), F.lit(_LOWEST_BAND))
     write_queries = partial(materialize_measured, queries.where("depth > 0"), n=F.count("*"), deepest=F.max("depth"))
-    (queries, measured), band_sizes = run_together(
-        queries.sparkSession, [write_queries, items.groupBy(band).count().collect]
-    )
-    n_open, deepest = measured["n"], measured["deepest"] or 0
-    tiers = _tiers(band_sizes, tile.items)
-    if len(tiers) == 1:
-        return match_in_groups(queries, items, excluded, [(n_open, tiers[0].n_items)], deepest, decimals, tile)
-
-    items = materialize(items.withColumn("band", band))
-    found = None
-    for tier in tiers:
-        if found is not None:
-            queries, n_open = materialize_counted(_still_open(queries, found, tier, decimals))
-            if not n_open:
-                break
-        members = items.where(F.col("band").between(tier.bottom_band, tier.top_band))
-        matches = _match_tiles(queries, members, excluded, [(n_open, tier.n_items)], decimals, tile)
-        found = materialize(_merge(matches if found is None else found.unionByName(matches), deepest, decimals))
+    (queries, measured), n_items = run_together(queries.sparkSession, [write_queries, items.count])
+    n_queries, deepest = measured["n"], measured["deepest"] or 0
+    if n_items <= tile.items or n_queries * n_items <= tile.queries * tile.items:
+        return match_in_groups(queries, items, excluded, [(n_queries, n_items)], deepest, decimals, tile)
+
+    query_basis, item_basis = _whitening_bases(queries)
+    band = F.ceil(_BANDS_PER_DOUBLING * F.log2(norm_in(item_basis, "features")))
+    items = materialize(items.withColumn("band", F.greatest(band, F.lit(_LOWEST_BAND))))
+    first, *later = _tiers(items.groupBy("band").count().collect(), first_size=tile.items // 2)
+    matches = _match_tiles(queries, first.of(items), excluded, [(n_queries, first.n_items)], decimals, tile)
+    found = materialize(_merge(matches, deepest, decimals) if first.n_items > tile.items else matches)
+
+    queries = queries.withColumn("length", norm_in(query_basis, "features"))
+    for tier in later:
+        members, still_open = tier.of(items), _still_open(queries, found, tier, decimals)
+        queries, n_open = materialize_counted(_with_kind(still_open, members, excluded))
+        if not n_open:
+            break
+        delegates, n_delegates = materialize_counted(_one_per_kind(queries))
+        matches = _match_tiles(delegates, members, excluded, [(n_delegates, tier.n_items)], decimals, tile)
+        gained, n_gained = materialize_counted(_merge(matches, deepest, decimals))
+        if n_gained:
+            found = materialize(_merge(found.unionByName(_shared(gained, delegates, queries)), deepest, decimals))
     return found.select("query", "rank", "item", "score")
 
 
@@ -112,18 +123,29 @@ def match_in_groups(
     return matches.select("query", "rank", "item", "score")
 
 
+def _whitening_bases(queries: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Two matrices that leave all dot products as they are; the first spreads the queries evenly."""
+    spreads, axes = np.linalg.eigh(gram_matrix(queries))
+    scales = np.sqrt(np.maximum(spreads, 1e-12 * spreads.max() or 1.0))
+    return axes / scales, axes * scales
+
+
 def _tiers(band_sizes: Sequence[tuple[int, int]], first_size: int) -> list[_Tier]:
-    """Cut the items, longest first, into tiers of geometrically growing size."""
-    bands = sorted(band_sizes, reverse=True) or [(_LOWEST_BAND, 0)]
-    remaining = sum(size for _, size in bands)
-    tiers, gathered, target = [], [], first_size
-    for band, size in bands:
-        gathered.append((band, size))
+    """Cut the items, longest first, into tiers of geometrically growing size.
+
+    A tier ends before the band that would overfill it, so a mass of short vectors is not taken along.
+    """
+    (first_band, size), *others = sorted(band_sizes, reverse=True)
+    tiers, room = [_Tier(first_band, first_band, size)], first_size
+    remaining = sum(size for _, size in others)
+    for band, size in others:
+        last = tiers[-1]
+        if last.n_items + size > room and remaining >= last.n_items * _TIER_GROWTH:
+            tiers.append(_Tier(band, band, size))
+            room = max(room, last.n_items) * _TIER_GROWTH
+        else:
+            tiers[-1] = _Tier(last.top_band, band, last.n_items + size)
         remaining -= size
-        n_items = sum(size for _, size in gathered)
-        if not remaining or target <= n_items <= remaining / _TIER_GROWTH:
-            tiers.append(_Tier(gathered[0][0], band, n_items))
-            gathered, target = [], n_items * _TIER_GROWTH
     return tiers
 
 
@@ -133,7 +155,27 @@ def _still_open(queries: DataFrame, found: DataFrame, tier: _Tier, decimals: int
     last_places = found.where(F.col("rank") == F.col("depth"))
     floors = last_places.select("query", (F.col("score") - rounding).alias("floor"))
     with_floor = queries.drop("floor").join(floors, "query", "left").fillna(-math.inf, ["floor"])
-    return with_floor.where(norm("features") * tier.longest >= F.col("floor"))
+    return with_floor.where(F.col("length") * tier.longest >= F.col("floor"))
+
+
+def _with_kind(queries: DataFrame, items: DataFrame, excluded: DataFrame | None) -> DataFrame:
+    """Add a ``kind`` whose queries find the same among ``items``. One with exclusions there is of its own kind."""
+    if excluded is None:
+        return queries.withColumn("kind", F.struct("features", "depth"))
+    loners = excluded.join(items, "item", "left_semi").selectExpr("query", "query AS loner").distinct()
+    flagged = queries.join(loners, "query", "left")
+    return flagged.withColumn("kind", F.struct("features", "depth", "loner")).drop("loner")
+
+
+def _one_per_kind(queries: DataFrame) -> DataFrame:
+    delegates = queries.groupBy("kind").agg(F.min("query").alias("query"), F.min("floor").alias("floor"))
+    return delegates.select("*", "kind.features", "kind.depth")
+
+
+def _shared(matches: DataFrame, delegates: DataFrame, queries: DataFrame) -> DataFrame:
+    """The matches of the ``delegates``, repeated for all ``queries`` of their kind."""
+    by_kind = matches.join(delegates.select("query", "kind"), "query").drop("query")
+    return queries.select("query", "kind").join(by_kind, "kind").drop("kind")
 
 
 def _merge(matches: DataFrame, deepest: int, decimals: int | None) -> DataFrame:
@@ -158,11 +200,11 @@ def _match_tiles(
     queries = _with_default(_with_default(queries, "group", 0), "floor", -math.inf)
     items = _with_default(items, "group", 0)
 
-    # Blocks shrink below their limit when there would otherwise be fewer tiles than cores.
+    # Blocks shrink below their limit so that every core gets equally many tiles.
     shards = [max(1, math.ceil(n_items / tile.items)) for _, n_items in sizes]
     placements = sum(n_queries * n_shards for (n_queries, _), n_shards in zip(sizes, shards))
-    per_core = math.ceil(placements / queries.sparkSession.sparkContext.defaultParallelism)
-    block_size = min(tile.queries, max(_MIN_BLOCK, per_core))
+    per_core = max(_MIN_BLOCK, placements / queries.sparkSession.sparkContext.defaultParallelism)
+    block_size = math.ceil(per_core / math.ceil(per_core / tile.queries))
     blocks = [max(1, math.ceil(n_queries / block_size)) for n_queries, _ in sizes]
     first_tiles = list(accumulate((b * s for b, s in zip(blocks, shards)), initial=0))
     n_tasks = max(1, math.ceil(placements / block_size), *shards)
@@ -184,7 +226,9 @@ def _match_tiles(
     if excluded is not None:
         relevant = excluded.join(queries.select("query", "group"), "query")
         relevant = relevant.join(items, ["group", "item"], "left_semi")
-        exclusion_rows = relevant.select((row_start + shard).alias("tile"), "query", "item")
+        # Empty rather than null: a long run of null lists is very slow to convert to Arrow.
+        no_features = F.array().alias("features")
+        exclusion_rows = relevant.select((row_start + shard).alias("tile"), "query", "item", no_features)
         rows = rows.unionByName(exclusion_rows, allowMissingColumns=True)
 
     def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -32,6 +32,6 @@ def segment_users(users: DataFrame, n_segments: int, n_iterations: int = 20, see
     mean = F.array(*(F.avg(F.col("features")[place]) for place in range(width)))
     centres = materialize(assigned.groupBy("segment").agg(mean.alias("centre"), F.count("*").alias("n_users")))
     members = assigned.join(centres, "segment").select(
-        "user_id", "segment", distance("features", "centre", width).alias("distance")
+        "user_id", "segment", distance("features", "centre").alias("distance")
     )
     return Segments(members, centres)

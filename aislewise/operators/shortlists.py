@@ -37,7 +37,8 @@ def approximate_matches(
     clustered, n_clustered = materialize_counted(
         directed.where(unit_draw("query", F.lit(seed)) < CLUSTERING_SAMPLE / n_queries)
     )
-    n_groups = min(MAX_GROUPS, math.isqrt(n_queries), n_clustered)
+    # Every query is scored against all centres, so there must be far fewer of them than items.
+    n_groups = min(MAX_GROUPS, math.isqrt(min(n_queries, 4 * items.count())), n_clustered)
     if n_groups < 2:
         return best_matches(queries, items, excluded)
 

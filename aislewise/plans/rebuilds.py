@@ -3,7 +3,8 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from functools import partial
+from functools import cache, partial
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,14 +14,11 @@ from aislewise.operators.interactions import INTERACTION, dated_interactions, di
 from aislewise.operators.pairs import count_pairs, pair_threshold
 from aislewise.operators.similarity import lists_of_all_products, similar_lists
 from aislewise.runtime.scratch import materialize, scratch_scope
-from aislewise.runtime.session import run_together
+from aislewise.runtime.session import MAX_CONCURRENT_JOBS, run_together
 from aislewise.settings import DEFAULTS
 from aislewise.sources.shop import REBUILD_REQUESTS
 from aislewise.sources.tables import Commit, KeyedTable, Store, Table
 
-# Every call becomes a job over the whole view table, so a longer backlog can only be a mistake.
-MAX_CALLS_AT_ONCE = 10_000
-
 Views = DataFrame | KeyedTable
 
 
@@ -55,10 +53,13 @@ def check_calls(requests: DataFrame) -> DataFrame:
     return filled.withColumn("reason", reason)
 
 
-def newest_valid_calls(requests: DataFrame, n: int) -> list[RebuildCall]:
-    """The last ``n`` valid calls, newest first."""
-    valid = check_calls(requests).where(F.col("reason").isNull()).drop("reason").distinct()
-    return [RebuildCall(**row.asDict()) for row in valid.orderBy(F.desc("requested_at"), F.desc("request_id")).take(n)]
+def latest_valid_call(requests: DataFrame) -> RebuildCall | None:
+    row = _valid_calls(requests).orderBy(F.desc("requested_at"), F.desc("request_id")).first()
+    return row and RebuildCall(**row.asDict())
+
+
+def _valid_calls(requests: DataFrame) -> DataFrame:
+    return check_calls(requests).where(F.col("reason").isNull()).drop("reason").distinct()
 
 
 def versions(store: Store) -> dict[RebuildCall, Commit]:
@@ -86,19 +87,17 @@ def carry_out(
     rejected = Table(spark, f"{store.path}/rejected_calls", f"{REBUILD_REQUESTS}, reason STRING")
     rejected.append_missing(check_calls(requests).where(F.col("reason").isNotNull()), ["request_id"])
 
-    calls = newest_valid_calls(requests, MAX_CALLS_AT_ONCE + 1)
-    if len(calls) > MAX_CALLS_AT_ONCE:
-        raise ValueError(f"more than {MAX_CALLS_AT_ONCE} rebuild calls were handed in at once")
-    open_calls = sorted(set(calls) - set(versions(store)))
-    if not open_calls:
-        return
-    with scratch_scope(spark):
-        interactions_at = _history(views)
+    finished = versions(store)
+    in_order = _valid_calls(requests).orderBy("requested_at", "request_id").toLocalIterator()
+    open_calls = (call for row in in_order if (call := RebuildCall(**row.asDict())) not in finished)
+    history = cache(partial(_history, views))
 
-        def build_as_of(call: RebuildCall) -> None:
-            build(call, interactions_at(time_literal(call.requested_at)))
+    def build_from(interactions_at: Callable[[Column], DataFrame], call: RebuildCall) -> None:
+        build(call, interactions_at(time_literal(call.requested_at)))
 
-        run_together(spark, [partial(build_as_of, call) for call in open_calls])
+    with scratch_scope(spark):
+        for calls in batched(open_calls, MAX_CONCURRENT_JOBS):
+            run_together(spark, [partial(build_from, history(), call) for call in calls])
 
 
 def _history(views: Views) -> Callable[[Column], DataFrame]:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from aislewise.operators.requests import answer_reco, answer_similar, unknown_items
 from aislewise.operators.similarity import lists_of_all_products
-from aislewise.plans.rebuilds import newest_valid_calls
+from aislewise.plans.rebuilds import latest_valid_call
 from aislewise.plans.retraining import reload_and_retrain
 from aislewise.runtime.scratch import materialize, scratch_scope
 from aislewise.settings import DEFAULTS, RetrainSettings
@@ -51,7 +51,7 @@ def reload_and_serve(
     stamped: bool = False,
 ) -> DataFrame:
     """Reload the view table, retrain as the latest valid rebuild call asks, and :func:`serve`."""
-    for call in newest_valid_calls(rebuild_requests, 1):
+    if call := latest_valid_call(rebuild_requests):
         settings = replace(settings, max_sims=call.max_sims, pair_support=call.pair_support)
     reload_and_retrain(spark, load_folder, tables, output, settings, stamped)
     return serve(reco_requests, similar_requests, output, settings.positional)

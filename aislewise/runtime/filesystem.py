@@ -19,6 +19,10 @@ class FileSystem:
         """The path from the root of the file system, without scheme and host."""
         return self._fs.makeQualified(self._path(path)).toUri().getPath()
 
+    def uri(self, path: str) -> str:
+        """The encoded form in which a scan reports the paths of its files."""
+        return self._path(self._fs.makeQualified(self._path(path)).toString()).toUri().toString()
+
     def glob(self, pattern: str) -> list[str]:
         matches = self._fs.globStatus(self._path(pattern)) or []
         return sorted(status.getPath().toString() for status in matches)

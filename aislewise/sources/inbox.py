@@ -101,11 +101,10 @@ class Inbox:
                 parts[0].cast("bigint").alias("line_id"),
                 parts[3].alias("line"),
             )
-        encoded_path = F.regexp_replace(uri, "^[^/]*(//[^/]*)?", "")
-        path = F.url_decode(F.replace(encoded_path, F.lit("+"), F.lit("%2B")))
+        below_root = F.substr(uri, F.lit(len(self._files.uri(self.path).rstrip("/")) + 2))
         return text.select(
             source,
-            F.substr(path, F.lit(len(self._root) + 1)).alias("file_name"),
+            F.url_decode(F.replace(below_root, F.lit("+"), F.lit("%2B"))).alias("file_name"),
             from_instant(modified).alias("delivered_at"),
             F.lit(None).cast("bigint").alias("line_id"),
             F.col("value").alias("line"),

@@ -17,7 +17,7 @@ from aislewise.sources.inbox import Inbox, stamped_line
 
 
 def _as_text(lines: DataFrame, *kept: str) -> DataFrame:
-    folder_name = F.right(F.regexp_replace("file_name", "[^A-Za-z0-9.-]", "_"), F.lit(120))
+    folder_name = F.substring(F.replace(F.url_encode("file_name"), F.lit("%"), F.lit("_")), -80, 80)
     return lines.select(stamped_line().alias("value"), folder_name.alias("file"), *kept)
 
 

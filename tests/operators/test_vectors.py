@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from aislewise.functions import evidence
 from aislewise.functions.evidence import Evidence, with_ones
 from aislewise.functions.kernels import rank_tile
+from aislewise.operators import matching
 from aislewise.operators.factorization import TrainingSet, alternate, fit
 from aislewise.operators.least_squares import BlockLimits
 from aislewise.operators.matching import TileSize, best_matches
@@ -78,6 +79,26 @@ def test_best_matches_are_exact(spark, tile, spread):
     assert_same_rows(found, exhaustive_matches(queries, items, lambda q: 1000 if q == 3 else q % 6, excluded))
 
 
+def test_the_long_tail_is_searched_only_by_those_who_may_need_it_and_by_copies_once(spark, monkeypatch):
+    random = np.random.default_rng(5)
+    queries = {user: [*random.normal(size=2), 0.0, 0.0] for user in range(300)} | {-1: [0.0, 0.0, 0.01, 0.0]}
+    queries |= dict.fromkeys(range(300, 500), [0.0] * 4)
+    items = {f"product{no}": [*random.normal(size=2), 0.0, 0.0] for no in range(30)}
+    items |= {f"listing{no}": [0.0, 0.0, 100.0, 7.0] + random.normal(size=4) / 1000 for no in range(1000)}
+    excluded = [(300, "listing0"), (301, "product0"), (5, "listing1")]
+    match_tiles, passes = matching._match_tiles, []
+    monkeypatch.setattr(matching, "_match_tiles", lambda *args: passes.extend(args[3]) or match_tiles(*args))
+    found = best_matches(
+        vectors_of(spark, "query", queries).withColumn("depth", F.lit(3)),
+        vectors_of(spark, "item", items),
+        spark.createDataFrame(excluded, "query BIGINT, item STRING"),
+        tile=TileSize(queries=100, items=100),
+    )
+    assert_same_rows(found, exhaustive_matches(queries, items, lambda query: 3, excluded))
+    # The listings are left to the crawler, to user 300, and to one of the other zero vectors.
+    assert passes == [(501, 30), (3, 1000)]
+
+
 def test_condensing_evidence_on_the_way_changes_no_solution(monkeypatch):
     monkeypatch.setattr(evidence, "_BYTES_BEFORE_CONDENSING", 100)
     vectors = np.random.default_rng(3).normal(size=(300, 5))
