@@ -56,7 +56,7 @@ class TrainingSet:
             return materialize_measured(counts, **sizes)
 
         def index_products():
-            counts = materialize(users_per_product(interactions).toDF("product", "n_interactions"))
+            counts = users_per_product(interactions).toDF("product", "n_interactions")
             return materialize_measured(assign_product_ids(counts), most=F.max("n_interactions"))
 
         self.spark = interactions.sparkSession

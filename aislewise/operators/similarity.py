@@ -9,7 +9,7 @@ from aislewise.functions.lists import or_empty, ordered_list
 from aislewise.operators.components import connected_components
 from aislewise.operators.interactions import INTERACTION
 from aislewise.operators.joins import skew_join
-from aislewise.operators.pairs import count_cross_pairs, count_pairs, pair_threshold
+from aislewise.operators.pairs import count_cross_pairs, count_pairs, join_in_tiles, pair_threshold
 from aislewise.operators.ranking import top_per_group
 
 # Cosines are ordered at this precision, so that rounding noise does not decide ties.
@@ -23,6 +23,21 @@ def both_directions(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.inline(F.array(forward, backward)), "*").drop("product_a", "product_b")
 
 
+def leading_pairs(interactions: DataFrame, threshold: int, n: int) -> DataFrame:
+    """``(product_a, product_b, n_users)`` for at least the pairs above ``threshold`` that lists of ``n`` need.
+
+    A threshold of 0 lets every pair of a crawler pass. But pairs with a single user tie, and such a tie
+    can only go to one of that user's ``n + 1`` smallest codes, so no other is made.
+    """
+    if threshold > 0:
+        return count_pairs(interactions, threshold).drop("users_a", "users_b")
+    smallest = top_per_group(interactions, "user_id", ["product"], n + 1).selectExpr("user_id", "product AS a")
+    met = join_in_tiles(smallest, interactions.selectExpr("user_id", "product AS b")).where("a <> b")
+    at_least_once = met.selectExpr("least(a, b) AS product_a", "greatest(a, b) AS product_b", "1L AS n_users")
+    both = leading_pairs(interactions, 1, n).unionByName(at_least_once)
+    return both.groupBy("product_a", "product_b").agg(F.max("n_users").alias("n_users"))
+
+
 def top_similar(pairs: DataFrame, n: int) -> DataFrame:
     """``(product, rank, sim, n_users)``: each product's ``n`` partners with the most shared users."""
     partners = both_directions(pairs).select("product", "sim", "n_users")

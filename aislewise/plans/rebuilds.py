@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from aislewise.functions.times import time_literal
 from aislewise.operators.interactions import INTERACTION, dated_interactions, distinct_interactions
-from aislewise.operators.pairs import count_pairs, pair_threshold
-from aislewise.operators.similarity import lists_of_all_products, similar_lists
+from aislewise.operators.pairs import pair_threshold
+from aislewise.operators.similarity import leading_pairs, lists_of_all_products, similar_lists
 from aislewise.runtime.scratch import materialize, scratch_scope
 from aislewise.runtime.session import MAX_CONCURRENT_JOBS, run_together
 from aislewise.settings import DEFAULTS
@@ -119,7 +119,7 @@ class SimilarVersions(Store):
 
     def _build(self, call: RebuildCall, interactions: DataFrame) -> None:
         threshold = pair_threshold(call.pair_support, interactions.count())
-        lists = similar_lists(count_pairs(interactions, threshold), call.max_sims)
+        lists = similar_lists(leading_pairs(interactions, threshold, call.max_sims), call.max_sims)
         version = lists_of_all_products(lists, interactions).withColumns(
             {"rebuild_id": F.lit(call.request_id), "threshold": F.lit(threshold)}
         )

@@ -49,6 +49,11 @@ class Delivery:
     files: list[str]
     lines: DataFrame
 
+    @classmethod
+    def of_batch(cls, lines: DataFrame) -> "Delivery":
+        """The files behind one batch of :meth:`Inbox.stream`."""
+        return cls(sorted(unquote(uri) for (uri,) in lines.select("uri").distinct().collect()), lines)
+
 
 class Inbox:
     """A folder that receives text files, at any depth."""
@@ -66,15 +71,9 @@ class Inbox:
         lines = self._lines(text)
         return Delivery(files, lines if self._stamped else with_line_ids(lines))
 
-    def stream(self, archive: str | None = None) -> DataFrame:
-        """Lines as they arrive; those of plain files get their ids from :func:`with_line_ids`.
-
-        With an ``archive`` folder, Spark moves files there some time after their batch is complete.
-        """
-        reader = arriving_files(self.spark)
-        if archive:
-            reader = reader.options(cleanSource="archive", sourceArchiveDir=archive)
-        return self._lines(reader.text(self.path))
+    def stream(self) -> DataFrame:
+        """Lines as they arrive, with their file's ``uri``. Plain files get their ids from :func:`with_line_ids`."""
+        return self._lines(arriving_files(self.spark).text(self.path), "uri")
 
     def archive(self, delivery: Delivery, folder: str, stamp: str) -> None:
         """Move consumed files to ``folder``: ``a/events.tsv`` becomes ``a/events.<stamp>.tsv``."""
@@ -89,23 +88,20 @@ class Inbox:
             target = f"{folder}/{stem}.{stamp}-{copy}{extension}"
         self._files.move(file, target)
 
-    def _lines(self, text: DataFrame) -> DataFrame:
-        uri, modified = F.col("_metadata.file_path"), F.col("_metadata.file_modification_time")
-        source = F.xxhash64(uri, modified).alias("source")
+    def _lines(self, text: DataFrame, *kept: str) -> DataFrame:
+        located = text.selectExpr("value", "_metadata.file_path AS uri", "_metadata.file_modification_time AS modified")
         if self._stamped:
-            parts = F.col("parts")
-            return text.select(source, F.split("value", "\t", 4).alias("parts")).select(
-                "source",
-                F.url_decode(parts[2]).alias("file_name"),
-                parts[1].cast("timestamp_ntz").alias("delivered_at"),
-                parts[0].cast("bigint").alias("line_id"),
-                parts[3].alias("line"),
-            )
-        below_root = F.substr(uri, F.lit(len(self._files.uri(self.path).rstrip("/")) + 2))
-        return text.select(
-            source,
-            F.url_decode(F.replace(below_root, F.lit("+"), F.lit("%2B"))).alias("file_name"),
-            from_instant(modified).alias("delivered_at"),
-            F.lit(None).cast("bigint").alias("line_id"),
-            F.col("value").alias("line"),
+            located, parts = located.withColumn("parts", F.split("value", "\t", 4)), F.col("parts")
+            line_id, delivered_at, encoded_name, line = (parts[place] for place in range(4))
+        else:
+            below_root = F.substr("uri", F.lit(len(self._files.uri(self.path).rstrip("/")) + 2))
+            encoded_name = F.replace(below_root, F.lit("+"), F.lit("%2B"))
+            line_id, delivered_at, line = F.lit(None), from_instant(F.col("modified")), F.col("value")
+        return located.select(
+            F.xxhash64("uri", "modified").alias("source"),
+            F.url_decode(encoded_name).alias("file_name"),
+            delivered_at.cast("timestamp_ntz").alias("delivered_at"),
+            line_id.cast("bigint").alias("line_id"),
+            line.alias("line"),
+            *kept,
         )

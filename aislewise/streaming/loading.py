@@ -1,6 +1,6 @@
 """Keeping the warehouse current as log files and bulk load files arrive."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import pyarrow as pa
@@ -11,7 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 from aislewise.functions.times import to_instant
 from aislewise.operators.events import EVENT_IDENTITY, extract_events, parse_log
 from aislewise.plans.loading import store_log_events, upsert_load_lines
-from aislewise.sources.inbox import Inbox
+from aislewise.sources.exports import time_stamp
+from aislewise.sources.inbox import Delivery, Inbox
 from aislewise.sources.warehouse import Warehouse
 from aislewise.streaming.batches import for_each_batch, resumable
 
@@ -22,16 +23,32 @@ def start_log_ingest(
     inbox: Inbox, warehouse: Warehouse, checkpoint: str, archive: str | None = None, interval: str | None = None
 ) -> StreamingQuery:
     """Upsert the events of arriving log files into the view and cart tables, and archive the files."""
-    parsed = parse_log(inbox.stream(archive))
-    return for_each_batch(parsed, checkpoint, interval, partial(store_log_events, warehouse=warehouse))
+    load = partial(_store_and_archive, store_log_events, inbox, warehouse, archive)
+    return for_each_batch(parse_log(inbox.stream()), checkpoint, interval, load)
 
 
 def start_view_upserts(
     inbox: Inbox, warehouse: Warehouse, checkpoint: str, archive: str | None = None, interval: str | None = None
 ) -> StreamingQuery:
     """Upsert arriving bulk load files into the view table. An older line never overwrites a newer one."""
-    lines = inbox.stream(archive)
-    return for_each_batch(lines, checkpoint, interval, partial(upsert_load_lines, warehouse=warehouse))
+    load = partial(_store_and_archive, upsert_load_lines, inbox, warehouse, archive)
+    return for_each_batch(inbox.stream(), checkpoint, interval, load)
+
+
+def _store_and_archive(
+    store: Callable[[DataFrame, Warehouse], None],
+    inbox: Inbox,
+    warehouse: Warehouse,
+    archive: str | None,
+    batch: DataFrame,
+) -> None:
+    """Spark's own archiving would leave a batch's files waiting until the next batch comes.
+
+    If the batch is repeated after a stop, it goes without the files that were moved; those are stored.
+    """
+    store(batch, warehouse)
+    if archive:
+        inbox.archive(Delivery.of_batch(batch), archive, time_stamp())
 
 
 def start_deduplication(

@@ -1,11 +1,15 @@
 """Streams that are stopped in the middle of a batch, and get their files out of order."""
 
+import threading
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from aislewise.operators.factorization import FactorModel
+from aislewise.runtime.filesystem import FileSystem
+from aislewise.settings import FactorSettings
 from aislewise.sources.inbox import Inbox
-from aislewise.sources.shop import EVENT_ROWS, RECO_REQUESTS
+from aislewise.sources.shop import EVENT_ROWS, REBUILD_REQUESTS, RECO_REQUESTS
 from aislewise.sources.tables import Store
 from aislewise.sources.warehouse import Warehouse
 from aislewise.streaming import interactions, loading, serving
@@ -56,6 +60,30 @@ def test_an_older_line_never_overwrites_a_newer_one(spark, inbox, tmp_path, stop
     assert_same_rows(warehouse.quarantine.read().select("line"), [("broken",)])
 
 
+@pytest.mark.parametrize("n_moved", [1, 2])
+def test_a_stop_while_archiving_loses_no_file_and_no_event(spark, inbox, tmp_path, monkeypatch, n_moved):
+    warehouse, move = Warehouse(spark, str(tmp_path / "tables")), FileSystem.move
+
+    def run():
+        loading.start_log_ingest(inbox, warehouse, f"{tmp_path}/progress", f"{tmp_path}/archive").awaitTermination()
+
+    def stop_after_moving_logs(files, source, target):
+        if not source.endswith("2.tsv") or n_moved == 2:
+            move(files, source, target)
+        if source.endswith(".tsv"):
+            raise Stop
+
+    for user in (1, 2):
+        deliver(tmp_path / "in" / f"{user}.tsv", [log_line(user, "a")], day(user))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Stop"):
+        patch.setattr(FileSystem, "move", stop_after_moving_logs)
+        run()
+    assert len(inbox.waiting().files) == 2 - n_moved
+    run()
+    assert (inbox.waiting().files, len(list(tmp_path.glob("archive/*.tsv")))) == ([], 2)
+    assert_same_rows(warehouse.events("view").read().select("u_id"), [("1",), ("2",)])
+
+
 def test_user_counts_and_their_feed_survive_a_repeated_batch(spark, inbox, stored, tmp_path, stop_and_resume):
     live = interactions.LiveUserCounts(spark, str(tmp_path / "live"))
     live.start(inbox, stored).awaitTermination()
@@ -102,3 +130,30 @@ def test_a_call_is_answered_once_and_as_of_its_own_time(spark, stored, tmp_path,
     arrive(3, 4, 5)
     start().awaitTermination()
     assert_same_rows(log.read().select("request_id", "products"), [(3, ["b"]), (4, ["c"]), (5, ["c"])])
+
+
+def test_calls_are_answered_from_the_old_model_while_the_new_one_trains(spark, stored, tmp_path, monkeypatch):
+    models = serving.ModelVersions(spark, f"{tmp_path}/models", FactorSettings(n_factors=2, n_iterations=1))
+    log, fit = serving.AnswerLog(spark, f"{tmp_path}/serving"), serving.fit
+    training, may_finish = threading.Event(), threading.Event()
+
+    def slow_fit(*args):
+        training.set()
+        assert may_finish.wait(120)
+        return fit(*args)
+
+    def call(number):
+        calls = spark.createDataFrame([(number, day(6), 2, 3, None)], RECO_REQUESTS)
+        calls.write.mode("append").parquet(f"{tmp_path}/calls")
+        serving.start_versioned_reco_answers(f"{tmp_path}/calls", models, log).awaitTermination()
+
+    models.rebuild(spark.createDataFrame([(10, day(1), None, None)], REBUILD_REQUESTS), stored)
+    spark.createDataFrame([(20, day(5), None, None)], REBUILD_REQUESTS).write.parquet(f"{tmp_path}/rebuilds")
+    monkeypatch.setattr(serving, "fit", slow_fit)
+    rebuilding = serving.start_rebuilds(f"{tmp_path}/rebuilds", [models], stored, f"{tmp_path}/progress")
+    assert training.wait(120)
+    call(1)
+    may_finish.set()
+    rebuilding.awaitTermination()
+    call(2)
+    assert_same_rows(log.read(), [(1, 10, True, []), (2, 20, True, ["b"])])

@@ -11,6 +11,7 @@ from aislewise.operators.components import connected_components
 from aislewise.operators.estimates import estimate_cosine_pairs, estimate_frequent_pairs
 from aislewise.operators.pairs import PairLimits, count_cross_pairs, count_pairs, join_in_tiles
 from aislewise.operators.patterns import mine_itemsets
+from aislewise.operators.similarity import leading_pairs, similar_lists
 from tests import brute_force
 from tests.support import assert_same_rows, interactions_of, rows
 
@@ -61,6 +62,15 @@ def test_a_crawler_is_never_paired_up(spark):
     assert_same_rows(pairs.groupBy("n_users").count(), [(2, 50_000)])
 
 
+@pytest.mark.parametrize("n", [1, 3])
+def test_lists_without_a_threshold_need_few_of_a_crawlers_pairs(spark, n):
+    baskets = mixed_baskets(seed=1) | {-99: {"rare1", *(f"listing{no}" for no in range(500))}}
+    pairs = leading_pairs(interactions_of(spark, baskets), threshold=0, n=n)
+    expected = brute_force.similar_lists(baskets, support=0, n=n)
+    assert_same_rows(similar_lists(pairs, n), [(product, list(sims)) for product, sims in expected.items()])
+    assert pairs.count() < len(brute_force.pair_counts(baskets)) / 20
+
+
 def test_tiles_spread_one_user_over_all_tasks(spark):
     basket = interactions_of(spark, {1: map(str, range(600))})
     met = join_in_tiles(basket.toDF("user_id", "a"), basket.toDF("user_id", "b"), tile_side=20)
