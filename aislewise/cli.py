@@ -1,5 +1,6 @@
 """Product recommendations from a shop's tracking logs. Every job can be run again after a stop."""
 
+import logging
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 
@@ -35,7 +36,7 @@ _PATHS = {
     "logs": "folder of waiting tracking-log files",
     "loads": "folder of bulk load files with row_key,u_id,p_id,c_id lines",
     "tables": "folder of the keyed view and cart tables",
-    "archive": "folder that consumed log files are moved to",
+    "archive": "folder, on the same file system, that consumed files are moved to",
     "output": "folder of the results",
     "data": "folder of the shop's recorded Parquet tables",
     "reco-requests": "Parquet files of recommendation calls",
@@ -279,4 +280,6 @@ def main(argv: Sequence[str] | None = None) -> None:
         args.settings = _settings(args)
     except ValueError as error:
         parser.error(str(error))
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("aislewise").setLevel(logging.INFO)
     args.run(build_session(), args)

@@ -5,6 +5,7 @@ Training minimises, over all users and products, ``2 (1 - score)^2`` where there
 number of interactions (Hu, Koren and Volinsky, 2008).
 """
 
+import logging
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -23,6 +24,8 @@ from aislewise.runtime.scratch import discard, materialize, materialize_counted,
 from aislewise.runtime.session import run_together
 from aislewise.settings import FactorSettings
 
+_log = logging.getLogger(__name__)
+
 # MLlib's ALS brings the vectors of all of a product's users, or of all of a user's products, into one
 # task, and its bookkeeping is quadratic in the number of blocks. It is used within these limits.
 MLLIB_MAX_DEGREE = 1_000_000
@@ -114,11 +117,12 @@ def alternate(
         ],
     )
     previous = None
-    for _ in range(n_done, settings.n_iterations):
+    for iteration in range(n_done + 1, settings.n_iterations + 1):
         if previous:
             discard(previous.vectors)
         previous = products
         products, loss = blocks.iterate(previous)
+        _log.info("iteration %d of %d: loss %.6g", iteration, settings.n_iterations, loss)
         if after_iteration:
             after_iteration(products.vectors, loss)
     return training.model(blocks.solve_users(previous or products), products.vectors.select("id", "features"))
@@ -128,6 +132,7 @@ def fit(
     training: TrainingSet, settings: FactorSettings = FactorSettings(), max_degree: int = MLLIB_MAX_DEGREE
 ) -> FactorModel:
     """Train from a random start: with MLlib where its tasks are sure to fit, else with split hot keys."""
+    _log.info("training on %d interactions of %d users", training.n_ratings, training.n_users)
     if not training.n_ratings:
         no_vectors = training.random_start(settings)
         return training.model(no_vectors, no_vectors)

@@ -4,6 +4,7 @@ Every step either happens whole or not at all, and changes nothing when it is re
 at any point, running the same job again is all the recovery there is.
 """
 
+import logging
 from collections.abc import Callable
 from functools import partial, reduce
 
@@ -19,6 +20,8 @@ from aislewise.sources.exports import time_stamp
 from aislewise.sources.inbox import Delivery, Inbox
 from aislewise.sources.warehouse import LEDGER_COUNTS, Warehouse
 
+_log = logging.getLogger(__name__)
+
 _FILE = ("source", "file_name")
 
 
@@ -35,6 +38,7 @@ def store_log_events(parsed: DataFrame, warehouse: Warehouse) -> None:
 def ingest_log(inbox: Inbox, warehouse: Warehouse, keep_ledger: bool = False) -> Delivery:
     """Load the waiting log files and leave them in place. Returns which files those were."""
     delivery = inbox.waiting()
+    _log.info("loading %d log files from %s", len(delivery.files), inbox.path)
     if delivery.files:
         with scratch_scope(warehouse.spark):
             parsed = materialize(events.parse_log(delivery.lines))

@@ -1,5 +1,6 @@
 """Rebuild calls, and the versions they leave behind: one per valid call, in force from its time on."""
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
@@ -19,6 +20,8 @@ from aislewise.settings import DEFAULTS
 from aislewise.sources.shop import REBUILD_REQUESTS
 from aislewise.sources.tables import Commit, KeyedTable, Store, Table
 
+_log = logging.getLogger(__name__)
+
 Views = DataFrame | KeyedTable
 
 
@@ -94,6 +97,7 @@ def carry_out(
 
     def build_from(interactions_at: Callable[[Column], DataFrame], call: RebuildCall) -> None:
         build(call, interactions_at(time_literal(call.requested_at)))
+        _log.info("rebuild call %d has its version in %s", call.request_id, store.path)
 
     with scratch_scope(spark):
         for calls in batched(open_calls, MAX_CONCURRENT_JOBS):

@@ -1,5 +1,6 @@
 """Full retraining runs: from the view table to the four result files and one published release."""
 
+import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import asdict
@@ -26,6 +27,8 @@ from aislewise.sources.models import Releases
 from aislewise.sources.tables import Store, write_table
 from aislewise.sources.warehouse import Warehouse
 
+_log = logging.getLogger(__name__)
+
 QUERYABLE_TABLES = ("user_product_counts", "similar_lists")
 
 
@@ -148,6 +151,7 @@ def _retrain(views: DataFrame, output: str, settings: RetrainSettings, stamp: st
             "similar_pairs": pairs,
             "similar_lists": similar_lists(pairs, settings.max_sims),
         }
-        releases.save(model, companions, stamp=stamp, settings=asdict(settings))
+        release = releases.save(model, companions, stamp=stamp, settings=asdict(settings))
     for name in QUERYABLE_TABLES:
         releases.register(name, view=name, database=settings.database)
+    _log.info("run %s published %s", stamp, release.path)

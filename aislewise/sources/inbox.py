@@ -10,6 +10,7 @@ physical file. Two kinds of file are understood:
   then be split over many physical files.
 """
 
+import logging
 import posixpath
 from dataclasses import dataclass
 from functools import partial
@@ -23,6 +24,8 @@ from aislewise.functions.times import from_instant
 from aislewise.runtime.filesystem import FileSystem
 from aislewise.runtime.session import run_together
 
+_log = logging.getLogger(__name__)
+
 # Spark's default is to ignore, silently, a file that is a week older than the newest one.
 _ANY_AGE = "36500d"
 
@@ -79,6 +82,7 @@ class Inbox:
         """Move consumed files to ``folder``: ``a/events.tsv`` becomes ``a/events.<stamp>.tsv``."""
         moves = [partial(self._archive_file, file, folder, stamp) for file in delivery.files]
         run_together(self.spark, moves)
+        _log.info("moved %d files to %s", len(moves), folder)
 
     def _archive_file(self, file: str, folder: str, stamp: str) -> None:
         stem, extension = posixpath.splitext(self._files.absolute(file).removeprefix(self._root))

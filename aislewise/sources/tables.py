@@ -187,3 +187,11 @@ def write_table(rows: DataFrame, path: str, view: str | None = None) -> DataFram
     if view:
         table.store.register("rows", view)
     return table.read()
+
+
+def read_written(spark: SparkSession, path: str) -> DataFrame:
+    """The present content of what :func:`write_table` or a plain :class:`Table` keeps at ``path``."""
+    folders = [f"{commit.path}/rows" for commit in Store(spark, path).live_commits()]
+    if not folders:
+        raise FileNotFoundError(f"no table has been written to {path}")
+    return spark.read.parquet(*folders)

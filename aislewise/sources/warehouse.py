@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aislewise.operators.joins import skew_join
 from aislewise.operators.loads import VERSION_ORDER
 from aislewise.sources.shop import EVENT_ROWS
 from aislewise.sources.tables import KeyedTable, Table
@@ -33,4 +34,5 @@ class Warehouse:
 
     def set_aside(self, lines: DataFrame) -> None:
         """Quarantine lines with their ``reason``, unless that was done for their file already."""
-        self.quarantine.append_missing(lines, ["source"])
+        done = self.quarantine.read().select("source").distinct()
+        self.quarantine.append(skew_join(lines, done, ["source"], "left_anti"))

@@ -4,6 +4,7 @@ After a stop Spark repeats the unfinished batch. Every handler in this package i
 repeat changes nothing, which also makes the results independent of arrival order and batch boundaries.
 """
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from aislewise.runtime.scratch import materialize, scratch_scope
 from aislewise.sources.inbox import with_line_ids
 
+_log = logging.getLogger(__name__)
+
 
 def resumable(stream: DataFrame, checkpoint: str, interval: str | None) -> DataStreamWriter:
     """A writer that saves its progress, and runs every ``interval`` or else until it has caught up."""
@@ -29,5 +32,6 @@ def for_each_batch(
         numbered = with_line_ids(batch) if "line_id" in batch.columns else batch
         with scratch_scope(spark):
             handle(materialize(numbered, spark))
+        _log.info("finished batch %d of %s", batch_id, checkpoint)
 
     return resumable(stream, checkpoint, interval).foreachBatch(run).start()

@@ -6,7 +6,7 @@ from aislewise import cli
 from aislewise.sources.inbox import Inbox
 from aislewise.sources.models import Releases
 from aislewise.sources.shop import SCHEMAS
-from aislewise.sources.tables import Table
+from aislewise.sources.tables import read_written
 from aislewise.sources.warehouse import Warehouse
 from aislewise.streaming.interactions import LiveRecommendations, LiveUserCounts
 from aislewise.streaming.serving import AnswerLog
@@ -53,7 +53,7 @@ def test_a_nightly_run_that_is_stopped_and_run_again_writes_everything_once(spar
     assert sorted(text_of(pairs)) == ["a,b", "a,c", "b,c"]
     assert text_of(output / "frequent-patterns") == ["[a] :: 4", "[b] :: 3", "[c] :: 2", "[a,b] :: 2", "[a,c] :: 2"]
     assert text_of(output / "association-rules") == ["[c] => [a] :: 1.0"]
-    assert_same_rows(Table(spark, f"{output}/rejected_rows", "reason STRING").read(), [("user_not_integer",)])
+    assert_same_rows(read_written(spark, f"{output}/rejected_rows").select("reason"), [("user_not_integer",)])
     assert_same_rows(spark.table("default.user_product_counts"), [(user, len(own)) for user, own in BASKETS.items()])
     assert_same_rows(spark.table("default.similar_lists"), [("a", ["b", "c"]), ("b", ["a", "c"]), ("c", ["a", "b"])])
 
@@ -75,12 +75,12 @@ def test_a_nightly_run_that_is_stopped_and_run_again_writes_everything_once(spar
 def test_reloading_and_serving(spark, run, calls, tmp_path):
     deliver(tmp_path / "loads" / "views.csv", [f"{user}{code},{user},{code},ctx" for user, code in VIEWS], day(1))
     run("reload-and-serve", "loads tables output rebuild-requests reco-requests similar-requests", *SMALL_MODEL)
-    answers = Table(spark, f"{tmp_path}/output/answers", "call_type STRING, request_id BIGINT, products ARRAY<STRING>")
+    answers = read_written(spark, f"{tmp_path}/output/answers").drop("is_known")
     reco, similar = [["c"], ["c"], []], [["b"], ["a"], []]
     expected = [("reco", *a) for a in enumerate(reco, 1)] + [("similar", *a) for a in enumerate(similar, 1)]
-    assert_same_rows(answers.read(), expected)
-    unknown = Table(spark, f"{tmp_path}/output/unknown_products", "call_type STRING, product STRING")
-    assert_same_rows(unknown.read(), [("reco", "z"), ("similar", "z")])
+    assert_same_rows(answers, expected)
+    unknown = read_written(spark, f"{tmp_path}/output/unknown_products")
+    assert_same_rows(unknown, [("reco", 2, "z"), ("similar", 3, "z")])
 
 
 def test_the_streaming_commands_work_hand_in_hand(spark, run, calls, tmp_path):
@@ -93,7 +93,7 @@ def test_the_streaming_commands_work_hand_in_hand(spark, run, calls, tmp_path):
     run("stream-reco-answers", "reco-requests output")
     run("stream-similar-answers", "similar-requests output")
 
-    assert len(list(tmp_path.rglob("events.tsv"))) == 1
+    assert [file.parent.name for file in tmp_path.rglob("events.*")] == ["archive"]
     counts = LiveUserCounts(spark, f"{tmp_path}/output/live-counts").counts()
     assert_same_rows(counts, [(1, 2, 0), (2, 3, 0), (3, 1, 1), (4, 1, 1), (5, 2, 2)])
     for folder, products in (("reco-calls", ["c"]), ("similar-calls", ["a"])):

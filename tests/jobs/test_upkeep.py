@@ -14,7 +14,7 @@ from aislewise.settings import FactorSettings
 from aislewise.sources import tables
 from aislewise.sources.models import ModelStore
 from aislewise.sources.shop import REBUILD_REQUESTS
-from aislewise.sources.tables import Table
+from aislewise.sources.tables import read_written
 from tests import brute_force
 from tests.support import Stop, assert_same_rows, day, interactions_of, rows, vectors_of
 
@@ -83,7 +83,7 @@ def test_a_stopped_rebuild_shows_no_half_written_version(spark, tmp_path, monkey
     lists.rebuild(requests, views)
     assert [call.request_id for call in versions(lists)] == [1, 2]
     assert_same_rows(lists.read("lists"), [*first, (2, "a", 0, ["c"]), (2, "b", 0, ["a"]), (2, "c", 0, ["a"])])
-    rejected = Table(spark, f"{tmp_path}/rejected_calls", "request_id BIGINT, reason STRING").read()
+    rejected = read_written(spark, f"{tmp_path}/rejected_calls").select("request_id", "reason")
     assert_same_rows(rejected, [(3, "max_sims_below_1"), (4, "pair_support_outside_0_1")])
 
 
