@@ -74,8 +74,8 @@ def unusable_lines(lines: DataFrame) -> DataFrame:
         .when(~is_filled(field("line", EVENT_FIELDS["p_id"])), "no_product")
         .when(parse_user_id(field("line", EVENT_FIELDS["u_id"])).isNull(), "bad_user")
     )
-    judged = _describe(lines).where(_names_any_event()).withColumn("reason", reason)
-    return judged.where(F.col("reason").isNotNull()).select(*lines.columns, "reason", "n_fields")
+    checked = _describe(lines).where(_names_any_event()).withColumn("reason", reason)
+    return checked.where(F.col("reason").isNotNull()).select(*lines.columns, "reason", "n_fields")
 
 
 def distinct_events(events: DataFrame) -> DataFrame:

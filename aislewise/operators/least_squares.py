@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from aislewise.functions.evidence import EVIDENCE_COLUMNS, Evidence, with_ones
 from aislewise.functions.hashing import bucket
 from aislewise.functions.kernels import to_lists, to_matrix
+from aislewise.operators.placement import deal_out
 from aislewise.runtime.scratch import materialize, materialize_counted, materialize_measured
 
 # Small inputs get smaller blocks, down to this size, so that all cores have work.
@@ -135,13 +136,10 @@ class UserBlocks:
             )
 
         everywhere, own = F.sequence(F.lit(0), F.lit(n_blocks - 1)), F.array(bucket(n_blocks, "id"))
-        solved = (
-            self._premerged(self._product_evidence(products))
-            .withColumn("block", F.explode(F.when(F.col("id") == _EVERYONE, everywhere).otherwise(own)))
-            .repartitionById(n_blocks, "block")
-            .groupBy("block")
-            .applyInArrow(solve, f"{_VECTORS}, loss DOUBLE, gram ARRAY<DOUBLE>")
-        )
+        blocks = F.explode(F.when(F.col("id") == _EVERYONE, everywhere).otherwise(own))
+        placed = self._premerged(self._product_evidence(products)).withColumn("block", blocks)
+        schema = f"{_VECTORS}, loss DOUBLE, gram ARRAY<DOUBLE>"
+        solved = deal_out(placed, "block", n_blocks).applyInArrow(solve, schema)
         # A few blocks can report their Gram matrices with the write, which saves a job per iteration.
         if n_blocks <= self._fan_in:
             vectors, measured = materialize_measured(solved, loss=F.sum("loss"), grams=F.collect_list("gram"))
@@ -183,10 +181,10 @@ class UserBlocks:
         def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield Evidence.of_batches(batches, n_factors).condensed()
 
-        # A partition is one user block here, so a retried task sends its rows where the lost one did.
+        # A partition is a fixed set of user blocks, so a retried task sends its rows where the lost one did.
         teamed = evidence.withColumn("team", F.spark_partition_id() % n_teams)
-        placed = teamed.withColumn("block", bucket(n_blocks, "id", "team")).repartitionById(n_blocks, "block")
-        return placed.groupBy("block").applyInArrow(merge, EVIDENCE_COLUMNS)
+        placed = teamed.withColumn("block", bucket(n_blocks, "id", "team"))
+        return deal_out(placed, "block", n_blocks).applyInArrow(merge, EVIDENCE_COLUMNS)
 
     def _solve_split_users(self, products: ProductSide) -> DataFrame:
         gram, regularization = products.gram, self._regularization
@@ -206,7 +204,5 @@ class UserBlocks:
     ) -> DataFrame:
         """Apply ``task`` to each block's baskets and the vectors of the products in that block."""
         needed = self._routes.join(products.vectors, "id").select("block", "id", "features")
-        left, right = (
-            rows.repartitionById(self._n_user_blocks, "block").groupBy("block") for rows in (baskets, needed)
-        )
+        left, right = (deal_out(rows, "block", self._n_user_blocks) for rows in (baskets, needed))
         return left.cogroup(right).applyInArrow(task, schema)

@@ -3,7 +3,7 @@
 No row is ever made for a (query, item) pair that is not among the best. Queries are cut into blocks
 and items into shards, both of bounded size; a task multiplies one block by one shard and keeps each
 query's best. Exclusions go straight to the tile they concern, so nobody's history is gathered in one
-place, and nothing is collected or broadcast.
+place, and no vector is collected or broadcast.
 
 A large item set is searched in tiers of falling vector length. A dot product cannot exceed the product
 of the lengths, so a query stops as soon as no remaining item could enter its list. Lengths are measured
@@ -29,6 +29,7 @@ from aislewise.functions.hashing import bucket
 from aislewise.functions.kernels import rank_tile
 from aislewise.functions.vectors import norm_in
 from aislewise.operators.least_squares import gram_matrix
+from aislewise.operators.placement import deal_out, spread_for_copying
 from aislewise.operators.ranking import top_per_group
 from aislewise.runtime.scratch import materialize, materialize_counted, materialize_measured
 from aislewise.runtime.session import run_together
@@ -218,10 +219,14 @@ def _match_tiles(
     tiles_of_query = F.sequence(row_start, row_start + n_shards - 1)
     tiles_of_item = F.sequence(first_tile + shard, first_tile + n_blocks * n_shards - 1, n_shards)
 
-    query_rows = queries.select(
+    all_queries, all_items = map(sum, zip(*sizes))
+    item_copies = sum(n_items * count for (_, n_items), count in zip(sizes, blocks))
+    query_rows = spread_for_copying(queries, ["query"], all_queries, placements).select(
         F.explode(tiles_of_query).alias("tile"), "query", "features", F.col("depth").cast("bigint"), "floor"
     )
-    item_rows = items.select(F.explode(tiles_of_item).alias("tile"), "item", "features")
+    item_rows = spread_for_copying(items, ["item"], all_items, item_copies).select(
+        F.explode(tiles_of_item).alias("tile"), "item", "features"
+    )
     rows = query_rows.unionByName(item_rows, allowMissingColumns=True)
     if excluded is not None:
         relevant = excluded.join(queries.select("query", "group"), "query")
@@ -236,4 +241,4 @@ def _match_tiles(
 
     types = dict(rows.dtypes)
     schema = f"query {types['query']}, rank INT, item {types['item']}, score DOUBLE, depth BIGINT"
-    return rows.repartitionById(n_tasks, "tile").groupBy("tile").applyInArrow(rank, schema)
+    return deal_out(rows, "tile", n_tasks).applyInArrow(rank, schema)

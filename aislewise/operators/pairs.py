@@ -23,7 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.functions.hashing import bucket
-from aislewise.runtime.scratch import materialize, materialize_counted
+from aislewise.operators.placement import shuffle_width, spread_for_copying
+from aislewise.runtime.scratch import materialize, materialize_counted, materialize_measured
 
 
 @dataclass(frozen=True)
@@ -151,15 +152,19 @@ def join_in_tiles(left: DataFrame, right: DataFrame, tile_side: int = PairLimits
         F.ceil(F.count_if("is_left") / tile_side).alias("tile_rows"),
         F.ceil(F.count_if(~F.col("is_left")) / tile_side).alias("tile_columns"),
     )
-    grids = materialize(grids.where(F.col("tile_rows") * F.col("tile_columns") > 1))
+    n_tiles = F.col("tile_rows") * F.col("tile_columns")
+    grids, totals = materialize_measured(
+        grids.where(n_tiles > 1), tile=F.sum(n_tiles), tile_row=F.sum("tile_rows"), tile_column=F.sum("tile_columns")
+    )
     tile = ["user_id", "tile_row", "tile_column"]
     # Left to itself, Spark would size these partitions by their input, which is far below their work.
-    n_partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_partitions = shuffle_width(left)
 
     def place(rows: DataFrame, item: str, own: str, other: str) -> DataFrame:
         n_own, n_other = (F.coalesce(f"{axis}s", F.lit(1)).cast("int") for axis in (own, other))
+        n_rows, n_copies = (tile_side * (totals[name] or 0) for name in (own, "tile"))
         return (
-            rows.join(grids, "user_id", "left")
+            spread_for_copying(rows.join(grids, "user_id", "left"), ["user_id", item], n_rows, n_copies)
             .withColumn(own, bucket(n_own, item))
             .withColumn(other, F.explode(F.sequence(F.lit(0), n_other - 1)))
             .drop("tile_rows", "tile_columns")

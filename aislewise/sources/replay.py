@@ -1,7 +1,7 @@
 """Replaying recorded lines and calls as arriving files, for backfills and dry runs of the jobs.
 
-Rows are delivered exactly as recorded. Every task writes its own part of a recorded file, so a file
-that holds most of the lines does not pass through one task.
+Rows are delivered exactly as recorded. A recorded file becomes a folder with as many parts as its size
+calls for, so a file that holds most of the lines does not pass through one task.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -18,7 +18,7 @@ from aislewise.sources.inbox import Inbox, stamped_line
 
 def _as_text(lines: DataFrame, *kept: str) -> DataFrame:
     folder_name = F.substring(F.replace(F.url_encode("file_name"), F.lit("%"), F.lit("_")), -80, 80)
-    return lines.select(stamped_line().alias("value"), folder_name.alias("file"), *kept)
+    return lines.select(stamped_line().alias("value"), folder_name.alias("file"), *kept).hint("rebalance", "file")
 
 
 def deliver_lines(lines: DataFrame, path: str) -> Inbox:

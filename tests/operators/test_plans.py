@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from aislewise.operators.interactions import distinct_interactions, transaction_pieces, transactions
 from aislewise.operators.joins import look_up, missing_from, sift, skew_join
+from aislewise.operators.matching import match_in_groups
+from aislewise.operators.pairs import join_in_tiles
 from aislewise.operators.ranking import number_rows, top_per_group
 from aislewise.runtime.scratch import materialize
 from aislewise.sources.shop import EVENT_ROWS
-from tests.support import assert_same_rows, day, interactions_of, rows
+from tests.support import assert_same_rows, day, interactions_of, rows, vectors_of
 
 
 @pytest.fixture
@@ -77,6 +79,23 @@ def test_keys_match_across_integer_widths_and_nulls_match_nothing(cluster):
     assert_same_rows(missing_from(batch, table, ["id"]), [(3,), (None,)])
 
 
+def test_a_small_catalogue_is_copied_to_a_billion_users_by_many_tasks(cluster, plan_of):
+    cluster.conf.set("spark.sql.shuffle.partitions", "5000")
+    queries = vectors_of(cluster, "query", {1: [1.0]}).withColumn("depth", F.lit(3))
+    matches = match_in_groups(queries, vectors_of(cluster, "item", {"a": [1.0]}), None, [(10**9, 2_000)], deepest=3)
+    shuffles = dict(re.findall(r"Exchange \S*?(tile|item|query)#\S+ (\d+)\)", plan_of(matches)))
+    assert shuffles.keys() == {"tile", "item"}
+    assert int(shuffles["tile"]) == 5000
+    assert int(shuffles["item"]) > 200
+
+
+def test_a_basket_with_very_many_tiles_is_spread_before_it_is_copied(cluster, plan_of):
+    basket = interactions_of(cluster, {1: map(str, range(800))})
+    met = join_in_tiles(basket.toDF("user_id", "a"), basket.toDF("user_id", "b"), tile_side=2)
+    assert re.findall(r"hashpartitioning\(user_id#\w+, ([ab])#", plan_of(met)) == ["a", "b"]
+    assert met.count() == 800**2
+
+
 def test_rows_are_numbered_across_partitions(cluster, plan_of):
     numbered, n_rows = number_rows(cluster.range(2_000).selectExpr("string(id) AS code"), ["code"])
     assert "SinglePartition" not in plan_of(numbered)
