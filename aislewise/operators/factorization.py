@@ -9,6 +9,7 @@ import logging
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import pyarrow as pa
 from pyspark.ml.recommendation import ALS
@@ -86,8 +87,8 @@ class TrainingSet:
     def random_start(self, settings: FactorSettings) -> DataFrame:
         """``(id, features)``: roughly the product vectors that fit random user vectors of unit length.
 
-        Products with the same users thus start alike. That ends in a lower loss, and in clearly better
-        lists, than a start from random product vectors.
+        MLlib starts the same way. That matters: starts that end in nearly the same loss can give
+        quite different lists.
         """
         n_factors = settings.n_factors
         scale = 2 * math.sqrt(n_factors) / (self.n_users + F.count("*") * (1 + n_factors * settings.regularization))
@@ -139,11 +140,18 @@ def fit(
     n_blocks = math.ceil(training.n_ratings / MLLIB_RATINGS_PER_BLOCK)
     if training.max_degree > max_degree or n_blocks > MLLIB_MAX_BLOCKS:
         return alternate(training, training.random_start(settings), settings).in_single_precision()
+    return _fit_with_mllib(training, settings, n_blocks).in_single_precision()
 
+
+def _fit_with_mllib(training: TrainingSet, settings: FactorSettings, n_blocks: int) -> FactorModel:
+    """MLlib ends on the users. The products are then solved once more, as :func:`alternate` does last.
+
+    That step brings back more held-out products, most of all with few factors.
+    """
     cores = min(training.spark.sparkContext.defaultParallelism, MLLIB_MAX_BLOCKS)
     # Blocks are chosen by id modulo their number; a prime spreads ids that follow a pattern.
     n_blocks = _prime_up_to(max(n_blocks, min(cores, training.n_ratings // 10_000)))
-    fitted = ALS(
+    als = ALS(
         userCol="user_id",
         itemCol="product_id",
         implicitPrefs=True,
@@ -155,8 +163,13 @@ def fit(
         numUserBlocks=n_blocks,
         numItemBlocks=n_blocks,
         checkpointInterval=5,
-    ).fit(training.ratings)
-    return training.model(fitted.userFactors, fitted.itemFactors)
+    )
+    # The loss is symmetric, so the solver for users serves the products once the two have changed places.
+    swapped = training.ratings.selectExpr("bigint(product_id) AS user_id", "user_id AS product_id")
+    lay_out = partial(UserBlocks, swapped, training.n_ratings, settings.n_factors, settings.regularization)
+    fitted, product_blocks = run_together(training.spark, [partial(als.fit, training.ratings), lay_out])
+    users = ProductSide.of(fitted.userFactors.withColumn("id", F.col("id").cast("bigint")))
+    return training.model(users.vectors, product_blocks.solve_users(users))
 
 
 def _prime_up_to(n: int) -> int:

@@ -29,7 +29,8 @@ from aislewise.runtime.scratch import materialize, materialize_counted, material
 # Small inputs get smaller blocks, down to this size, so that all cores have work.
 _MIN_LINKS_PER_BLOCK = 25_000
 
-# An imaginary product that every user has. Its evidence gives the Gram matrix of all users.
+# An imaginary product, with an id below all real ones, that every user has.
+# Its evidence gives the Gram matrix of all users.
 _EVERYONE = -1
 
 _VECTORS = "id BIGINT, features ARRAY<DOUBLE>"
@@ -59,7 +60,7 @@ def gram_matrix(vectors: DataFrame) -> np.ndarray:
 
 @dataclass(frozen=True)
 class ProductSide:
-    """Written product vectors ``(id, features)``, with non-negative ids, and their Gram matrix."""
+    """Written product vectors ``(id, features)`` and their Gram matrix."""
 
     vectors: DataFrame
     gram: np.ndarray
