@@ -8,7 +8,8 @@ from aislewise.sources.models import Releases
 from aislewise.sources.shop import SCHEMAS
 from aislewise.sources.tables import read_written
 from aislewise.sources.warehouse import Warehouse
-from aislewise.streaming.interactions import LiveRecommendations, LiveUserCounts
+from aislewise.streaming.interactions import InteractionFeed, LiveRecommendations, LiveSimilarProducts, LiveUserCounts
+from aislewise.streaming.loading import passed_events
 from aislewise.streaming.serving import AnswerLog
 from tests.brute_force import Catalogue
 from tests.shops import write_shop
@@ -101,6 +102,39 @@ def test_the_streaming_commands_work_hand_in_hand(spark, run, calls, tmp_path):
         assert_same_rows(answers, [(1, None, False, []), (2, 1, True, products), (3, 1, False, [])])
 
 
+def test_streams_can_follow_the_archive_that_ingest_fills(spark, run, tmp_path):
+    archive = f"--logs={tmp_path / 'archive'}"
+    for number, views in enumerate((VIEWS[:5], VIEWS[4:])):
+        deliver(tmp_path / "logs" / "events.tsv", [log_line(*view) for view in views], day(number))
+        run("ingest", "logs tables archive")
+        run("stream-interactions", "tables output", archive)
+    run("stream-dedupe", "output", archive)
+    run("stream-similar", "tables output", archive, "--max-sims=1", "--pair-support=0.12")
+
+    assert_same_rows(InteractionFeed(spark, f"{tmp_path}/output/live-interactions").new_interactions(), VIEWS[5:])
+    assert passed_events(spark, f"{tmp_path}/output/distinct").count() == len(VIEWS)
+    similar = LiveSimilarProducts(spark, f"{tmp_path}/output/live-similar").similar_products()
+    assert_same_rows(similar, [("a", 1, "b", 2), ("b", 1, "a", 2), ("c", 1, "a", 2)])
+
+
+def test_retraining_on_plain_parquet_and_serving_by_position(spark, run, calls, tmp_path):
+    views = [(f"{user}{code}", str(user), code, None, day(0)) for user, code in VIEWS]
+    spark.createDataFrame(views, SCHEMAS["product_views"]).write.parquet(str(tmp_path / "views"))
+    run("retrain", "views output", *SMALL_MODEL, "--positional")
+    run("serve", "output reco-requests similar-requests", "--positional")
+
+    model = Releases(spark, str(tmp_path / "output")).load()
+    catalogue = Catalogue(dict(rows(model.products.select("product", "features"))))
+    lists = {
+        user: list(catalogue.best(vector, 3))[len(BASKETS[user]) :]
+        for user, vector in rows(model.users.select("user_id", "features"))
+    }
+    lines = [f"{user},{','.join(products)}" for user, products in lists.items()]
+    assert sorted(text_of(tmp_path / "output" / "recommendations")) == sorted(lines)
+    answer = read_written(spark, f"{tmp_path}/output/answers").where("call_type = 'reco' AND request_id = 1")
+    assert_same_rows(answer.select("products"), [(lists[1],)])
+
+
 def test_a_missing_delivery_does_not_wipe_the_table(spark, run, tmp_path):
     with pytest.raises(FileNotFoundError, match="no views"):
         run("retrain", "tables output")
