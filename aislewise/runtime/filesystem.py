@@ -15,6 +15,10 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of all files below a folder."""
+        return self._fs.getContentSummary(self._path(path)).getLength()
+
     def absolute(self, path: str) -> str:
         """The path from the root of the file system, without scheme and host."""
         return self._fs.makeQualified(self._path(path)).toUri().getPath()
