@@ -22,6 +22,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 EVIDENCE_COLUMNS = "id BIGINT, evidence ARRAY<DOUBLE>"
 
+# An imaginary product, with an id below all real ones, that every user has.
+# Its evidence gives the Gram matrix of all users.
+EVERYONE = -1
+
 _ROWS_PER_SLAB = 1 << 13
 _BYTES_BEFORE_CONDENSING = 1 << 26
 
@@ -31,6 +35,25 @@ def with_ones(vectors: np.ndarray) -> np.ndarray:
     return np.pad(vectors, ((0, 0), (0, 1)), constant_values=1.0)
 
 
+def random_directions(ids: np.ndarray, n_factors: int, seed: int) -> np.ndarray:
+    """For each id a unit vector of uniformly random direction, which depends on that id and the seed alone."""
+
+    def scramble(state: np.ndarray) -> np.ndarray:
+        # The increment, shifts and multipliers of the SplitMix64 generator.
+        state = state + np.uint64(0x9E3779B97F4A7C15)
+        for shift, multiplier in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+            state = (state ^ (state >> np.uint64(shift))) * np.uint64(multiplier)
+        return state
+
+    streams = scramble(scramble(ids.astype(np.uint64)) + np.uint64(seed % 2**64))
+    radii, angles = (
+        (scramble(streams[:, None] + np.arange(first, 2 * n_factors, 2, dtype=np.uint64)) + 0.5) / 2.0**64
+        for first in (0, 1)
+    )
+    normal = np.sqrt(-np.log(radii)) * np.cos(2 * np.pi * angles)
+    return normal / np.linalg.norm(normal, axis=1, keepdims=True)
+
+
 @dataclass(frozen=True)
 class Evidence:
     """Target ``ids[t]`` owns the next ``sizes[t]`` entries of ``picks``, which point into ``rows``."""
@@ -123,3 +146,14 @@ class Evidence:
             alike, step = np.flatnonzero(self.sizes == size), max(1, _ROWS_PER_SLAB // size)
             for targets in np.split(alike, range(step, len(alike), step)):
                 yield targets, self.rows[self.picks[starts[targets, None] + np.arange(size)]]
+
+
+def about_products(baskets: pa.Table, user_vectors: np.ndarray) -> pa.Table:
+    """What baskets ``(products, whole_size)`` with these vectors say about their products, and about ``EVERYONE``."""
+    sizes = pc.list_value_length(baskets["products"]).to_numpy()
+    rows, places = with_ones(user_vectors), np.arange(len(baskets))
+    linked = Evidence.of_links(pc.list_flatten(baskets["products"]).to_numpy(), np.repeat(places, sizes), rows)
+    # Weighted so that the parts of a split user, who alone has a whole size, together count once.
+    shares = sizes / np.maximum(baskets["whole_size"].fill_null(0).to_numpy(), sizes)
+    everyone = Evidence.of_links(np.full(len(baskets), EVERYONE), places, rows * np.sqrt(shares)[:, None])
+    return pa.Table.from_batches([linked.condensed(), everyone.condensed()])

@@ -6,13 +6,10 @@ number of interactions (Hu, Koren and Volinsky, 2008).
 """
 
 import logging
-import math
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
 
 import pyarrow as pa
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,12 +24,6 @@ from aislewise.settings import FactorSettings
 
 _log = logging.getLogger(__name__)
 
-# MLlib's ALS brings the vectors of all of a product's users, or of all of a user's products, into one
-# task, and its bookkeeping is quadratic in the number of blocks. It is used within these limits.
-MLLIB_MAX_DEGREE = 1_000_000
-MLLIB_MAX_BLOCKS = 1_000
-MLLIB_RATINGS_PER_BLOCK = 2_000_000
-
 
 @dataclass(frozen=True)
 class FactorModel:
@@ -56,21 +47,18 @@ class TrainingSet:
     def __init__(self, interactions: DataFrame):
         def index_users():
             counts = products_per_user(interactions).toDF("user_id", "n_interactions")
-            sizes = {"n": F.count("*"), "most": F.max("n_interactions"), "total": F.sum("n_interactions")}
+            sizes = {"n": F.count("*"), "total": F.sum("n_interactions")}
             return materialize_measured(counts, **sizes)
 
         def index_products():
             counts = users_per_product(interactions).toDF("product", "n_interactions")
-            return materialize_measured(assign_product_ids(counts), most=F.max("n_interactions"))
+            products = materialize(assign_product_ids(counts))
+            return products, materialize(encode_ratings(interactions, products))
 
         self.spark = interactions.sparkSession
-        (self.users, of_users), (self.products, of_products) = run_together(
-            self.spark, [index_users, index_products]
-        )
-        self.ratings = encode_ratings(interactions, self.products)
-        self.n_users = of_users["n"]
-        self.n_ratings = of_users["total"] or 0
-        self.max_degree = max(of_users["most"] or 0, of_products["most"] or 0)
+        (self.users, sizes), (self.products, self.ratings) = run_together(self.spark, [index_users, index_products])
+        self.n_users = sizes["n"]
+        self.n_ratings = sizes["total"] or 0
 
     def model(self, user_vectors: DataFrame, product_vectors: DataFrame) -> FactorModel:
         """Name two sets of ``(id, features)`` and write them down, which also cuts their lineage."""
@@ -84,18 +72,6 @@ class TrainingSet:
         known = self.products.join(product_vectors.select("product", "features"), "product", "left")
         return known.select(F.col("product_id").alias("id"), features.alias("features"))
 
-    def random_start(self, settings: FactorSettings) -> DataFrame:
-        """``(id, features)``: roughly the product vectors that fit random user vectors of unit length.
-
-        MLlib starts the same way. That matters: starts that end in nearly the same loss can give
-        quite different lists.
-        """
-        n_factors = settings.n_factors
-        scale = 2 * math.sqrt(n_factors) / (self.n_users + F.count("*") * (1 + n_factors * settings.regularization))
-        signs = (f"2 * bit_get(xxhash64(user_id, {settings.seed}, {i // 64}), {i % 64}) - 1" for i in range(n_factors))
-        features = F.array(*(F.sum(F.expr(sign)) * scale for sign in signs))
-        return self.ratings.groupBy(F.col("product_id").alias("id")).agg(features.alias("features"))
-
 
 def alternate(
     training: TrainingSet,
@@ -117,64 +93,44 @@ def alternate(
             lambda: ProductSide.of(start),
         ],
     )
-    previous = None
-    for iteration in range(n_done + 1, settings.n_iterations + 1):
-        if previous:
-            discard(previous.vectors)
-        previous = products
-        products, loss = blocks.iterate(previous)
-        _log.info("iteration %d of %d: loss %.6g", iteration, settings.n_iterations, loss)
-        if after_iteration:
-            after_iteration(products.vectors, loss)
-    return training.model(blocks.solve_users(previous or products), products.vectors.select("id", "features"))
+    previous, products = _iterate(blocks, products, range(n_done + 1, settings.n_iterations + 1), after_iteration)
+    return training.model(blocks.solve_users(previous), products.vectors.select("id", "features"))
 
 
 def fit(
-    training: TrainingSet, settings: FactorSettings = FactorSettings(), max_degree: int = MLLIB_MAX_DEGREE
+    training: TrainingSet, settings: FactorSettings = FactorSettings(), limits: BlockLimits = BlockLimits()
 ) -> FactorModel:
-    """Train from a random start: with MLlib where its tasks are sure to fit, else with split hot keys."""
+    """Train from unit user vectors of random direction: each iteration solves the products, then the users.
+
+    A user's start depends on their id and the seed alone, so neither the size of the data nor ``limits``
+    change the method or its result.
+    """
     _log.info("training on %d interactions of %d users", training.n_ratings, training.n_users)
     if not training.n_ratings:
-        no_vectors = training.random_start(settings)
+        no_vectors = training.spark.createDataFrame([], "id BIGINT, features ARRAY<FLOAT>").limit(0)
         return training.model(no_vectors, no_vectors)
-    n_blocks = math.ceil(training.n_ratings / MLLIB_RATINGS_PER_BLOCK)
-    if training.max_degree > max_degree or n_blocks > MLLIB_MAX_BLOCKS:
-        return alternate(training, training.random_start(settings), settings).in_single_precision()
-    return _fit_with_mllib(training, settings, n_blocks).in_single_precision()
-
+    blocks = UserBlocks(training.ratings, training.n_ratings, settings.n_factors, settings.regularization, limits)
+    _, products = _iterate(blocks, blocks.first_products(settings.seed), range(2, settings.n_iterations + 1))
+    return training.model(blocks.solve_users(products), products.vectors.select("id", "features")).in_single_precision()
 
-def _fit_with_mllib(training: TrainingSet, settings: FactorSettings, n_blocks: int) -> FactorModel:
-    """MLlib ends on the users. The products are then solved once more, as :func:`alternate` does last.
 
-    That step brings back more held-out products, most of all with few factors.
-    """
-    cores = min(training.spark.sparkContext.defaultParallelism, MLLIB_MAX_BLOCKS)
-    # Blocks are chosen by id modulo their number; a prime spreads ids that follow a pattern.
-    n_blocks = _prime_up_to(max(n_blocks, min(cores, training.n_ratings // 10_000)))
-    als = ALS(
-        userCol="user_id",
-        itemCol="product_id",
-        implicitPrefs=True,
-        alpha=1.0,
-        rank=settings.n_factors,
-        maxIter=settings.n_iterations,
-        regParam=settings.regularization,
-        seed=settings.seed,
-        numUserBlocks=n_blocks,
-        numItemBlocks=n_blocks,
-        checkpointInterval=5,
-    )
-    # The loss is symmetric, so the solver for users serves the products once the two have changed places.
-    swapped = training.ratings.selectExpr("bigint(product_id) AS user_id", "user_id AS product_id")
-    lay_out = partial(UserBlocks, swapped, training.n_ratings, settings.n_factors, settings.regularization)
-    fitted, product_blocks = run_together(training.spark, [partial(als.fit, training.ratings), lay_out])
-    users = ProductSide.of(fitted.userFactors.withColumn("id", F.col("id").cast("bigint")))
-    return training.model(users.vectors, product_blocks.solve_users(users))
-
-
-def _prime_up_to(n: int) -> int:
-    primes = (p for p in range(n, 1, -1) if all(p % divisor for divisor in range(2, math.isqrt(p) + 1)))
-    return next(primes, 2)
+def _iterate(
+    blocks: UserBlocks,
+    products: ProductSide,
+    iterations: range,
+    after_iteration: Callable[[DataFrame, float], None] | None = None,
+) -> tuple[ProductSide, ProductSide]:
+    """The product vectors before and after the last of the iterations."""
+    previous = products
+    for iteration in iterations:
+        if previous is not products:
+            discard(previous.vectors)
+        previous = products
+        products, loss = blocks.iterate(previous)
+        _log.info("iteration %d of %d: loss %.6g", iteration, iterations[-1], loss)
+        if after_iteration:
+            after_iteration(products.vectors, loss)
+    return previous, products
 
 
 class FoldIn:

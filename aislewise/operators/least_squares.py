@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aislewise.functions.evidence import EVIDENCE_COLUMNS, Evidence, with_ones
+from aislewise.functions.evidence import EVERYONE, EVIDENCE_COLUMNS, Evidence, about_products, random_directions
 from aislewise.functions.hashing import bucket
 from aislewise.functions.kernels import to_lists, to_matrix
 from aislewise.operators.placement import deal_out
@@ -29,10 +29,6 @@ from aislewise.runtime.scratch import materialize, materialize_counted, material
 # Small inputs get smaller blocks, down to this size, so that all cores have work.
 _MIN_LINKS_PER_BLOCK = 25_000
 
-# An imaginary product, with an id below all real ones, that every user has.
-# Its evidence gives the Gram matrix of all users.
-_EVERYONE = -1
-
 _VECTORS = "id BIGINT, features ARRAY<DOUBLE>"
 
 
@@ -120,6 +116,19 @@ class UserBlocks:
 
     def iterate(self, products: ProductSide) -> tuple[ProductSide, float]:
         """Solve the users and then the products; return the new product vectors and the model's loss."""
+        return self._solve_products(self._product_evidence(products))
+
+    def first_products(self, seed: int) -> ProductSide:
+        """Every product's best vector, given user vectors of unit length and random direction."""
+        n_factors = self._n_factors
+
+        def draw_and_condense(baskets: pa.Table) -> pa.Table:
+            return about_products(baskets, random_directions(baskets["id"].to_numpy(), n_factors, seed))
+
+        blocks = deal_out(self._baskets, "block", self._n_user_blocks)
+        return self._solve_products(blocks.applyInArrow(draw_and_condense, EVIDENCE_COLUMNS))[0]
+
+    def _solve_products(self, evidence_rows: DataFrame) -> tuple[ProductSide, float]:
         n_factors, regularization, n_blocks = self._n_factors, self._regularization, self._n_product_blocks
 
         def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,8 +146,8 @@ class UserBlocks:
             )
 
         everywhere, own = F.sequence(F.lit(0), F.lit(n_blocks - 1)), F.array(bucket(n_blocks, "id"))
-        blocks = F.explode(F.when(F.col("id") == _EVERYONE, everywhere).otherwise(own))
-        placed = self._premerged(self._product_evidence(products)).withColumn("block", blocks)
+        blocks = F.explode(F.when(F.col("id") == EVERYONE, everywhere).otherwise(own))
+        placed = self._premerged(evidence_rows).withColumn("block", blocks)
         schema = f"{_VECTORS}, loss DOUBLE, gram ARRAY<DOUBLE>"
         solved = deal_out(placed, "block", n_blocks).applyInArrow(solve, schema)
         # A few blocks can report their Gram matrices with the write, which saves a job per iteration.
@@ -155,17 +164,11 @@ class UserBlocks:
         gram, regularization = products.gram, self._regularization
 
         def solve_and_condense(baskets: pa.Table, vectors: pa.Table) -> pa.Table:
-            users = Evidence.of_baskets(baskets, vectors)
-            solved, shares = users.solve(gram, regularization), np.ones(len(baskets))
+            solved = Evidence.of_baskets(baskets, vectors).solve(gram, regularization)
             is_part = baskets["whole_size"].is_valid().to_numpy()
             if is_part.any():
                 solved[is_part] = to_matrix(baskets["features"].drop_null())
-                shares[is_part] = users.sizes[is_part] / baskets["whole_size"].drop_null().to_numpy()
-            rows, places = with_ones(solved), np.arange(len(baskets))
-            linked = Evidence.of_links(vectors["id"].to_numpy()[users.picks], np.repeat(places, users.sizes), rows)
-            # Weighted so that the parts of a split user together count once.
-            everyone = Evidence.of_links(np.full(len(baskets), _EVERYONE), places, rows * np.sqrt(shares)[:, None])
-            return pa.Table.from_batches([linked.condensed(), everyone.condensed()])
+            return about_products(baskets, solved)
 
         baskets = self._baskets
         if self._n_split_users:

@@ -143,13 +143,13 @@ def iterate(baskets: Baskets, products: Mapping) -> tuple[dict, dict]:
     return users, solve(viewers(baskets), users)
 
 
-def fit(baskets: Baskets, n_factors: int = 30, n_iterations: int = 20) -> tuple[dict, dict]:
-    """Alternating least squares from random user vectors."""
-    random = np.random.default_rng(1)
-    users = {user: random.normal(size=n_factors) / n_factors**0.5 for user in baskets}
-    products = solve(viewers(baskets), users)
+def fit(baskets: Baskets, n_factors: int = 30, n_iterations: int = 20, seed: int = 1) -> tuple[dict, dict]:
+    """Alternating least squares from random user vectors of unit length, products first."""
+    start = np.random.default_rng(seed).normal(size=(len(baskets), n_factors))
+    users = dict(zip(baskets, start / np.linalg.norm(start, axis=1, keepdims=True)))
     for _ in range(n_iterations):
-        users, products = iterate(baskets, products)
+        products = solve(viewers(baskets), users)
+        users = solve(baskets, products)
     return users, products
 
 
@@ -164,8 +164,8 @@ def loss(baskets: Baskets, users: Mapping, products: Mapping) -> float:
     return float(np.where(seen, 2 * (1 - scores) ** 2, scores**2).sum() + REGULARIZATION * penalty)
 
 
-def hit_rate(training: Baskets, hidden: Mapping[int, str], n_factors: int = 30) -> float:
-    users, products = fit(training, n_factors)
+def hit_rate(training: Baskets, hidden: Mapping[int, str], n_factors: int = 30, seed: int = 1) -> float:
+    users, products = fit(training, n_factors, seed=seed)
     catalogue = Catalogue(products)
     hits = sum(product in catalogue.best(users[user], 3, training[user]) for user, product in hidden.items())
     return hits / max(1, len(hidden))

@@ -129,9 +129,21 @@ def test_split_users_and_two_level_merging_keep_the_iterations_exact(spark):
         np.testing.assert_allclose([solved[key] for key in expected], list(expected.values()), atol=1e-10)
 
 
-@pytest.mark.parametrize("max_degree", [pytest.param(1000, id="mllib"), pytest.param(50, id="split hot keys")])
-def test_both_trainers_reach_the_loss_of_an_independent_fit(spark, max_degree):
-    baskets = skewed_baskets()
-    model = fit(TrainingSet(interactions_of(spark, baskets)), FactorSettings(n_factors=4, n_iterations=6), max_degree)
+def test_block_sizes_change_no_list_and_the_loss_is_that_of_an_independent_fit(spark):
+    baskets, shape = skewed_baskets(), FactorSettings(n_factors=4, n_iterations=6)
+    training = TrainingSet(interactions_of(spark, baskets))
+    whole, split = (vectors_in(fit(training, shape, limits)) for limits in (BlockLimits(), BlockLimits(56, fan_in=2)))
+
+    def lists(users, products):
+        return {user: list(Catalogue(products).best(vector, 3, baskets[user])) for user, vector in users.items()}
+
+    assert lists(*whole) == lists(*split)
     attainable = brute_force.loss(baskets, *brute_force.fit(baskets, n_factors=4, n_iterations=6))
-    assert brute_force.loss(baskets, *vectors_in(model)) <= 1.03 * attainable
+    assert brute_force.loss(baskets, *whole) <= 1.03 * attainable
+
+
+def test_start_vectors_have_unit_length_and_no_preferred_direction():
+    start = evidence.random_directions(np.arange(-10_000, 10_000), 5, seed=42)
+    np.testing.assert_allclose(np.linalg.norm(start, axis=1), 1)
+    np.testing.assert_allclose(start.T @ start / len(start), np.eye(5) / 5, atol=0.01)
+    np.testing.assert_allclose(start.mean(axis=0), 0, atol=0.01)

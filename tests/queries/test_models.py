@@ -30,7 +30,10 @@ def independent_fit(shop, tables):
 
 @functools.cache
 def independent_hit_rate(shop, n_factors):
-    return brute_force.hit_rate(*brute_force.hold_out(shop.table("product_views")), n_factors)
+    """Equals what lies within 0.03 of the range that fits from different random starts reach."""
+    split = brute_force.hold_out(shop.table("product_views"))
+    rates = [brute_force.hit_rate(*split, n_factors, seed) for seed in range(4)]
+    return pytest.approx((min(rates) + max(rates)) / 2, abs=np.ptp(rates) / 2 + 0.03)
 
 
 def checked_lists(result):
@@ -109,7 +112,7 @@ def test_the_newest_product_is_held_out_and_hits_are_flagged(query, result, shop
 @pytest.mark.parametrize("query", [training.holdout_evaluation])
 def test_held_out_products_come_back_far_more_often_than_by_chance(query, result, shop):
     hit_rate = np.mean(result["hit"].to_pylist())
-    assert hit_rate == pytest.approx(independent_hit_rate(shop, 30), abs=0.03)
+    assert hit_rate == independent_hit_rate(shop, 30)
     assert hit_rate > 10 * 3 / len(brute_force.popularity(shop.baskets))
 
 
@@ -125,7 +128,7 @@ def test_tuning_picks_the_highest_hit_rate(query, result, shop):
 @pytest.mark.parametrize("query", [training.tune_factor_model])
 def test_tuning_measures_what_independent_fits_reach(query, result, shop):
     for n_factors, hit_rate in rows(result.select(["n_factors", "hit_rate"])):
-        assert hit_rate == pytest.approx(independent_hit_rate(shop, n_factors), abs=0.03)
+        assert hit_rate == independent_hit_rate(shop, n_factors)
 
 
 @pytest.mark.parametrize("query", [training.compare_recommenders])
@@ -153,7 +156,7 @@ def test_methods_are_compared_on_the_same_held_out_products(query, result, shop)
 @pytest.mark.parametrize("query", [training.compare_recommenders])
 def test_compared_factor_model_does_as_well_as_an_independent_one(query, result, shop):
     hit_rates = dict(rows(result.select(["method", "hit_rate"])))
-    assert hit_rates["factors"] == pytest.approx(independent_hit_rate(shop, 30), abs=0.03)
+    assert hit_rates["factors"] == independent_hit_rate(shop, 30)
 
 
 @pytest.mark.parametrize("query", [scoring.approx_top_products])
