@@ -66,7 +66,6 @@ def nightly(
     with _stamped_run(spark, output) as stamp:
         delivery = ingest_log(inbox, warehouse, keep_ledger=True)
         views = warehouse.events(VIEW)
-        # Keys are resolved once here, instead of by each of the table's readers.
         views.compact()
         _retrain(views.read(), output, settings, stamp)
         inbox.archive(delivery, archive, stamp)

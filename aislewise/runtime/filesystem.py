@@ -1,6 +1,7 @@
 """The few file operations Spark has no API for, on whichever Hadoop file system a path names."""
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -31,6 +32,11 @@ class FileSystem:
         matches = self._fs.globStatus(self._path(pattern)) or []
         return sorted(status.getPath().toString() for status in matches)
 
+    def glob_backwards(self, pattern: str) -> Iterator[str]:
+        """The matches from the last by name, each fetched only when it is asked for."""
+        matches = self._fs.globStatus(self._path(pattern)) or []
+        return (matches[place].getPath().toString() for place in reversed(range(len(matches))))
+
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
 

@@ -29,6 +29,10 @@ _log = logging.getLogger(__name__)
 # Spark's default is to ignore, silently, a file that is a week older than the newest one.
 _ANY_AGE = "36500d"
 
+# The session option that bounds a stream's batch. A larger backlog arrives over several, oldest files first.
+BATCH_BYTES_OPTION = "spark.aislewise.maxBytesPerBatch"
+_BATCH_BYTES = str(64 << 30)
+
 
 def stamped_line() -> Column:
     """A row of ``(line_id, delivered_at, file_name, line)`` as a line of a stamped file."""
@@ -42,7 +46,8 @@ def with_line_ids(lines: DataFrame) -> DataFrame:
 
 def arriving_files(spark: SparkSession) -> DataStreamReader:
     """A stream reader for uniquely named files at any depth of a folder, however old they are."""
-    return spark.readStream.options(recursiveFileLookup=True, maxFileAge=_ANY_AGE)
+    n_bytes = spark.conf.get(BATCH_BYTES_OPTION, _BATCH_BYTES)
+    return spark.readStream.options(recursiveFileLookup=True, maxFileAge=_ANY_AGE, maxBytesPerTrigger=n_bytes)
 
 
 @dataclass(frozen=True)

@@ -37,7 +37,7 @@ class ModelStore(Store):
         return self.replace({**tables, **(companions or {})}, **facts)
 
     def newest(self) -> Commit:
-        commits = self.commits()
+        commits = self.live_commits()
         if not commits:
             raise FileNotFoundError(f"no model has been saved in {self.path}")
         return commits[-1]

@@ -8,7 +8,7 @@ last snapshot are history, to be expired by the storage's own retention rules.
 
 import json
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import Any
@@ -26,9 +26,17 @@ MARKER = "_COMMITTED"
 SNAPSHOT = "snapshot"
 ADDITION = "addition"
 
-# A table with this many folders to read is folded into a new snapshot.
+# All additions since the last snapshot in one folder, which stands in for them.
+FOLDED = "folded"
+# A version that came too late to become the content.
+OUTDATED = "outdated"
+
+# A table with this many folders to read has its additions folded.
 MAX_LIVE_COMMITS = 128
 
+# A snapshot is rewritten only for additions of this share of its size, so a load costs in proportion to itself.
+REWRITE_SHARE = 0.25
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -47,36 +55,46 @@ class Store:
         self.path = path
         self._schemas = {name: StructType.fromDDL(schema) for name, schema in schemas.items()}
         self._files = FileSystem(spark, path)
+        self._facts: dict[str, str] = {}
 
     def commits(self) -> list[Commit]:
         """All complete changes, oldest first."""
-        found = []
-        for marker in self._files.glob(f"{self.path}/*/{MARKER}"):
-            folder = marker.removesuffix(f"/{MARKER}")
-            number, kind, _ = folder.rpartition("/")[2].split("-")
-            found.append(Commit(folder, int(number), kind))
-        return found
+        return list(self.newest_first())[::-1]
+
+    def newest_first(self) -> Iterator[Commit]:
+        for folder in self._files.glob_backwards(f"{self.path}/[0-9]*-*-*"):
+            if folder in self._facts or self._files.exists(f"{folder}/{MARKER}"):
+                number, kind, _ = folder.rpartition("/")[2].split("-")
+                yield Commit(folder, int(number), kind)
 
     def live_commits(self) -> list[Commit]:
-        """The changes that make up the present content."""
-        commits = self.commits()
-        snapshots = [place for place, commit in enumerate(commits) if commit.kind == SNAPSHOT]
-        return commits[max(snapshots, default=0) :]
+        """The changes that make up the present content. Older folders are not opened."""
+        live = []
+        for commit in self.newest_first():
+            if commit.kind == SNAPSHOT:
+                return [commit, *live]
+            if commit.kind != OUTDATED and not (live and live[0].kind == FOLDED):
+                live.insert(0, commit)
+        return live
+
+    def size(self, commits: Sequence[Commit]) -> int:
+        return sum(self._files.size(commit.path) for commit in commits)
 
     def is_fragmented(self) -> bool:
         return len(self.live_commits()) >= MAX_LIVE_COMMITS
 
     def next_number(self) -> int:
-        return 1 + max((commit.number for commit in self.commits()), default=0)
+        return 1 + next((commit.number for commit in self.newest_first()), 0)
 
     def facts(self, commit: Commit) -> dict[str, Any]:
         """The small values, such as settings, that were recorded with a change."""
-        return json.loads(self._files.read_text(f"{commit.path}/{MARKER}"))
+        if commit.path not in self._facts:
+            self._facts[commit.path] = self._files.read_text(f"{commit.path}/{MARKER}")
+        return json.loads(self._facts[commit.path])
 
     def newest_facts(self) -> dict[str, Any]:
         """The facts of the last change; none if there has been no change."""
-        commits = self.commits()
-        return self.facts(commits[-1]) if commits else {}
+        return next(map(self.facts, self.newest_first()), {})
 
     def read(self, name: str, commits: Sequence[Commit] | None = None) -> DataFrame:
         """A table's present rows, or the rows that the given changes wrote to it."""
@@ -88,11 +106,11 @@ class Store:
 
     def replace(self, tables: Mapping[str, DataFrame], **facts: Any) -> Commit:
         """Make the given rows the whole content of every table."""
-        return self._commit(SNAPSHOT, tables, facts)
+        return self.commit(self.next_number(), SNAPSHOT, tables, facts)
 
     def append(self, tables: Mapping[str, DataFrame], **facts: Any) -> Commit:
         """Add the given rows to every table."""
-        return self._commit(ADDITION, tables, facts)
+        return self.commit(self.next_number(), ADDITION, tables, facts)
 
     def register(self, name: str, view: str, database: str | None = None) -> None:
         """Point a SQL view at a table's present content: in ``database``, or else in this session."""
@@ -102,8 +120,8 @@ class Store:
         scans = (f"SELECT * FROM parquet.`{commit.path}/{name}`" for commit in self.live_commits())
         self.spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{view}` AS {' UNION ALL '.join(scans)}")
 
-    def _commit(self, kind: str, tables: Mapping[str, DataFrame], facts: dict[str, Any]) -> Commit:
-        number = self.next_number()
+    def commit(self, number: int, kind: str, tables: Mapping[str, DataFrame], facts: dict[str, Any]) -> Commit:
+        """Write a change. Changes that are written side by side must be given their numbers beforehand."""
         folder = f"{self.path}/{number:08d}-{kind}-{uuid.uuid4().hex[:8]}"
         writes = [partial(self._write, folder, name, tables[name]) for name in self._schemas]
         run_together(self.spark, writes)
@@ -122,7 +140,7 @@ class Table:
         self.store = Store(spark, path, rows=schema)
 
     def exists(self) -> bool:
-        return bool(self.store.commits())
+        return any(self.store.newest_first())
 
     def read(self) -> DataFrame:
         return self.store.read("rows")
@@ -132,13 +150,22 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         self.store.append({"rows": rows})
-        if self.store.is_fragmented():
-            self.compact()
-
-    def compact(self) -> None:
-        """Fold the additions, if there are any, into a new snapshot with the same content."""
-        if any(commit.kind == ADDITION for commit in self.store.live_commits()):
+        if self.store.is_fragmented() and not self.compact():
+            additions = self.store.read("rows", self._parts()[1])
+            self.store.commit(self.store.next_number(), FOLDED, {"rows": additions}, {})
+
+    def compact(self) -> bool:
+        """Write the content as a new snapshot if the additions are large enough to warrant it; tell if they were."""
+        snapshot, additions = self._parts()
+        is_due = bool(additions) and self.store.size(additions) >= REWRITE_SHARE * self.store.size(snapshot)
+        if is_due:
             self.replace(self.read())
+        return is_due
+
+    def _parts(self) -> tuple[list[Commit], list[Commit]]:
+        """The live snapshot, if there is one, and what has been added since."""
+        live = self.store.live_commits()
+        return [each for each in live if each.kind == SNAPSHOT], [each for each in live if each.kind != SNAPSHOT]
 
     def append_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Append the rows whose keys the table lacks, so that repeating the call adds nothing."""
@@ -163,9 +190,8 @@ class KeyedTable(Table):
 
     def read(self, among: Column | str = "true") -> DataFrame:
         """Each key's winning row, if need be only ``among`` the versions that meet a condition."""
-        commits = self.store.live_commits()
-        snapshot = self.store.read("rows", [commit for commit in commits if commit.kind == SNAPSHOT]).where(among)
-        additions = [commit for commit in commits if commit.kind == ADDITION]
+        base, additions = self._parts()
+        snapshot = self.store.read("rows", base).where(among)
         if not additions:
             return snapshot
         upserted = self.store.read("rows", additions).where(among)

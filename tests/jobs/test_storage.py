@@ -47,6 +47,17 @@ def test_upserts_may_repeat_and_come_in_any_order_also_across_a_compaction(spark
     assert_same_rows(table.read(), [*newer, ("c", 1, "alone")])
 
 
+def test_small_loads_rewrite_no_untouched_row(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_LIVE_COMMITS", 3)
+    table = KeyedTable(spark, str(tmp_path), "id BIGINT, version INT", "id", ["version"])
+    table.replace(spark.range(50_000).withColumn("version", F.lit(0)))
+    for version in (1, 2, 3):
+        table.upsert(spark.range(version, version + 2, numPartitions=1).withColumn("version", F.lit(version)))
+        assert not table.compact()
+    assert [(commit.number, commit.kind) for commit in table.store.live_commits()] == [(1, "snapshot"), (6, "folded")]
+    assert_same_rows(table.read().groupBy("version").count(), [(0, 49_996), (1, 1), (2, 1), (3, 2)])
+
+
 def test_a_result_file_is_replaced_whole_or_not_at_all(spark, tmp_path):
     files = ResultFiles(spark, str(tmp_path))
     lists = spark.createDataFrame([(1, ["b", "d"]), (2, [])], "user_id BIGINT, products ARRAY<STRING>")
