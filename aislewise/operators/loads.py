@@ -1,7 +1,8 @@
 """Bulk load lines, ``row_key,u_id,p_id,c_id``, and what they do to a keyed event table.
 
-Of two versions of a key the later ``loaded_at`` wins, then the higher ``line_id``. A row that was
-stored without a line id loses a tie against any line.
+Of two versions of a key the later ``loaded_at`` wins, then the higher ``line_id``. Ids of plain files count
+only within a file, so between those the name, kept as ``plain_file``, decides first. A row that was stored
+without a line id loses a tie against any line.
 """
 
 from pyspark.sql import DataFrame
@@ -13,7 +14,8 @@ from aislewise.operators.ranking import newest_per_key
 
 CELLS = ("u_id", "p_id", "c_id")
 LOAD_FIELDS = ("row_key", *CELLS)
-VERSION_ORDER = ("loaded_at", "line_id")
+TIE_BREAKS = {"plain_file": "STRING", "line_id": "BIGINT"}
+VERSION_ORDER = ("loaded_at", *TIE_BREAKS)
 
 
 def parse_load_lines(lines: DataFrame, min_fields: int = len(LOAD_FIELDS)) -> DataFrame:
@@ -31,9 +33,15 @@ def parse_load_lines(lines: DataFrame, min_fields: int = len(LOAD_FIELDS)) -> Da
     return lines.withColumn("n_fields", count_fields("line")).withColumns({**values, "reason": reason})
 
 
+def with_tie_breaks(rows: DataFrame) -> DataFrame:
+    """Add, as nulls, those of the ``TIE_BREAKS`` that the rows lack."""
+    missing = {name: F.lit(None).cast(kind) for name, kind in TIE_BREAKS.items() if name not in rows.columns}
+    return rows.withColumns(missing)
+
+
 def table_rows(parsed: DataFrame) -> DataFrame:
     """Parsed load lines or log events as rows of a keyed table, loaded at their delivery time."""
-    return parsed.select(*LOAD_FIELDS, F.col("delivered_at").alias("loaded_at"), "line_id")
+    return with_tie_breaks(parsed).select(*LOAD_FIELDS, F.col("delivered_at").alias("loaded_at"), *TIE_BREAKS)
 
 
 def valid_rows(parsed: DataFrame) -> DataFrame:
@@ -74,9 +82,7 @@ def merge_cells(stored: DataFrame, updates: DataFrame) -> DataFrame:
 
 def _effects(parsed: DataFrame, stored: DataFrame) -> DataFrame:
     """``(row_key, line_id, effect)``: what the winning line of each key does to the table."""
-    rows = valid_rows(parsed)
-    if "line_id" not in stored.columns:
-        stored = stored.withColumn("line_id", F.lit(None).cast("bigint"))
+    rows, stored = valid_rows(parsed), with_tie_breaks(stored)
     version, cells = F.struct(*VERSION_ORDER), F.struct(*CELLS)
     contested, _ = sift(stored, rows, ["row_key"])
     held = contested.select("row_key", version.alias("held_version"), cells.alias("held_cells"))

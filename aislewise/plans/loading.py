@@ -69,9 +69,8 @@ def _enter_in_ledger(parsed: DataFrame, warehouse: Warehouse) -> None:
         warehouse.events(kind).all_versions().select(F.lit(kind).alias("event_type"), "row_key")
         for kind in EVENT_NAMES
     ]
-    new_keys = events.count_new_keys(
-        claims, reduce(DataFrame.unionByName, stored_keys), _FILE, order=("is_unentered", "delivered_at", "line_id")
-    )
+    order = "is_unentered", "delivered_at", *loads.TIE_BREAKS
+    new_keys = events.count_new_keys(claims, reduce(DataFrame.unionByName, stored_keys), _FILE, order)
     entries = events.count_lines(parsed, _FILE).join(new_keys, list(_FILE), "left").fillna(0, ["n_new"])
     warehouse.ledger.append(entries.join(entered, "source", "left_anti"))
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from aislewise.functions.times import time_literal
 from aislewise.operators.events import ADD_TO_CART, VIEW
 from aislewise.operators.interactions import distinct_interactions, latest_load
+from aislewise.operators.loads import TIE_BREAKS
 from aislewise.operators.patterns import Itemsets, derive_rules, mine_itemsets
 from aislewise.runtime.scratch import materialize, scratch_folder
 from aislewise.runtime.session import run_together
@@ -61,13 +62,13 @@ def inbox_and_warehouse(spark: SparkSession, data_dir: str, table: str, *event_t
 
 
 def view_rows(warehouse: Warehouse) -> DataFrame:
-    return warehouse.events(VIEW).read().drop("line_id")
+    return warehouse.events(VIEW).read().drop(*TIE_BREAKS)
 
 
 def all_event_rows(warehouse: Warehouse) -> DataFrame:
     """The rows of both event tables, led by their ``event_type``."""
     views, carts = (warehouse.events(kind).read().select(F.lit(kind).alias("event_type"), "*") for kind in EVENT_TABLES)
-    return views.unionByName(carts).drop("line_id")
+    return views.unionByName(carts).drop(*TIE_BREAKS)
 
 
 def week_before_last_load(views: DataFrame) -> Column:

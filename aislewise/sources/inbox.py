@@ -1,10 +1,11 @@
 """Folders of text files that wait to be loaded, read in one go or as a stream.
 
-Lines come out as ``(source, file_name, delivered_at, line_id, line)``; ``source`` identifies the
-physical file. Two kinds of file are understood:
+Lines come out as ``(source, file_name, plain_file, delivered_at, line_id, line)``; ``source`` identifies
+the physical file. Two kinds of file are understood:
 
 * plain files, as the storefront writes them: the name is the path below the inbox, the delivery time
-  is the modification time, and lines are numbered as they are read;
+  is the modification time, and lines are numbered as they are read. Such ids compare only within a
+  file, so its name is repeated as ``plain_file``;
 * stamped files, as a log collector or :mod:`aislewise.sources.replay` writes them: each line is
   preceded by its id, delivery time and URL-encoded file name, separated by tabs. One delivery may
   then be split over many physical files.
@@ -109,6 +110,7 @@ class Inbox:
         return located.select(
             F.xxhash64("uri", "modified").alias("source"),
             F.url_decode(encoded_name).alias("file_name"),
+            F.when(F.lit(not self._stamped), F.url_decode(encoded_name)).alias("plain_file"),
             delivered_at.cast("timestamp_ntz").alias("delivered_at"),
             line_id.cast("bigint").alias("line_id"),
             line.alias("line"),

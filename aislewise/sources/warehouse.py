@@ -1,10 +1,9 @@
 """The folder that loads write to: one keyed table per event type, a quarantine and a ledger of files."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from aislewise.operators.joins import skew_join
-from aislewise.operators.loads import VERSION_ORDER
+from aislewise.operators.loads import TIE_BREAKS, VERSION_ORDER, with_tie_breaks
 from aislewise.sources.shop import EVENT_ROWS
 from aislewise.sources.tables import KeyedTable, Table
 
@@ -24,13 +23,13 @@ class Warehouse:
         self.ledger = Table(spark, f"{path}/ledger", f"source BIGINT, file_name STRING, {counts}")
 
     def events(self, event_type: str) -> KeyedTable:
-        """The table of one event type. Rows keep their ``line_id``, which settles ties with later loads."""
-        schema = f"{EVENT_ROWS}, line_id BIGINT"
+        """The table of one event type. Rows keep their file and line, which settle ties with later loads."""
+        schema = ", ".join([EVENT_ROWS, *map(" ".join, TIE_BREAKS.items())])
         return KeyedTable(self.spark, f"{self.path}/{event_type}", schema, "row_key", VERSION_ORDER)
 
     def import_events(self, event_type: str, rows: DataFrame) -> None:
         """Fill an event table with rows, one per key, that were stored elsewhere before."""
-        self.events(event_type).replace(rows.withColumn("line_id", F.lit(None)))
+        self.events(event_type).replace(with_tie_breaks(rows))
 
     def set_aside(self, lines: DataFrame) -> None:
         """Quarantine lines with their ``reason``, unless that was done for their file already."""

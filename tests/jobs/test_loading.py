@@ -78,6 +78,16 @@ def test_extracts_are_appended_to_and_load_back(spark, inbox, warehouse, tmp_pat
     assert_same_rows(cells(warehouse).drop("loaded_at"), [("1_1_a_ctx", "1", "a"), ("1_3_c_ctx", "3", "c")])
 
 
+@pytest.mark.parametrize("batches", [["ab"], ["a", "b"], ["b", "a"]], ids=" then ".join)
+def test_of_files_with_equal_times_the_last_name_wins_however_they_are_batched(spark, warehouse, tmp_path, batches):
+    contents = {"a": ["k,1,early,c"] * 20 + ["k,1,from a,c"], "b": ["k,2,early,c", "k,2,from b,c"]}
+    for names in batches:
+        for name in names:
+            deliver(tmp_path / names / f"{name}.csv", contents[name], day(1))
+        loading.upsert_load_lines(Inbox(spark, str(tmp_path / names)).waiting().lines, warehouse)
+    assert_same_rows(cells(warehouse), [("k", "2", "from b", day(1))])
+
+
 KEPT = [("other", "9", "z", day(0)), ("newer", "9", "z", day(5))]
 
 
