@@ -11,11 +11,6 @@ def time_literal(moment: datetime | None) -> Column:
     return F.lit(moment and moment.isoformat()).cast("timestamp_ntz")
 
 
-def to_instant(stored: Column) -> Column:
-    """A stored time as the TIMESTAMP that watermarks need."""
-    return F.concat(stored.cast("string"), F.lit("Z")).cast("timestamp")
-
-
 def from_instant(instant: Column) -> Column:
     """A TIMESTAMP, such as a file's modification time, as a stored time."""
     microsecond = F.expr("INTERVAL '0.000001' SECOND")

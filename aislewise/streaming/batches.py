@@ -26,12 +26,19 @@ def for_each_batch(
     stream: DataFrame, checkpoint: str, interval: str | None, handle: Callable[[DataFrame], None]
 ) -> StreamingQuery:
     """Start handing each batch to ``handle``, written down so that the source is read only once."""
+    return for_each_numbered_batch(stream, checkpoint, interval, lambda batch, _: handle(batch))
+
+
+def for_each_numbered_batch(
+    stream: DataFrame, checkpoint: str, interval: str | None, handle: Callable[[DataFrame, int], None]
+) -> StreamingQuery:
+    """Like :func:`for_each_batch`, for a handler that tells a repeated batch by its number."""
     spark = stream.sparkSession
 
     def run(batch: DataFrame, batch_id: int) -> None:
         numbered = with_line_ids(batch) if "line_id" in batch.columns else batch
         with scratch_scope(spark):
-            handle(materialize(numbered, spark))
+            handle(materialize(numbered, spark), batch_id)
         _log.info("finished batch %d of %s", batch_id, checkpoint)
 
     return resumable(stream, checkpoint, interval).foreachBatch(run).start()

@@ -1,20 +1,22 @@
 """Keeping the warehouse current as log files and bulk load files arrive."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
+from datetime import datetime, timedelta
 from functools import partial
+from itertools import takewhile
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from aislewise.functions.times import to_instant
 from aislewise.operators.events import EVENT_IDENTITY, extract_events, parse_log
+from aislewise.operators.joins import missing_from
 from aislewise.plans.loading import store_log_events, upsert_load_lines
 from aislewise.sources.exports import time_stamp
 from aislewise.sources.inbox import Delivery, Inbox
+from aislewise.sources.tables import Commit, Store
 from aislewise.sources.warehouse import Warehouse
-from aislewise.streaming.batches import for_each_batch, resumable
+from aislewise.streaming.batches import for_each_batch, for_each_numbered_batch
 
 _PASSED_EVENTS = ", ".join([*(f"{name} STRING" for name in EVENT_IDENTITY), "delivered_at TIMESTAMP_NTZ"])
 
@@ -51,35 +53,46 @@ def _store_and_archive(
         inbox.archive(Delivery.of_batch(batch), archive, time_stamp())
 
 
-def start_deduplication(
-    inbox: Inbox, folder: str, memory: str = "48 hours", interval: str | None = None
-) -> StreamingQuery:
-    """Append each log event to a table once, provided that its copies are delivered within ``memory``.
+class PassedEvents(Store):
+    """The events that were let through, one change per batch. The recent changes double as the memory.
 
-    An event is forgotten once the watermark on delivery time has passed it, so the state does not grow
-    with history. Files must arrive in delivery order, as plain files do by definition.
+    The clock is the latest delivery seen so far. A batch is forgotten once the clock has moved on by more than
+    ``memory`` since, so what is consulted does not grow with history. Unlike a watermark, the clock
+    never drops input: the new events of a file that comes days late are passed on, and remembered as long.
     """
-    identity = list(EVENT_IDENTITY)
-
-    # Spark's deduplication has no map-side step, so a flood of copies would all go to one task.
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            copies = pa.table(batch).group_by(identity, use_threads=False)
-            firsts = copies.aggregate([("delivered_at", "min")]).select([*identity, "delivered_at_min"])
-            yield from firsts.rename_columns(batch.schema.names).to_batches()
-
-    passed = (
-        extract_events(parse_log(inbox.stream()))
-        .select(*identity, "delivered_at")
-        .mapInArrow(thin_out, _PASSED_EVENTS)
-        .withColumn("delivery", to_instant(F.col("delivered_at")))
-        .withWatermark("delivery", memory)
-        .dropDuplicatesWithinWatermark(identity)
-        .drop("delivery")
-    )
-    return resumable(passed, f"{folder}/progress", interval).format("parquet").start(f"{folder}/events")
+
+    def __init__(self, spark: SparkSession, folder: str, memory: timedelta = timedelta(hours=48)):
+        super().__init__(spark, f"{folder}/events", events=_PASSED_EVENTS)
+        self._memory = memory
+
+    def remembered(self) -> DataFrame:
+        now = self._clock(next(self.newest_first(), None))
+        recent = takewhile(lambda batch: now - self._clock(batch) <= self._memory, self.newest_first())
+        return self.read("events", list(recent))
+
+    def pass_on(self, events: DataFrame, batch_id: int) -> None:
+        """Append the first copy of each event that is not remembered, unless this batch is in already."""
+        if self.newest_facts().get("batch_id") == batch_id:
+            return
+        latest = events.agg(F.max("delivered_at")).first()[0] or datetime.min
+        clock = max(latest, self._clock(next(self.newest_first(), None)))
+        firsts = events.groupBy(*EVENT_IDENTITY).agg(F.min("delivered_at").alias("delivered_at"))
+        unknown = missing_from(firsts, self.remembered(), EVENT_IDENTITY)
+        self.append({"events": unknown}, batch_id=batch_id, clock=clock.isoformat())
+
+    def _clock(self, after: Commit | None) -> datetime:
+        return datetime.fromisoformat(self.facts(after)["clock"]) if after else datetime.min
+
+
+def start_deduplication(
+    inbox: Inbox, folder: str, memory: timedelta = timedelta(hours=48), interval: str | None = None
+) -> StreamingQuery:
+    """Append each log event to a table: once if its copies are delivered within ``memory``, and never less."""
+    events = extract_events(parse_log(inbox.stream())).select(*EVENT_IDENTITY, "delivered_at")
+    passed = PassedEvents(inbox.spark, folder, memory)
+    return for_each_numbered_batch(events, f"{folder}/progress", interval, passed.pass_on)
 
 
 def passed_events(spark: SparkSession, folder: str) -> DataFrame:
     """What :func:`start_deduplication` has let through so far."""
-    return spark.read.schema(_PASSED_EVENTS).parquet(f"{folder}/events")
+    return PassedEvents(spark, folder).read("events")

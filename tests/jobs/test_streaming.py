@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 from aislewise.operators.factorization import FactorModel
 from aislewise.runtime.filesystem import FileSystem
 from aislewise.settings import FactorSettings
-from aislewise.sources.inbox import Inbox
+from aislewise.sources.inbox import BATCH_BYTES_OPTION, Inbox
 from aislewise.sources.shop import EVENT_ROWS, REBUILD_REQUESTS, RECO_REQUESTS
 from aislewise.sources.tables import Store
 from aislewise.sources.warehouse import Warehouse
@@ -107,10 +107,26 @@ def test_events_are_remembered_for_two_days_and_then_forgotten(spark, inbox, tmp
     folder = str(tmp_path / "distinct")
     for number, products in ((0, "aab"), (1.9, "ac"), (10, "d")):
         deliver(tmp_path / "in" / f"{number}.tsv", [log_line(1, product) for product in products], day(number))
-        query = loading.start_deduplication(inbox, folder)
-        query.awaitTermination()
+        loading.start_deduplication(inbox, folder).awaitTermination()
     assert_same_rows(loading.passed_events(spark, folder).select("p_id"), [(product,) for product in "abcd"])
-    assert query.lastProgress.stateOperators[0].numRowsTotal == 1
+    assert_same_rows(loading.PassedEvents(spark, folder).remembered().select("p_id"), [("d",)])
+
+
+def test_a_new_event_in_a_late_file_is_passed_on_once(spark, inbox, tmp_path, stop_and_resume):
+    folder = str(tmp_path / "distinct")
+    for number, products in ((10, "a"), (13, "ab"), (7, "cc"), (7.5, "c")):
+        deliver(tmp_path / "in" / f"{number}.tsv", [log_line(1, product) for product in products], day(number))
+        stop_and_resume(lambda: loading.start_deduplication(inbox, folder))
+    assert_same_rows(loading.passed_events(spark, folder).select("p_id"), [(product,) for product in "abc"])
+
+
+def test_a_backlog_arrives_whole_over_several_batches(spark, tmp_path):
+    session, folder = spark.newSession(), str(tmp_path / "distinct")
+    session.conf.set(BATCH_BYTES_OPTION, "100")
+    for user in range(3):
+        deliver(tmp_path / "in" / f"{user}.tsv", [log_line(user, "a")], day(user))
+    loading.start_deduplication(Inbox(session, str(tmp_path / "in")), folder).awaitTermination()
+    assert len(loading.PassedEvents(spark, folder).commits()) == loading.passed_events(spark, folder).count() == 3
 
 
 def test_a_call_is_answered_once_and_as_of_its_own_time(spark, stored, tmp_path, stop_and_resume):
