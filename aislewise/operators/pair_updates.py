@@ -13,11 +13,15 @@ from aislewise.runtime.scratch import materialize
 
 @dataclass(frozen=True)
 class PairUpdate:
-    """The batch's unknown ``interactions``, signed changes of the ``counts``, and new ``heavy`` rows."""
+    """The batch's unknown ``interactions``, signed changes of the ``counts``, and new ``heavy`` rows.
+
+    ``touched`` lists the products of the batch's users; no pair with any other product has changed.
+    """
 
     interactions: DataFrame
     counts: DataFrame
     heavy: DataFrame
+    touched: DataFrame
 
 
 def pair_update(known: DataFrame, batch: DataFrame, max_basket: int) -> PairUpdate:
@@ -26,7 +30,8 @@ def pair_update(known: DataFrame, batch: DataFrame, max_basket: int) -> PairUpda
     The counts cover the users with at most ``max_basket`` products. A user who outgrows the limit is
     taken out of them, and has their products listed in ``heavy`` from then on.
     """
-    baskets = _grown_baskets(known, batch)
+    everything = _baskets_of(known, batch)
+    baskets = _grown(everything)
     is_new = F.col("is_new")
     was_light, is_light = F.col("size_before") <= max_basket, F.col("size_after") <= max_basket
 
@@ -38,12 +43,18 @@ def pair_update(known: DataFrame, batch: DataFrame, max_basket: int) -> PairUpda
         interactions=baskets.where(is_new).select(*INTERACTION),
         counts=sum_pairs(gains, losses).toDF("product_a", "product_b", "n_users"),
         heavy=baskets.where(~is_light & (is_new | was_light)).select(*INTERACTION),
+        touched=everything.select("product").distinct(),
     )
 
 
-def pair_gains(known: DataFrame, batch: DataFrame) -> DataFrame:
-    """``(a, b, n)``: how many users, heavy or not, each pair gains through ``batch``."""
-    return sum_pairs(_new_pairs(join_in_tiles(*_arrivals_and_partners(_baskets_of(known, batch)))))
+def pair_gains(known: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The batch's unknown interactions, and ``(a, b, n)``: how many users each pair gains through them.
+
+    Every user counts. A crawler's pairs are made in tiles that are spread over all tasks.
+    """
+    baskets = _baskets_of(known, batch)
+    gains = sum_pairs(_new_pairs(join_in_tiles(*_arrivals_and_partners(baskets))))
+    return baskets.where("is_new").select(*INTERACTION), gains
 
 
 def _arrivals_and_partners(baskets: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -63,9 +74,8 @@ def _baskets_of(known: DataFrame, batch: DataFrame) -> DataFrame:
     return materialize(both.groupBy(*INTERACTION).agg(F.bool_and("is_new").alias("is_new")))
 
 
-def _grown_baskets(known: DataFrame, batch: DataFrame) -> DataFrame:
-    """Like :func:`_baskets_of`, for the users who gain a product, with ``size_before`` and ``size_after``."""
-    baskets = _baskets_of(known, batch)
+def _grown(baskets: DataFrame) -> DataFrame:
+    """The baskets of the users who gain a product, with ``size_before`` and ``size_after``."""
     sizes = baskets.groupBy("user_id").agg(
         F.count_if(~F.col("is_new")).alias("size_before"), F.count("*").alias("size_after")
     )

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from aislewise.operators.dictionary import dictionary_additions
 from aislewise.operators.estimates import daily_reach_sketches, estimate_reach
 from aislewise.operators.interactions import users_per_product
-from aislewise.operators.joins import sift
+from aislewise.operators.joins import restrict_to, sift
 from aislewise.operators.pair_updates import pair_gains, pair_update
 from aislewise.operators.pairs import Baskets, in_key_order, pair_threshold, sum_pairs
-from aislewise.runtime.scratch import materialize, materialize_counted, scratch_scope
+from aislewise.runtime.scratch import materialize_counted, scratch_scope
 from aislewise.sources.models import INTERACTIONS, PAIR_COUNTS
 from aislewise.sources.tables import Store, Table
 
@@ -46,57 +46,79 @@ class ReachSummaries(Table):
         return estimate_reach(self.read(), last_day, periods)
 
 
-class PairCountStore:
+class PairCountStore(Store):
     """The counts of all pairs together with the interactions they cover; both change in one commit.
 
-    A user with more than ``max_basket`` products is stored as a list of those products, not as their
-    pairs, which would grow with the square of a crawler's history. Every read counts such users in.
+    Each commit holds what its pairs gained, so the table ``counts``, summed by pair, equals a full recount.
     """
 
-    def __init__(self, spark: SparkSession, path: str, max_basket: int = MAX_COUNTED_BASKET):
-        self._store = Store(spark, path, interactions=INTERACTIONS, counts=PAIR_COUNTS, heavy=INTERACTIONS)
-        self._max_basket = max_basket
-        if self._store.newest_facts().get("max_basket", max_basket) != max_basket:
-            raise ValueError(f"the pair counts in {path} were built with another max_basket")
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, interactions=INTERACTIONS, counts=PAIR_COUNTS)
 
     def add(self, interactions: DataFrame) -> None:
         """Count in those ``(user_id, product)`` rows that are not yet covered."""
-        store = self._store
-        if store.is_fragmented():
-            counts = sum_pairs(self._changes()).where(F.col("n") > 0).toDF(*_PAIR_COUNT)
-            whole = {"interactions": store.read("interactions"), "counts": counts, "heavy": store.read("heavy")}
-            store.replace(whole, max_basket=self._max_basket)
-        with scratch_scope(store.spark):
-            update = pair_update(store.read("interactions"), interactions, self._max_basket)
-            store.append(vars(update), max_basket=self._max_basket)
-
-    def counts(self, support: float = 0.0) -> DataFrame:
-        """``(product_a, product_b, n_users)`` for the pairs above ``support`` of the covered interactions.
-
-        Only the stored rows of products that are themselves above the support are added up.
-        """
-        covered = self._store.read("interactions")
-        threshold = pair_threshold(support, covered.count())
-        frequent, n_frequent = materialize_counted(users_per_product(covered).where(F.col("n_users") > threshold))
+        if self.is_fragmented():
+            self.replace({"interactions": self.read("interactions"), "counts": self.counts()})
+        with scratch_scope(self.spark):
+            unknown, gains = pair_gains(self.read("interactions"), interactions)
+            self.append({"interactions": unknown, "counts": gains.toDF(*_PAIR_COUNT)})
+
+    def counts(self) -> DataFrame:
+        """``(product_a, product_b, n_users)``."""
+        return _summed(self.read("counts"))
+
+    def last_growth(self) -> DataFrame:
+        """``(product_a, product_b, n_before, n_after)`` for the pairs that the last :meth:`add` made grow."""
+        commits, pair = self.live_commits(), _PAIR_COUNT[:2]
+        gains = self.read("counts", commits[-1:])
+        earlier, _ = sift(self.read("counts", commits[:-1]), gains, pair)
+        both = earlier.withColumn("n_old", F.col("n_users")).unionByName(gains.withColumn("n_old", F.lit(0)))
+        totals = both.groupBy(*pair).agg(F.sum("n_old").alias("n_before"), F.sum("n_users").alias("n_after"))
+        return totals.where(F.col("n_after") > F.col("n_before"))
+
+
+class FrequentPairState(Store):
+    """What a stream needs to tell the exact counts of the pairs above ``support`` that a batch may have changed.
+
+    A user with more than ``max_basket`` products is kept as a list of those products, not as their pairs,
+    which would grow with the square of a crawler's history. The limit changes no result.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, support: float, max_basket: int = MAX_COUNTED_BASKET):
+        products = "product STRING, n_users BIGINT"
+        super().__init__(spark, path, interactions=INTERACTIONS, counts=PAIR_COUNTS, heavy=INTERACTIONS, users=products)
+        self._support = support
+        self._max_basket = self.newest_facts().get("max_basket", max_basket)
+
+    def threshold(self) -> int:
+        """The number of shared users that a pair must exceed, as of the last batch."""
+        return self.newest_facts().get("threshold", 0)
+
+    def add(self, interactions: DataFrame) -> DataFrame:
+        """Count in the rows not yet covered; return the pairs above the threshold among their users' products."""
+        if self.is_fragmented():
+            whole = {name: self.read(name) for name in ("interactions", "heavy")}
+            sums = {name: _summed(self.read(name)) for name in ("counts", "users")}
+            self.replace(whole | sums, **self.newest_facts())
+        update = pair_update(self.read("interactions"), interactions, self._max_basket)
+        n_covered = self.newest_facts().get("n_covered", 0) + update.interactions.count()
+        threshold = pair_threshold(self._support, n_covered)
+        if threshold < self.threshold():
+            raise ValueError(f"the pairs in {self.path} were chosen at a higher support")
+        changes = vars(update) | {"users": users_per_product(update.interactions)}
+        self.append(changes, max_basket=self._max_basket, n_covered=n_covered, threshold=threshold)
+
+        users = _summed(restrict_to(self.read("users"), update.touched, ["product"]))
+        frequent, n_frequent = materialize_counted(users.where(F.col("n_users") > threshold))
 
         def of_frequent(rows: DataFrame, column: str) -> DataFrame:
             return rows.join(frequent.select(F.col("product").alias(column)), column, "left_semi")
 
-        heavy = Baskets(of_frequent(self._heavy(), "item"), in_key_order(), n_items=n_frequent)
-        return heavy.pairs_above(threshold, of_frequent(of_frequent(self._changes(), "a"), "b")).toDF(*_PAIR_COUNT)
+        counted = of_frequent(of_frequent(self.read("counts").toDF("a", "b", "n"), "a"), "b")
+        listed = of_frequent(self.read("heavy").toDF("user_id", "item"), "item")
+        return Baskets(listed, in_key_order(), n_items=n_frequent).pairs_above(threshold, counted).toDF(*_PAIR_COUNT)
 
-    def last_growth(self) -> DataFrame:
-        """``(product_a, product_b, n_before, n_after)`` for the pairs that the last :meth:`add` made grow."""
-        commits = self._store.live_commits()
-        known, added = (self._store.read("interactions", part) for part in (commits[:-1], commits[-1:]))
-        gains = materialize(pair_gains(known, added))
-        stored, _ = sift(self._changes(), gains, ["a", "b"])
-        totals = Baskets(self._heavy(), in_key_order()).add_to(stored, gains.withColumn("n", F.lit(0)))
-        grown = totals.join(gains.withColumnRenamed("n", "gain"), ["a", "b"])
-        return grown.selectExpr("a AS product_a", "b AS product_b", "n - gain AS n_before", "n AS n_after")
-
-    def _changes(self) -> DataFrame:
-        return self._store.read("counts").toDF("a", "b", "n")
-
-    def _heavy(self) -> DataFrame:
-        return self._store.read("heavy").toDF("user_id", "item")
+
+def _summed(changes: DataFrame) -> DataFrame:
+    """One row per key from signed changes of ``n_users``, the last column."""
+    return changes.groupBy(changes.columns[:-1]).agg(F.sum("n_users").alias("n_users")).where(F.col("n_users") > 0)

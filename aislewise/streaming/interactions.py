@@ -16,9 +16,10 @@ from aislewise.operators.events import VIEW, extract_events, parse_log
 from aislewise.operators.factorization import FactorModel, FoldIn
 from aislewise.operators.interactions import INTERACTION, distinct_interactions, usable_events
 from aislewise.operators.joins import look_up
+from aislewise.operators.ranking import top_per_group
 from aislewise.operators.recommendations import rank_products
-from aislewise.operators.similarity import top_similar
-from aislewise.plans.upkeep import MAX_COUNTED_BASKET, PairCountStore
+from aislewise.operators.similarity import both_directions
+from aislewise.plans.upkeep import MAX_COUNTED_BASKET, FrequentPairState
 from aislewise.runtime.scratch import materialize, scratch_scope
 from aislewise.settings import DEFAULTS
 from aislewise.sources.inbox import Inbox
@@ -75,11 +76,11 @@ class InteractionFeed(ViewFollower):
         return look_up(self._interactions.read(), users, ["user_id"])
 
 
-class _UserTable(KeyedTable):
-    """One row per user, where the latest write wins."""
+class _LatestRows(KeyedTable):
+    """One row per value of the first column, where the latest write wins."""
 
     def __init__(self, spark: SparkSession, path: str, columns: str):
-        super().__init__(spark, path, f"user_id BIGINT, version BIGINT, {columns}", "user_id", ["version"])
+        super().__init__(spark, path, f"{columns}, version BIGINT", columns.split()[0], ["version"])
 
     def upsert(self, rows: DataFrame) -> None:
         super().upsert(rows.withColumn("version", F.lit(self.store.next_number())))
@@ -90,7 +91,7 @@ class LiveUserCounts(InteractionFeed):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._counts = _UserTable(spark, f"{folder}/counts", "n_products BIGINT, n_new BIGINT")
+        self._counts = _LatestRows(spark, f"{folder}/counts", "user_id BIGINT, n_products BIGINT, n_new BIGINT")
 
     def counts(self) -> DataFrame:
         """``(user_id, n_products, n_new)``; the last counts the products that only the log gave."""
@@ -118,7 +119,7 @@ class LiveRecommendations(InteractionFeed):
     ):
         super().__init__(spark, folder)
         entries = "entries ARRAY<STRUCT<rank INT, product STRING, score DOUBLE>>"
-        self._lists = _UserTable(spark, f"{folder}/recommendations", entries)
+        self._lists = _LatestRows(spark, f"{folder}/recommendations", f"user_id BIGINT, {entries}")
         self._product_vectors = product_vectors
         self._fold_in = FoldIn(product_vectors)
         self._n = n
@@ -138,7 +139,11 @@ class LiveRecommendations(InteractionFeed):
 
 
 class LiveSimilarProducts(ViewFollower):
-    """Updates stored pair counts, and after each batch publishes the lists at the present threshold."""
+    """Updates stored pair counts, and ranks anew only the lists of the products that a batch's users have.
+
+    Counts only grow, so a product's best partners are among its earlier ones and those of its changed pairs.
+    The threshold only rises, and cuts the ends off the stored lists when they are read.
+    """
 
     VIEW_NAME = "live_similar_products"
 
@@ -151,21 +156,25 @@ class LiveSimilarProducts(ViewFollower):
         max_basket: int = MAX_COUNTED_BASKET,
     ):
         super().__init__(spark, folder)
-        self._pairs = PairCountStore(spark, f"{folder}/pairs", max_basket)
-        self._lists = Table(spark, f"{folder}/lists", "product STRING, rank INT, sim STRING, n_users BIGINT")
-        self._support = support
+        self._pairs = FrequentPairState(spark, f"{folder}/pairs", support, max_basket)
+        entries = "entries ARRAY<STRUCT<rank INT, sim STRING, n_users BIGINT>>"
+        self.lists = _LatestRows(spark, f"{folder}/lists", f"product STRING, {entries}")
         self._n = n
 
     def similar_products(self) -> DataFrame:
         """``(product, rank, sim, n_users)``."""
-        return self._lists.read()
+        entries = self.lists.read().select("product", F.inline("entries"))
+        return entries.where(F.col("n_users") > self._pairs.threshold())
 
     def _prepare(self, stored: DataFrame) -> None:
-        if not self._lists.exists():
+        if not self.lists.exists():
             self._update(stored)
-        self._lists.store.register("rows", self.VIEW_NAME)
+        self.similar_products().createOrReplaceTempView(self.VIEW_NAME)
 
     def _update(self, viewed: DataFrame) -> None:
-        self._pairs.add(viewed)
-        self._lists.replace(top_similar(self._pairs.counts(self._support), self._n))
-        self._lists.store.register("rows", self.VIEW_NAME)
+        changed = materialize(both_directions(self._pairs.add(viewed)))
+        earlier = look_up(self.lists.all_versions(), changed, ["product"]).select("product", F.inline("entries"))
+        partners = changed.unionByName(earlier.drop("rank")).groupBy("product", "sim").agg(F.max("n_users").alias("n"))
+        ranked = top_per_group(partners, "product", [F.desc("n"), "sim"], self._n)
+        self.lists.upsert(ranked.groupBy("product").agg(ordered_list(F.struct("rank", "sim", "n")).alias("entries")))
+        self.similar_products().createOrReplaceTempView(self.VIEW_NAME)

@@ -103,6 +103,16 @@ def test_pairs_are_counted_once_and_go_when_the_threshold_passes_them(spark, inb
     assert_same_rows(spark.table(live.VIEW_NAME), [("a", 1, "c", 2), ("c", 1, "a", 2)])
 
 
+def test_a_one_line_batch_ranks_only_the_products_that_it_touches(spark, inbox, stored, tmp_path):
+    others = spark.createDataFrame([(code, "9", code, None, day(0)) for code in "xyz"], EVENT_ROWS)
+    live = interactions.LiveSimilarProducts(spark, str(tmp_path / "live"), support=0)
+    deliver(tmp_path / "in" / "1.tsv", [log_line(2, "c")], day(5))
+    live.start(inbox, stored.union(others)).awaitTermination()
+    rewritten = live.lists.store.read("rows", live.lists.store.commits()[-1:])
+    assert_same_rows(rewritten.select("product", "entries.sim"), [("a", ["b", "c"]), ("c", ["a"])])
+    assert live.similar_products().count() == 10
+
+
 def test_events_are_remembered_for_two_days_and_then_forgotten(spark, inbox, tmp_path):
     folder = str(tmp_path / "distinct")
     for number, products in ((0, "aab"), (1.9, "ac"), (10, "d")):

@@ -8,7 +8,7 @@ import pytest
 from aislewise.operators.least_squares import UserBlocks
 from aislewise.plans.rebuilds import SimilarVersions, versions
 from aislewise.plans.refitting import refit
-from aislewise.plans.upkeep import GrowingDictionary, PairCountStore, ReachSummaries
+from aislewise.plans.upkeep import FrequentPairState, GrowingDictionary, PairCountStore, ReachSummaries
 from aislewise.runtime.filesystem import FileSystem
 from aislewise.settings import FactorSettings
 from aislewise.sources import tables
@@ -46,21 +46,36 @@ def test_reach_counts_a_returning_user_once_however_often_a_day_is_added(spark,
     assert max(len(sketch) for *_, sketch in rows(summaries.read())) < 20_000
 
 
-def test_stored_pair_counts_equal_a_recount_after_every_batch(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_LIVE_COMMITS", 2)
-    draw, store, known = random.Random(1), PairCountStore(spark, str(tmp_path), max_basket=6), {}
+def growing_baskets():
+    """Three batches, the last a repeat, each with the baskets that are known before and after it."""
+    draw, known = random.Random(1), {}
     first, second = ({u: set(draw.sample("abcdefghijkl", draw.randint(1, 8))) for u in range(n)} for n in (20, 30))
+    first[-1], second[-1] = ({"a", *map(str, range(n))} for n in (400, 600))
     for batch in (first, second, second):
-        before = brute_force.pair_counts(known)
-        known |= {user: products | known.get(user, set()) for user, products in batch.items()}
-        after = brute_force.pair_counts(known)
+        before, known = known, known | {user: products | known.get(user, set()) for user, products in batch.items()}
+        yield batch, before, known
+
+
+def test_stored_pair_counts_equal_a_recount_after_every_batch_crawler_included(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_LIVE_COMMITS", 2)
+    store = PairCountStore(spark, str(tmp_path))
+    for batch, *known in growing_baskets():
+        before, after = map(brute_force.pair_counts, known)
         store.add(interactions_of(spark, batch))
-        assert_same_rows(store.last_growth(), [(*pair, before[pair], after[pair]) for pair in after - before])
-    assert_same_rows(store.counts(), [(*pair, n) for pair, n in after.items()])
-    threshold = 0.05 * brute_force.popularity(known).total()
-    assert_same_rows(store.counts(0.05), [(*pair, n) for pair, n in after.items() if n > threshold])
-    with pytest.raises(ValueError, match="max_basket"):
-        PairCountStore(spark, str(tmp_path))
+        assert set(rows(store.last_growth())) == {(*pair, before[pair], after[pair]) for pair in after - before}
+        plain = spark.read.parquet(*(f"{commit.path}/counts" for commit in store.live_commits()))
+        assert {(a, b): n for a, b, n in rows(plain.groupBy("product_a", "product_b").sum())} == after
+
+
+def test_frequent_pairs_among_a_batchs_products_equal_a_recount(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_LIVE_COMMITS", 2)
+    state = FrequentPairState(spark, str(tmp_path), support=0.006, max_basket=6)
+    for batch, _, known in growing_baskets():
+        threshold = 0.006 * brute_force.popularity(known).total()
+        expected = [(*pair, n) for pair, n in brute_force.pair_counts(known).items() if n > threshold]
+        assert_same_rows(state.add(interactions_of(spark, batch)), expected)
+    with pytest.raises(ValueError, match="higher support"):
+        FrequentPairState(spark, str(tmp_path), support=0).add(interactions_of(spark, {1: "a"}))
 
 
 def test_a_stopped_rebuild_shows_no_half_written_version(spark, tmp_path, monkeypatch):
