@@ -1,8 +1,4 @@
-"""Estimates for when exact counting costs too much: distinct-count sketches and sampled pair counts.
-
-Sampling rates follow from the accuracy wanted, not from the size of the data. Small inputs are thus
-counted exactly, and the cost of the pair counts levels off as the data grows.
-"""
+"""Estimates for when exact counting costs too much. Every row feeds a sketch, sized by the accuracy asked for."""
 
 import math
 from collections.abc import Sequence
@@ -11,17 +7,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aislewise.functions.hashing import unit_draw
-from aislewise.operators.interactions import INTERACTION, usable_events, users_per_product
+from aislewise.operators.interactions import INTERACTION, usable_events
 from aislewise.operators.pairs import count_pairs
 from aislewise.runtime.scratch import materialize
 
-# A pair right at the threshold keeps this many users in the sample: a relative error of 5%.
-SAMPLED_USERS_AT_THRESHOLD = 400
-
-# With this many users sampled per product, a cosine's standard error stays below 1/32.
-SAMPLED_USERS_PER_PRODUCT = 1024
-
 
 def _sketch(values: str, accuracy: float) -> Column:
     """A HyperLogLog sketch of that relative standard error. It stays tiny while it holds few values."""
@@ -51,43 +40,15 @@ def estimate_reach(sketches: DataFrame, last_day: date | None, periods: Sequence
     )
 
 
-def estimate_frequent_pairs(
-    events: DataFrame, support: float, sampled_users: int = SAMPLED_USERS_AT_THRESHOLD
-) -> DataFrame:
+def estimate_frequent_pairs(events: DataFrame, support: float, accuracy: float = 0.01) -> DataFrame:
     """``(product_a, product_b, approx_users)`` for pairs above about ``support`` of the interactions.
 
-    Pairs are counted exactly on a sample of whole users and scaled up. The sample holds about
-    ``sampled_users / support`` interactions at any scale, and only it is ever shuffled.
+    The largest shuffle of the exact count, that of all distinct interactions, is left out. A sketch of
+    relative standard error ``accuracy`` gives their number and so the threshold, and only the events of
+    products with more rows than that are shuffled. Their pairs are counted in full.
     """
     rows = usable_events(events).select(*INTERACTION)
-    n_interactions = rows.agg(F.approx_count_distinct(F.xxhash64(*INTERACTION), 0.01)).first()[0]
-    threshold = support * n_interactions
-    rate = sampled_users / max(threshold, sampled_users)
-    sample = materialize(rows.where(unit_draw("user_id") < rate).distinct())
-    pairs = count_pairs(sample, math.floor(threshold * rate))
-    estimate = F.round(F.col("n_users") / rate).cast("bigint")
-    return pairs.select("product_a", "product_b", estimate.alias("approx_users"))
-
-
-def estimate_cosine_pairs(
-    interactions: DataFrame, min_cosine: float, min_users: int, sampled_users: int = SAMPLED_USERS_PER_PRODUCT
-) -> DataFrame:
-    """``(product_a, product_b, approx_cosine)`` for estimates of at least ``min_cosine``.
-
-    Each product with ``min_users`` keeps the users whose draw lies below its own rate, so best-sellers
-    shrink and the long tail stays whole. A user's draw is the same for all products; a pair's shared
-    users are therefore sampled at the lower of its two rates.
-    """
-    rate = F.least(sampled_users / F.col("n_users"), F.lit(1.0))
-    products = users_per_product(interactions).where(F.col("n_users") >= min_users)
-    products = materialize(products.select("product", F.sqrt("n_users").alias("length"), rate.alias("rate")))
-    kept = interactions.join(products, "product").where(unit_draw("user_id") < F.col("rate"))
-    fewest_shared = max(1, math.ceil(min_cosine * min(min_users, sampled_users)))
-    pairs = (
-        count_pairs(materialize(kept.select(*INTERACTION)), fewest_shared - 1)
-        .join(products.toDF("product_a", "length_a", "rate_a"), "product_a")
-        .join(products.toDF("product_b", "length_b", "rate_b"), "product_b")
-    )
-    cosine = F.col("n_users") / F.least("rate_a", "rate_b") / (F.col("length_a") * F.col("length_b"))
-    estimates = pairs.select("product_a", "product_b", F.least(cosine, F.lit(1.0)).alias("approx_cosine"))
-    return estimates.where(F.col("approx_cosine") >= min_cosine)
+    threshold = math.floor(support * rows.agg(F.approx_count_distinct(F.xxhash64(*INTERACTION), accuracy)).first()[0])
+    viewed_enough = materialize(rows.groupBy("product").count().where(F.col("count") > threshold))
+    pairs = count_pairs(materialize(rows.join(viewed_enough, "product", "left_semi").distinct()), threshold)
+    return pairs.select("product_a", "product_b", F.col("n_users").alias("approx_users"))

@@ -68,6 +68,30 @@ def count_cross_pairs(
     return _flatten(pairs, F.col("first"), F.col("second"))
 
 
+def cosine_pairs(
+    interactions: DataFrame, min_cosine: float, min_users: int, limits: PairLimits = PairLimits()
+) -> DataFrame:
+    """Like :func:`count_pairs`, with the ``cosine``, for the pairs that reach it among products with ``min_users``.
+
+    Each product has thresholds of its own, so what crawlers alone share becomes a candidate only between
+    products that are rare enough for this to suffice.
+    """
+    counts = interactions.groupBy("product").agg(F.count("*").alias("users")).where(F.col("users") >= min_users)
+    items, n_items = materialize_counted(counts.withColumn("item", F.monotonically_increasing_id()))
+    users, slightly_lower = F.col("users"), min_cosine * (1 - 1e-9)
+
+    def fewest_shared(partner_users: Column) -> Column:
+        return F.greatest(F.ceil(slightly_lower * F.sqrt(users * partner_users.cast("double"))), F.lit(1))
+
+    rarest_partner = F.greatest(min_cosine**2 * users, F.lit(min_users))
+    needs = items.select("item", fewest_shared(users), fewest_shared(rarest_partner))
+    baskets = Baskets(interactions.join(items, "product").select("user_id", "item"), in_key_order(), limits, n_items)
+    pairs = _with_ends(baskets.pairs_reaching(needs.toDF("item", "as_rarer", "as_commoner")), items)
+    cosine = F.col("n_users") / F.sqrt(F.col("users_a").cast("double") * F.col("users_b"))
+    measured = _flatten(pairs, F.least("first", "second"), F.greatest("first", "second")).withColumn("cosine", cosine)
+    return measured.where(F.col("cosine") >= min_cosine)
+
+
 def in_key_order() -> Column:
     """The condition that picks each unordered pair once."""
     return F.col("a") < F.col("b")
@@ -99,9 +123,22 @@ class Baskets:
         candidates = sum_pairs(*parts).where(F.col("n") > threshold - self._n_marked)
         return self._add_marked(candidates).where(F.col("n") > threshold)
 
-    def add_to(self, *counted: DataFrame) -> DataFrame:
-        """Exact totals ``(a, b, n)`` over these users and ``counted``, for at least the pairs listed there."""
-        return self._add_marked(sum_pairs(self._pairs_of_unmarked(), *counted))
+    def pairs_reaching(self, needs: DataFrame) -> DataFrame:
+        """Exact ``(a, b, n)`` for at least the pairs with as many users as their two items need.
+
+        ``needs`` is ``(item, as_rarer, as_commoner)``: the fewest shared users of an item in either role.
+        """
+        parts = [self._pairs_of_unmarked()]
+        if self._marks is not None:
+            marks = self._marks.join(needs, "item")
+
+            def remainder(role: str, name: str) -> DataFrame:
+                start = F.least(role, F.lit(self._n_marked + 1)).cast("int")
+                return marks.select(F.explode(F.slice("marks", start, self._n_marked)), "item").toDF("user_id", name)
+
+            met = join_in_tiles(remainder("as_rarer", "a"), remainder("as_commoner", "b"), self._limits.basket)
+            parts.append(met.selectExpr("least(a, b) a", "greatest(a, b) b", "0L AS n").where(self._wanted))
+        return self._add_marked(sum_pairs(*parts))
 
     def _pairs_of_unmarked(self) -> DataFrame:
         all_are_small = self._n_marked < self._limits.marks
@@ -192,7 +229,10 @@ def _count_members(members: DataFrame, threshold: int, wanted: Column, limits: P
         .withColumn("item", 2 * F.monotonically_increasing_id() + F.col("side"))
     )
     rows = members.join(items, ["product", "side"]).select("user_id", "item")
-    counts = Baskets(rows, wanted, limits, n_items).pairs_above(threshold)
+    return _with_ends(Baskets(rows, wanted, limits, n_items).pairs_above(threshold), items)
+
+
+def _with_ends(counts: DataFrame, items: DataFrame) -> DataFrame:
     ends = items.select("item", F.struct("product", "users"))
     return counts.join(ends.toDF("a", "first"), "a").join(ends.toDF("b", "second"), "b")
 

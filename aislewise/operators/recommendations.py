@@ -60,11 +60,12 @@ def rank_positionally(model: FactorModel, demand: DataFrame, seen: DataFrame) ->
     return shifted.where(F.col("rank") > 0).select(*RANKING)
 
 
-def rank_approximately(model: FactorModel, n: int, seen: DataFrame) -> DataFrame:
-    """Like :func:`rank_products` for all users, scoring each only against a shortlist."""
+def rank_approximately(model: FactorModel, n: int, seen: DataFrame, recall: float, probe_share: float) -> DataFrame:
+    """Like :func:`rank_products` for all users, scoring each only against a shortlist that keeps ``recall``."""
     queries = model.users.withColumnRenamed("user_id", "query")
     excluded = _as_exclusions(seen, "user_id", "product")
-    return approximate_matches(queries, _as_items(model.products, "product"), excluded, n).toDF(*RANKING)
+    items = _as_items(model.products, "product")
+    return approximate_matches(queries, items, excluded, n, recall, probe_share).toDF(*RANKING)
 
 
 def as_lists(ranking: DataFrame, users: DataFrame) -> DataFrame:

@@ -1,93 +1,116 @@
 """Approximate best matches: each query is scored only against a shortlist for its taste group.
 
-Queries are clustered by direction. A group's shortlist holds the items whose dot product with the
-group's centre reaches a cut-off. The cut-off is not guessed: a sample of queries is matched exactly,
+All queries are clustered by direction. A group's shortlist holds the items whose dot product with the
+group's centre reaches a cut-off. The cut-off is not guessed: a share of the queries is matched exactly,
 and it is set so that the wanted share of their true matches is kept. A query that its shortlist
 cannot serve in full is matched exactly.
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.functions.hashing import unit_draw
 from aislewise.functions.kernels import to_lists, to_matrix
-from aislewise.functions.vectors import divided, norm
 from aislewise.operators.matching import best_matches, match_in_groups
-from aislewise.runtime.scratch import materialize, materialize_counted
+from aislewise.runtime.scratch import materialize, materialize_measured
 from aislewise.runtime.session import run_together
 
-MAX_GROUPS = 512
-CLUSTERING_SAMPLE = 50_000
-CALIBRATION_SAMPLE = 2_000
+_LLOYD_ROUNDS = 3
 
 
 def approximate_matches(
-    queries: DataFrame, items: DataFrame, excluded: DataFrame, depth: int, recall: float = 0.95, seed: int = 42
+    queries: DataFrame,
+    items: DataFrame,
+    excluded: DataFrame,
+    depth: int,
+    recall: float = 0.95,
+    probe_share: float = 0.03,
 ) -> DataFrame:
-    """``(query, rank, item, score)`` with true scores, about ``recall`` of them among the exact best."""
+    """``(query, rank, item, score)`` with true scores, about ``recall`` of them among the exact best.
+
+    ``probe_share`` of the queries are matched exactly as well, to find the cut-off.
+    """
+    spark = queries.sparkSession
     queries = queries.select("query", "features", F.lit(depth).alias("depth"))
-    n_queries = max(1, queries.count())
-    directed = queries.withColumn("length", norm("features")).where(F.col("length") > 0)
-    clustered, n_clustered = materialize_counted(
-        directed.where(unit_draw("query", F.lit(seed)) < CLUSTERING_SAMPLE / n_queries)
-    )
+    n_queries, n_items = run_together(spark, [queries.count, items.count])
+    directed = queries.where(F.exists("features", lambda x: x != 0))
     # Every query is scored against all centres, so there must be far fewer of them than items.
-    n_groups = min(MAX_GROUPS, math.isqrt(min(n_queries, 4 * items.count())), n_clustered)
-    if n_groups < 2:
+    starts = directed.orderBy(F.xxhash64("query")).limit(math.isqrt(min(n_queries, 4 * n_items))).toArrow()
+    if not len(starts):
         return best_matches(queries, items, excluded)
 
-    probes = directed.where(unit_draw("query", F.lit(seed + 1)) < CALIBRATION_SAMPLE / n_queries)
-    centres, truth = run_together(
-        queries.sparkSession,
-        [
-            lambda: _taste_centres(clustered, n_groups, seed),
-            lambda: materialize(best_matches(probes.drop("length"), items, excluded)),
-        ],
-    )
-    grouped = materialize(queries.withColumn("group", _nearest_centre(centres)))
-    affinities = items.withColumn("affinities", _affinities(centres))
-    cutoff = _cutoff(truth.join(grouped.select("query", "group"), "query"), items, centres, recall)
-    listed = affinities.select("item", "features", F.posexplode("affinities").alias("group", "affinity"))
-    shortlists = materialize(listed.where(F.col("affinity") >= cutoff).drop("affinity"))
-
-    per_group = [dict(rows.groupBy("group").count().collect()) for rows in (grouped, shortlists)]
-    sizes = [tuple(counts.get(group, 0) for counts in per_group) for group in range(len(centres))]
-    found = materialize(match_in_groups(grouped, shortlists, excluded, sizes, depth))
-    unserved, n_unserved = materialize_counted(
-        queries.join(found.where(F.col("rank") == depth), "query", "left_anti")
-    )
-    if not n_unserved:
+    def group_queries() -> tuple[np.ndarray, DataFrame]:
+        centres = _taste_centres(directed, to_matrix(starts["features"]))
+        return centres, materialize(queries.withColumn("group", _nearest_centre(centres)))
+
+    def probe() -> tuple[DataFrame, dict[str, int]]:
+        probes = directed.where(unit_draw("query") < probe_share)
+        return materialize_measured(best_matches(probes, items, excluded), n=F.count_if(F.col("rank") == 1))
+
+    (centres, grouped), (truth, probed) = run_together(spark, [group_queries, probe])
+    true_matches = truth.join(grouped.select("query", "group"), "query").join(items, "item")
+    cutoff = _cutoff(true_matches, probed["n"], centres, recall)
+    shortlists = materialize(items.withColumn("group", F.explode(_groups_reached(centres, cutoff))))
+
+    per_group = run_together(spark, [rows.groupBy("group").count().collect for rows in (grouped, shortlists)])
+    n_members, n_listed = map(dict, per_group)
+    sizes = [(n_members.get(group, 0), n_listed.get(group, 0)) for group in range(len(centres))]
+    is_last = F.col("rank") == depth
+    matches = match_in_groups(grouped, shortlists, excluded, sizes, depth)
+    found, served = materialize_measured(matches, n=F.count_if(is_last))
+    if served["n"] == n_queries:
         return found
+    unserved = materialize(queries.join(found.where(is_last), "query", "left_anti"))
     return found.join(unserved, "query", "left_anti").unionByName(best_matches(unserved, items, excluded))
 
 
-def _taste_centres(sample: DataFrame, n_groups: int, seed: int) -> np.ndarray:
-    """Unit vectors, at most ``n_groups``, around which the sample's directions gather."""
-    directions = sample.select(array_to_vector(divided("features", "length")).alias("features"))
-    model = KMeans(k=n_groups, initMode="random", maxIter=5, seed=seed).fit(directions)
-    centres = np.array(model.clusterCenters())
-    return centres / np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), np.finfo(float).tiny)
+def _taste_centres(queries: DataFrame, centres: np.ndarray) -> np.ndarray:
+    """Spherical k-means over all queries, none of them zero. Each task contributes one sum per centre."""
+    centres = centres / np.linalg.norm(centres, axis=1, keepdims=True)
+
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros_like(centres)
+        for batch in batches:
+            vectors = to_matrix(batch["features"])
+            directions = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+            np.add.at(sums, (directions @ centres.T).argmax(axis=1), directions)
+        yield pa.record_batch({"sums": to_lists(sums[None])})
+
+    for _ in range(_LLOYD_ROUNDS):
+        parts = queries.select("features").mapInArrow(partial_sums, "sums ARRAY<DOUBLE>")
+        cells = parts.select(F.posexplode("sums")).groupBy("pos").sum("col").toArrow().sort_by("pos")
+        totals = cells.column(1).to_numpy().reshape(centres.shape)
+        lengths = np.linalg.norm(totals, axis=1, keepdims=True)
+        centres = np.divide(totals, lengths, out=centres.copy(), where=lengths > 0)
+    return centres
+
+
+def _cutoff(true_matches: DataFrame, n_probes: int, centres: np.ndarray, recall: float) -> float:
+    """The affinity to their query's group that ``recall`` of the true matches reach, and a standard error more."""
 
+    @F.arrow_udf("double")
+    def affinity(features: pa.Array, groups: pa.Array) -> pa.Array:
+        return pa.array((to_matrix(features) * centres[groups.to_numpy()]).sum(axis=1))
 
-def _cutoff(truth: DataFrame, items: DataFrame, centres: np.ndarray, recall: float) -> float:
-    """The affinity to their query's group that ``recall`` of the true matches reach."""
-    affinity = truth.join(items, "item").select(_affinities(centres)[F.col("group")].alias("affinity"))
-    cutoff = affinity.agg(F.percentile_approx("affinity", 1 - recall)).first()[0]
-    return -math.inf if cutoff is None else cutoff - 1e-9
+    expendable = 1 - recall - math.sqrt(recall * (1 - recall) / n_probes) if n_probes else 0
+    if expendable <= 0:
+        return -math.inf
+    return true_matches.agg(F.percentile_approx(affinity("features", "group"), expendable)).first()[0] - 1e-9
 
 
-def _affinities(centres: np.ndarray) -> Column:
-    @F.arrow_udf("array<double>")
-    def affinities(features: pa.Array) -> pa.Array:
-        return to_lists(to_matrix(features) @ centres.T)
+def _groups_reached(centres: np.ndarray, cutoff: float) -> Column:
+    @F.arrow_udf("array<int>")
+    def groups_reached(features: pa.Array) -> pa.Array:
+        rows, groups = np.nonzero(to_matrix(features) @ centres.T >= cutoff)
+        offsets = np.searchsorted(rows, np.arange(len(features) + 1))
+        return pa.ListArray.from_arrays(offsets.astype(np.int32), groups.astype(np.int32))
 
-    return affinities("features")
+    return groups_reached("features")
 
 
 def _nearest_centre(centres: np.ndarray) -> Column:

@@ -44,9 +44,15 @@ def reco_positional(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_top_products(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    """Give every user good unseen products from their taste group's shortlist, not the whole catalogue."""
-    return recommendations.rank_approximately(stored_model(spark, data_dir), n, read_interactions(spark, data_dir))
+def approx_top_products(
+    spark: SparkSession, data_dir: str, n: int = 10, recall: float = 0.95, probe_share: float = 0.03
+) -> DataFrame:
+    """Give every user good unseen products from their taste group's shortlist, not the whole catalogue.
+
+    The shortlists keep ``recall`` of the best products, as measured by ranking ``probe_share`` of the users exactly.
+    """
+    model, viewed = stored_model(spark, data_dir), read_interactions(spark, data_dir)
+    return recommendations.rank_approximately(model, n, viewed, recall, probe_share)
 
 
 def product_audiences(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:

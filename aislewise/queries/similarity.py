@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from aislewise.functions.lists import comma_join
 from aislewise.operators import estimates, similarity
 from aislewise.operators.interactions import dated_interactions, usable_events, without_heavy_users
-from aislewise.operators.pairs import frequent_pairs
+from aislewise.operators.pairs import cosine_pairs, frequent_pairs
 from aislewise.plans.rebuilds import SimilarVersions
 from aislewise.plans.upkeep import PairCountStore
 from aislewise.queries.common import LONG_TAIL_PAIR_SUPPORT, read_interactions, week_before_last_load
@@ -127,11 +127,14 @@ def similar_product_groups(
     return similarity.product_groups(frequent_pairs(read_interactions(spark, data_dir), support), min_cosine)
 
 
-def approx_frequent_pairs(spark: SparkSession, data_dir: str, support: float = 0.0005) -> DataFrame:
-    """Find the commonly co-viewed pairs with estimated counts, at a cost that levels off with size."""
-    return estimates.estimate_frequent_pairs(read_table(spark, data_dir, "product_views"), support)
+def approx_frequent_pairs(
+    spark: SparkSession, data_dir: str, support: float = 0.0005, accuracy: float = 0.01
+) -> DataFrame:
+    """Find the commonly co-viewed pairs at an estimated threshold, without deduplicating the long tail."""
+    return estimates.estimate_frequent_pairs(read_table(spark, data_dir, "product_views"), support, accuracy)
 
 
 def approx_cosine_pairs(spark: SparkSession, data_dir: str, cosine: float = 0.3, min_users: int = 5) -> DataFrame:
-    """Find nearly all pairs of at least that cosine; estimates are let through from three quarters of it."""
-    return estimates.estimate_cosine_pairs(read_interactions(spark, data_dir), 0.75 * cosine, min_users)
+    """Find the pairs of at least that cosine across the whole catalogue; the pruning loses none of them."""
+    pairs = cosine_pairs(read_interactions(spark, data_dir), cosine, min_users)
+    return pairs.select(*_PAIR, F.col("cosine").alias("approx_cosine"))

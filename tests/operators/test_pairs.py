@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from aislewise.operators.components import connected_components
-from aislewise.operators.estimates import estimate_cosine_pairs, estimate_frequent_pairs
-from aislewise.operators.pairs import PairLimits, count_cross_pairs, count_pairs, join_in_tiles
+from aislewise.operators.estimates import estimate_frequent_pairs
+from aislewise.operators.pairs import Baskets, PairLimits, cosine_pairs, count_cross_pairs, count_pairs, join_in_tiles
 from aislewise.operators.patterns import mine_itemsets
 from aislewise.operators.similarity import leading_pairs, similar_lists
 from tests import brute_force
@@ -98,7 +98,7 @@ def test_components_follow_long_chains_and_large_stars(spark):
 
 @pytest.fixture(scope="module")
 def crowd():
-    """So many users per product that the estimates have to sample."""
+    """So many interactions that their number has to be estimated."""
     draw = random.Random(5)
     return {
         user: {f"{user % 3}-{place}" for place in range(8) if draw.random() < 0.9 - place / 10} | {"hit"}
@@ -106,18 +106,26 @@ def crowd():
     }
 
 
-def test_sampled_pair_counts_stay_close(spark, crowd):
+def test_only_the_threshold_of_frequent_pairs_is_estimated(spark, crowd):
     events = interactions_of(spark, crowd).selectExpr("string(user_id) AS u_id", "product AS p_id")
     estimates = {(a, b): n for a, b, n in rows(estimate_frequent_pairs(events, support=0.02))}
     exact, threshold = brute_force.pair_counts(crowd), 0.02 * brute_force.popularity(crowd).total()
-    assert {pair for pair, n in exact.items() if n > 1.25 * threshold} <= estimates.keys()
-    assert all(n == pytest.approx(exact[pair], rel=0.2) for pair, n in estimates.items())
-    assert any(n != exact[pair] for pair, n in estimates.items())
+    assert {pair for pair, n in exact.items() if n > 1.05 * threshold} <= estimates.keys()
+    assert all(0.95 * threshold < n == exact[pair] for pair, n in estimates.items())
 
 
-def test_sampled_cosines_stay_close(spark, crowd):
-    estimates = {(a, b): c for a, b, c in rows(estimate_cosine_pairs(interactions_of(spark, crowd), 0.3, 5))}
-    users = brute_force.popularity(crowd)
-    exact = {(a, b): n / math.sqrt(users[a] * users[b]) for (a, b), n in brute_force.pair_counts(crowd).items()}
-    assert {pair for pair, cosine in exact.items() if cosine > 0.4} <= estimates.keys()
-    assert 0.001 < max(abs(cosine - exact[pair]) for pair, cosine in estimates.items()) < 0.1
+@pytest.mark.parametrize("limits", [PairLimits(), PairLimits(basket=4), PairLimits(basket=4, marks=3)])
+def test_cosine_pairs_are_exact(spark, limits):
+    baskets = mixed_baskets(seed=1)
+    users, counts = brute_force.popularity(baskets), brute_force.pair_counts(baskets)
+    exact = [(a, b, n / math.sqrt(users[a] * users[b])) for (a, b), n in counts.items() if min(users[a], users[b]) >= 9]
+    found = cosine_pairs(interactions_of(spark, baskets), 0.3, 9, limits).select("product_a", "product_b", "cosine")
+    assert_same_rows(found, [pair for pair in exact if pair[2] >= 0.3])
+
+
+def test_two_overlapping_crawlers_cause_no_quadratic_candidates(spark, monkeypatch):
+    listings = [str(no) for no in range(3_000)]
+    baskets = {user: listings[user // 5 * 2 :][:2] for user in range(7_500)} | {-1: listings, -2: listings}
+    reaching, candidates = Baskets.pairs_reaching, []
+    monkeypatch.setattr(Baskets, "pairs_reaching", lambda *args: candidates.append(reaching(*args)) or candidates[0])
+    assert cosine_pairs(interactions_of(spark, baskets), 0.3, 5).count() == candidates[0].count() == 1_500
