@@ -5,8 +5,9 @@ powers of two, and each call joins the shortest that is sure to suffice. A crawl
 not multiply its history, and one call for the whole catalogue does not lengthen the user's other calls.
 """
 
-from collections.abc import Callable
+import heapq
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +15,7 @@ from aislewise.functions.lists import or_empty, ordered_list, take
 from aislewise.operators.factorization import FactorModel
 from aislewise.operators.interactions import INTERACTION, products_per_user, users_per_product
 from aislewise.operators.joins import skew_join
+from aislewise.operators.ranking import number_rows
 from aislewise.operators.recommendations import popularity_model, rank_positionally, rank_products
 from aislewise.operators.similarity import both_directions
 from aislewise.runtime.scratch import materialize
@@ -22,6 +24,9 @@ from aislewise.runtime.session import run_together
 # Stands in for callers without a user id. It lies outside 32 bits, so it has no interactions.
 _NOBODY = -(2**63)
 
+# The position in a user's timeline at which they see a product that they never see.
+_NEVER = 2**63 - 1
+
 
 def _reco_calls(requests: DataFrame) -> DataFrame:
     """One row per call, with nulls and negative lengths read as "none"."""
@@ -69,32 +74,63 @@ def answer_similar(requests: DataFrame, lists: DataFrame) -> DataFrame:
 def answer_reco(requests: DataFrame, model: FactorModel, seen: DataFrame, positional: bool = False) -> DataFrame:
     """``(request_id, is_known, products)``: the best products outside ``seen`` and the call's own items."""
     rank = rank_positionally if positional else rank_products
-    calls = _reco_calls(requests).withColumn("places", _places_needed())
-    listed = _with_shortlists(calls, model, lambda demand: rank(model, demand, seen), F.col("product"))
+    calls = _with_depths(requests)
+    lengths = calls.select("user_id", "depth").dropna().distinct()
+    ranking = rank(model, lengths.groupBy("user_id").agg(F.max("depth").alias("depth")), seen)
+    entries = ranking.join(lengths, "user_id").where(F.col("rank") <= F.col("depth"))
+    listed = _with_shortlists(calls, model, entries, ["user_id", "depth"], F.col("product"))
     return _answers(listed, F.col("shortlist"))
 
 
 def answer_reco_as_of(requests: DataFrame, model: FactorModel, seen: DataFrame) -> DataFrame:
     """Like :func:`answer_reco`, but a product counts as seen only from its ``first_loaded_at`` on.
 
-    What a user saw before their first call is left out of the ranking. What they saw between their
-    calls stays on the shortlist with its time, and is filtered for each call.
+    What a user saw before their first call is left out of the ranking. Their calls and what they saw between
+    them form a timeline, which is cut into slices as long as a call's depth. A slice's shortlist holds only
+    the entries that are among the best unseen at some point of it: at most twice that depth.
     """
-    calls = materialize(_reco_calls(requests))
+    calls = _with_depths(requests)
     spans = calls.groupBy("user_id").agg(F.min("requested_at").alias("first"), F.max("requested_at").alias("last"))
     loaded = F.col("first_loaded_at")
     relevant = skew_join(seen, spans, ["user_id"]).where(loaded <= F.col("last"))
     relevant = materialize(relevant.join(model.products, "product", "left_semi"))
     before, between = relevant.where(loaded <= F.col("first")), relevant.where(loaded > F.col("first"))
 
-    def rank(demand: DataFrame) -> DataFrame:
-        return rank_products(model, demand, before).join(between, list(INTERACTION), "left")
+    sightings = between.select(*INTERACTION, loaded.alias("requested_at"))
+    order = ["user_id", "requested_at", F.asc_nulls_first("request_id"), "product"]
+    timeline, _ = number_rows(calls.unionByName(sightings, allowMissingColumns=True), order)
+    calls = timeline.where(F.isnotnull("request_id")).withColumn("slice", F.expr("position div depth"))
+    sightings = timeline.where(F.isnull("request_id")).select(*INTERACTION, F.col("position").alias("seen_at"))
+
+    periods = calls.dropna(subset="depth").groupBy("user_id", "depth").agg(F.min("position"), F.max("position"))
+    periods = periods.toDF("user_id", "depth", "first", "last").join(products_per_user(sightings), "user_id", "left")
+    periods = materialize(periods.withColumn("reach", F.col("depth") + F.zeroifnull("n_products")))
+    ranking = rank_products(model, periods.groupBy("user_id").agg(F.max("reach").alias("depth")), before)
+    ranking = ranking.join(sightings, list(INTERACTION), "left").withColumn("seen_at", F.nvl("seen_at", F.lit(_NEVER)))
+
+    entries = _entries_by_slice(ranking.join(periods, "user_id").where(F.col("rank") <= F.col("reach")))
+    listed = _with_shortlists(calls, model, entries, ["user_id", "depth", "slice"], F.struct("product", "seen_at"))
+    return _answers(listed, F.filter("shortlist", lambda entry: entry["seen_at"] > F.col("position"))["product"])
 
-    padded = skew_join(calls, products_per_user(between), ["user_id"], "left")
-    padded = padded.withColumn("places", _places_needed() + F.coalesce("n_products", F.lit(0)))
-    listed = _with_shortlists(padded, model, rank, F.struct("product", loaded.alias("seen_at")))
-    unseen = F.filter("shortlist", lambda e: e["seen_at"].isNull() | (e["seen_at"] > F.col("requested_at")))
-    return _answers(listed, unseen["product"])
+
+def _entries_by_slice(ranking: DataFrame) -> DataFrame:
+    """Each entry, for every slice between the moment it moves up among the ``depth`` best unseen and its own."""
+
+    @F.arrow_udf("array<bigint>")
+    def moves_up_at(sightings: pa.Array, depths: pa.Array) -> pa.Array:
+        def moments(seen_at: list[int], depth: int) -> list[int]:
+            leading = sorted(seen_at[:depth])
+            return [0] * len(leading) + [heapq.heapreplace(leading, max(at, leading[0])) for at in seen_at[depth:]]
+
+        return pa.array(map(moments, sightings.to_pylist(), depths.to_pylist()), pa.list_(pa.int64()))
+
+    period = ["user_id", "depth", "first", "last"]
+    lists = ranking.groupBy(period).agg(ordered_list(F.struct("rank", "product", "seen_at")).alias("entry"))
+    lists = lists.withColumn("since", moves_up_at("entry.seen_at", "depth"))
+    entries = lists.select(*period, F.inline(F.arrays_zip("entry", "since"))).select(
+        *period, "entry.*", F.greatest("since", "first").alias("start"), F.least("entry.seen_at", "last").alias("stop")
+    )
+    return entries.where("start <= stop").selectExpr("*", "explode(sequence(start div depth, stop div depth)) AS slice")
 
 
 def answer_cold_start(requests: DataFrame, interactions: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -137,22 +173,19 @@ def _similar_to_current(
     return lists.select("request_id", take(F.col("candidates"), F.col("n_wanted")).alias("similar"))
 
 
+def _with_depths(requests: DataFrame) -> DataFrame:
+    """The calls with a ``depth``: the power of two that covers the places they may need, or null if they want none."""
+    power_of_two = F.pow(F.lit(2), F.length(F.bin(_places_needed() - 1))).cast("bigint")
+    return materialize(_reco_calls(requests).withColumn("depth", F.when(F.col("n_wanted") > 0, power_of_two)))
+
+
 def _with_shortlists(
-    calls: DataFrame, model: FactorModel, rank: Callable[[DataFrame], DataFrame], entry: Column
+    calls: DataFrame, model: FactorModel, entries: DataFrame, keys: list[str], entry: Column
 ) -> DataFrame:
-    """Add ``is_known`` and a ``shortlist`` that covers at least the call's ``places`` of the ranking."""
-    power_of_two = F.pow(F.lit(2), F.length(F.bin(F.col("places") - 1))).cast("bigint")
-    calls = materialize(calls.withColumn("depth", F.when(F.col("n_wanted") > 0, power_of_two)))
-    lengths = calls.select("user_id", "depth").dropna().distinct()
-    ranking = rank(lengths.groupBy("user_id").agg(F.max("depth").alias("depth")))
-    shortlists = (
-        ranking.join(lengths, "user_id")
-        .where(F.col("rank") <= F.col("depth"))
-        .groupBy("user_id", "depth")
-        .agg(ordered_list(entry).alias("shortlist"))
-    )
+    """Add ``is_known``, and as ``shortlist`` the ``entries`` under the call's ``keys`` in the order of their rank."""
+    shortlists = entries.groupBy(keys).agg(ordered_list(entry).alias("shortlist"))
     known = skew_join(calls, model.users.select("user_id", F.lit(True).alias("is_known")), ["user_id"], "left")
-    return skew_join(known.fillna(False, ["is_known"]), shortlists, ["user_id", "depth"], "left")
+    return skew_join(known.fillna(False, ["is_known"]), shortlists, keys, "left")
 
 
 def _answers(listed: DataFrame, candidates: Column) -> DataFrame:

@@ -5,13 +5,15 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from aislewise.operators import requests
+from aislewise.operators.factorization import FactorModel
 from aislewise.operators.interactions import distinct_interactions, transaction_pieces, transactions
 from aislewise.operators.joins import look_up, missing_from, sift, skew_join
 from aislewise.operators.matching import match_in_groups
 from aislewise.operators.pairs import join_in_tiles
 from aislewise.operators.ranking import number_rows, top_per_group
 from aislewise.runtime.scratch import materialize
-from aislewise.sources.shop import EVENT_ROWS
+from aislewise.sources.shop import EVENT_ROWS, RECO_REQUESTS
 from tests.support import assert_same_rows, day, interactions_of, rows, vectors_of
 
 
@@ -96,6 +98,21 @@ def test_a_basket_with_very_many_tiles_is_spread_before_it_is_copied(cluster, pl
     assert met.count() == 800**2
 
 
+@pytest.mark.parametrize("n", [300, 600])
+def test_a_crawlers_calls_carry_lists_that_do_not_grow_with_its_history(spark, monkeypatch, n):
+    codes = [f"p{no:03}" for no in range(n + 3)]
+    products = vectors_of(spark, "product", {code: [-float(no)] for no, code in enumerate(codes)})
+    model = FactorModel(vectors_of(spark, "user_id", {1: [1.0]}), products)
+    views = [(1, codes[no], day(no)) for no in range(n)]
+    seen = spark.createDataFrame(views, "user_id BIGINT, product STRING, first_loaded_at TIMESTAMP_NTZ")
+    calls = spark.createDataFrame([(no, day(no), 1, 3, None) for no in range(n)], RECO_REQUESTS)
+    answers, joined = requests._answers, []
+    monkeypatch.setattr(requests, "_answers", lambda listed, best: joined.append(listed) or answers(listed, best))
+    expected = [(no, True, codes[no + 1 : no + 4]) for no in range(n)]
+    assert_same_rows(requests.answer_reco_as_of(calls, model, seen), expected)
+    assert joined[0].agg(F.max(F.size("shortlist"))).first()[0] <= 8
+
+
 def test_rows_are_numbered_across_partitions(cluster, plan_of):
     numbered, n_rows = number_rows(cluster.range(2_000).selectExpr("string(id) AS code"), ["code"])
     assert "SinglePartition" not in plan_of(numbered)
