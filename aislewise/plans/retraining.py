@@ -5,6 +5,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import asdict
 from functools import reduce
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,16 +22,14 @@ from aislewise.plans.loading import ingest_log, reload_from_lines
 from aislewise.runtime.scratch import materialize, scratch_scope
 from aislewise.runtime.session import run_together
 from aislewise.settings import DEFAULTS, RetrainSettings
-from aislewise.sources.exports import ResultFiles
+from aislewise.sources.exports import ResultFiles, attempt_at
 from aislewise.sources.inbox import Inbox
-from aislewise.sources.models import Releases
+from aislewise.sources.models import Releases, model_tables
 from aislewise.sources.tables import Store, write_table
 from aislewise.sources.warehouse import Warehouse
 
 _log = logging.getLogger(__name__)
 
-QUERYABLE_TABLES = ("user_product_counts", "similar_lists")
-
 
 def retrain(views: DataFrame, output: str, settings: RetrainSettings = DEFAULTS) -> None:
     """Write the result files and publish a release, all from one state of the view table."""
@@ -88,28 +87,37 @@ def write_recommendations(
     return ranking
 
 
-def result_lines(spark: SparkSession, output: str) -> DataFrame:
-    """``(result_set, subject, figure, recommended)`` for every line that the last run wrote."""
-    files = ResultFiles(spark, output)
+def _labelled(name: str, subject: Column, figure: Column, products: Column | None = None) -> list[Column]:
+    return [
+        F.lit(name).alias("result_set"),
+        subject.cast("string").alias("subject"),
+        figure.cast("double").alias("figure"),
+        F.lit(products).cast("string").alias("recommended"),
+    ]
 
-    def labelled(name: str, rows: DataFrame, subject: Column, figure: Column, products: Column) -> DataFrame:
-        return rows.select(
-            F.lit(name).alias("result_set"),
-            subject.cast("string").alias("subject"),
-            figure.cast("double").alias("figure"),
-            products.cast("string").alias("recommended"),
-        )
 
-    pairs, nothing = Releases(spark, output).read("similar_pairs"), F.lit(None)
+def pair_lines(pairs: DataFrame, *kept: str) -> DataFrame:
+    """The ``kept`` columns and ``(result_set, subject, figure, recommended)`` for the lines of a pair export."""
+    return pairs.select(*kept, *_labelled("pair", F.concat_ws(",", "product_a", "product_b"), F.col("n_users")))
+
+
+def replaced_lines(files: ResultFiles) -> DataFrame:
+    """``(result_set, subject, figure, recommended)`` for the lines of the three files that each run replaces."""
+    lists = _labelled("reco", F.col("user_id"), F.size("products"), comma_join("products"))
     parts = [
-        labelled("reco", files.read_recommendations(), F.col("user_id"), F.size("products"), comma_join("products")),
-        labelled("pair", pairs, F.concat_ws(",", "product_a", "product_b"), F.col("n_users"), nothing),
-        labelled("itemset", files.read_itemsets(), F.col("subject"), F.col("figure"), nothing),
-        labelled("rule", files.read_rules(), F.col("subject"), F.col("figure"), nothing),
+        files.read_recommendations().select(lists),
+        files.read_itemsets().select(_labelled("itemset", F.col("subject"), F.col("figure"))),
+        files.read_rules().select(_labelled("rule", F.col("subject"), F.col("figure"))),
     ]
     return reduce(DataFrame.unionByName, parts)
 
 
+def result_lines(spark: SparkSession, output: str) -> DataFrame:
+    """``(result_set, subject, figure, recommended)`` for every line that the last run wrote."""
+    releases = Releases(spark, output)
+    return replaced_lines(releases.files).unionByName(pair_lines(releases.read("similar_pairs")))
+
+
 @contextmanager
 def _stamped_run(spark: SparkSession, output: str) -> Iterator[str]:
     """The run's time stamp. A restart keeps that of the stopped run, and so does not export pairs twice."""
@@ -122,9 +130,12 @@ def _stamped_run(spark: SparkSession, output: str) -> Iterator[str]:
     journal.append({}, finished=stamp)
 
 
-def _retrain(views: DataFrame, output: str, settings: RetrainSettings, stamp: str) -> None:
-    spark = views.sparkSession
-    files, releases = ResultFiles(spark, output), Releases(spark, output)
+def draft_release(
+    interactions: DataFrame, releases: Releases, settings: RetrainSettings, stamp: str
+) -> tuple[dict[str, DataFrame], dict[str, Any]]:
+    """Write the four files to a hidden draft; return the tables and facts of the release that will publish it."""
+    draft = attempt_at("release")
+    files = releases.files.draft(draft)
 
     def recommend() -> FactorModel:
         model = fit(TrainingSet(interactions), settings.factors)
@@ -141,16 +152,23 @@ def _retrain(views: DataFrame, output: str, settings: RetrainSettings, stamp: st
         files.write_itemsets(itemsets.sets)
         files.write_rules(derive_rules(itemsets, settings.min_confidence))
 
-    with scratch_scope(spark):
-        interactions = materialize(distinct_interactions(views))
-        model, pairs, *_ = run_together(spark, [recommend, relate, mine, lambda: quarantine_rows(views, output)])
-        companions = {
-            "interactions": interactions,
-            "user_product_counts": model.users.withColumnRenamed("n_interactions", "n_products"),
-            "similar_pairs": pairs,
-            "similar_lists": similar_lists(pairs, settings.max_sims),
-        }
-        release = releases.save(model, companions, stamp=stamp, settings=asdict(settings))
-    for name in QUERYABLE_TABLES:
-        releases.register(name, view=name, database=settings.database)
+    model, pairs, _ = run_together(releases.spark, [recommend, relate, mine])
+    tables = model_tables(model) | {
+        "interactions": interactions,
+        "user_product_counts": model.users.withColumnRenamed("n_interactions", "n_products"),
+        "similar_pairs": pairs,
+        "similar_lists": similar_lists(pairs, settings.max_sims),
+    }
+    return tables, {"draft": draft, "stamp": stamp, "settings": asdict(settings)}
+
+
+def _retrain(views: DataFrame, output: str, settings: RetrainSettings, stamp: str) -> None:
+    """Nothing that readers see changes before the release is committed."""
+    releases = Releases(views.sparkSession, output)
+    releases.publish(settings.database)
+    with scratch_scope(releases.spark):
+        tables, facts = draft_release(materialize(distinct_interactions(views)), releases, settings, stamp)
+        release = releases.replace(tables, **facts)
+    releases.publish(settings.database)
+    quarantine_rows(views, output)
     _log.info("run %s published %s", stamp, release.path)

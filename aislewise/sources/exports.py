@@ -3,6 +3,7 @@
 Each "file" is a folder of part files written in parallel; read in name order, they are the file.
 It is written under a hidden name and renamed when complete, so an import never meets half a file.
 The file it replaces is kept in ``_superseded``, from where a bad run can be rolled back.
+Files that belong together are all written to a draft first, and published once their run has succeeded.
 """
 
 import uuid
@@ -29,6 +30,11 @@ def time_stamp(moment: datetime | None = None) -> str:
     return (moment or datetime.now(UTC)).strftime(STAMP_FORMAT)
 
 
+def attempt_at(name: str) -> str:
+    """A name that no other attempt has."""
+    return f"{name}.{time_stamp()}-{uuid.uuid4().hex[:8]}"
+
+
 def recommendation_line() -> Column:
     """``user,p1,p2,p3`` from ``user_id`` and ``products``; ``user,`` if there are none."""
     return F.concat(F.col("user_id").cast("string"), F.lit(","), comma_join("products"))
@@ -68,6 +74,21 @@ class ResultFiles:
         rule = F.concat(_bracketed("antecedent"), F.lit(RULE_ARROW), _bracketed("consequent"))
         self._write(rules.select(_with_figure(rule, "confidence")), RULES)
 
+    def draft(self, name: str) -> "ResultFiles":
+        """A hidden place for the files of one run."""
+        return ResultFiles(self.spark, f"{self.folder}/_drafts/{name}")
+
+    def unpublished_drafts(self) -> set[str]:
+        """The names of the drafts that still hold their pair export, which is the last to be published."""
+        return {export.split("/")[-2] for export in self.draft("*").pair_exports()}
+
+    def publish(self, name: str, only_pairs: bool = False) -> None:
+        """Move a draft's files into place. After a stop, this moves those that are left."""
+        draft = self.draft(name)
+        replacing = [] if only_pairs else [f"{draft.folder}/{file}" for file in (RECOMMENDATIONS, ITEMSETS, RULES)]
+        for path in filter(self._files.exists, [*replacing, *draft.pair_exports()]):
+            self._move_into_place(path, path.rpartition("/")[2])
+
     def unused_stamp(self) -> str:
         """The present time stamp, moved on by a second for as long as an export already bears it."""
         moment = datetime.now(UTC)
@@ -100,12 +121,15 @@ class ResultFiles:
         return self._read_figures(RULES)
 
     def _write(self, lines: DataFrame, name: str) -> None:
-        target, attempt = f"{self.folder}/{name}", f"{name}.{time_stamp()}-{uuid.uuid4().hex[:8]}"
-        draft = f"{self.folder}/_drafts/{attempt}"
+        draft = f"{self.folder}/_drafts/{attempt_at(name)}"
         lines.toDF("value").write.text(draft)
+        self._move_into_place(draft, name)
+
+    def _move_into_place(self, source: str, name: str) -> None:
+        target = f"{self.folder}/{name}"
         if self._files.exists(target):
-            self._files.move(target, f"{self.folder}/_superseded/{attempt}")
-        self._files.move(draft, target)
+            self._files.move(target, f"{self.folder}/_superseded/{attempt_at(name)}")
+        self._files.move(source, target)
 
     def _read_figures(self, name: str) -> DataFrame:
         figure = F.substring_index("value", FIGURE_SEPARATOR, -1)

@@ -1,23 +1,30 @@
 """Saved factor models. Each save is one version, in which all tables belong together."""
 
-from collections.abc import Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from aislewise.operators.factorization import FactorModel
+from aislewise.sources.exports import ResultFiles
 from aislewise.sources.shop import read_table
 from aislewise.sources.tables import Commit, Store
 
 INTERACTIONS = "user_id BIGINT, product STRING"
 PAIR_COUNTS = "product_a STRING, product_b STRING, n_users BIGINT"
 
+QUERYABLE_TABLES = ("user_product_counts", "similar_lists")
+
 
 def stored_model(spark: SparkSession, data_dir: str) -> FactorModel:
     """The vectors that were handed in with the shop's tables."""
     return FactorModel(*(read_table(spark, data_dir, name) for name in ("user_vectors", "product_vectors")))
 
 
+def model_tables(model: FactorModel) -> dict[str, DataFrame]:
+    """A trained model as the tables of a :class:`ModelStore`."""
+    return {"user_vectors": model.users, "product_vectors": model.products, "dictionary": model.products}
+
+
 class ModelStore(Store):
     """Versions of a trained model with its product dictionary, and any ``companions`` saved with it."""
 
@@ -32,9 +39,8 @@ class ModelStore(Store):
             **companions,
         )
 
-    def save(self, model: FactorModel, companions: Mapping[str, DataFrame] | None = None, **facts: Any) -> Commit:
-        tables = {"user_vectors": model.users, "product_vectors": model.products, "dictionary": model.products}
-        return self.replace({**tables, **(companions or {})}, **facts)
+    def save(self, model: FactorModel, **facts: Any) -> Commit:
+        return self.replace(model_tables(model), **facts)
 
     def newest(self) -> Commit:
         commits = self.live_commits()
@@ -60,3 +66,16 @@ class Releases(ModelStore):
             similar_pairs=PAIR_COUNTS,
             similar_lists="product STRING, sims ARRAY<STRING>",
         )
+        self.files = ResultFiles(spark, output)
+
+    def publish(self, database: str | None = None) -> None:
+        """Move the files of committed releases into place, and point the SQL views at the newest.
+
+        Only the newest release replaces files. A draft whose release was never committed stays hidden.
+        """
+        waiting = self.files.unpublished_drafts()
+        for release in self.commits() if waiting else ():
+            if (draft := self.facts(release).get("draft")) in waiting:
+                self.files.publish(draft, only_pairs=release != self.newest())
+        for name in QUERYABLE_TABLES if self.live_commits() else ():
+            self.register(name, view=name, database=database)
