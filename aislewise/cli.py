@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aislewise.operators.events import EVENT_NAMES, VIEW
 from aislewise.plans import loading, retraining, serving
-from aislewise.plans.rebuilds import SimilarVersions
+from aislewise.plans.rebuilds import ReleaseVersions
 from aislewise.queries.catalog import all_queries
 from aislewise.runtime.session import build_session
 from aislewise.settings import DEFAULTS, FactorSettings, RetrainSettings
@@ -24,13 +24,7 @@ from aislewise.streaming.interactions import (
     ViewFollower,
 )
 from aislewise.streaming.loading import start_deduplication, start_log_ingest, start_view_upserts
-from aislewise.streaming.serving import (
-    AnswerLog,
-    ModelVersions,
-    start_rebuilds,
-    start_similar_answers,
-    start_versioned_reco_answers,
-)
+from aislewise.streaming.serving import AnswerLog, start_rebuilds, start_similar_answers, start_versioned_reco_answers
 
 _PATHS = {
     "logs": "folder of waiting tracking-log files",
@@ -146,22 +140,21 @@ def _stream_recommendations(spark: SparkSession, args: Namespace) -> None:
 
 
 def _stream_rebuilds(spark: SparkSession, args: Namespace) -> None:
-    """Build a version of the similar lists and of the model for each rebuild call as it arrives."""
-    targets = SimilarVersions(spark, f"{args.output}/lists"), ModelVersions(spark, f"{args.output}/models")
-    views = Warehouse(spark, args.tables).events(VIEW)
-    start_rebuilds(args.rebuild_requests, targets, views, f"{args.output}/training", args.interval).awaitTermination()
+    """Retrain, publish a release and write the result files for each rebuild call as it arrives."""
+    releases, views = ReleaseVersions(spark, args.output, args.settings), Warehouse(spark, args.tables).events(VIEW)
+    start_rebuilds(args.rebuild_requests, releases, views, f"{args.output}/training", args.interval).awaitTermination()
 
 
 def _stream_reco_answers(spark: SparkSession, args: Namespace) -> None:
-    """Answer recommendation calls as they arrive, from the model versions in the output folder."""
-    models, log = ModelVersions(spark, f"{args.output}/models"), AnswerLog(spark, f"{args.output}/reco-calls")
-    start_versioned_reco_answers(args.reco_requests, models, log, args.interval).awaitTermination()
+    """Answer recommendation calls as they arrive, from the rebuilds' releases in the output folder."""
+    releases, log = ReleaseVersions(spark, args.output), AnswerLog(spark, f"{args.output}/reco-calls")
+    start_versioned_reco_answers(args.reco_requests, releases, log, args.interval).awaitTermination()
 
 
 def _stream_similar_answers(spark: SparkSession, args: Namespace) -> None:
-    """Answer similar-product calls as they arrive, from the versions of the lists in the output folder."""
-    lists, log = SimilarVersions(spark, f"{args.output}/lists"), AnswerLog(spark, f"{args.output}/similar-calls")
-    start_similar_answers(args.similar_requests, lists, log, args.interval).awaitTermination()
+    """Answer similar-product calls as they arrive, each once the release of its rebuild is in the output folder."""
+    releases, log = ReleaseVersions(spark, args.output), AnswerLog(spark, f"{args.output}/similar-calls")
+    start_similar_answers(args.similar_requests, args.rebuild_requests, releases, log, args.interval).awaitTermination()
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
@@ -249,7 +242,7 @@ def build_parser() -> ArgumentParser:
             "--positional", action="store_true", help="skip as many top products as a user has seen, seen or not"
         )
 
-    following = "logs", "tables", "output"
+    following, rebuilding = ("logs", "tables", "output"), ("rebuild-requests", "tables", "output")
     for command in (
         add("stream-ingest", _stream_ingest, "logs", "tables", "archive"),
         add("stream-load", _stream_load, "loads", "tables", "archive"),
@@ -258,9 +251,9 @@ def build_parser() -> ArgumentParser:
         add("stream-counts", _stream_counts, *following),
         _add_settings(add("stream-similar", _stream_similar, *following), "pair_support", "max_sims"),
         _add_settings(add("stream-recommendations", _stream_recommendations, *following), "n_recommendations"),
-        add("stream-rebuilds", _stream_rebuilds, "rebuild-requests", "tables", "output"),
+        _add_settings(add("stream-rebuilds", _stream_rebuilds, *rebuilding), *_FACTOR_SETTINGS),
         add("stream-reco-answers", _stream_reco_answers, "reco-requests", "output"),
-        add("stream-similar-answers", _stream_similar_answers, "similar-requests", "output"),
+        add("stream-similar-answers", _stream_similar_answers, "similar-requests", "rebuild-requests", "output"),
     ):
         command.add_argument("--interval", help="keep running, e.g. every '5 minutes'; else stop once caught up")
 

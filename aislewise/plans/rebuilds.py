@@ -1,29 +1,38 @@
 """Rebuild calls, and the versions they leave behind: one per valid call, in force from its time on."""
 
 import logging
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
-from functools import cache, partial
+from functools import cache, partial, reduce
 from itertools import batched
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aislewise.functions.lists import or_empty
 from aislewise.functions.times import time_literal
 from aislewise.operators.interactions import INTERACTION, dated_interactions, distinct_interactions
 from aislewise.operators.pairs import pair_threshold
 from aislewise.operators.similarity import leading_pairs, lists_of_all_products, similar_lists
+from aislewise.plans.retraining import draft_release, pair_lines, replaced_lines
 from aislewise.runtime.scratch import materialize, scratch_scope
 from aislewise.runtime.session import MAX_CONCURRENT_JOBS, run_together
-from aislewise.settings import DEFAULTS
+from aislewise.settings import DEFAULTS, RetrainSettings
+from aislewise.sources.exports import time_stamp
+from aislewise.sources.models import Releases
 from aislewise.sources.shop import REBUILD_REQUESTS
-from aislewise.sources.tables import Commit, KeyedTable, Store, Table
+from aislewise.sources.tables import ADDITION, OUTDATED, SNAPSHOT, Commit, KeyedTable, Store, Table
 
 _log = logging.getLogger(__name__)
 
 Views = DataFrame | KeyedTable
 
+# The tables of a version, and the facts to record with it.
+Content = tuple[dict[str, DataFrame], dict[str, Any]]
+
 
 @dataclass(frozen=True, order=True)
 class RebuildCall:
@@ -65,9 +74,12 @@ def _valid_calls(requests: DataFrame) -> DataFrame:
     return check_calls(requests).where(F.col("reason").isNull()).drop("reason").distinct()
 
 
-def versions(store: Store) -> dict[RebuildCall, Commit]:
-    """The finished versions in a store, by the call that made them."""
-    return {RebuildCall.from_facts(store.facts(commit)): commit for commit in store.commits()}
+def calls_during(requests: DataFrame, first: datetime, last: datetime) -> list[RebuildCall]:
+    """The valid calls that are in force at some time from ``first`` to ``last``."""
+    is_earlier = F.col("requested_at") <= time_literal(first)
+    later = _valid_calls(requests.where(~is_earlier & (F.col("requested_at") <= time_literal(last))))
+    calls = [latest_valid_call(requests.where(is_earlier)), *(RebuildCall(**row.asDict()) for row in later.collect())]
+    return [call for call in calls if call]
 
 
 def call_in_force(calls: Sequence[RebuildCall]) -> Column:
@@ -79,29 +91,45 @@ def call_in_force(calls: Sequence[RebuildCall]) -> Column:
     return F.coalesce(*newest_first, F.lit(None)).cast("bigint")
 
 
-def carry_out(
-    requests: DataFrame, views: Views, store: Store, build: Callable[[RebuildCall, DataFrame], None]
-) -> None:
-    """Set invalid calls aside, and ``build`` a version for each valid one that has none in ``store`` yet.
+class Versions(Store, ABC):
+    """A store with one version for each valid rebuild call."""
 
-    Each build gets the interactions that were loaded when its call was made.
-    """
-    spark = store.spark
-    rejected = Table(spark, f"{store.path}/rejected_calls", f"{REBUILD_REQUESTS}, reason STRING")
-    rejected.append_missing(check_calls(requests).where(F.col("reason").isNotNull()), ["request_id"])
+    def finished(self) -> dict[RebuildCall, Commit]:
+        """The complete versions, by the call that made them."""
+        made = ((self.facts(commit).get("call"), commit) for commit in self.commits())
+        return {RebuildCall.from_facts(call): commit for call, commit in made if call}
+
+    def rebuild(self, requests: DataFrame, views: Views) -> None:
+        """Set invalid calls aside, and build a version for each valid one that has none yet.
 
-    finished = versions(store)
-    in_order = _valid_calls(requests).orderBy("requested_at", "request_id").toLocalIterator()
-    open_calls = (call for row in in_order if (call := RebuildCall(**row.asDict())) not in finished)
-    history = cache(partial(_history, views))
+        Each is built from the interactions that were loaded when its call was made. Several are built side by
+        side, under numbers that follow the order of their calls.
+        """
+        rejected = Table(self.spark, f"{self.path}/rejected_calls", f"{REBUILD_REQUESTS}, reason STRING")
+        rejected.append_missing(check_calls(requests).where(F.col("reason").isNotNull()), ["request_id"])
 
-    def build_from(interactions_at: Callable[[Column], DataFrame], call: RebuildCall) -> None:
-        build(call, interactions_at(time_literal(call.requested_at)))
-        _log.info("rebuild call %d has its version in %s", call.request_id, store.path)
+        finished = self.finished()
+        in_order = _valid_calls(requests).orderBy("requested_at", "request_id").toLocalIterator()
+        open_calls = (call for row in in_order if (call := RebuildCall(**row.asDict())) not in finished)
+        history = cache(partial(_history, views))
 
-    with scratch_scope(spark):
-        for calls in batched(open_calls, MAX_CONCURRENT_JOBS):
-            run_together(spark, [partial(build_from, history(), call) for call in calls])
+        def build(interactions_at: Callable[[Column], DataFrame], number: int, call: RebuildCall) -> None:
+            tables, facts = self._build(call, interactions_at(time_literal(call.requested_at)))
+            kind = self._kind(is_overtaken=call < max(finished, default=call))
+            self.commit(number, kind, tables, {**facts, "call": call.as_facts()})
+            _log.info("rebuild call %d has its version in %s", call.request_id, self.path)
+
+        with scratch_scope(self.spark):
+            for calls in batched(enumerate(open_calls, self.next_number()), MAX_CONCURRENT_JOBS):
+                run_together(self.spark, [partial(build, history(), number, call) for number, call in calls])
+
+    @abstractmethod
+    def _build(self, call: RebuildCall, interactions: DataFrame) -> Content:
+        """What is to be committed for a call."""
+
+    def _kind(self, is_overtaken: bool) -> str:
+        """A version becomes the store's content, unless that of a later call is finished already."""
+        return OUTDATED if is_overtaken else SNAPSHOT
 
 
 def _history(views: Views) -> Callable[[Column], DataFrame]:
@@ -112,19 +140,64 @@ def _history(views: Views) -> Callable[[Column], DataFrame]:
     return lambda moment: dated.where(F.col("first_loaded_at") <= moment).select(*INTERACTION)
 
 
-class SimilarVersions(Store):
+class SimilarVersions(Versions):
     """The similar lists of every rebuild call. Known products without a list have an empty one."""
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, lists="rebuild_id BIGINT, product STRING, threshold BIGINT, sims ARRAY<STRING>")
 
-    def rebuild(self, requests: DataFrame, views: Views) -> None:
-        carry_out(requests, views, self, self._build)
+    def lists_of(self, versions: Sequence[Commit]) -> DataFrame:
+        """``(rebuild_id, product, sims)`` for every product that each of the versions knows."""
+        return self.read("lists", versions)
 
-    def _build(self, call: RebuildCall, interactions: DataFrame) -> None:
+    def _kind(self, is_overtaken: bool) -> str:
+        return ADDITION
+
+    def _build(self, call: RebuildCall, interactions: DataFrame) -> Content:
         threshold = pair_threshold(call.pair_support, interactions.count())
         lists = similar_lists(leading_pairs(interactions, threshold, call.max_sims), call.max_sims)
         version = lists_of_all_products(lists, interactions).withColumns(
             {"rebuild_id": F.lit(call.request_id), "threshold": F.lit(threshold)}
         )
-        self.append({"lists": version}, **call.as_facts())
+        return {"lists": version}, {}
+
+
+class ReleaseVersions(Versions, Releases):
+    """A full retraining for every rebuild call: its model, counts, lists and result files are one release.
+
+    Each call keeps a pair export of its own; the other three files are those of the latest call.
+    """
+
+    def __init__(self, spark: SparkSession, output: str, settings: RetrainSettings = DEFAULTS):
+        super().__init__(spark, output)
+        self._settings = settings
+
+    def rebuild(self, requests: DataFrame, views: Views) -> None:
+        try:
+            super().rebuild(requests, views)
+        finally:
+            self.publish(self._settings.database)
+
+    def lists_of(self, versions: Sequence[Commit]) -> DataFrame:
+        """``(rebuild_id, product, sims)`` for every product that each of the versions knows."""
+        products, lists = (self._of_each(name, versions) for name in ("dictionary", "similar_lists"))
+        return products.join(lists, ["rebuild_id", "product"], "left").withColumn("sims", or_empty("sims"))
+
+    def result_lines(self) -> DataFrame:
+        """``(rebuild_id, result_set, subject, figure, recommended)`` for every line in the output folder."""
+        finished = self.finished()
+        pairs = pair_lines(self._of_each("similar_pairs", list(finished.values())), "rebuild_id")
+        if not finished:
+            return pairs
+        return pairs.unionByName(replaced_lines(self.files).withColumn("rebuild_id", F.lit(max(finished).request_id)))
+
+    def _of_each(self, name: str, versions: Sequence[Commit]) -> DataFrame:
+        def labelled(commits: list[Commit], rebuild_id: int | None) -> DataFrame:
+            return self.read(name, commits).withColumn("rebuild_id", F.lit(rebuild_id).cast("bigint"))
+
+        parts = (labelled([version], self.facts(version)["call"]["request_id"]) for version in versions)
+        return reduce(DataFrame.unionByName, parts, labelled([], None))
+
+    def _build(self, call: RebuildCall, interactions: DataFrame) -> Content:
+        settings = replace(self._settings, max_sims=call.max_sims, pair_support=call.pair_support)
+        return draft_release(interactions, self, settings, f"{time_stamp(call.requested_at)}-{call.request_id}")

@@ -4,14 +4,17 @@ The recording arrives in waves. The stream stops after each and resumes from its
 next; what is returned is the state of its table at the end.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislewise.functions.lists import comma_join
 from aislewise.operators.events import EVENT_IDENTITY, VIEW
-from aislewise.plans.rebuilds import SimilarVersions
+from aislewise.plans.rebuilds import ReleaseVersions, SimilarVersions
 from aislewise.queries.common import LONG_TAIL_PAIR_SUPPORT, all_event_rows, status, view_rows, warehouse_copy
 from aislewise.runtime.scratch import scratch_folder
+from aislewise.runtime.session import run_together
 from aislewise.sources.models import stored_model
 from aislewise.sources.replay import CallReplay, LineReplay, even_breaks
 from aislewise.sources.shop import read_table
@@ -97,20 +100,41 @@ def stream_reco_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_similar_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer a stream of similar-product calls, each from the rebuild in force when it was made."""
-    lists = SimilarVersions(spark, scratch_folder(spark))
-    lists.rebuild(*(read_table(spark, data_dir, name) for name in ("rebuild_requests", "product_views")))
-    replay, log = _call_replay(spark, data_dir, "similar_requests"), serving.AnswerLog(spark, scratch_folder(spark))
-    replay.feed(lambda: serving.start_similar_answers(replay.path, lists, log))
+    rebuilds, calls, views = (
+        read_table(spark, data_dir, name) for name in ("rebuild_requests", "similar_requests", "product_views")
+    )
+    folder, breaks = scratch_folder(spark), even_breaks(calls, "requested_at", n_waves=2)
+    rebuild_replay = CallReplay(rebuilds, f"{folder}/rebuild_calls", breaks)
+    call_replay = CallReplay(calls, f"{folder}/similar_calls", breaks)
+    lists, log = SimilarVersions(spark, f"{folder}/lists"), serving.AnswerLog(spark, f"{folder}/serving")
+
+    def rebuild() -> None:
+        serving.start_rebuilds(rebuild_replay.path, lists, views, f"{folder}/rebuilding").awaitTermination()
+
+    def serve() -> None:
+        serving.start_similar_answers(call_replay.path, rebuild_replay.path, lists, log).awaitTermination()
+
+    for _ in zip(rebuild_replay.waves(), call_replay.waves(), strict=True):
+        run_together(spark, [rebuild, serve])
+    serve()
     return log.read().select(
         "request_id", "rebuild_id", _versioned_status("unknown_product"), comma_join("products").alias("sims")
     )
 
 
-def stream_serve_while_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_rebuild_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Retrain in full for each arriving rebuild call; one row per line that the output folder holds in the end."""
+    replay, views = _call_replay(spark, data_dir, "rebuild_requests"), read_table(spark, data_dir, "product_views")
+    releases, checkpoint = ReleaseVersions(spark, output or scratch_folder(spark)), scratch_folder(spark)
+    replay.feed(lambda: serving.start_rebuilds(replay.path, releases, views, checkpoint))
+    return releases.result_lines().withColumnRenamed("rebuild_id", "request_id")
+
+
+def stream_serve_while_retraining(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Answer recommendation calls while the log is loaded and rebuild calls retrain the model.
 
-    The three streams share nothing but tables and can run side by side. Here each catches up before
-    the next, which makes the answers repeatable. ``rebuild_id`` names the model version behind each.
+    The three streams share nothing but tables. One wave of calls is answered while the next wave's log is
+    loaded and its models are fitted. ``rebuild_id`` names the model version behind each answer.
     """
     lines, rebuilds, calls = (
         read_table(spark, data_dir, name) for name in ("event_log", "rebuild_requests", "reco_requests")
@@ -122,11 +146,22 @@ def stream_serve_while_retraining(spark: SparkSession, data_dir: str) -> DataFra
 
     warehouse = warehouse_copy(spark, data_dir, VIEW)
     views = warehouse.events(VIEW)
-    models, log = serving.ModelVersions(spark, f"{folder}/models"), serving.AnswerLog(spark, f"{folder}/serving")
-    for _ in zip(log_replay.waves(), rebuild_replay.waves(), call_replay.waves(), strict=True):
+    models = serving.ModelVersions(spark, f"{output or folder}/models")
+    log = serving.AnswerLog(spark, f"{folder}/serving")
+
+    def load_and_train(wave: int) -> None:
+        log_replay.deliver(wave)
         loading.start_log_ingest(log_replay.inbox, warehouse, f"{folder}/loading").awaitTermination()
-        serving.start_rebuilds(rebuild_replay.path, [models], views, f"{folder}/training").awaitTermination()
+        rebuild_replay.deliver(wave)
+        serving.start_rebuilds(rebuild_replay.path, models, views, f"{folder}/training").awaitTermination()
+
+    def serve() -> None:
         serving.start_versioned_reco_answers(call_replay.path, models, log).awaitTermination()
+
+    load_and_train(0)
+    for wave in call_replay.waves():
+        is_last = wave + 1 == call_replay.n_waves
+        run_together(spark, [serve] if is_last else [serve, partial(load_and_train, wave + 1)])
     return log.read().select(
         "request_id", "rebuild_id", _versioned_status("unknown_user"), comma_join("products").alias("products")
     )

@@ -43,7 +43,7 @@ class Replay:
         passed = ((F.col(time) > time_literal(moment)).cast("int") for moment in breaks)
         self.path = path
         self._rows = rows.withColumn("wave", sum(passed, F.lit(0)))
-        self._n_waves = len(breaks) + 1
+        self.n_waves = len(breaks) + 1
         self._held = f"{path}-held"
         self._files = FileSystem(rows.sparkSession, path)
         self._files.make_folder(path)
@@ -54,7 +54,7 @@ class Replay:
 
     def waves(self) -> Iterator[int]:
         """Deliver the waves in time order, pausing after each."""
-        for wave in range(self._n_waves):
+        for wave in range(self.n_waves):
             self.deliver(wave)
             yield wave
 

@@ -4,7 +4,8 @@ A call is answered from what was in force when it was made, not when it arrived.
 doubles as the memory of which calls are done, so a call logged twice is answered once.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
+from datetime import datetime
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,14 +17,23 @@ from aislewise.operators.factorization import FactorModel, TrainingSet, fit
 from aislewise.operators.interactions import dated_interactions, events_of
 from aislewise.operators.joins import missing_from
 from aislewise.operators.requests import answer_reco, answer_reco_as_of, answer_similar
-from aislewise.plans.rebuilds import RebuildCall, SimilarVersions, Views, call_in_force, carry_out, versions
-from aislewise.runtime.scratch import materialize_counted, materialize_measured
+from aislewise.plans.rebuilds import (
+    Content,
+    RebuildCall,
+    ReleaseVersions,
+    SimilarVersions,
+    Versions,
+    Views,
+    call_in_force,
+    calls_during,
+)
+from aislewise.runtime.scratch import materialize_counted, materialize_measured, scratch_scope
 from aislewise.runtime.session import run_together
 from aislewise.settings import FactorSettings
 from aislewise.sources.inbox import arriving_files
-from aislewise.sources.models import INTERACTIONS, ModelStore
+from aislewise.sources.models import INTERACTIONS, ModelStore, model_tables
 from aislewise.sources.shop import REBUILD_REQUESTS, RECO_REQUESTS, SIMILAR_REQUESTS
-from aislewise.sources.tables import Commit, Store, Table
+from aislewise.sources.tables import Table
 from aislewise.streaming.batches import for_each_batch
 
 
@@ -33,34 +43,47 @@ class AnswerLog(Table):
     def __init__(self, spark: SparkSession, folder: str):
         schema = "request_id BIGINT, rebuild_id BIGINT, is_known BOOLEAN, products ARRAY<STRING>"
         super().__init__(spark, f"{folder}/answers", schema)
-        self._checkpoint = f"{folder}/progress"
+        self._folder = folder
 
     def start(
-        self, inbox: str, schema: str, answer: Callable[[DataFrame], DataFrame], interval: str | None
+        self,
+        inbox: str,
+        schema: str,
+        answer: Callable[[DataFrame], DataFrame],
+        interval: str | None,
+        may_hold: bool = False,
     ) -> StreamingQuery:
-        """Append what ``answer`` makes of the arriving calls that have no answer yet."""
+        """Append what ``answer`` makes of the arriving calls that have no answer yet.
+
+        With ``may_hold``, it may leave calls out; they are put to it again with every batch and at every start.
+        """
+        spark = self.store.spark
+        held = Table(spark, f"{self._folder}/held", schema)
 
         def handle(calls: DataFrame) -> None:
-            unanswered, n_calls = materialize_counted(missing_from(calls.distinct(), self.read(), ["request_id"]))
+            waiting = calls.unionByName(held.read()).distinct()
+            unanswered, n_calls = materialize_counted(missing_from(waiting, self.read(), ["request_id"]))
             if n_calls:
                 self.append(answer(unanswered))
+                if may_hold:
+                    held.replace(missing_from(unanswered, self.read(), ["request_id"]))
 
-        calls = arriving_files(self.store.spark).schema(schema).parquet(inbox)
-        return for_each_batch(calls, self._checkpoint, interval, handle)
+        if held.exists() and not held.read().isEmpty():
+            with scratch_scope(spark):
+                handle(held.read())
+        calls = arriving_files(spark).schema(schema).parquet(inbox)
+        return for_each_batch(calls, f"{self._folder}/progress", interval, handle)
 
 
-class ModelVersions(ModelStore):
+class ModelVersions(Versions, ModelStore):
     """One model per rebuild call, saved together with the interactions it was trained on."""
 
     def __init__(self, spark: SparkSession, path: str, settings: FactorSettings = FactorSettings()):
         super().__init__(spark, path, interactions=INTERACTIONS)
         self._settings = settings
 
-    def rebuild(self, requests: DataFrame, views: Views) -> None:
-        carry_out(requests, views, self, self._build)
-
-    def _build(self, call: RebuildCall, interactions: DataFrame) -> None:
-        self.save(fit(TrainingSet(interactions), self._settings), {"interactions": interactions}, **call.as_facts())
+    def _build(self, call: RebuildCall, interactions: DataFrame) -> Content:
+        return model_tables(fit(TrainingSet(interactions), self._settings)) | {"interactions": interactions}, {}
 
 
 def start_reco_answers(
@@ -76,20 +99,29 @@ def start_reco_answers(
 
 
 def start_similar_answers(
-    inbox: str, lists: SimilarVersions, log: AnswerLog, interval: str | None = None
+    inbox: str,
+    rebuild_inbox: str,
+    lists: SimilarVersions | ReleaseVersions,
+    log: AnswerLog,
+    interval: str | None = None,
 ) -> StreamingQuery:
-    """Answer similar-product calls, each from the lists of the rebuild then in force."""
+    """Answer similar-product calls, each from the lists of the rebuild then in force, and never from older ones.
+
+    The rebuild calls in ``rebuild_inbox`` decide which that is. A call is held until its version is finished.
+    """
 
     def answer(calls: DataFrame) -> DataFrame:
-        assigned, needed = _assign_versions(calls, lists)
-        answers = answer_similar(assigned, lists.read("lists", list(needed.values())))
-        return answers.withColumnRenamed("sims", "products")
+        rebuilds = lists.spark.read.schema(REBUILD_REQUESTS).parquet(rebuild_inbox, recursiveFileLookup=True)
+        assigned, needed = _assign_versions(calls, partial(calls_during, rebuilds))
+        ready = {call.request_id: version for call, version in lists.finished().items() if call.request_id in needed}
+        answerable = assigned.where(F.isnull("rebuild_id") | F.col("rebuild_id").isin(list(ready)))
+        return answer_similar(answerable, lists.lists_of(list(ready.values()))).withColumnRenamed("sims", "products")
 
-    return log.start(inbox, SIMILAR_REQUESTS, answer, interval)
+    return log.start(inbox, SIMILAR_REQUESTS, answer, interval, may_hold=True)
 
 
 def start_versioned_reco_answers(
-    inbox: str, models: ModelVersions, log: AnswerLog, interval: str | None = None
+    inbox: str, models: ModelVersions | ReleaseVersions, log: AnswerLog, interval: str | None = None
 ) -> StreamingQuery:
     """Answer recommendation calls, each wholly from the newest finished model that was asked for before it.
 
@@ -97,10 +129,17 @@ def start_versioned_reco_answers(
     """
 
     def answer(calls: DataFrame) -> DataFrame:
-        assigned, needed = _assign_versions(calls, models)
+        finished = models.finished()
+        versions = {call.request_id: version for call, version in finished.items()}
+
+        def finished_during(first: datetime, last: datetime) -> list[RebuildCall]:
+            earlier = sorted(call for call in finished if call.requested_at <= first)
+            return [*earlier[-1:], *(call for call in finished if first < call.requested_at <= last)]
+
+        assigned, needed = _assign_versions(calls, finished_during)
 
         def from_version(rebuild_id: int) -> DataFrame:
-            version, own = needed[rebuild_id], assigned.where(F.col("rebuild_id") == rebuild_id)
+            version, own = versions[rebuild_id], assigned.where(F.col("rebuild_id") == rebuild_id)
             answers = answer_reco(own, models.load(version), models.read("interactions", [version]))
             return answers.withColumn("rebuild_id", F.lit(rebuild_id))
 
@@ -114,27 +153,17 @@ def start_versioned_reco_answers(
 
 
 def start_rebuilds(
-    inbox: str,
-    targets: Sequence[SimilarVersions | ModelVersions],
-    views: Views,
-    checkpoint: str,
-    interval: str | None = None,
+    inbox: str, versions: Versions, views: Views, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
     """Carry out arriving rebuild calls on the views that were loaded when each was made."""
-
-    def rebuild(calls: DataFrame) -> None:
-        for target in targets:
-            target.rebuild(calls, views)
-
-    arriving = arriving_files(targets[0].spark).schema(REBUILD_REQUESTS).parquet(inbox)
-    return for_each_batch(arriving, checkpoint, interval, rebuild)
+    arriving = arriving_files(versions.spark).schema(REBUILD_REQUESTS).parquet(inbox)
+    return for_each_batch(arriving, checkpoint, interval, partial(versions.rebuild, views=views))
 
 
-def _assign_versions(calls: DataFrame, store: Store) -> tuple[DataFrame, dict[int, Commit]]:
-    """The calls with the ``rebuild_id`` in force for each, and the versions which that names."""
-    finished = versions(store)
-    assigned, measured = materialize_measured(
-        calls.withColumn("rebuild_id", call_in_force(list(finished))), ids=F.collect_set("rebuild_id")
-    )
-    by_id = {call.request_id: commit for call, commit in finished.items()}
-    return assigned, {rebuild_id: by_id[rebuild_id] for rebuild_id in measured["ids"]}
+def _assign_versions(
+    calls: DataFrame, rebuilds_during: Callable[[datetime, datetime], list[RebuildCall]]
+) -> tuple[DataFrame, list[int]]:
+    """The calls with the ``rebuild_id`` in force for each, and those ids. Only the batch's period is looked at."""
+    in_force = call_in_force(rebuilds_during(*calls.agg(F.min("requested_at"), F.max("requested_at")).first()))
+    assigned, measured = materialize_measured(calls.withColumn("rebuild_id", in_force), ids=F.collect_set("rebuild_id"))
+    return assigned, list(measured["ids"])

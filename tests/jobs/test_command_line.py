@@ -90,9 +90,10 @@ def test_the_streaming_commands_work_hand_in_hand(spark, run, calls, tmp_path):
     run("stream-load", "loads tables archive")
     run("stream-counts", "logs tables output")
     run("stream-ingest", "logs tables archive")
-    run("stream-rebuilds", "rebuild-requests tables output")
+    run("stream-rebuilds", "rebuild-requests tables output", *SMALL_MODEL)
     run("stream-reco-answers", "reco-requests output")
-    run("stream-similar-answers", "similar-requests output")
+    run("stream-similar-answers", "similar-requests rebuild-requests output")
+    assert text_of(tmp_path / "output" / "association-rules") == ["[c] => [a] :: 1.0"]
 
     assert [file.parent.name for file in tmp_path.rglob("events.*")] == ["archive"]
     counts = LiveUserCounts(spark, f"{tmp_path}/output/live-counts").counts()

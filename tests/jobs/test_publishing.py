@@ -3,10 +3,11 @@
 import pytest
 
 from aislewise.plans import retraining
+from aislewise.plans.rebuilds import ReleaseVersions
 from aislewise.settings import FactorSettings, RetrainSettings
 from aislewise.sources.exports import ResultFiles
 from aislewise.sources.models import Releases
-from aislewise.sources.shop import EVENT_ROWS
+from aislewise.sources.shop import EVENT_ROWS, REBUILD_REQUESTS
 from tests.support import Stop, day, stop, text_of
 
 SETTINGS = RetrainSettings(FactorSettings(n_factors=2, n_iterations=1))
@@ -45,3 +46,15 @@ def test_a_retraining_replaces_all_files_or_none(spark, tmp_path, monkeypatch):
     retrain_and_stop_in(retraining, "draft_release")
     *replaced, pairs = lines_for(2, "x", "y")
     assert (visible_lines(tmp_path), len(releases.commits())) == ([*replaced, ["a,b"], pairs], 2)
+
+
+def test_rebuilds_are_numbered_in_call_order_and_a_late_one_replaces_nothing(spark, tmp_path):
+    views = views_of(spark, (1, "a", 0), (1, "b", 2))
+    releases = ReleaseVersions(spark, str(tmp_path), SETTINGS)
+    releases.rebuild(spark.createDataFrame([(9, day(3), 1, 0.0), (8, day(3), 1, 1.0)], REBUILD_REQUESTS), views)
+    releases.rebuild(spark.createDataFrame([(7, day(1), 1, 0.0), (8, day(3), 1, 1.0)], REBUILD_REQUESTS), views)
+
+    assert {call.request_id: version.number for call, version in releases.finished().items()} == {8: 1, 9: 2, 7: 3}
+    assert releases.newest().number == 2
+    *replaced, pairs = lines_for(1, "a", "b")
+    assert visible_lines(tmp_path) == [*replaced, [], [], pairs]

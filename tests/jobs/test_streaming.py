@@ -6,10 +6,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from aislewise.operators.factorization import FactorModel
+from aislewise.plans.rebuilds import SimilarVersions
 from aislewise.runtime.filesystem import FileSystem
 from aislewise.settings import FactorSettings
 from aislewise.sources.inbox import BATCH_BYTES_OPTION, Inbox
-from aislewise.sources.shop import EVENT_ROWS, REBUILD_REQUESTS, RECO_REQUESTS
+from aislewise.sources.shop import EVENT_ROWS, REBUILD_REQUESTS, RECO_REQUESTS, SIMILAR_REQUESTS
 from aislewise.sources.tables import Store
 from aislewise.sources.warehouse import Warehouse
 from aislewise.streaming import interactions, loading, serving
@@ -158,6 +159,18 @@ def test_a_call_is_answered_once_and_as_of_its_own_time(spark, stored, tmp_path,
     assert_same_rows(log.read().select("request_id", "products"), [(3, ["b"]), (4, ["c"]), (5, ["c"])])
 
 
+def test_a_similar_product_call_waits_for_its_version(spark, stored, tmp_path):
+    rebuilds = spark.createDataFrame([(10, day(1), None, None), (20, day(4), None, None)], REBUILD_REQUESTS)
+    rebuilds.write.parquet(f"{tmp_path}/rebuilds")
+    spark.createDataFrame([(1, day(2), "a"), (2, day(5), "a")], SIMILAR_REQUESTS).write.parquet(f"{tmp_path}/calls")
+    lists, log = SimilarVersions(spark, f"{tmp_path}/lists"), serving.AnswerLog(spark, f"{tmp_path}/serving")
+    answers = [(1, 10, True, []), (2, 20, True, ["b"])]
+    for n_built in (1, 2):
+        lists.rebuild(rebuilds.where(f"request_id <= {10 * n_built}"), stored)
+        serving.start_similar_answers(f"{tmp_path}/calls", f"{tmp_path}/rebuilds", lists, log).awaitTermination()
+        assert_same_rows(log.read(), answers[:n_built])
+
+
 def test_calls_are_answered_from_the_old_model_while_the_new_one_trains(spark, stored, tmp_path, monkeypatch):
     models = serving.ModelVersions(spark, f"{tmp_path}/models", FactorSettings(n_factors=2, n_iterations=1))
     log, fit = serving.AnswerLog(spark, f"{tmp_path}/serving"), serving.fit
@@ -176,7 +189,7 @@ def test_calls_are_answered_from_the_old_model_while_the_new_one_trains(spark, s
     models.rebuild(spark.createDataFrame([(10, day(1), None, None)], REBUILD_REQUESTS), stored)
     spark.createDataFrame([(20, day(5), None, None)], REBUILD_REQUESTS).write.parquet(f"{tmp_path}/rebuilds")
     monkeypatch.setattr(serving, "fit", slow_fit)
-    rebuilding = serving.start_rebuilds(f"{tmp_path}/rebuilds", [models], stored, f"{tmp_path}/progress")
+    rebuilding = serving.start_rebuilds(f"{tmp_path}/rebuilds", models, stored, f"{tmp_path}/progress")
     assert training.wait(120)
     call(1)
     may_finish.set()

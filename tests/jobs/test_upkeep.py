@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from aislewise.operators.least_squares import UserBlocks
-from aislewise.plans.rebuilds import SimilarVersions, versions
+from aislewise.plans.rebuilds import SimilarVersions
 from aislewise.plans.refitting import refit
 from aislewise.plans.upkeep import FrequentPairState, GrowingDictionary, PairCountStore, ReachSummaries
 from aislewise.runtime.filesystem import FileSystem
@@ -96,7 +96,7 @@ def test_a_stopped_rebuild_shows_no_half_written_version(spark, tmp_path, monkey
     assert_same_rows(lists.read("lists"), first)
 
     lists.rebuild(requests, views)
-    assert [call.request_id for call in versions(lists)] == [1, 2]
+    assert [(call.request_id, version.number) for call, version in lists.finished().items()] == [(1, 1), (2, 2)]
     assert_same_rows(lists.read("lists"), [*first, (2, "a", 0, ["c"]), (2, "b", 0, ["a"]), (2, "c", 0, ["a"])])
     rejected = read_written(spark, f"{tmp_path}/rejected_calls").select("request_id", "reason")
     assert_same_rows(rejected, [(3, "max_sims_below_1"), (4, "pair_support_outside_0_1")])
