@@ -7,9 +7,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from aislewise.operators.events import EVENT_NAMES, VIEW
-from aislewise.plans import loading, retraining, serving
+from aislewise.operators.factorization import FactorModel
+from aislewise.operators.interactions import distinct_interactions
+from aislewise.plans import loading, refitting, retraining, serving
 from aislewise.plans.rebuilds import ReleaseVersions
-from aislewise.queries.catalog import all_queries
+from aislewise.queries.catalog import all_queries, can_keep_output
+from aislewise.runtime.scratch import materialize
 from aislewise.runtime.session import build_session
 from aislewise.settings import DEFAULTS, FactorSettings, RetrainSettings
 from aislewise.sources.inbox import Inbox
@@ -36,6 +39,8 @@ _PATHS = {
     "reco-requests": "Parquet files of recommendation calls",
     "similar-requests": "Parquet files of similar-product calls",
     "rebuild-requests": "Parquet files of rebuild calls",
+    "user-vectors": "Parquet files of the stored model's (user_id, features)",
+    "product-vectors": "Parquet files of the stored model's (product, features)",
 }
 
 _SETTINGS = {
@@ -72,8 +77,14 @@ def _load(spark: SparkSession, args: Namespace) -> None:
 
 def _retrain(spark: SparkSession, args: Namespace) -> None:
     """Write recommendations, similar pairs, itemsets and rules from the view table."""
-    views = _read(spark, "product_views", args.views) if args.views else _loaded_views(spark, args.tables)
-    retraining.retrain(views, args.output, args.settings)
+    retraining.retrain(_named_views(spark, args), args.output, args.settings)
+
+
+def _refresh_model(spark: SparkSession, args: Namespace) -> None:
+    """Fold new users into a stored model, then refit it; save both versions, each with its recommendations."""
+    stored = FactorModel(*(_read(spark, name, getattr(args, name)) for name in ("user_vectors", "product_vectors")))
+    interactions = materialize(distinct_interactions(_named_views(spark, args)))
+    refitting.refresh_model(interactions, stored, args.output, args.settings)
 
 
 def _nightly(spark: SparkSession, args: Namespace) -> None:
@@ -159,7 +170,7 @@ def _stream_similar_answers(spark: SparkSession, args: Namespace) -> None:
 
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query over a folder of recorded tables."""
-    result = all_queries()[args.name](spark, args.data)
+    result = all_queries()[args.name](spark, args.data, **({"output": args.keep} if args.keep else {}))
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -178,6 +189,10 @@ def _require_files(spark: SparkSession, folder: str) -> DataFrame:
     return delivery.lines
 
 
+def _named_views(spark: SparkSession, args: Namespace) -> DataFrame:
+    return _read(spark, "product_views", args.views) if args.views else _loaded_views(spark, args.tables)
+
+
 def _loaded_views(spark: SparkSession, tables: str) -> DataFrame:
     table = Warehouse(spark, tables).events(VIEW)
     if not table.exists():
@@ -224,9 +239,11 @@ def build_parser() -> ArgumentParser:
     load.add_argument("--event-type", choices=EVENT_NAMES, default=VIEW, help="the table to load")
 
     retrain = add("retrain", _retrain, "output")
-    source = retrain.add_mutually_exclusive_group(required=True)
-    source.add_argument("--tables", metavar="PATH", help=_PATHS["tables"])
-    source.add_argument("--views", metavar="PATH", help="a view table held as plain Parquet")
+    refresh = add("refresh-model", _refresh_model, "user-vectors", "product-vectors", "output")
+    for command in (retrain, _add_settings(refresh, "n_recommendations", "n_factors", "n_iterations")):
+        source = command.add_mutually_exclusive_group(required=True)
+        source.add_argument("--tables", metavar="PATH", help=_PATHS["tables"])
+        source.add_argument("--views", metavar="PATH", help="a view table held as plain Parquet")
     calls = "reco-requests", "similar-requests"
     training_commands = [
         retrain,
@@ -260,6 +277,7 @@ def build_parser() -> ArgumentParser:
     queries, query = all_queries(), add("query", _query, "data")
     query.add_argument("name", choices=queries, metavar="NAME", help="one of the queries below")
     query.add_argument("--output", metavar="PATH", help="new folder for the result as Parquet; else rows are shown")
+    query.add_argument("--keep", metavar="PATH", help="lasting folder for the files and models that the query writes")
     query.formatter_class = RawDescriptionHelpFormatter
     query.epilog = "\n".join(f"{name}\n    {run.__doc__.splitlines()[0]}" for name, run in queries.items())
     return parser
@@ -273,6 +291,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         args.settings = _settings(args)
     except ValueError as error:
         parser.error(str(error))
+    if getattr(args, "keep", None) and not can_keep_output(all_queries()[args.name]):
+        parser.error(f"{args.name} writes nothing to keep")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("aislewise").setLevel(logging.INFO)
     args.run(build_session(), args)

@@ -1,16 +1,20 @@
 """Retraining from given product vectors, saved along the way so that a stopped run can go on."""
 
-from functools import partial
+from functools import partial, reduce
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aislewise.operators.factorization import TrainingSet, alternate
+from aislewise.operators.dictionary import assign_product_ids
+from aislewise.operators.factorization import FactorModel, FoldIn, TrainingSet, alternate
+from aislewise.plans.retraining import write_recommendations
 from aislewise.runtime.scratch import scratch_scope
 from aislewise.runtime.session import run_together
-from aislewise.settings import FactorSettings
+from aislewise.settings import DEFAULTS, FactorSettings, RetrainSettings
+from aislewise.sources.exports import ResultFiles
 from aislewise.sources.models import ModelStore
-from aislewise.sources.tables import Store
+from aislewise.sources.tables import Commit, Store
 
 
 def refit(
@@ -19,6 +23,7 @@ def refit(
     folder: str,
     settings: FactorSettings = FactorSettings(),
     save_every: int = 5,
+    **facts: Any,
 ) -> list[float]:
     """Train from ``product_vectors``, save the model in ``folder/model``, and return each iteration's loss.
 
@@ -27,8 +32,7 @@ def refit(
     """
     spark = interactions.sparkSession
     progress = Store(spark, f"{folder}/progress", vectors="id BIGINT, features ARRAY<DOUBLE>")
-    inputs = interactions, product_vectors.select("product", "features")
-    run = " ".join([*run_together(spark, [partial(_fingerprint, rows) for rows in inputs]), str(settings)])
+    run = _identity(settings, interactions, product_vectors.select("product", "features"))
     saved = progress.newest_facts()
     losses = saved["losses"] if saved.get("run") == run else []
 
@@ -41,10 +45,51 @@ def refit(
         training = TrainingSet(interactions)
         start = progress.read("vectors") if losses else training.start_from(product_vectors, settings.n_factors)
         model = alternate(training, start, settings, n_done=len(losses), after_iteration=note)
-        ModelStore(spark, f"{folder}/model").save(model, losses=losses)
+        ModelStore(spark, f"{folder}/model").save(model, losses=losses, **facts)
     return losses
 
 
+def refresh_model(
+    interactions: DataFrame, stored: FactorModel, folder: str, settings: RetrainSettings = DEFAULTS
+) -> DataFrame:
+    """Carry a model forward as two versions in ``folder/model``; return their rankings, led by the ``version``.
+
+    ``folded`` adds vectors for the users whom the model lacks, and is in force while ``refitted`` is being
+    trained from the stored product vectors. Each gets a recommendation file in ``folder/<version>``. A version
+    that was saved from the same input is not made again, and a stopped refit goes on from its last save.
+    """
+    spark = interactions.sparkSession
+    store = ModelStore(spark, f"{folder}/model")
+    users, products = stored.users.select("user_id", "features"), stored.products.select("product", "features")
+    source = _identity(settings.factors, interactions, users, products)
+
+    def fold_in(**facts: Any) -> None:
+        missing = interactions.join(users, "user_id", "left_anti")
+        everyone = users.unionByName(FoldIn(products, settings.factors.regularization).user_vectors(missing))
+        sides = (side.withColumn("n_interactions", F.lit(None)) for side in (everyone, assign_product_ids(products)))
+        store.save(FactorModel(*sides), **facts)
+
+    def saved(version: str) -> Commit | None:
+        wanted = {"version": version, "source": source}.items()
+        return next((commit for commit in store.newest_first() if wanted <= store.facts(commit).items()), None)
+
+    makers = {"folded": fold_in, "refitted": partial(refit, interactions, products, folder, settings.factors)}
+    rankings = []
+    for version, make in makers.items():
+        if not saved(version):
+            make(version=version, source=source)
+        files = ResultFiles(spark, f"{folder}/{version}")
+        ranking = write_recommendations(store.load(saved(version)), interactions, files, settings)
+        rankings.append(ranking.select(F.lit(version).alias("version"), "*"))
+    return reduce(DataFrame.unionByName, rankings)
+
+
+def _identity(settings: FactorSettings, *inputs: DataFrame) -> str:
+    """A text that changes with the settings and with any row of the inputs."""
+    fingerprints = run_together(inputs[0].sparkSession, [partial(_fingerprint, rows) for rows in inputs])
+    return " ".join([*fingerprints, str(settings)])
+
+
 def _fingerprint(rows: DataFrame) -> str:
     size, checksum = rows.agg(F.count("*"), F.bit_xor(F.xxhash64(*rows.columns))).first()
     return f"{size}:{checksum}"

@@ -20,3 +20,8 @@ def all_queries() -> dict[str, Query]:
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
     }
+
+
+def can_keep_output(query: Query) -> bool:
+    """True if the query takes an ``output`` folder, in which what it writes outlasts the run."""
+    return "output" in inspect.signature(query).parameters

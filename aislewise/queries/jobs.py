@@ -5,40 +5,48 @@ from pyspark.sql import functions as F
 
 from aislewise.functions.lists import comma_join
 from aislewise.operators.events import ADD_TO_CART, VIEW
-from aislewise.plans import retraining, serving
-from aislewise.queries.common import inbox_and_warehouse, status
+from aislewise.plans import refitting, retraining, serving
+from aislewise.queries.common import inbox_and_warehouse, read_interactions, status
 from aislewise.runtime.scratch import scratch_folder
+from aislewise.sources.models import stored_model
 from aislewise.sources.shop import read_table
 
 
-def batch_retrain_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def batch_retrain_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Produce recommendations, similar pairs, itemsets and rules in one run; one row per written line."""
-    output = scratch_folder(spark)
+    output = output or scratch_folder(spark)
     retraining.retrain(read_table(spark, data_dir, "product_views"), output)
     return retraining.result_lines(spark, output)
 
 
-def reload_and_retrain_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def reload_and_retrain_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the view table afresh from the bulk load files and retrain; one row per written line."""
     inbox, warehouse = inbox_and_warehouse(spark, data_dir, "view_load_lines", VIEW)
-    output = scratch_folder(spark)
+    output = output or scratch_folder(spark)
     retraining.reload_and_retrain(spark, inbox.path, warehouse.path, output, stamped=True)
     return retraining.result_lines(spark, output)
 
 
-def nightly_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def nightly_log_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the log into the event tables, retrain, and archive the log; one row per written line."""
     inbox, warehouse = inbox_and_warehouse(spark, data_dir, "event_log", VIEW, ADD_TO_CART)
-    output = scratch_folder(spark)
+    output = output or scratch_folder(spark)
     retraining.nightly(spark, inbox.path, warehouse.path, output, archive=scratch_folder(spark), stamped=True)
     return retraining.result_lines(spark, output)
 
 
-def reload_and_serve_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_refresh_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Carry the stored model forward by a quick fold-in and a full refit, and recommend from each saved version."""
+    viewed, model = read_interactions(spark, data_dir), stored_model(spark, data_dir)
+    return refitting.refresh_model(viewed, model, output or scratch_folder(spark))
+
+
+def reload_and_serve_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Reload the view table, rebuild model and similar lists, and answer both kinds of logged call."""
     inbox, warehouse = inbox_and_warehouse(spark, data_dir, "view_load_lines", VIEW)
     calls = (read_table(spark, data_dir, name) for name in ("rebuild_requests", "reco_requests", "similar_requests"))
-    answers = serving.reload_and_serve(spark, inbox.path, warehouse.path, scratch_folder(spark), *calls, stamped=True)
+    output = output or scratch_folder(spark)
+    answers = serving.reload_and_serve(spark, inbox.path, warehouse.path, output, *calls, stamped=True)
     return answers.select(
         "call_type",
         "request_id",

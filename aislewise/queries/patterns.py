@@ -12,17 +12,21 @@ from aislewise.settings import DEFAULTS
 from aislewise.sources.exports import ResultFiles
 
 
-def itemsets_export(spark: SparkSession, data_dir: str, support: float = DEFAULTS.itemset_support) -> DataFrame:
+def itemsets_export(
+    spark: SparkSession, data_dir: str, support: float = DEFAULTS.itemset_support, output: str | None = None
+) -> DataFrame:
     """Write the frequent-pattern file at the default support, and return its lines."""
-    files = ResultFiles(spark, scratch_folder(spark))
+    files = ResultFiles(spark, output or scratch_folder(spark))
     files.write_itemsets(patterns.mine_itemsets(read_interactions(spark, data_dir), support).sets)
     return files.read_itemsets().select("line", count_fields("line").alias("n_items"))
 
 
-def rules_export(spark: SparkSession, data_dir: str, support: float = DEFAULTS.itemset_support) -> DataFrame:
+def rules_export(
+    spark: SparkSession, data_dir: str, support: float = DEFAULTS.itemset_support, output: str | None = None
+) -> DataFrame:
     """Write the rule file at the default support and confidence, and return its rules."""
     itemsets = patterns.mine_itemsets(read_interactions(spark, data_dir), support)
-    files = ResultFiles(spark, scratch_folder(spark))
+    files = ResultFiles(spark, output or scratch_folder(spark))
     files.write_rules(patterns.derive_rules(itemsets, DEFAULTS.min_confidence))
     return files.read_rules().select(F.col("subject").alias("rule"), F.col("figure").alias("confidence"))
 

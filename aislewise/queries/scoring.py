@@ -25,15 +25,15 @@ def score_top_products(spark: SparkSession, data_dir: str, n: int = DEFAULTS.n_r
     return recommendations.rank_products(stored_model(spark, data_dir), n)
 
 
-def reco_exclude_seen(spark: SparkSession, data_dir: str) -> DataFrame:
+def reco_exclude_seen(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the recommendation file with each active user's three best unseen products."""
-    files = ResultFiles(spark, scratch_folder(spark))
+    files = ResultFiles(spark, output or scratch_folder(spark))
     return write_recommendations(stored_model(spark, data_dir), read_interactions(spark, data_dir), files)
 
 
-def reco_positional(spark: SparkSession, data_dir: str) -> DataFrame:
+def reco_positional(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the recommendation file in the positional mode, and count the seen products that slip through."""
-    viewed, files = read_interactions(spark, data_dir), ResultFiles(spark, scratch_folder(spark))
+    viewed, files = read_interactions(spark, data_dir), ResultFiles(spark, output or scratch_folder(spark))
     ranking = write_recommendations(stored_model(spark, data_dir), viewed, files, replace(DEFAULTS, positional=True))
     lines = files.read_recommendations().join(products_per_user(viewed), "user_id")
     return lines.join(recommendations.count_leaks(ranking, viewed), "user_id", "left").select(
@@ -78,8 +78,8 @@ def stored_model_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     return loss_per_user(stored_model(spark, data_dir), viewed)
 
 
-def user_segments(spark: SparkSession, data_dir: str, n_segments: int = 12) -> DataFrame:
+def user_segments(spark: SparkSession, data_dir: str, n_segments: int = 12, output: str | None = None) -> DataFrame:
     """Group the users into taste segments for marketing, and write each segment's centre and size."""
     segments = segment_users(read_table(spark, data_dir, "user_vectors"), n_segments)
-    write_table(segments.centres, scratch_folder(spark), view="segment_centres")
+    write_table(segments.centres, output or scratch_folder(spark), view="segment_centres")
     return segments.members

@@ -58,17 +58,23 @@ def similar_products(
 
 
 def similar_lists(
-    spark: SparkSession, data_dir: str, n: int = DEFAULTS.max_sims, support: float = DEFAULTS.pair_support
+    spark: SparkSession,
+    data_dir: str,
+    n: int = DEFAULTS.max_sims,
+    support: float = DEFAULTS.pair_support,
+    output: str | None = None,
 ) -> DataFrame:
     """Publish each product's list of most co-viewed products as the view ``similar_lists``."""
     lists = similarity.similar_lists(frequent_pairs(read_interactions(spark, data_dir), support), n)
-    published = write_table(lists, scratch_folder(spark), view="similar_lists")
+    published = write_table(lists, output or scratch_folder(spark), view="similar_lists")
     return published.select("product", comma_join("sims").alias("sims"), F.size("sims").alias("n_sims"))
 
 
-def similar_pairs_export(spark: SparkSession, data_dir: str, support: float = DEFAULTS.pair_support) -> DataFrame:
+def similar_pairs_export(
+    spark: SparkSession, data_dir: str, support: float = DEFAULTS.pair_support, output: str | None = None
+) -> DataFrame:
     """Write all similar pairs as a time-stamped export for the shop, and return its lines."""
-    files = ResultFiles(spark, scratch_folder(spark))
+    files = ResultFiles(spark, output or scratch_folder(spark))
     files.write_pairs(frequent_pairs(read_interactions(spark, data_dir), support))
     return files.read_pairs()
 
@@ -88,9 +94,9 @@ def similar_list_changes(
     return similarity.list_changes(*run_together(spark, [lambda: lists_of(then), lambda: lists_of(now)]))
 
 
-def rebuild_on_request(spark: SparkSession, data_dir: str) -> DataFrame:
+def rebuild_on_request(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write one version of the similar lists per valid rebuild call, and return all versions."""
-    versions = SimilarVersions(spark, scratch_folder(spark))
+    versions = SimilarVersions(spark, output or scratch_folder(spark))
     versions.rebuild(*(read_table(spark, data_dir, name) for name in ("rebuild_requests", "product_views")))
     lists = versions.read("lists").where(F.size("sims") > 0).withColumn("sims", comma_join("sims"))
     return lists.withColumnRenamed("rebuild_id", "request_id")

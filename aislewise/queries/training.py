@@ -31,9 +31,9 @@ def _train_and_save(interactions: DataFrame, output: str) -> FactorModel:
     return store.load(store.save(fit(TrainingSet(interactions)), settings=asdict(DEFAULTS.factors)))
 
 
-def train_factor_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_factor_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fit the factor model, save it with its product dictionary, and return the saved vectors."""
-    output = scratch_folder(spark)
+    output = output or scratch_folder(spark)
     quarantine_rows(read_table(spark, data_dir, "product_views"), output)
     model = _train_and_save(read_interactions(spark, data_dir), output)
     users, products = (
@@ -43,9 +43,9 @@ def train_factor_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return users.unionByName(products)
 
 
-def recommend_all_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def recommend_all_users(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fit and save the factor model, and write three unseen products for every user."""
-    viewed, output = read_interactions(spark, data_dir), scratch_folder(spark)
+    viewed, output = read_interactions(spark, data_dir), output or scratch_folder(spark)
     return write_recommendations(_train_and_save(viewed, output), viewed, ResultFiles(spark, output))
 
 
@@ -58,22 +58,22 @@ def recommend_from_views_and_carts(
     return rank_products(fit(TrainingSet(interactions)), n, interactions)
 
 
-def fold_in_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def fold_in_users(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Give users whom the stored model lacks a vector from their views, and add it to a copy of the model's."""
     model = stored_model(spark, data_dir)
     viewed = distinct_interactions(read_table(spark, data_dir, "product_views"))
     added = FoldIn(model.products).user_vectors(viewed.join(model.users, "user_id", "left_anti"))
-    user_vectors = Table(spark, scratch_folder(spark), "user_id BIGINT, features ARRAY<FLOAT>")
+    user_vectors = Table(spark, output or scratch_folder(spark), "user_id BIGINT, features ARRAY<FLOAT>")
     user_vectors.replace(model.users)
     user_vectors.append(added)
     weights = added.select("user_id", F.posexplode("features").alias("place", "weight"))
     return weights.select("user_id", (F.col("place") + 1).alias("factor_no"), "weight")
 
 
-def warm_start_refit(spark: SparkSession, data_dir: str) -> DataFrame:
+def warm_start_refit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Retrain from the stored product vectors, and report the loss after each of the 20 iterations."""
     start = read_table(spark, data_dir, "product_vectors")
-    losses = refit(read_interactions(spark, data_dir), start, scratch_folder(spark))
+    losses = refit(read_interactions(spark, data_dir), start, output or scratch_folder(spark))
     return spark.createDataFrame(list(enumerate(losses, 1)), "round_no INT, loss DOUBLE")
 
 
@@ -84,12 +84,15 @@ def holdout_evaluation(spark: SparkSession, data_dir: str, n: int = DEFAULTS.n_r
     return outcomes.select("user_id", "held_out", comma_join("products").alias("recommended"), "hit")
 
 
-def tune_factor_model(spark: SparkSession, data_dir: str, factor_counts: tuple[int, ...] = (10, 20, 30)) -> DataFrame:
+def tune_factor_model(
+    spark: SparkSession, data_dir: str, factor_counts: tuple[int, ...] = (10, 20, 30), output: str | None = None
+) -> DataFrame:
     """Compare numbers of factors by their hit rate on held-out products, and save the best model."""
     holdout = Holdout(read_table(spark, data_dir, "product_views"))
     trials = try_factor_counts(holdout, factor_counts, DEFAULTS.n_recommendations)
     best = trials[0]
-    ModelStore(spark, scratch_folder(spark)).save(best.model, settings=asdict(best.settings), hit_rate=best.hit_rate)
+    store = ModelStore(spark, f"{output or scratch_folder(spark)}/model")
+    store.save(best.model, settings=asdict(best.settings), hit_rate=best.hit_rate)
     return spark.createDataFrame(
         [(t.settings.n_factors, holdout.n_training, holdout.n_tested, t.hit_rate, t is best) for t in trials],
         "n_factors INT, n_train BIGINT, n_tested BIGINT, hit_rate DOUBLE, is_best BOOLEAN",

@@ -116,6 +116,14 @@ class Catalogue:
         leading = np.argsort(-scores.round(9), kind="stable")[: n + len(excluded)]
         return dict([(self.items[i], float(scores[i])) for i in leading if self.items[i] not in excluded][:n])
 
+    def is_best_answer(self, products: list[str], call: dict, baskets: Baskets, users: Mapping) -> bool:
+        """Whether a call's products score, one by one, like the best that it may get."""
+        if not products:
+            return True
+        user, scores = users[call["user_id"]], dict(zip(self.items, self.matrix @ users[call["user_id"]]))
+        best = self.best(user, len(products), baskets[call["user_id"]] | set(call["current_items"] or ()))
+        return np.allclose([scores[product] for product in products], list(best.values()), rtol=0, atol=2e-9)
+
 
 def solve(links: Mapping, others: Mapping) -> dict:
     """For each key of ``links`` that has a partner in ``others``, the vector with the least loss."""

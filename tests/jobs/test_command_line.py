@@ -3,8 +3,9 @@
 import pytest
 
 from aislewise import cli
+from aislewise.operators.least_squares import UserBlocks
 from aislewise.sources.inbox import Inbox
-from aislewise.sources.models import Releases
+from aislewise.sources.models import ModelStore, Releases
 from aislewise.sources.shop import SCHEMAS
 from aislewise.sources.tables import read_written
 from aislewise.sources.warehouse import Warehouse
@@ -155,6 +156,43 @@ def test_a_query_is_run_by_name(spark, run, tmp_path):
     assert_same_rows(spark.read.parquet(str(tmp_path / "output")), [(7, "a", 2)])
 
 
+def test_kept_pair_exports_sit_side_by_side(run, tmp_path):
+    (tmp_path / "data").mkdir()
+    write_shop(tmp_path / "data", product_views=[("k1", "7", "a", None, day(0)), ("k2", "7", "b", None, day(0))])
+    for _ in range(2):
+        run("query", "data keep", "similar_pairs_export")
+    assert [text_of(export) for export in tmp_path.glob("keep/similars-en-*")] == [["a,b"]] * 2
+    with pytest.raises(SystemExit):
+        run("query", "data keep", "interactions")
+
+
+def test_a_stopped_refresh_leaves_the_folded_model_in_force_and_then_resumes(spark, run, tmp_path, monkeypatch):
+    inputs = {
+        "views": ("product_views", [(f"{user}{code}", str(user), code, None, day(0)) for user, code in VIEWS]),
+        "user-vectors": ("user_vectors", [(1, [1.0, 0.0])]),
+        "product-vectors": ("product_vectors", [("a", [0.5, 0.1]), ("b", [-0.2, 0.4])]),
+    }
+    for folder, (table, content) in inputs.items():
+        spark.createDataFrame(content, SCHEMAS[table]).write.parquet(str(tmp_path / folder))
+    iterate, attempts = UserBlocks.iterate, []
+
+    def stop_in_sixth_iteration(*args):
+        attempts.append(args)
+        return (stop if len(attempts) == 6 else iterate)(*args)
+
+    monkeypatch.setattr(UserBlocks, "iterate", stop_in_sixth_iteration)
+    command = "refresh-model", f"output {' '.join(inputs)}", "--n-factors=2", "--n-iterations=6"
+    store = ModelStore(spark, f"{tmp_path}/output/model")
+    with pytest.raises(Stop):
+        run(*command)
+    assert (store.facts(store.newest())["version"], store.load().users.count()) == ("folded", 5)
+    assert sorted(text_of(tmp_path / "output/folded/recommendations")) == ["1,", "2,", "3,b", "4,a", "5,b"]
+
+    run(*command)
+    assert ([store.facts(commit)["version"] for commit in store.commits()], len(attempts)) == (["folded", "refitted"], 7)
+    assert "1,c" in text_of(tmp_path / "output/refitted/recommendations")
+
+
 @pytest.mark.parametrize("option", ["--pair-support=1.5", "--max-sims=0", "--n-factors=0", "--min-confidence=nan"])
 def test_impossible_settings_are_refused(run, option, capsys):
     with pytest.raises(SystemExit):

@@ -17,7 +17,7 @@ from aislewise.operators.matching import TileSize, best_matches
 from aislewise.settings import FactorSettings
 from tests import brute_force
 from tests.brute_force import Catalogue
-from tests.support import assert_same_rows, interactions_of, rows, vectors_of
+from tests.support import assert_same_rows, interactions_of, vectors_in, vectors_of
 
 # Few, small whole numbers, so that ties are common and exact.
 COARSE_VECTORS = st.lists(st.lists(st.integers(-2, 2).map(float), min_size=2, max_size=2), min_size=1, max_size=80)
@@ -38,11 +38,6 @@ def skewed_baskets():
     return baskets | {-1: {"hit", *codes}}
 
 
-def vectors_in(model):
-    users, products = model.users.select("user_id", "features"), model.products.select("product", "features")
-    return dict(rows(users)), dict(rows(products))
-
-
 @settings(deadline=None, database=None, derandomize=True)
 @given(COARSE_VECTORS, COARSE_VECTORS, st.integers(1, 100), st.integers(1, 5))
 def test_a_tile_is_ranked_like_a_full_sort(queries, items, depth, stride):

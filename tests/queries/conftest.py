@@ -3,7 +3,6 @@
 On so few rows a query leaves most cores idle, so the selected ones are run side by side.
 """
 
-import os
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
@@ -11,7 +10,9 @@ from pathlib import Path
 import pyarrow as pa
 import pytest
 
+from aislewise.queries.catalog import can_keep_output
 from tests.shops import Shop, odd_tables, write_shop
+from tests.support import recorded
 
 SHOPS = ("recorded", "odd", "empty")
 
@@ -25,16 +26,22 @@ def pytest_generate_tests(metafunc: pytest.Metafunc) -> None:
 @pytest.fixture(scope="package")
 def shops(spark, tmp_path_factory) -> dict[str, Shop]:
     return {
-        "recorded": Shop(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"),
+        "recorded": Shop(Path(recorded())),
         "odd": write_shop(tmp_path_factory.mktemp("odd"), **odd_tables()),
         "empty": write_shop(tmp_path_factory.mktemp("empty")),
     }
 
 
 @pytest.fixture(scope="package")
-def runs(request, spark, shops) -> Iterator[dict[tuple, Future]]:
+def outputs(tmp_path_factory) -> Path:
+    return tmp_path_factory.mktemp("outputs")
+
+
+@pytest.fixture(scope="package")
+def runs(request, spark, shops, outputs) -> Iterator[dict[tuple, Future]]:
     def run(query, shop_name: str) -> pa.Table:
-        return query(spark, shops[shop_name].path).toArrow()
+        kept = {"output": str(outputs / query.__name__ / shop_name)} if can_keep_output(query) else {}
+        return query(spark, shops[shop_name].path, **kept).toArrow()
 
     selected = (item.callspec.params for item in request.session.items if "runs" in item.fixturenames)
     cases = dict.fromkeys((params["query"], params["shop_name"]) for params in selected)
@@ -48,6 +55,12 @@ def shop(shops, shop_name) -> Shop:
     return shops[shop_name]
 
 
+@pytest.fixture
+def output(outputs, query, shop_name) -> str:
+    """The folder in which the query kept what it wrote."""
+    return str(outputs / query.__name__ / shop_name)
+
+
 @pytest.fixture
 def result(runs, query, shop_name) -> pa.Table:
     return runs[query, shop_name].result()

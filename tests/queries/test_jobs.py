@@ -1,10 +1,12 @@
 """The end-to-end jobs: exact in everything but the trained model's choice among the unseen products."""
 
+import numpy as np
 import pytest
 
 from aislewise.queries import ingestion_sql, jobs, jobs_sql
+from aislewise.sources.models import Releases
 from tests import brute_force
-from tests.support import assert_same_rows, rows
+from tests.support import assert_same_rows, rows, vectors_in
 
 VIEWS_AND_FIGURES = {
     jobs.batch_retrain_job: ("FROM product_views", jobs_sql.FIGURES_OF_STORED_VIEWS),
@@ -32,7 +34,9 @@ def test_all_result_lines_are_written(query, result, shop):
 
 
 @pytest.mark.parametrize("query", [jobs.reload_and_serve_job])
-def test_every_call_is_served_from_the_reloaded_views(query, result, shop):
+def test_every_call_is_served_from_the_reloaded_views(spark, query, result, shop, output):
+    user_vectors, product_vectors = vectors_in(Releases(spark, output).load())
+    saved = brute_force.Catalogue(product_vectors)
     baskets = brute_force.baskets_of(shop.sql(ingestion_sql.VIEWS_AFTER_RELOAD).to_pylist())
     catalogue = set(brute_force.popularity(baskets))
     *_, max_sims, support = max(brute_force.valid_rebuilds(shop.table("rebuild_requests")), default=(3, 0.07))
@@ -52,3 +56,23 @@ def test_every_call_is_served_from_the_reloaded_views(query, result, shop):
             assert status == ("ok" if call["user_id"] in baskets else "unknown")
             assert (n_products, sims) == (len(products), None)
             assert brute_force.is_full_answer(products, call, baskets, catalogue)
+            assert saved.is_best_answer(products, call, baskets, user_vectors)
+
+
+@pytest.mark.parametrize("query", [jobs.model_refresh_job])
+def test_both_refreshed_versions_recommend_what_exact_solutions_would(query, result, shop):
+    folded = brute_force.solve(shop.baskets, shop.product_vectors) | shop.user_vectors, shop.product_vectors
+    refitted = {}, {code: shop.product_vectors.get(code, [0.0] * 30) for code in brute_force.popularity(shop.baskets)}
+    for _ in range(20):
+        refitted = brute_force.iterate(shop.baskets, refitted[1])
+    models, expected = {"folded": folded, "refitted": refitted}, []
+    for version, (users, products) in models.items():
+        catalogue = brute_force.Catalogue(products)
+        for user in users.keys() & shop.baskets.keys():
+            best = catalogue.best(users[user], 3, shop.baskets[user])
+            expected += [(version, user, rank, score) for rank, score in enumerate(best.values(), 1)]
+    assert_same_rows(result.drop_columns("product"), expected, tolerance=5e-7)
+    assert len({(version, user, product) for version, user, _, product, _ in rows(result)}) == len(result)
+    for version, user, _, product, score in rows(result):
+        users, products = models[version]
+        assert product not in shop.baskets[user] and abs(score - np.dot(users[user], products[product])) < 5e-7

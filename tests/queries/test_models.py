@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from aislewise.queries import scoring, training
+from aislewise.sources.models import ModelStore
 from tests import brute_force
 from tests.brute_force import Catalogue
 from tests.support import assert_same_rows, rows
@@ -117,11 +118,12 @@ def test_held_out_products_come_back_far_more_often_than_by_chance(query, result
 
 
 @pytest.mark.parametrize("query", [training.tune_factor_model])
-def test_tuning_picks_the_highest_hit_rate(query, result, shop):
+def test_tuning_picks_and_keeps_the_highest_hit_rate(spark, query, result, shop, output):
     known, hidden = brute_force.hold_out(shop.table("product_views"))
     [best] = brute_force.first(dict(rows(result.select(["n_factors", "hit_rate"]))), 1)
     expected = [(n, brute_force.popularity(known).total(), len(hidden), n == best) for n in (10, 20, 30)]
     assert_same_rows(result.drop_columns("hit_rate"), expected)
+    assert ModelStore(spark, f"{output}/model").newest_facts()["settings"]["n_factors"] == best
 
 
 @pytest.mark.statistical

@@ -1,13 +1,16 @@
 """Streaming queries whose result SQL cannot state."""
 
+import math
 from collections import defaultdict
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 
 from aislewise.queries import streams
+from aislewise.streaming.serving import ModelVersions
 from tests import brute_force
-from tests.support import assert_same_rows, rows
+from tests.support import assert_same_rows, rows, text_of, vectors_in
 
 
 def logged_views(shop):
@@ -39,7 +42,11 @@ def test_refreshed_lists_follow_from_all_views_of_the_logged_users(query, result
 
 
 @pytest.mark.parametrize("query", [streams.stream_serve_while_retraining])
-def test_each_call_is_answered_wholly_from_the_version_in_force(query, result, shop):
+def test_each_call_is_answered_wholly_from_the_version_in_force(spark, query, result, shop, output):
+    store, saved = ModelVersions(spark, f"{output}/models"), {None: ({}, brute_force.Catalogue({}))}
+    for rebuild, version in store.finished().items():
+        user_vectors, product_vectors = vectors_in(store.load(version))
+        saved[rebuild.request_id] = user_vectors, brute_force.Catalogue(product_vectors)
     rebuilds, calls = brute_force.valid_rebuilds(shop.table("rebuild_requests")), shop.calls("reco_requests")
     views = shop.table("product_views") + logged_views(shop)
     views.sort(key=lambda view: (view["loaded_at"], view.get("line_id", -1)))
@@ -55,4 +62,29 @@ def test_each_call_is_answered_wholly_from_the_version_in_force(query, result, s
         earlier = [number for moment, number, _, _ in rebuilds if moment <= call["requested_at"]]
         assert rebuild_id == (earlier[-1] if earlier else None)
         assert status == ("no_model" if not earlier else "ok" if call["user_id"] in baskets else "unknown_user")
-        assert brute_force.is_full_answer(products.split(",") if products else [], call, baskets, catalogue)
+        answer, (user_vectors, ranked) = products.split(",") if products else [], saved[rebuild_id]
+        assert brute_force.is_full_answer(answer, call, baskets, catalogue)
+        assert ranked.is_best_answer(answer, call, baskets, user_vectors)
+
+
+@pytest.mark.parametrize("query", [streams.stream_rebuild_job])
+def test_the_folder_holds_every_calls_pairs_and_the_latest_calls_other_files(query, result, shop, output):
+    expected, baskets, rebuild_id = [], {}, None
+    for moment, rebuild_id, _, support in brute_force.valid_rebuilds(shop.table("rebuild_requests")):
+        baskets = brute_force.baskets_of(view for view in shop.table("product_views") if view["loaded_at"] <= moment)
+        threshold = support * brute_force.popularity(baskets).total()
+        pairs = {",".join(pair): n for pair, n in brute_force.pair_counts(baskets).items() if n > threshold}
+        expected += [(rebuild_id, "pair", line, float(n)) for line, n in pairs.items()]
+        assert sorted(text_of(Path(output, f"similars-en-{moment:%Y%m%d%H%M%S}-{rebuild_id}"))) == sorted(pairs)
+
+    catalogue, sets = set(brute_force.popularity(baskets)), brute_force.itemsets(baskets, math.ceil(0.4 * len(baskets)))
+    lines = [("reco", str(user), min(3, len(catalogue) - len(basket))) for user, basket in baskets.items()]
+    for items, n in sets.items():
+        lines.append(("itemset", f"[{','.join(items)}]", n))
+        rules = ((tuple(item for item in items if item != last), last) for last in items if len(items) > 1)
+        lines += [("rule", f"[{','.join(a)}] => [{c}]", n / sets[a]) for a, c in rules if n / sets[a] >= 0.7]
+    expected += [(rebuild_id, result_set, subject, float(figure)) for result_set, subject, figure in lines]
+    assert_same_rows(result.drop_columns("recommended"), expected)
+    for _, result_set, subject, figure, recommended in rows(result):
+        assert (recommended is not None) == (result_set == "reco")
+        assert not recommended or len((set(recommended.split(",")) & catalogue) - baskets[int(subject)]) == figure

@@ -7,6 +7,7 @@ from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 VIEW_NAME = "ProductDetailPageViewEvent"
@@ -21,6 +22,13 @@ def stop(*args, **kwargs):
     raise Stop
 
 
+def recorded(scale: str = "sf0.01") -> str:
+    """The folder of the recorded tables at that scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{scale}"
+
+
 def day(number: float) -> datetime:
     return datetime(2025, 3, 1) + timedelta(days=number)
 
@@ -57,6 +65,12 @@ def rows(result: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
+def vectors_in(model) -> tuple[dict, dict]:
+    """A factor model's user and product vectors by key."""
+    users, products = model.users.select("user_id", "features"), model.products.select("product", "features")
+    return dict(rows(users)), dict(rows(products))
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: Iterable[tuple], tolerance: float = 1e-9) -> None:
     """Compare as multisets: floating-point values up to ``tolerance``, all others exactly."""
 
