@@ -28,7 +28,9 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="aislewise-")
+        temporary = OwnFolder(spark, f"file://{tempfile.gettempdir()}", prefix="aislewise-")
+        temporary.keep_until_exit()
+        folder = temporary.path
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder

@@ -23,10 +23,6 @@ STARTUP_OPTIONS = {
     # Arrow batches are bounded by their rows. Any lower limit in bytes has them measured after every row.
     "spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1),
     "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 MAX_CONCURRENT_JOBS = 6
@@ -38,12 +34,6 @@ def build_session(options: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("aislewise").config(map=chosen).getOrCreate()
 
 
-def enable_skew_handling(spark: SparkSession) -> None:
-    """Switch on, in a session that was built elsewhere, the options that the joins rely on."""
-    for key, value in SKEW_OPTIONS.items():
-        spark.conf.set(key, value)
-
-
 def run_together[T](spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
     """Run functions that each submit Spark jobs at the same time, and return their results in order.
 

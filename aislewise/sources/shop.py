@@ -2,8 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aislewise.runtime.session import enable_skew_handling
-
 EVENT_ROWS = "row_key STRING, u_id STRING, p_id STRING, c_id STRING, loaded_at TIMESTAMP_NTZ"
 RECORDED_LINES = "line_id BIGINT, file_name STRING, delivered_at TIMESTAMP_NTZ, line STRING"
 RECO_REQUESTS = (
@@ -27,6 +25,5 @@ SCHEMAS = {
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan one of the shop's tables, in a session made ready for their hot keys."""
-    enable_skew_handling(spark)
+    """Scan one of the shop's tables."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
