@@ -151,9 +151,11 @@ def iterate(baskets: Baskets, products: Mapping) -> tuple[dict, dict]:
     return users, solve(viewers(baskets), users)
 
 
-def fit(baskets: Baskets, n_factors: int = 30, n_iterations: int = 20, seed: int = 1) -> tuple[dict, dict]:
-    """Alternating least squares from random user vectors of unit length, products first."""
-    start = np.random.default_rng(seed).normal(size=(len(baskets), n_factors))
+def fit(
+    baskets: Baskets, n_factors: int = 30, n_iterations: int = 20, start: np.ndarray | None = None
+) -> tuple[dict, dict]:
+    """Alternating least squares, products first, from user vectors of unit length: random, unless given."""
+    start = np.random.default_rng(1).normal(size=(len(baskets), n_factors)) if start is None else start
     users = dict(zip(baskets, start / np.linalg.norm(start, axis=1, keepdims=True)))
     for _ in range(n_iterations):
         products = solve(viewers(baskets), users)
@@ -172,8 +174,8 @@ def loss(baskets: Baskets, users: Mapping, products: Mapping) -> float:
     return float(np.where(seen, 2 * (1 - scores) ** 2, scores**2).sum() + REGULARIZATION * penalty)
 
 
-def hit_rate(training: Baskets, hidden: Mapping[int, str], n_factors: int = 30, seed: int = 1) -> float:
-    users, products = fit(training, n_factors, seed=seed)
+def hit_rate(training: Baskets, hidden: Mapping[int, str], start: np.ndarray) -> float:
+    users, products = fit(training, start=start)
     catalogue = Catalogue(products)
     hits = sum(product in catalogue.best(users[user], 3, training[user]) for user, product in hidden.items())
     return hits / max(1, len(hidden))

@@ -189,7 +189,8 @@ def test_a_stopped_refresh_leaves_the_folded_model_in_force_and_then_resumes(spa
     assert sorted(text_of(tmp_path / "output/folded/recommendations")) == ["1,", "2,", "3,b", "4,a", "5,b"]
 
     run(*command)
-    assert ([store.facts(commit)["version"] for commit in store.commits()], len(attempts)) == (["folded", "refitted"], 7)
+    assert [store.facts(commit)["version"] for commit in store.commits()] == ["folded", "refitted"]
+    assert len(attempts) == 7
     assert "1,c" in text_of(tmp_path / "output/refitted/recommendations")
 
 

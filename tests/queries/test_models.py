@@ -7,7 +7,9 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from aislewise.functions.evidence import random_directions
 from aislewise.queries import scoring, training
+from aislewise.settings import FactorSettings
 from aislewise.sources.models import ModelStore
 from tests import brute_force
 from tests.brute_force import Catalogue
@@ -31,10 +33,10 @@ def independent_fit(shop, tables):
 
 @functools.cache
 def independent_hit_rate(shop, n_factors):
-    """Equals what lies within 0.03 of the range that fits from different random starts reach."""
-    split = brute_force.hold_out(shop.table("product_views"))
-    rates = [brute_force.hit_rate(*split, n_factors, seed) for seed in range(4)]
-    return pytest.approx((min(rates) + max(rates)) / 2, abs=np.ptp(rates) / 2 + 0.03)
+    """Hit rates scatter with the random start, so the plain fit begins where the library does and must end alike."""
+    known, hidden = brute_force.hold_out(shop.table("product_views"))
+    start = random_directions(np.array(list(known)), n_factors, FactorSettings.seed)
+    return pytest.approx(brute_force.hit_rate(known, hidden, start), abs=0.002)
 
 
 def checked_lists(result):
