@@ -110,7 +110,8 @@ class ByteCnn:
         at_pooled = at_hidden @ self.hidden[:N_FILTERS].T
 
         # Sum that gradient by the byte that lay under each place of each filter at its peak.
-        under = sliding_window_view(chunks, FILTER_WIDTH, axis=1)[np.arange(len(chunks))[:, None], np.concatenate(peaks)]
+        windows = sliding_window_view(chunks, FILTER_WIDTH, axis=1)
+        under = windows[np.arange(len(chunks))[:, None], np.concatenate(peaks)]
         n_places = N_FILTERS * FILTER_WIDTH
         cells = under.reshape(len(chunks), n_places).astype(np.int64) * n_places + np.arange(n_places)
         by_byte = np.bincount(cells.ravel(), np.repeat(at_pooled, FILTER_WIDTH), len(self.embedding) * n_places)

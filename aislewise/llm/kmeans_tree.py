@@ -119,10 +119,10 @@ class Shortlists:
         """Let query ``visitors[i]`` meet the rows of leaf ``visited[i]``."""
         rows_by_leaf = dict(_groups(row_leaves))
         for leaf, visits in _groups(visited):
-            rows = rows_by_leaf.get(leaf, ())
+            queries, rows = visitors[visits], rows_by_leaf.get(leaf, ())
             for start in range(0, len(rows), _ROWS_PER_SLAB):
-                for first in range(0, len(visits), _QUERIES_PER_SLAB):
-                    self._meet(visitors[visits[first : first + _QUERIES_PER_SLAB]], rows[start : start + _ROWS_PER_SLAB])
+                for first in range(0, len(queries), _QUERIES_PER_SLAB):
+                    self._meet(queries[first : first + _QUERIES_PER_SLAB], rows[start : start + _ROWS_PER_SLAB])
 
     def _meet(self, queries: np.ndarray, rows: np.ndarray) -> None:
         is_other = self.query_ids[queries, None] != self.ids[rows]

@@ -117,14 +117,16 @@ def _routes(index: VectorIndex, queries: DataFrame, k: int, n_visits: int, shard
     n_shards = np.where(index.leaf_sizes > 0, (edges[1:] - 1) // shard_size - first_shards + 1, 0)
 
     def route(batch: pa.RecordBatch) -> pa.RecordBatch:
-        chosen = [sorted(_leaves_to_visit(tree, query, sizes, n_visits, k)) for query in to_matrix(batch["query"])]
+        vectors = to_matrix(batch["query"])
+        chosen = [sorted(_leaves_to_visit(tree, query, sizes, n_visits, k)) for query in vectors]
         leaves = np.concatenate(chosen)
         owners = np.repeat(np.repeat(np.arange(len(batch)), list(map(len, chosen))), n_shards[leaves])
         shards = ranges(first_shards[leaves], n_shards[leaves])
         starts = np.flatnonzero(np.diff(owners, prepend=-1) | np.diff(shards, prepend=-1))
         visited = np.repeat(leaves, n_shards[leaves]).astype(np.int32)
         lists = pa.ListArray.from_arrays(np.append(starts, len(shards)).astype(np.int32), visited)
-        return batch.take(owners[starts]).append_column("shard", pa.array(shards[starts])).append_column("leaves", lists)
+        routed = batch.take(owners[starts]).append_column("shard", pa.array(shards[starts]))
+        return routed.append_column("leaves", lists)
 
     def route_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

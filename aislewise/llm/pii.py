@@ -171,17 +171,15 @@ def _mentions(context: Column, words: Sequence[str]) -> Column:
 def _confirmed_matches(text: Column, recognizer: Recognizer) -> Column:
     """``(start, end)`` of the valid matches. Spark reports no positions, so they are summed from the lengths."""
 
+    def span_of(match: Column, end: Column) -> Column:
+        is_valid = recognizer.validator(match) if recognizer.validator else F.lit(True)
+        return F.when(is_valid, F.struct((end - F.length(match)).alias("start"), end.alias("end")))
+
     def locate(matches: Column) -> Column:
         gaps = F.slice(F.split(text, recognizer.pattern), 1, F.size(matches))
         steps = F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match))
         ends = let(steps, lambda sizes: F.zip_with(totals_before(sizes), sizes, lambda before, size: before + size))
-        is_valid = recognizer.validator or F.isnotnull
-        located = F.zip_with(
-            matches,
-            ends,
-            lambda match, end: F.when(is_valid(match), F.struct((end - F.length(match)).alias("start"), end.alias("end"))),
-        )
-        return F.when(F.size(matches) > 0, F.filter(located, lambda span: span.isNotNull()))
+        return F.when(F.size(matches) > 0, F.filter(F.zip_with(matches, ends, span_of), lambda span: span.isNotNull()))
 
     is_triggered = F.exists(F.lit(list(recognizer.triggers)), lambda character: text.contains(character))
     return F.when(is_triggered, let(F.regexp_extract_all(text, F.lit(recognizer.pattern), 0), locate))

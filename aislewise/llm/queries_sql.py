@@ -10,7 +10,8 @@ WITH split AS (
         FROM split
     )
 ), boilerplate AS (
-    SELECT stripped, true AS removed FROM lines WHERE stripped <> '' GROUP BY stripped HAVING count(DISTINCT source) >= 5
+    SELECT stripped, true AS removed
+    FROM lines WHERE stripped <> '' GROUP BY stripped HAVING count(DISTINCT source) >= 5
 )
 SELECT doc_id,
        CASE WHEN count(line) > 0

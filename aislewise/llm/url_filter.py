@@ -65,8 +65,8 @@ def entropy(text: Column) -> Column:
     def of_sorted(characters: Column) -> Column:
         n = F.size(characters)
         run_ends = F.filter(F.sequence(F.lit(1), n), lambda i: ~characters[i - 1].eqNullSafe(F.get(characters, i)))
-        shares = let(run_ends, lambda ends: F.transform(ends, lambda end, i: (end - F.zeroifnull(F.get(ends, i - 1))) / n))
-        return F.aggregate(shares, F.lit(0.0), lambda bits, share: bits - share * F.log2(share))
+        runs = let(run_ends, lambda ends: F.transform(ends, lambda end, i: end - F.zeroifnull(F.get(ends, i - 1))))
+        return F.aggregate(runs, F.lit(0.0), lambda bits, run: bits - run / n * F.log2(run / n))
 
     return let(F.sort_array(F.split(text, "")), of_sorted)
 

@@ -1,11 +1,9 @@
 """Small tables for the tests. All texts, names, numbers and addresses in this folder are made up for them."""
 
-import os
 import random
 from collections import Counter
 from collections.abc import Iterable
 
-import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,17 +26,12 @@ ODD_TEXTS = [
 ]
 
 
-def recorded(scale: str = "sf0.01") -> str:
-    if "TEST_DATA_DIR" not in os.environ:
-        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
-    return f"{os.environ['TEST_DATA_DIR']}/{scale}"
-
-
 def numbered(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
     return spark.createDataFrame(list(enumerate(texts)), DOCUMENTS)
 
 
-def with_clashing_columns(rows: DataFrame, *more: str) -> DataFrame:
+def clashing(rows: DataFrame, *more: str) -> DataFrame:
+    """The rows with a column for each of the ``CLASHING`` names and ``more``, which holds that name."""
     return rows.select("*", *(F.lit(name).alias(name) for name in (*CLASHING, *more)))
 
 

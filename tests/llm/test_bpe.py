@@ -13,8 +13,8 @@ from hypothesis import strategies as st
 from aislewise.llm import queries
 from aislewise.llm.bpe import SPLIT_PATTERN, Codec, decode_ids, encode_texts
 from aislewise.llm.vocabularies import vocabulary_path
-from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, bag, keeps_clashing_columns, numbered, plan_of, prose, recorded
-from tests.llm.corpora import with_clashing_columns as clashing
+from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, bag, clashing, keeps_clashing_columns, numbered, plan_of, prose
+from tests.support import recorded
 
 PATH = vocabulary_path(queries.RANK_FILE)
 RANK_FILE = Path(PATH.removeprefix("file://")).read_text()

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 
 from aislewise.llm import queries, queries_sql
 from aislewise.llm.exact_dedup import drop_copies, mark_copies, md5_bytes
-from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, bag, keeps_clashing_columns, numbered, recorded
-from tests.llm.corpora import with_clashing_columns as clashing
+from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, bag, clashing, keeps_clashing_columns
+from tests.support import recorded
 
 LONG = "long text " * 200_000
 ODD_ROWS = [

@@ -9,8 +9,8 @@ import pytest
 
 from aislewise.llm import minhash, queries
 from aislewise.llm.jaccard_join import JoinSettings, drop_near_duplicates, join_similar
-from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, bag, keeps_clashing_columns, numbered, prose, recorded
-from tests.llm.corpora import with_clashing_columns as clashing
+from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, bag, clashing, keeps_clashing_columns, numbered, prose
+from tests.support import recorded
 
 
 def shingles(text, n):
@@ -83,7 +83,8 @@ def test_odd_documents(spark):
     rng = random.Random(6)
     long, words = prose(rng, 150_000), [f"w{n}" for n in range(14)]
     at_threshold_and_below = [" ".join(words[:n]) for n in (14, 12, 10)]
-    rows = list(enumerate([*ODD_TEXTS, *at_threshold_and_below, long, edited(rng, long, 50), "Two Words", "two\nwords"]))
+    texts = [*ODD_TEXTS, *at_threshold_and_below, long, edited(rng, long, 50), "Two Words", "two\nwords"]
+    rows = list(enumerate(texts))
     rows += [rows[4], (4, "the same id with another text"), (None, "two words"), (None, "no id"), (None, "no id")]
     found = join_similar(clashing(spark.createDataFrame(rows, DOCUMENTS), "class_id", "node"))
     assert bag(found) == bag(all_pairs_join(rows))

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 
 from aislewise.llm import queries, queries_sql
 from aislewise.llm.line_dedup import hashed_lines, remove_boilerplate, widespread_lines
-from tests.llm.corpora import ODD_TEXTS, bag, keeps_clashing_columns, recorded
-from tests.llm.corpora import with_clashing_columns as clashing
+from tests.llm.corpora import ODD_TEXTS, bag, clashing, keeps_clashing_columns
+from tests.support import recorded
 
 SCHEMA = "doc_id BIGINT, source STRING, text STRING"
 

@@ -8,8 +8,8 @@ import pytest
 from aislewise.llm import queries
 from aislewise.llm.kmeans_tree import grow_tree
 from aislewise.llm.neighbours import SearchSettings, build_index, calibrate, nearest_neighbours, search
-from tests.llm.corpora import recorded
-from tests.llm.corpora import with_clashing_columns as clashing
+from tests.llm.corpora import clashing
+from tests.support import recorded
 
 VECTORS = "vec_id BIGINT, embedding ARRAY<FLOAT>"
 

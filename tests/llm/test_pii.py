@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from aislewise.llm import queries
 from aislewise.llm.expressions import totals_before
 from aislewise.llm.pii import find_personal_data, redact_personal_data
-from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, bag, keeps_clashing_columns, numbered, plan_of, recorded
-from tests.llm.corpora import with_clashing_columns as clashing
+from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, bag, clashing, keeps_clashing_columns, numbered, plan_of
+from tests.support import recorded
 
 
 def digits(match):
@@ -107,7 +107,8 @@ def test_redaction_merges_overlaps_and_leaves_the_rest(spark):
 
 
 def test_very_long_texts_take_no_stack_and_little_time(spark):
-    texts = ["7" * 300_000, "1 " * 150_000, "a" * 300_000 + " @", "a@" + "b." * 100_000 + "c", "a@b.c 1.2.3.4, " * 10_000]
+    texts = ["7" * 300_000, "1 " * 150_000, "a" * 300_000 + " @", "a@" + "b." * 100_000 + "c"]
+    texts.append("a@b.c 1.2.3.4, " * 10_000)
     redacted = [row.text for row in sorted(redact_personal_data(numbered(spark, texts)).collect())]
     assert redacted == [*texts[:3], "<EMAIL>", "<EMAIL> <IP>, " * 10_000]
 

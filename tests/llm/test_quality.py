@@ -12,8 +12,8 @@ from aislewise.llm import queries
 from aislewise.llm.buffers import flat_bytes
 from aislewise.llm.byte_cnn import FILTER_WIDTH, ByteCnn, chunks_of
 from aislewise.llm.quality import keep_good_documents, sample_examples, score_quality, train_quality_model
-from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, keeps_clashing_columns, numbered, plan_of, prose, recorded
-from tests.llm.corpora import with_clashing_columns as clashing
+from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, clashing, keeps_clashing_columns, numbered, plan_of, prose
+from tests.support import recorded
 
 LABELS = "doc_id BIGINT, label INT"
 
@@ -74,7 +74,8 @@ def test_held_out_accuracy_on_recorded_documents(spark, tmp_path):
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 3 == 1) for row in rows)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in rows)
     for label in (0, 1):
-        assert np.mean([row.predicted == label for row in rows if row.held_out and truth.get(row.doc_id) == label]) > 0.9
+        tested = [row for row in rows if row.held_out and truth.get(row.doc_id) == label]
+        assert np.mean([row.predicted == label for row in tested]) > 0.9
 
 
 def test_filter_keeps_the_good_rows_unchanged(spark, model):

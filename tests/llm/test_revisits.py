@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from aislewise.llm.revisits import canonical_url, resolve_revisits
 from aislewise.llm.warc import parse_records, read_archives
-from tests.llm.corpora import bag
-from tests.llm.corpora import with_clashing_columns as clashing
+from tests.llm.corpora import bag, clashing
 
 PROFILES = "http://netpreserve.org/warc/1.1/revisit/"
 URL = "http://site.example/"
@@ -25,7 +24,8 @@ def http(status, headers, body=b""):
 
 
 def response(name, second, *headers, url=URL, status=200, body=None, fields=()):
-    return record("response", name, url, second, http(status, headers, name.encode() if body is None else body), *fields)
+    message = http(status, headers, name.encode() if body is None else body)
+    return record("response", name, url, second, message, *fields)
 
 
 def revisit(name, second, *headers, url=URL, profile="server-not-modified", fields=()):

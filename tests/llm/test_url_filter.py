@@ -8,8 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from aislewise.llm.url_filter import Rule, entropy, judge_urls, train_url_model
-from tests.llm.corpora import bag, keeps_clashing_columns
-from tests.llm.corpora import with_clashing_columns as clashing
+from tests.llm.corpora import bag, clashing, keeps_clashing_columns
 
 LABELLED = "url STRING, blocked BOOLEAN"
 RULES = [Rule("allow", "com"), Rule("block", "example.com", "/en/"), Rule("allow", "www.example.com", "/en/")]
