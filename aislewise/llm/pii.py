@@ -85,6 +85,8 @@ class Recognizer:
 
 
 _DIGITS = "0123456789"
+_REST_OF_CARD = "(?:[0-9]{14,15}|[0-9]{3}(?:[ -][0-9]{4}){3})(?![0-9])"
+_CARD_WORDS = ("card", "credit", "debit", "visa", "mastercard", "amex", "cvv", "expires")
 _PHONE_WORDS = ("phone", "telephone", "tel", "mobile", "cell", "fax", "call")
 
 # These score high enough to be reported in any context.
@@ -109,7 +111,7 @@ BASE_RECOGNIZERS = (
         r"[0-9](?:[ -]?[0-9])++",
         triggers=_DIGITS,
         score=0.7,
-        supporting_words=("card", "credit", "debit", "visa", "mastercard", "amex", "cvv", "expires"),
+        supporting_words=_CARD_WORDS,
         validator=_is_card,
     ),
     Recognizer(
@@ -122,8 +124,24 @@ BASE_RECOGNIZERS = (
     ),
 )
 
-# An account number is reported unless its context casts doubt; the other two only if it lends support.
+# The first three are reported unless their context casts doubt, the others only if it lends support.
+# An embedded number is one that the base pattern takes together with digits next to it, such as an expiry date.
 CONTEXT_RECOGNIZERS = (
+    Recognizer(
+        "embedded_card",
+        rf"[2-9](?<![0-9]{{2}})(?:(?<=[0-9][ -].){_REST_OF_CARD}|{_REST_OF_CARD}(?=[ -][0-9]))",
+        triggers=_DIGITS,
+        score=0.5,
+        supporting_words=_CARD_WORDS,
+        validator=_is_card,
+    ),
+    Recognizer(
+        "embedded_phone",
+        r"\+(?=(?:[ ().-]*+[0-9]){16})[1-9](?:[ ().-]{0,2}[0-9]){8,14}(?![0-9])",
+        triggers="+",
+        score=0.5,
+        supporting_words=_PHONE_WORDS,
+    ),
     Recognizer(
         "iban",
         r"[A-Z](?<!\w.)[A-Z][0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4})(?: (?![A-Z]++\b)[A-Z0-9]{1,4}){2,7})(?!\w)",

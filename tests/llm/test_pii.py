@@ -78,6 +78,12 @@ def test_checksums_confirm_and_context_adjusts(spark):
         "serial DE89370400440532013000": [],
         "4111-1111-1111-1111 is my Visa": [("card", "4111-1111-1111-1111", 1.0)],
         "card 4111-1111-1111-1112": [],
+        "4111 1111 1111 1111 12/27": [("embedded_card", "4111 1111 1111 1111", 0.5)],
+        "order 4111 1111 1111 1111 12": [],
+        "+1 (555) 010-9999 4111111111111111": [
+            ("embedded_phone", "+1 (555) 010-9999", 0.5),
+            ("embedded_card", "4111111111111111", 0.5),
+        ],
         "version 1.2.3.4": [("ip", "1.2.3.4", 0.5)],
         "SSN 123-45-6789": [("ssn", "123-45-6789", 0.6)],
         "SSN 666-45-6789": [],
