@@ -30,6 +30,9 @@ from aislewise.runtime.scratch import materialize
 
 log = logging.getLogger(__name__)
 
+# A leaf is crowded if it has this many times the average number of rows.
+_CROWDED_LEAF = 8
+
 _QUERIES_PER_BATCH = 256
 _MATCHES = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
@@ -92,13 +95,30 @@ def build_index(rows: DataFrame, settings: SearchSettings = SearchSettings()) ->
     def leaf_of(embeddings: pa.Array) -> pa.Array:
         return pa.array(tree.leaves_of(to_matrix(embeddings)))
 
-    filed = materialize(vectors.withColumn("leaf", leaf_of("embedding")))
+    return _indexed(tree, materialize(vectors.withColumn("leaf", leaf_of("embedding"))))
+
+
+def _indexed(tree: Branch, filed: DataFrame) -> VectorIndex:
     counts = filed.groupBy("leaf").count().toArrow()
     leaf_sizes = np.zeros(tree.n_leaves, np.int64)
     leaf_sizes[counts["leaf"].to_numpy()] = counts["count"].to_numpy()
     return VectorIndex(tree, leaf_sizes, filed)
 
 
+def without_outranked_copies(index: VectorIndex, k: int) -> VectorIndex:
+    """An index with the same ``k`` best for any query: of equal vectors only the ``k + 1`` smallest ids can place.
+
+    Only crowded leaves are looked at. A flood of copies would otherwise fill many shards, which every
+    query near it would have to visit.
+    """
+    crowded = np.flatnonzero(index.leaf_sizes > _CROWDED_LEAF * index.leaf_sizes.mean()).tolist()
+    if not crowded:
+        return index
+    is_crowded = F.col("leaf").isin(crowded)
+    placing = materialize(top_per_group(index.rows.where(is_crowded), "embedding", ["vec_id"], k + 1).drop("rank"))
+    return _indexed(index.tree, index.rows.where(~is_crowded).unionByName(placing))
+
+
 def _leaves_to_visit(root: Branch, query: np.ndarray, sizes: list[int], n_visits: int, k: int) -> list[int]:
     """The first ``n_visits`` leaves of a query's queue, and more while they hold no ``k`` rows besides its own."""
     leaves, n_rows = [], 0
@@ -213,5 +233,6 @@ def nearest_neighbours(
     index = build_index(rows, settings)
     if index is None:
         return rows.sparkSession.createDataFrame([], "query_id BIGINT, rank INT, vec_id BIGINT, score DOUBLE")
+    index = without_outranked_copies(index, k)
     queries = materialize(usable_vectors(queries).where(F.size("embedding") == index.dimension))
     return search(index, queries, k, calibrate(index, queries, k, settings), settings)

@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pytest
 
-from aislewise.llm import queries
+from aislewise.llm import neighbours, queries
 from aislewise.llm.kmeans_tree import grow_tree
 from aislewise.llm.neighbours import SearchSettings, build_index, calibrate, nearest_neighbours, search
 from tests.llm.corpora import clashing
@@ -57,8 +57,11 @@ def test_all_leaves_give_brute_force_however_a_hot_vector_is_split(spark):
     rows = [(vec_id, [3.1] * 16 if vec_id % 3 == 0 else vector) for vec_id, vector in clustered(600)]
     vectors, settings = spark.createDataFrame(rows, VECTORS), SearchSettings(rows_per_shard=40, queries_per_task=25)
     index = build_index(vectors, settings)
-    found = search(index, vectors.where("vec_id < 60"), 5, index.tree.n_leaves, settings)
-    assert sorted(map(tuple, found.collect())) == list(brute_force(rows, range(60), 5))
+    thinned = neighbours.without_outranked_copies(index, 5)
+    assert thinned.leaf_sizes.sum() == 400 + 6
+    for searched in (index, thinned):
+        found = search(searched, vectors.where("vec_id < 60"), 5, index.tree.n_leaves, settings)
+        assert sorted(map(tuple, found.collect())) == list(brute_force(rows, range(60), 5))
 
 
 def test_odd_vectors(spark):
