@@ -13,6 +13,9 @@ No pair is ever a row of a DataFrame:
 3. Two nodes that share a band meet in exactly one *tile*, that of their two blocks.
 4. Each tile prunes on signatures alone. Only the surviving nodes' texts are read again, for the exact check,
    which returns one row per node: its number of links, and the lowest node that they connect it to.
+
+Counting the links within a crowd of different near copies takes all of its tiles. Where only the classes are
+wanted, every block first meets one of them, and the nodes that this connects are not compared again.
 """
 
 from collections.abc import Iterator
@@ -21,7 +24,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.llm.buffers import flat_bytes, portions
@@ -44,6 +47,9 @@ from aislewise.runtime.scratch import discard, materialize
 _PORTION_BYTES = 4 << 20
 _TILE = ["host_block", "guest_block"]
 
+# From this many blocks on, a home is worth a pass of its own that spares most of its tiles.
+_CROWD_BLOCKS = 8
+
 
 @dataclass(frozen=True)
 class JoinSettings:
@@ -72,22 +78,21 @@ def join_similar(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> Da
     ``class_id`` is the smallest id that a chain of links leads to, null coming last. Texts without words,
     null among them, are copies of each other, and so are repeated rows. Other columns are ignored.
     """
-    return _classify(docs, settings).select("doc_id", "class_id", "n_links")
+    return _classify(docs, settings, every_link=True).select("doc_id", "class_id", "n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """One row of each class of :func:`join_similar`, unchanged: that with the smallest id, once if it repeats."""
-    linked = _classify(docs, settings).where(F.col("n_links") > 0)
+    linked = _classify(docs, settings, every_link=False).where(F.col("n_links") > 0)
     return keep_chosen(docs, linked.select(*ROW_KEY, "kept"))
 
 
-def _classify(docs: DataFrame, settings: JoinSettings) -> DataFrame:
+def _classify(docs: DataFrame, settings: JoinSettings, every_link: bool) -> DataFrame:
+    """Each row's class. Without ``every_link``, ``n_links`` tells only whether the row has any."""
     texts = docs.select("doc_id", *row_key(), "text")
     sketches = materialize(_sketch(texts, settings.n_words))
     nodes = materialize(_distinct_sets(sketches))
-    survivors = _prune(nodes, settings)
-    linked = materialize(_verify(texts, survivors, settings))
-    discard(survivors)
+    linked = _links(texts, nodes, settings, every_link)
 
     roots = connected_components(linked.select("node", "lowest"))
     outward = linked.groupBy("node").agg(F.sum("n_outward").alias("n_outward")).join(roots, "node")
@@ -147,21 +152,53 @@ def _shared_buckets(nodes: DataFrame, width: int) -> DataFrame:
     return skew_join(banded, sizes.where(F.col("size") > 1).drop("size").hint("shuffle_hash"), ["bucket"])
 
 
-def _homes(members: DataFrame, nodes: DataFrame, settings: JoinSettings) -> DataFrame:
+def _links(texts: DataFrame, nodes: DataFrame, settings: JoinSettings, every_link: bool) -> DataFrame:
+    """The results of :func:`_verify` for all tiles, or for enough of them to connect each class."""
+
+    def compare(meetings: DataFrame) -> DataFrame:
+        survivors = materialize(_prune(_visits(meetings), nodes, settings))
+        linked = materialize(_verify(texts, survivors, settings))
+        discard(survivors)
+        return linked
+
+    members = materialize(_shared_buckets(nodes, band_width(settings.threshold, settings.tolerance)))
+    homes = _with_blocks(members.groupBy("node").agg(F.min("leader").alias("home")), nodes, settings)
+    crowds = homes.where(F.col("n_blocks") >= _CROWD_BLOCKS)
+    if every_link or crowds.isEmpty():
+        return compare(_meetings(members, homes))
+
+    n_other = F.when(_part() == 0, F.col("n_blocks")).otherwise(1)
+    early = compare(crowds.withColumns({"other_home": F.col("home"), "n_other": n_other}))
+    # What is connected by now moves to a home of its own, with a negative number, that need not meet itself.
+    moved = homes.join(connected_components(early.select("node", "lowest")), "node", "left")
+    homes = _with_blocks(moved.select("node", F.coalesce(-1 - F.col("root"), "home").alias("home")), nodes, settings)
+    return early.unionByName(compare(_meetings(members, homes).where("home >= 0 OR home <> other_home")))
+
+
+def _with_blocks(homes: DataFrame, nodes: DataFrame, settings: JoinSettings) -> DataFrame:
     """``(node, home, n_blocks)``, where ``n_blocks`` is the number of blocks that the home needs."""
-    homes = members.groupBy("node").agg(F.min("leader").alias("home")).join(nodes.select("node", "n_shingles"), "node")
+    homes = homes.join(nodes.select("node", "n_shingles"), "node")
     load = F.greatest(F.count("*") / settings.nodes_per_block, F.sum("n_shingles") / settings.shingles_per_block)
-    return skew_join(homes, homes.groupBy("home").agg(F.ceil(load).alias("n_blocks")), ["home"]).drop("n_shingles")
+    blocks = homes.groupBy("home").agg(F.ceil(load).alias("n_blocks"))
+    return materialize(skew_join(homes.drop("n_shingles"), blocks, ["home"]))
+
+
+def _part() -> Column:
+    """Which of its home's blocks a node is in."""
+    return F.pmod(F.xxhash64("node"), F.col("n_blocks"))
 
 
-def _visits(members: DataFrame, homes: DataFrame) -> DataFrame:
-    """``(node, tile, is_guest)``: each node goes to meet every block of every home that it shares a bucket with."""
+def _meetings(members: DataFrame, homes: DataFrame) -> DataFrame:
+    """The rows of ``homes`` with ``(other_home, n_other)``, for every home that the node shares a bucket with."""
     housed = members.select("bucket", "node").join(homes, "node")
     neighbours = housed.select("bucket", F.col("home").alias("other_home"), F.col("n_blocks").alias("n_other"))
-    meetings = skew_join(housed, neighbours.distinct(), ["bucket"]).drop("bucket").distinct()
+    return skew_join(housed, neighbours.distinct(), ["bucket"]).drop("bucket").distinct()
+
+
+def _visits(meetings: DataFrame) -> DataFrame:
+    """``(node, tile, is_guest)``: each node goes to meet the first ``n_other`` blocks of the other home."""
     meetings = meetings.withColumn("other_part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_other") - 1)))
-    own = F.xxhash64("home", F.pmod(F.xxhash64("node"), F.col("n_blocks")))
-    other = F.xxhash64("other_home", "other_part")
+    own, other = F.xxhash64("home", _part()), F.xxhash64("other_home", "other_part")
     tile = F.least(own, other).alias("host_block"), F.greatest(own, other).alias("guest_block")
     return meetings.select("node", *tile, (own > other).alias("is_guest"))
 
@@ -181,20 +218,15 @@ class _Pruner:
         return prune_pairs(signatures, *candidate_pairs(signatures, is_guest, self.width), self.needed)
 
 
-def _prune(nodes: DataFrame, settings: JoinSettings) -> DataFrame:
-    """The visits of nodes to the tiles in which they have a hopeful pair, written down."""
+def _prune(visits: DataFrame, nodes: DataFrame, settings: JoinSettings) -> DataFrame:
+    """The visits of nodes to the tiles in which they have a hopeful pair."""
     pruner = _Pruner(settings)
 
     def prune_tile(tile: pa.Table) -> pa.Table:
         return tile.take(np.flatnonzero(np.bincount(np.concatenate(pruner.hopeful_pairs(tile)))))
 
-    members = materialize(_shared_buckets(nodes, pruner.width))
-    homes = materialize(_homes(members, nodes, settings))
-    visits = skew_join(_visits(members, homes), nodes.select("node", *ROW_KEY, "weight", "signature"), ["node"])
-    survivors = materialize(visits.groupBy(*_TILE).applyInArrow(prune_tile, visits.schema))
-    discard(members)
-    discard(homes)
-    return survivors
+    visitors = skew_join(visits, nodes.select("node", *ROW_KEY, "weight", "signature"), ["node"])
+    return visitors.groupBy(*_TILE).applyInArrow(prune_tile, visitors.schema)
 
 
 def _verify(texts: DataFrame, survivors: DataFrame, settings: JoinSettings) -> DataFrame:

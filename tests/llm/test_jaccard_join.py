@@ -7,7 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from aislewise.llm import minhash, queries
+from aislewise.llm import jaccard_join, minhash, queries
 from aislewise.llm.jaccard_join import JoinSettings, drop_near_duplicates, join_similar
 from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, bag, clashing, keeps_clashing_columns, numbered, prose
 from tests.support import recorded
@@ -79,6 +79,16 @@ def test_the_first_of_each_class_stays(spark, crowded_rows, nodes_per_block):
     assert keeps_clashing_columns(kept)
 
 
+def test_dropping_a_crowd_of_near_copies_takes_linearly_many_tiles(spark, monkeypatch):
+    rng, visits, counts = random.Random(9), jaccard_join._visits, []
+    original = prose(rng, 200)
+    monkeypatch.setattr(jaccard_join, "_visits", lambda rows: counts.append(visits(rows).count()) or visits(rows))
+    docs = numbered(spark, [edited(rng, original, 1) for _ in range(1000)])
+    assert [row.doc_id for row in drop_near_duplicates(docs, JoinSettings(nodes_per_block=20)).collect()] == [0]
+    # All tiles of the 50 blocks would take 50,000 visits.
+    assert sum(counts) < 4_000
+
+
 def test_odd_documents(spark):
     rng = random.Random(6)
     long, words = prose(rng, 150_000), [f"w{n}" for n in range(14)]
