@@ -5,7 +5,7 @@ validators agree, the revisit gets that response's payload and its headers, refr
 refresh them (RFC 9111, section 4.3.4). DataFrame functions only.
 
 The as-of join sorts headers, never payloads, and by ranges rather than by URL, so a URL that was fetched a
-billion times spreads over many tasks. Only the payloads that are asked for are shuffled.
+billion times spreads over many tasks. Payloads are shuffled once, or twice if responses are repeated.
 """
 
 from collections.abc import Sequence
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from aislewise.llm.expressions import let
 from aislewise.llm.warc import header_value
-from aislewise.operators.joins import sift, skew_join
+from aislewise.operators.joins import skew_join
 from aislewise.runtime.scratch import materialize
 
 # The header fields that a 304 response may refresh (RFC 9110, section 15.4.5), and the age that goes with its date.
@@ -135,9 +135,9 @@ def resolve_revisits(records: DataFrame, permitted_headers: Sequence[str] = PERM
         F.monotonically_increasing_id().alias("row_no"),
     )
     timeline = materialize(timeline)
-    revisits = materialize(_judged(_with_latest_response(timeline), permitted_headers))
+    revisits = _judged(_with_latest_response(timeline), permitted_headers)
 
-    payloads, _ = sift(records.where(is_response).select(*key, "payload"), revisits, _RESPONSE_KEY)
+    payloads = records.where(is_response).select(*key, "payload")
     if not timeline.where("is_response").groupBy(*_RESPONSE_KEY).count().where(F.col("count") > 1).isEmpty():
         payloads = payloads.groupBy(*_RESPONSE_KEY).agg(F.max("payload").alias("payload"))
     return skew_join(revisits, payloads, _RESPONSE_KEY, "left").drop(*_RESPONSE_KEY)
