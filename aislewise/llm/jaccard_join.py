@@ -18,6 +18,7 @@ Counting the links within a crowd of different near copies takes all of its tile
 wanted, every block first meets one of them, and the nodes that this connects are not compared again.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -42,7 +43,8 @@ from aislewise.llm.minhash import (
 )
 from aislewise.operators.components import connected_components
 from aislewise.operators.joins import sift, skew_join
-from aislewise.runtime.scratch import discard, materialize
+from aislewise.operators.placement import shuffle_width
+from aislewise.runtime.scratch import discard, materialize, materialize_measured
 
 _PORTION_BYTES = 4 << 20
 _TILE = ["host_block", "guest_block"]
@@ -50,6 +52,8 @@ _TILE = ["host_block", "guest_block"]
 # From this many blocks on, a home is worth a pass of its own that spares most of its tiles.
 _CROWD_BLOCKS = 8
 
+_SMALLEST_BLOCK = 64
+
 
 @dataclass(frozen=True)
 class JoinSettings:
@@ -176,10 +180,17 @@ def _links(texts: DataFrame, nodes: DataFrame, settings: JoinSettings, every_lin
 
 
 def _with_blocks(homes: DataFrame, nodes: DataFrame, settings: JoinSettings) -> DataFrame:
-    """``(node, home, n_blocks)``, where ``n_blocks`` is the number of blocks that the home needs."""
-    homes = homes.join(nodes.select("node", "n_shingles"), "node")
-    load = F.greatest(F.count("*") / settings.nodes_per_block, F.sum("n_shingles") / settings.shingles_per_block)
-    blocks = homes.groupBy("home").agg(F.ceil(load).alias("n_blocks"))
+    """``(node, home, n_blocks)``, where ``n_blocks`` is the number of blocks that the home needs.
+
+    Blocks shrink below their limit where a full tile would be more than one task's share of all comparisons.
+    """
+    homes = materialize(homes.join(nodes.select("node", "n_shingles"), "node"))
+    sizes = homes.groupBy("home").agg(F.count("*").alias("size"), F.sum("n_shingles").alias("n_shingles"))
+    sizes, measured = materialize_measured(sizes, n_pairs=F.zeroifnull(F.sum(F.pow("size", 2) / 2)))
+    fair_size = max(_SMALLEST_BLOCK, math.sqrt(measured["n_pairs"] / shuffle_width(homes)))
+    by_nodes = F.col("size") / min(fair_size, settings.nodes_per_block)
+    load = F.greatest(by_nodes, F.col("n_shingles") / settings.shingles_per_block)
+    blocks = sizes.select("home", F.ceil(load).alias("n_blocks"))
     return materialize(skew_join(homes.drop("n_shingles"), blocks, ["home"]))
 
 
