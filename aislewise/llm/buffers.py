@@ -1,5 +1,6 @@
 """Ragged data inside a task: Arrow columns of texts or lists as one flat NumPy array plus offsets."""
 
+import ctypes
 from collections.abc import Iterator
 from itertools import pairwise
 
@@ -42,4 +43,12 @@ def runs_within(sizes: np.ndarray, budget: int) -> Iterator[slice]:
 
 def portions(values: pa.Array, n_bytes: int) -> Iterator[slice]:
     """Cut a string or binary column into runs of about ``n_bytes``, which bounds a task's working memory."""
-    return runs_within(pc.binary_length(values).fill_null(0).to_numpy(), n_bytes)
+    yield from runs_within(pc.binary_length(values).fill_null(0).to_numpy(), n_bytes)
+    release_freed_memory()
+
+
+def release_freed_memory() -> None:
+    """Python workers outlive their tasks, and their allocators would hold on to the most that any task has used."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)

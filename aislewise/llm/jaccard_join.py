@@ -46,7 +46,7 @@ from aislewise.operators.joins import sift, skew_join
 from aislewise.operators.placement import shuffle_width
 from aislewise.runtime.scratch import discard, materialize, materialize_measured
 
-_PORTION_BYTES = 4 << 20
+_PORTION_BYTES = 1 << 20
 _TILE = ["host_block", "guest_block"]
 
 # From this many blocks on, a home is worth a pass of its own that spares most of its tiles.
@@ -121,7 +121,7 @@ def _classify(docs: DataFrame, settings: JoinSettings, every_link: bool) -> Data
 
 
 def _with_sets(batches: Iterator[pa.RecordBatch], n_words: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
-    """A few megabytes of rows at a time, without their texts, and the shingle sets of those."""
+    """A megabyte of rows at a time, without their texts, and the shingle sets of those."""
     for batch in batches:
         for run in portions(batch["text"], _PORTION_BYTES):
             yield batch[run].drop_columns("text"), list(shingle_sets(batch["text"][run], n_words))

@@ -3,18 +3,21 @@
 import json
 from array import array
 from collections.abc import Iterator
+from functools import partial
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from aislewise.llm.buffers import binary_column, flat_bytes, offsets_of, portions, ranges
 from aislewise.llm.vocabularies import ID_TYPE, read_vocabulary
 
-_PORTION_BYTES = 16 << 20
-_TOKENS_PER_BATCH = 1 << 20
+_PORTION_BYTES = 2 << 20
+_CACHE_BYTES = 8 << 20
+_TOKENS_PER_BATCH = 1 << 18
 
 _OTHER, _SPACE, _BREAK, _ALPHANUMERIC, _PUNCTUATION, _VISIBLE = range(6)
 
@@ -74,17 +77,43 @@ def _encode_each(tokenizer: Tokenizer, words: pa.Array) -> tuple[np.ndarray, np.
     return np.array(ids, ID_TYPE), np.array(offsets)
 
 
-def encode_by_words(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[np.ndarray]:
-    """Each text's ids. Words repeat, so encoding only the distinct ones takes a sixth of the time."""
-    data, offsets = flat_bytes(texts)
-    starts = _word_starts(data)
-    starts[offsets] = True
-    starts = np.flatnonzero(starts)
-    words = binary_column(data, starts).cast(pa.string()).dictionary_encode()
-    ids, id_offsets = _encode_each(tokenizer, words.dictionary)
-    sizes = np.diff(id_offsets)
-    for text in np.split(words.indices.to_numpy(), np.searchsorted(starts, offsets[1:-1])):
-        yield ids[ranges(id_offsets[text], sizes[text])]
+class WordEncoder:
+    """Encodes texts word by word. Words repeat, so a bounded memory of their ids saves three quarters of the time."""
+
+    def __init__(self, tokenizer: Tokenizer, cache_bytes: int = _CACHE_BYTES):
+        self._tokenizer, self._cache_bytes = tokenizer, cache_bytes
+        self._forget()
+
+    def __call__(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """Each text's ids."""
+        data, offsets = flat_bytes(texts)
+        starts = _word_starts(data)
+        starts[offsets] = True
+        starts = np.flatnonzero(starts)
+        words = binary_column(data, starts).cast(pa.string()).dictionary_encode()
+        places = self._places_of(words.dictionary)
+        firsts, sizes = self._offsets[places], self._offsets[places + 1] - self._offsets[places]
+        for text in np.split(words.indices.to_numpy(), np.searchsorted(starts, offsets[1:-1])):
+            yield self._ids[ranges(firsts[text], sizes[text])]
+
+    def _forget(self) -> None:
+        self._words, self._ids, self._offsets = pa.array([], pa.string()), np.empty(0, ID_TYPE), np.zeros(1, np.int64)
+
+    def _places_of(self, distinct: pa.Array) -> np.ndarray:
+        """Where each of some distinct words is remembered, once the unknown ones have been encoded."""
+        if self._words.nbytes > self._cache_bytes:
+            self._forget()
+        wanted_as = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
+        places = np.full(len(distinct), -1)
+        places[wanted_as[wanted_as >= 0]] = np.flatnonzero(wanted_as >= 0)
+        unknown = np.flatnonzero(places < 0)
+        places[unknown] = len(self._words) + np.arange(len(unknown))
+
+        ids, offsets = _encode_each(self._tokenizer, distinct.take(unknown))
+        self._words = pa.concat_arrays([self._words, distinct.take(unknown)])
+        self._offsets = np.concatenate([self._offsets, len(self._ids) + offsets[1:]])
+        self._ids = np.concatenate([self._ids, ids])
+        return places
 
 
 def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[np.ndarray]:
@@ -113,7 +142,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id:
     ``<|endoftext|>`` are ordinary text, every row counts whatever its id, and other columns are ignored.
     """
     tokenizer_json = read_vocabulary(docs.sparkSession, tokenizer_path)
-    encode = encode_by_words if splits_like_gpt2(tokenizer_json) else _encode_whole
+    by_words = splits_like_gpt2(tokenizer_json)
     shipped = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def cut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,10 +150,11 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id:
         tokenizer.encode_special_tokens = True
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        encode = WordEncoder(tokenizer) if by_words else partial(_encode_whole, tokenizer)
         ending = np.array([end_id], ID_TYPE)
         for batch in batches:
             texts = batch["text"]
-            encoded = chain.from_iterable(encode(tokenizer, texts[run]) for run in portions(texts, _PORTION_BYTES))
+            encoded = chain.from_iterable(encode(texts[run]) for run in portions(texts, _PORTION_BYTES))
             waiting, n_tokens = [], 0
             for done, ids in enumerate(encoded, 1):
                 waiting.append(np.concatenate([ids, ending]))

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from aislewise.llm import queries
 from aislewise.llm.packing import OpenBins, assemble_sequences, pack_documents, pack_pieces
-from aislewise.llm.pieces import cut_into_pieces, encode_by_words
+from aislewise.llm.pieces import WordEncoder, cut_into_pieces
 from aislewise.llm.vocabularies import vocabulary_path
 from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, bag, clashing, keeps_clashing_columns, numbered, prose
 from tests.support import recorded
@@ -21,6 +21,7 @@ from tests.support import recorded
 PATH = vocabulary_path(queries.TOKENIZER_FILE)
 TOKENIZER = Tokenizer.from_file(PATH.removeprefix("file://"))
 TOKENIZER.encode_special_tokens = True
+WORD_ENCODER = WordEncoder(TOKENIZER, cache_bytes=500)
 
 TRICKY_TEXTS = st.text("aZs't1.,  \n\n\t\r\x1cé\u00a0\u2003\u0085語😀", max_size=20)
 
@@ -70,7 +71,7 @@ def test_bitset_places_like_a_list_of_open_bins(lengths, limit):
 @settings(max_examples=400, deadline=None)
 @given(st.lists(st.none() | TRICKY_TEXTS | st.text(), min_size=1))
 def test_encoding_distinct_words_changes_no_id(texts):
-    encoded = encode_by_words(TOKENIZER, pa.array(["skipped", *texts], pa.string())[1:])
+    encoded = WORD_ENCODER(pa.array(["skipped", *texts], pa.string())[1:])
     assert [ids.tolist() for ids in encoded] == [ids_of(text) for text in texts]
 
 
