@@ -2,6 +2,7 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` holds the tables ``documents`` and ``labels``, and
 works on all that the stage before it kept. All but the last return the columns that they were given.
+Unless the session has its own limit on Arrow batches, the stages that run Python give it ``ARROW_OPTIONS``.
 
     python corpus_pipeline.py --data corpus --output corpus/prepared
 """
@@ -22,9 +23,13 @@ from aislewise.runtime.filesystem import FileSystem, OwnFolder
 from aislewise.runtime.scratch import scratch_folder, scratch_scope
 from aislewise.runtime.session import build_session
 
+# A batch of texts lies outside the executor's heap twice, in the JVM and in the Python worker.
+ARROW_OPTIONS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20)}
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality network rejects. A null text is judged as an empty one."""
+    _limit_arrow_batches(spark)
     return keep_good_documents(docs, quality_model(spark, sf_dir))
 
 
@@ -38,6 +43,7 @@ def dedupe_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def dedupe_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of copies and near copies. The texts without words are one such group."""
+    _limit_arrow_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -48,9 +54,15 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise every row, a null text as empty; return each piece's ids and its place in a sequence of 1,024."""
+    _limit_arrow_batches(spark)
     return pack_documents(docs, vocabulary_path(TOKENIZER_FILE), END_ID)
 
 
+def _limit_arrow_batches(spark: SparkSession) -> None:
+    for option, value in ARROW_OPTIONS.items():
+        spark.conf.set(option, spark.conf.get(option, value))
+
+
 def _remeasured(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("long"))
 
@@ -89,7 +101,7 @@ def main() -> None:
     parser.add_argument("--data", required=True, help="folder with documents.parquet and labels.parquet")
     parser.add_argument("--output", required=True, help="folder for the result of each stage")
     arguments = parser.parse_args()
-    run(build_session(), arguments.data, arguments.output)
+    run(build_session(ARROW_OPTIONS), arguments.data, arguments.output)
 
 
 if __name__ == "__main__":
