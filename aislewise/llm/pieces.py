@@ -46,13 +46,17 @@ def splits_like_gpt2(tokenizer_json: str) -> bool:
     )
 
 
-def _word_starts(data: np.ndarray) -> np.ndarray:
-    """For each byte, and for the end, whether a match of the GPT-2 split pattern is sure to begin there."""
+def _word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """For each byte of some texts, and for the end, whether a match of the GPT-2 split pattern is sure to begin there.
+
+    White space at the end of a text is one match, whatever the next text begins with.
+    """
     kinds = _byte_kinds()[data]
     this, following = kinds[:-1], kinds[1:]
     starts = np.zeros(len(data) + 1, bool)
-    before_visible = following >= _ALPHANUMERIC
-    starts[:-2] = before_visible & ((this == _SPACE) | (this == _BREAK))
+    starts[offsets] = True
+    before_visible = (following >= _ALPHANUMERIC) & ~starts[1:-1]
+    starts[:-2] |= before_visible & ((this == _SPACE) | (this == _BREAK))
     starts[1:-1] |= before_visible & (this == _BREAK)
     starts[1:-1] |= (this == _ALPHANUMERIC) & (following == _PUNCTUATION)
     return starts
@@ -87,9 +91,7 @@ class WordEncoder:
     def __call__(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """Each text's ids."""
         data, offsets = flat_bytes(texts)
-        starts = _word_starts(data)
-        starts[offsets] = True
-        starts = np.flatnonzero(starts)
+        starts = np.flatnonzero(_word_starts(data, offsets))
         words = binary_column(data, starts).cast(pa.string()).dictionary_encode()
         places = self._places_of(words.dictionary)
         firsts, sizes = self._offsets[places], self._offsets[places + 1] - self._offsets[places]

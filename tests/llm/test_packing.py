@@ -4,6 +4,7 @@ import json
 import random
 import zlib
 from collections import defaultdict
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -75,6 +76,12 @@ def test_encoding_distinct_words_changes_no_id(texts):
     assert [ids.tolist() for ids in encoded] == [ids_of(text) for text in texts]
 
 
+def test_ids_do_not_depend_on_the_neighbouring_texts():
+    shorts = ["".join(characters) for size in range(5) for characters in product("s'1 \n\u00a0語", repeat=size)]
+    texts = [text for short in shorts for neighbour in ("a", ".", " ", "\n", "語", "") for text in (short, neighbour)]
+    assert [ids.tolist() for ids in WORD_ENCODER(pa.array(texts))] == [ids_of(text) for text in texts]
+
+
 def test_recorded_documents_fill_their_sequences(spark):
     docs = queries.read_corpus_table(spark, recorded(), "documents").select("doc_id", "text").collect()
     assert check_packing(queries.packed_pieces(spark, recorded()), docs, 1024) > 0.97
