@@ -15,9 +15,14 @@ def shuffle_width(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def place_evenly(rows: DataFrame, group: str, n_tasks: int) -> DataFrame:
+    """Partition by a column of consecutive integers, so that up to ``n_tasks`` tasks get equally many groups."""
+    return rows.repartitionById(min(n_tasks, _most_tasks(rows)), group)
+
+
 def deal_out(rows: DataFrame, group: str, n_tasks: int) -> GroupedData:
-    """Group by a column of consecutive numbers, so that up to ``n_tasks`` tasks get equally many groups."""
-    return rows.repartitionById(min(n_tasks, _most_tasks(rows)), group).groupBy(group)
+    """The groups of :func:`place_evenly`."""
+    return place_evenly(rows, group, n_tasks).groupBy(group)
 
 
 def spread_for_copying(rows: DataFrame, keys: Sequence[str], n_rows: int, n_copies: int) -> DataFrame:
