@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.llm.pieces import cut_into_pieces
+from aislewise.operators.placement import place_evenly
 
 SEQUENCE_TOKENS = 1024
 OPEN_BINS = 1024
@@ -78,9 +79,9 @@ def pack_pieces(
         raise ValueError("at least one bin must be open")
     pieces = pieces.drop("sequence_id", "offset")
     arrival = F.xxhash64("doc_id", "piece", "length")
-    lane = F.pmod(arrival, n_lanes)
+    lane = F.pmod(arrival, n_lanes).cast("int")
     dealt = pieces.select(F.struct("*").alias("row"), lane.alias("lane"), arrival.alias("arrival"), "length")
-    queues = dealt.repartition("lane").sortWithinPartitions("lane", "arrival", "row")
+    queues = place_evenly(dealt, "lane", n_lanes).sortWithinPartitions("lane", "arrival", "row")
 
     def pack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, bins = None, None

@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from aislewise.llm import queries
@@ -106,6 +107,12 @@ def test_lanes_do_not_depend_on_the_layout(spark):
     assert bag(packed) == bag(pack_pieces(clashing(pieces.repartition(3)), 5, 16, 4))
 
 
+def test_each_lane_gets_a_task_of_its_own(spark):
+    pieces = spark.range(8000).select(F.col("id").alias("doc_id"), F.lit(0).alias("piece"), F.lit(5).alias("length"))
+    loads = [load for _, load in pack_pieces(pieces, 8, 16, 4).groupBy(F.spark_partition_id()).count().collect()]
+    assert len(loads) == 8 and max(loads) < 1200
+
+
 def test_sequences_hold_the_pieces_at_their_offsets(spark):
     packed = pack_documents(numbered(spark, ODD_TEXTS), PATH, 2, 32)
     sequences = {row.sequence_id: row for row in assemble_sequences(packed).collect()}
