@@ -82,10 +82,10 @@ class Evidence:
         """Merge results of :meth:`condensed`, condensing again along the way so that memory stays bounded."""
 
         def merge(held: list[pa.RecordBatch]) -> Evidence:
-            table = pa.Table.from_batches(held)
-            rows = pc.list_flatten(table["evidence"]).to_numpy().reshape(-1, n_factors + 1)
-            n_rows = pc.list_value_length(table["evidence"]).to_numpy() // (n_factors + 1)
-            return cls.of_links(np.repeat(table["id"].to_numpy(), n_rows), np.arange(len(rows)), rows)
+            ids, evidence = (pa.chunked_array([batch[name] for batch in held]) for name in ("id", "evidence"))
+            rows = pc.list_flatten(evidence).to_numpy().reshape(-1, n_factors + 1)
+            n_rows = pc.list_value_length(evidence).to_numpy() // (n_factors + 1)
+            return cls.of_links(np.repeat(ids.to_numpy(), n_rows), np.arange(len(rows)), rows)
 
         held, room = [], _BYTES_BEFORE_CONDENSING
         for batch in batches:

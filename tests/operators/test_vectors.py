@@ -99,7 +99,9 @@ def test_condensing_evidence_on_the_way_changes_no_solution(monkeypatch):
     vectors = np.random.default_rng(3).normal(size=(300, 5))
     targets, picks = np.minimum(np.arange(300) // 2, 4), np.arange(300)
     parts = (Evidence.of_links(targets[part::7], picks[part::7], with_ones(vectors)).condensed() for part in range(7))
-    solved = Evidence.of_batches(parts, 5).solve(vectors.T @ vectors, brute_force.REGULARIZATION)
+    # As in a task, the batches also hold the column that they were grouped by.
+    batches = (part.append_column("block", pa.repeat(3, len(part))) for part in parts)
+    solved = Evidence.of_batches(batches, 5).solve(vectors.T @ vectors, brute_force.REGULARIZATION)
     expected = brute_force.solve({target: picks[targets == target] for target in range(5)}, dict(enumerate(vectors)))
     np.testing.assert_allclose(solved, list(expected.values()))
 
