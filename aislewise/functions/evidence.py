@@ -21,6 +21,7 @@ from aislewise.functions.kernels import to_matrix
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 EVIDENCE_COLUMNS = "id BIGINT, evidence ARRAY<DOUBLE>"
+SIGNED_EVIDENCE_COLUMNS = f"{EVIDENCE_COLUMNS}, senders ARRAY<INT>"
 
 # An imaginary product, with an id below all real ones, that every user has.
 # Its evidence gives the Gram matrix of all users.
@@ -157,3 +158,27 @@ def about_products(baskets: pa.Table, user_vectors: np.ndarray) -> pa.Table:
     shares = sizes / np.maximum(baskets["whole_size"].fill_null(0).to_numpy(), sizes)
     everyone = Evidence.of_links(np.full(len(baskets), EVERYONE), places, rows * np.sqrt(shares)[:, None])
     return pa.Table.from_batches([linked.condensed(), everyone.condensed()])
+
+
+def signed(evidence: pa.Table, block: int) -> pa.Table:
+    """Add ``senders``: the user block that gives this evidence, and that will need each product's next vector."""
+    bounds = np.append(0, np.cumsum(evidence["id"].to_numpy() != EVERYONE))
+    senders = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), np.full(bounds[-1], block, np.int32))
+    return evidence.append_column("senders", senders)
+
+
+def merge_signed(batches: Iterable[pa.RecordBatch], n_factors: int) -> tuple[Evidence, pa.ListArray]:
+    """Merge :func:`signed` evidence, and list all senders of each of its targets."""
+    targets, senders = [], []
+
+    def noted(batch: pa.RecordBatch) -> pa.RecordBatch:
+        targets.append(batch["id"].take(pc.list_parent_indices(batch["senders"])).to_numpy())
+        # A view would keep the whole batch in memory.
+        senders.append(pc.list_flatten(batch["senders"]).to_numpy().copy())
+        return batch
+
+    evidence = Evidence.of_batches(map(noted, batches), n_factors)
+    owners = np.concatenate(targets)
+    order = np.argsort(owners, kind="stable")
+    bounds = np.append(np.searchsorted(owners[order], evidence.ids), len(order))
+    return evidence, pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), np.concatenate(senders)[order])

@@ -93,8 +93,9 @@ def alternate(
             lambda: ProductSide.of(start),
         ],
     )
-    previous, products = _iterate(blocks, products, range(n_done + 1, settings.n_iterations + 1), after_iteration)
-    return training.model(blocks.solve_users(previous), products.vectors.select("id", "features"))
+    with blocks.held_in_place():
+        previous, products = _iterate(blocks, products, range(n_done + 1, settings.n_iterations + 1), after_iteration)
+        return training.model(blocks.solve_users(previous), products.vectors.select("id", "features"))
 
 
 def fit(
@@ -110,8 +111,10 @@ def fit(
         no_vectors = training.spark.createDataFrame([], "id BIGINT, features ARRAY<FLOAT>").limit(0)
         return training.model(no_vectors, no_vectors)
     blocks = UserBlocks(training.ratings, training.n_ratings, settings.n_factors, settings.regularization, limits)
-    _, products = _iterate(blocks, blocks.first_products(settings.seed), range(2, settings.n_iterations + 1))
-    return training.model(blocks.solve_users(products), products.vectors.select("id", "features")).in_single_precision()
+    with blocks.held_in_place():
+        _, products = _iterate(blocks, blocks.first_products(settings.seed), range(2, settings.n_iterations + 1))
+        model = training.model(blocks.solve_users(products), products.vectors.select("id", "features"))
+    return model.in_single_precision()
 
 
 def _iterate(

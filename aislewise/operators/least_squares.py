@@ -4,15 +4,18 @@ Users are hashed into blocks of bounded size. One iteration is one Spark plan wi
 
 1. A user block receives the vectors of its products, solves its users, and condenses their vectors into
    evidence of bounded size per product. User vectors, by far the larger side, are never shuffled.
-2. A product block merges the evidence from all user blocks and solves its products.
+2. A product block merges the evidence from all user blocks and solves its products. It lists the blocks that
+   spoke of each product, so that the new vector goes back to just those, without a join.
 
-A best-seller thus costs one small matrix per user block, and with very many blocks those matrices are
+Vectors out and evidence back are an iteration's only shuffles: the interactions stay where they are solved.
+A best-seller costs one small matrix per user block, and with very many blocks those matrices are
 merged in two levels. A crawler's products are cut into parts that lie in different blocks; such users
 are solved beforehand, from the condensed evidence of their parts.
 """
 
 import math
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,10 +23,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aislewise.functions.evidence import EVERYONE, EVIDENCE_COLUMNS, Evidence, about_products, random_directions
+from aislewise.functions.evidence import (
+    EVERYONE,
+    EVIDENCE_COLUMNS,
+    SIGNED_EVIDENCE_COLUMNS,
+    Evidence,
+    about_products,
+    merge_signed,
+    random_directions,
+    signed,
+)
 from aislewise.functions.hashing import bucket
 from aislewise.functions.kernels import to_lists, to_matrix
-from aislewise.operators.placement import deal_out
+from aislewise.operators.placement import deal_out, place_evenly
 from aislewise.runtime.scratch import materialize, materialize_counted, materialize_measured
 
 # Small inputs get smaller blocks, down to this size, so that all cores have work.
@@ -56,10 +68,14 @@ def gram_matrix(vectors: DataFrame) -> np.ndarray:
 
 @dataclass(frozen=True)
 class ProductSide:
-    """Written product vectors ``(id, features)`` and their Gram matrix."""
+    """Written product vectors ``(id, features)`` and their Gram matrix.
+
+    Vectors that were ``solved_for`` some user blocks name the blocks that need them, in column ``senders``.
+    """
 
     vectors: DataFrame
     gram: np.ndarray
+    solved_for: "UserBlocks | None" = None
 
     @classmethod
     def of(cls, vectors: DataFrame) -> "ProductSide":
@@ -92,17 +108,27 @@ class UserBlocks:
         sizes = links.groupBy("user_id").agg(F.count("*").alias("whole_size"))
         split_users, self._n_split_users = materialize_counted(sizes.where(F.col("whole_size") > part_size))
         part = bucket(F.ceil(F.col("whole_size") / part_size), "product_id")
-        self._baskets = materialize(
+        baskets = materialize(
             links.join(split_users, "user_id", "left")
             .groupBy(F.col("user_id").alias("id"), "whole_size", part.alias("part"))
             .agg(F.collect_list(F.col("product_id").cast("bigint")).alias("products"))
             .withColumn("block", bucket(self._n_user_blocks, "id", "part"))
         )
-        routes = self._baskets.select("block", F.explode("products").alias("id")).groupBy("block", "id").count()
+        self._baskets = place_evenly(baskets, "block", self._n_user_blocks).sortWithinPartitions("block")
+        routes = baskets.select("block", F.explode("products").alias("id")).groupBy("block", "id").count()
         evidence_rows = F.sum(F.least("count", F.lit(n_factors + 1)))
         self._routes, measured = materialize_measured(routes, evidence_rows=evidence_rows)
         self._n_product_blocks = blocks_for(measured["evidence_rows"] or 0)
 
+    @contextmanager
+    def held_in_place(self) -> Iterator[None]:
+        """Keep each block on the executor that solves it. A lost one is made again from the written table."""
+        self._baskets.persist()
+        try:
+            yield
+        finally:
+            self._baskets.unpersist()
+
     def solve_users(self, products: ProductSide) -> DataFrame:
         """``(id, features)``: every user's best vector, given the products'."""
         gram, regularization = products.gram, self._regularization
@@ -123,16 +149,18 @@ class UserBlocks:
         n_factors = self._n_factors
 
         def draw_and_condense(baskets: pa.Table) -> pa.Table:
-            return about_products(baskets, random_directions(baskets["id"].to_numpy(), n_factors, seed))
+            drawn = random_directions(baskets["id"].to_numpy(), n_factors, seed)
+            return signed(about_products(baskets, drawn), baskets["block"][0].as_py())
 
-        blocks = deal_out(self._baskets, "block", self._n_user_blocks)
-        return self._solve_products(blocks.applyInArrow(draw_and_condense, EVIDENCE_COLUMNS))[0]
+        blocks = self._baskets.groupBy("block")
+        return self._solve_products(blocks.applyInArrow(draw_and_condense, SIGNED_EVIDENCE_COLUMNS))[0]
 
     def _solve_products(self, evidence_rows: DataFrame) -> tuple[ProductSide, float]:
         n_factors, regularization, n_blocks = self._n_factors, self._regularization, self._n_product_blocks
 
         def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            user_gram, evidence = Evidence.of_batches(batches, n_factors).split_off_first()
+            merged, senders = merge_signed(batches, n_factors)
+            user_gram, evidence = merged.split_off_first()
             vectors = evidence.solve(user_gram, regularization)
             # The block's two totals ride on its first row.
             blanks = [None] * (len(vectors) - 1)
@@ -140,6 +168,7 @@ class UserBlocks:
                 {
                     "id": evidence.ids,
                     "features": to_lists(vectors),
+                    "senders": senders[1:],
                     "loss": [evidence.loss(vectors, regularization), *blanks],
                     "gram": [(vectors.T @ vectors).ravel(), *blanks],
                 }
@@ -148,7 +177,7 @@ class UserBlocks:
         everywhere, own = F.sequence(F.lit(0), F.lit(n_blocks - 1)), F.array(bucket(n_blocks, "id"))
         blocks = F.explode(F.when(F.col("id") == EVERYONE, everywhere).otherwise(own))
         placed = self._premerged(evidence_rows).withColumn("block", blocks)
-        schema = f"{_VECTORS}, loss DOUBLE, gram ARRAY<DOUBLE>"
+        schema = f"{_VECTORS}, senders ARRAY<INT>, loss DOUBLE, gram ARRAY<DOUBLE>"
         solved = deal_out(placed, "block", n_blocks).applyInArrow(solve, schema)
         # A few blocks can report their Gram matrices with the write, which saves a job per iteration.
         if n_blocks <= self._fan_in:
@@ -157,7 +186,7 @@ class UserBlocks:
         else:
             vectors, measured = materialize_measured(solved, loss=F.sum("loss"))
             gram = gram_matrix(vectors)
-        return ProductSide(vectors, gram), measured["loss"] or 0.0
+        return ProductSide(vectors, gram, solved_for=self), measured["loss"] or 0.0
 
     def _product_evidence(self, products: ProductSide) -> DataFrame:
         """Per user block, what its freshly solved users say about each of its products."""
@@ -168,12 +197,12 @@ class UserBlocks:
             is_part = baskets["whole_size"].is_valid().to_numpy()
             if is_part.any():
                 solved[is_part] = to_matrix(baskets["features"].drop_null())
-            return about_products(baskets, solved)
+            return signed(about_products(baskets, solved), baskets["block"][0].as_py())
 
         baskets = self._baskets
         if self._n_split_users:
             baskets = baskets.join(self._solve_split_users(products), "id", "left")
-        return self._per_block(baskets, products, solve_and_condense, EVIDENCE_COLUMNS)
+        return self._per_block(baskets, products, solve_and_condense, SIGNED_EVIDENCE_COLUMNS)
 
     def _premerged(self, evidence: DataFrame) -> DataFrame:
         """Leave each product with about the square root of its number of matrices, if they are many."""
@@ -183,12 +212,13 @@ class UserBlocks:
         n_blocks = max(self._n_product_blocks, n_teams)
 
         def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield Evidence.of_batches(batches, n_factors).condensed()
+            merged, senders = merge_signed(batches, n_factors)
+            yield merged.condensed().append_column("senders", senders)
 
         # A partition is a fixed set of user blocks, so a retried task sends its rows where the lost one did.
         teamed = evidence.withColumn("team", F.spark_partition_id() % n_teams)
         placed = teamed.withColumn("block", bucket(n_blocks, "id", "team"))
-        return deal_out(placed, "block", n_blocks).applyInArrow(merge, EVIDENCE_COLUMNS)
+        return deal_out(placed, "block", n_blocks).applyInArrow(merge, SIGNED_EVIDENCE_COLUMNS)
 
     def _solve_split_users(self, products: ProductSide) -> DataFrame:
         gram, regularization = products.gram, self._regularization
@@ -207,6 +237,9 @@ class UserBlocks:
         self, baskets: DataFrame, products: ProductSide, task: Callable[[pa.Table, pa.Table], pa.Table], schema: str
     ) -> DataFrame:
         """Apply ``task`` to each block's baskets and the vectors of the products in that block."""
-        needed = self._routes.join(products.vectors, "id").select("block", "id", "features")
-        left, right = (deal_out(rows, "block", self._n_user_blocks) for rows in (baskets, needed))
-        return left.cogroup(right).applyInArrow(task, schema)
+        if products.solved_for is self:
+            routed = products.vectors.withColumn("block", F.explode("senders"))
+        else:
+            routed = self._routes.join(products.vectors, "id")
+        needed = deal_out(routed.select("block", "id", "features"), "block", self._n_user_blocks)
+        return baskets.groupBy("block").cogroup(needed).applyInArrow(task, schema)

@@ -5,10 +5,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from aislewise.operators import requests
+from aislewise.operators import least_squares, requests
 from aislewise.operators.factorization import FactorModel
 from aislewise.operators.interactions import distinct_interactions, transaction_pieces, transactions
 from aislewise.operators.joins import look_up, missing_from, sift, skew_join
+from aislewise.operators.least_squares import BlockLimits, UserBlocks
 from aislewise.operators.matching import match_in_groups
 from aislewise.operators.pairs import join_in_tiles
 from aislewise.operators.ranking import number_rows, top_per_group
@@ -126,3 +127,21 @@ def test_a_long_transaction_is_sorted_in_pieces_and_kept_whole(cluster):
     assert transaction_pieces(interactions).agg(F.max("n_products")).first()[0] < 1_000
     expected = [(user, ",".join(sorted(products)), len(products)) for user, products in baskets.items()]
     assert_same_rows(transactions(interactions), expected)
+
+
+def test_an_iteration_shuffles_vectors_and_evidence_but_no_interactions(cluster, plan_of, monkeypatch):
+    links = cluster.range(300).selectExpr("id % 100 AS user_id", "id % 7 AS product_id")
+    blocks = UserBlocks(links, 300, n_factors=2, regularization=0.01, limits=BlockLimits(links=100))
+    write, plans = least_squares.materialize_measured, []
+
+    def explain_and_write(frame, **totals):
+        plans.append(plan_of(frame))
+        return write(frame, **totals)
+
+    with blocks.held_in_place():
+        products = blocks.first_products(seed=1)
+        monkeypatch.setattr(least_squares, "materialize_measured", explain_and_write)
+        blocks.iterate(products)
+    evidence, held, vectors = re.split(r"InMemoryTableScan|\+- Sort \[block[^\n]*\n *\+- Project", plans[0])[-3:]
+    assert "InMemoryRelation" in held and "Join" not in plans[0]
+    assert evidence.count("Exchange") == vectors.count("Exchange") == 1

@@ -106,7 +106,21 @@ def test_condensing_evidence_on_the_way_changes_no_solution(monkeypatch):
     np.testing.assert_allclose(solved, list(expected.values()))
 
 
-def test_split_users_and_two_level_merging_keep_the_iterations_exact(spark):
+def test_merged_evidence_names_each_block_that_has_a_product():
+    def from_block(block, products):
+        targets = np.array([*products, evidence.EVERYONE])
+        rows = Evidence.of_links(targets, np.zeros_like(targets), np.ones((1, 3))).condensed()
+        return evidence.signed(pa.table(rows), block).to_batches()[0]
+
+    merged, senders = evidence.merge_signed([from_block(4, [7, 0]), from_block(0, [9]), from_block(2, [9, 7])], 2)
+    assert dict(zip(merged.ids, senders.to_pylist())) == {evidence.EVERYONE: [], 0: [4], 7: [4, 2], 9: [0, 2]}
+
+
+def test_split_users_and_two_level_merging_keep_the_iterations_exact(spark, monkeypatch):
+    # Tasks get many small batches and condense after each, as they do with large inputs.
+    monkeypatch.setattr(evidence, "_BYTES_BEFORE_CONDENSING", 100)
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "5")
     baskets, random = skewed_baskets(), np.random.default_rng(4)
     products = {code: random.normal(size=4) for code in sorted(baskets[-1])}
     training, losses = TrainingSet(interactions_of(spark, baskets)), []
