@@ -30,13 +30,21 @@ def split_records(stream: BinaryIO) -> Iterator[bytes]:
                 lines.append(stream.readline())
             header = b"".join(lines)
             announced = _CONTENT_LENGTH.search(header)
-            yield header + stream.read(int(announced[1]) if announced else 0)
+            yield b"".join([header, *_read_up_to(stream, int(announced[1]) if announced else 0)])
 
 
-def _records_of(content: bytes) -> Iterator[bytes | None]:
-    stream = io.BytesIO(content)
+def _read_up_to(stream: BinaryIO, n_bytes: int) -> Iterator[bytes]:
+    """In parts, since a single read would reserve all the memory that a garbled length asks for."""
+    while part := stream.read(min(n_bytes, _BYTES_PER_BATCH)):
+        n_bytes -= len(part)
+        yield part
+
+
+def records_of(content: pa.Buffer) -> Iterator[bytes | None]:
+    """The records of a plain or gzipped file, read without copying it, and ``None`` for a damaged rest."""
+    stream = io.BufferedReader(pa.BufferReader(content))
     try:
-        yield from split_records(gzip.GzipFile(fileobj=stream) if content.startswith(_GZIP_MAGIC) else stream)
+        yield from split_records(gzip.GzipFile(fileobj=stream) if stream.peek().startswith(_GZIP_MAGIC) else stream)
     except (EOFError, gzip.BadGzipFile, zlib.error):
         yield None
 
@@ -52,15 +60,15 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
         def batch_of(file: str, records: list[bytes | None]) -> pa.RecordBatch:
             return pa.record_batch({"file": pa.repeat(file, len(records)), "record": pa.array(records, pa.binary())})
 
-        for file in (row for batch in batches for row in batch.to_pylist()):
+        for file, content in (row for batch in batches for row in zip(batch["path"].to_pylist(), batch["content"])):
             records, n_bytes = [], 0
-            for record in _records_of(file["content"]):
+            for record in records_of(content.as_buffer()):
                 records.append(record)
                 n_bytes += len(record or b"")
                 if n_bytes >= _BYTES_PER_BATCH:
-                    yield batch_of(file["path"], records)
+                    yield batch_of(file, records)
                     records, n_bytes = [], 0
-            yield batch_of(file["path"], records)
+            yield batch_of(file, records)
 
     files = spark.read.format("binaryFile").load(path).select("path", "content")
     return files.mapInArrow(unpack, "file STRING, record BINARY")
