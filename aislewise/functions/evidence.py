@@ -2,8 +2,8 @@
 
 Whoever is solved for is a *target*. Its *evidence* has one row ``[vector, 1]`` per interaction, holding
 the vector of the other side. The solution depends on these rows only through the sum of their outer
-products, so any number of rows can be condensed into a square matrix with the same sum. That is what
-lets the evidence of a best-seller be pre-aggregated before it is shuffled.
+products, so any number of rows can be condensed into one triangle of that symmetric sum. That is what lets
+a task forget its users as it goes, and pre-aggregate the evidence of a best-seller before it is shuffled.
 """
 
 import sys
@@ -20,15 +20,17 @@ from aislewise.functions.kernels import to_matrix
 # This code travels inside the tasks, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-EVIDENCE_COLUMNS = "id BIGINT, evidence ARRAY<DOUBLE>"
+EVIDENCE_COLUMNS = "id BIGINT, evidence ARRAY<DOUBLE>, sums ARRAY<DOUBLE>"
 SIGNED_EVIDENCE_COLUMNS = f"{EVIDENCE_COLUMNS}, senders ARRAY<INT>"
+EVIDENCE_SCHEMA = pa.schema({"id": pa.int64(), "evidence": pa.list_(pa.float64()), "sums": pa.list_(pa.float64())})
 
 # An imaginary product, with an id below all real ones, that every user has.
 # Its evidence gives the Gram matrix of all users.
 EVERYONE = -1
 
 _ROWS_PER_SLAB = 1 << 13
-_BYTES_BEFORE_CONDENSING = 1 << 26
+_LINKS_PER_PORTION = 1 << 16
+_BYTES_BEFORE_CONDENSING = 1 << 22
 
 
 def with_ones(vectors: np.ndarray) -> np.ndarray:
@@ -55,109 +57,213 @@ def random_directions(ids: np.ndarray, n_factors: int, seed: int) -> np.ndarray:
     return normal / np.linalg.norm(normal, axis=1, keepdims=True)
 
 
+def rows_per_sum(n_factors: int) -> int:
+    """Up to this many rows take no more room than the sum of their outer products."""
+    return n_factors // 2 + 1
+
+
+def _no_sums(n_targets: int, width: int) -> np.ndarray:
+    return np.zeros((n_targets, width * (width + 1) // 2))
+
+
+def _ragged(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
+    """Lists that each hold the next ``sizes[i]`` rows of ``values``, flattened."""
+    bounds = np.append(0, np.cumsum(sizes)) * values.shape[1]
+    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values.ravel())
+
+
 @dataclass(frozen=True)
 class Evidence:
-    """Target ``ids[t]`` owns the next ``sizes[t]`` entries of ``picks``, which point into ``rows``."""
+    """Target ``ids[t]`` owns the next ``sizes[t]`` entries of ``picks``, which point into ``rows``.
+
+    A target of size 0 owns the next of the ``sums`` instead: the upper triangle of its rows' outer products.
+    """
 
     ids: np.ndarray
     sizes: np.ndarray
     picks: np.ndarray
     rows: np.ndarray
-
-    @classmethod
-    def of_baskets(cls, baskets: pa.Table, products: pa.Table) -> "Evidence":
-        """The evidence about users ``(id, products)``, given the ``(id, features)`` of those products."""
-        picks = pc.index_in(pc.list_flatten(baskets["products"]), products["id"].combine_chunks())
-        sizes = pc.list_value_length(baskets["products"])
-        rows = with_ones(to_matrix(products["features"]))
-        return cls(baskets["id"].to_numpy(), sizes.to_numpy(), picks.to_numpy(), rows)
+    sums: np.ndarray
 
     @classmethod
     def of_links(cls, targets: np.ndarray, picks: np.ndarray, rows: np.ndarray) -> "Evidence":
         """The evidence in which ``rows[picks[i]]`` belongs to ``targets[i]``."""
         ids, sizes = np.unique(targets, return_counts=True)
-        return cls(ids, sizes, picks[np.argsort(targets, kind="stable")], rows)
+        return cls(ids, sizes, picks[np.argsort(targets, kind="stable")], rows, _no_sums(0, rows.shape[1]))
 
     @classmethod
     def of_batches(cls, batches: Iterable[pa.RecordBatch], n_factors: int) -> "Evidence":
         """Merge results of :meth:`condensed`, condensing again along the way so that memory stays bounded."""
-
-        def merge(held: list[pa.RecordBatch]) -> Evidence:
-            ids, evidence = (pa.chunked_array([batch[name] for batch in held]) for name in ("id", "evidence"))
-            rows = pc.list_flatten(evidence).to_numpy().reshape(-1, n_factors + 1)
-            n_rows = pc.list_value_length(evidence).to_numpy() // (n_factors + 1)
-            return cls.of_links(np.repeat(ids.to_numpy(), n_rows), np.arange(len(rows)), rows)
-
         held, room = [], _BYTES_BEFORE_CONDENSING
         for batch in batches:
             if room < 0:
-                held = [merge(held).condensed()]
-                room = _BYTES_BEFORE_CONDENSING
+                held = [cls._merged(held, n_factors).condensed()]
+                room = max(_BYTES_BEFORE_CONDENSING, held[0].nbytes // 2)
             held.append(batch)
             room -= batch.nbytes
-        return merge(held)
+        return cls._merged(held, n_factors)
+
+    @classmethod
+    def _merged(cls, batches: list[pa.RecordBatch], n_factors: int) -> "Evidence":
+        table = pa.Table.from_batches(batch.select(EVIDENCE_SCHEMA.names).cast(EVIDENCE_SCHEMA) for batch in batches)
+        ids, places = np.unique(table["id"].to_numpy(), return_inverse=True)
+        rows = pc.list_flatten(table["evidence"]).to_numpy().reshape(-1, n_factors + 1)
+        owners = np.repeat(places, pc.list_value_length(table["evidence"]).to_numpy() // (n_factors + 1))
+        is_summed = np.bincount(owners, minlength=len(ids)) > rows_per_sum(n_factors)
+        is_summed[places[pc.list_value_length(table["sums"]).to_numpy() > 0]] = True
+
+        tally = _Tally(ids, is_summed, n_factors)
+        tally.add_rows(owners, np.arange(len(rows)), rows)
+        for batch in batches:
+            summed = batch["id"].to_numpy()[pc.list_value_length(batch["sums"]).to_numpy() > 0]
+            tally.add_sums(np.searchsorted(ids, summed), pc.list_flatten(batch["sums"]).to_numpy())
+        return tally.evidence()
 
     def condensed(self) -> pa.RecordBatch:
-        """``(id, evidence)``: each target's rows, reduced to at most a square matrix and flattened."""
-        width = self.rows.shape[1]
-        bounds = np.append(0, np.cumsum(np.minimum(self.sizes, width)))
-        kept = np.empty((bounds[-1], width))
-        for targets, stacked in self._slabs():
-            if stacked.shape[1] > width:
-                stacked = np.linalg.qr(stacked, mode="r")
-            kept[bounds[targets, None] + np.arange(stacked.shape[1])] = stacked
-        evidence = pa.ListArray.from_arrays(pa.array(bounds * width, pa.int32()), kept.ravel())
-        return pa.record_batch({"id": self.ids, "evidence": evidence})
+        """``(id, evidence, sums)``: each target's rows, flattened, or their sum if that is smaller."""
+        n_factors, had_sum = self.rows.shape[1] - 1, self.sizes == 0
+        is_long = self.sizes > rows_per_sum(n_factors)
+        if is_long.any():
+            tally = _Tally(self.ids, had_sum | is_long, n_factors)
+            tally.add_rows(np.repeat(np.arange(len(self.ids)), self.sizes), self.picks, self.rows)
+            tally.add_sums(np.flatnonzero(had_sum), self.sums)
+            return tally.evidence().condensed()
+        columns = [self.ids, _ragged(self.rows[self.picks], self.sizes), _ragged(self.sums, had_sum)]
+        return pa.record_batch(columns, schema=EVIDENCE_SCHEMA)
 
     def split_off_first(self) -> tuple[np.ndarray, "Evidence"]:
         """The Gram matrix of the first target's vectors, and the evidence about all other targets."""
-        size = self.sizes[0]
-        vectors = self.rows[self.picks[:size], :-1]
-        return vectors.T @ vectors, Evidence(self.ids[1:], self.sizes[1:], self.picks[size:], self.rows)
+        size, n_sums = self.sizes[0], int(self.sizes[0] == 0)
+        rows = self.rows[self.picks[:size]]
+        square = self._unfolded(self.sums[0]) if n_sums else rows.T @ rows
+        others = Evidence(self.ids[1:], self.sizes[1:], self.picks[size:], self.rows, self.sums[n_sums:])
+        return square[:-1, :-1], others
 
     def solve(self, gram: np.ndarray, regularization: float) -> np.ndarray:
         """Each target's best vector. ``gram`` sums the outer products of all vectors of the other side."""
         identity = np.eye(len(gram))
+
+        def from_sums(sums: np.ndarray) -> np.ndarray:
+            systems = sums[:, :-1, :-1] + gram + regularization * sums[:, -1:, -1:] * identity
+            return np.linalg.solve(systems, 2 * sums[:, :-1, -1:])
+
         vectors = np.empty((len(self.ids), len(gram), 1))
-        for targets, stacked in self._slabs():
+        for targets, stacked in self.slabs():
             size, partners, aims = stacked.shape[1], stacked[:, :, :-1], stacked[:, :, -1:]
             if size < len(gram):
                 # Most users have few products; the Woodbury identity shrinks their system to that size.
                 spread = np.tensordot(partners, np.linalg.inv(gram + regularization * size * identity), 1)
                 vectors[targets] = spread.mT @ np.linalg.solve(spread @ partners.mT + np.eye(size), 2 * aims)
             else:
-                sums = stacked.mT @ stacked
-                systems = sums[:, :-1, :-1] + gram + regularization * sums[:, -1:, -1:] * identity
-                vectors[targets] = np.linalg.solve(systems, 2 * sums[:, :-1, -1:])
+                vectors[targets] = from_sums(stacked.mT @ stacked)
+        for targets, sums in self._summed_slabs():
+            vectors[targets] = from_sums(sums)
         return vectors[:, :, 0]
 
     def loss(self, solution: np.ndarray, regularization: float) -> float:
         """These targets' share of the whole model's loss, once they have the vectors from :meth:`solve`."""
         total = 0.0
-        for targets, stacked in self._slabs():
+        for targets, stacked in self.slabs():
             partners, aims = stacked[:, :, :-1], stacked[:, :, -1:]
             scores = partners @ solution[targets, :, None]
             total += 2 * (aims * (aims - scores)).sum() + regularization * np.square(partners).sum()
+        for targets, sums in self._summed_slabs():
+            scores = (sums[:, -1, :-1] * solution[targets]).sum(axis=1)
+            total += 2 * (sums[:, -1, -1] - scores).sum() + regularization * np.einsum("tii->", sums[:, :-1, :-1])
         return total
 
-    def _slabs(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Yield a few targets with equally many rows at a time, with their rows as a stack of matrices."""
+    def slabs(self, least_room: int = 1) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Yield a few targets with equally many rows at a time, with their rows as a stack of matrices.
+
+        A target counts as ``least_room`` rows or more, for what will be made of it.
+        """
         starts = np.cumsum(self.sizes) - self.sizes
-        for size in np.unique(self.sizes):
-            alike, step = np.flatnonzero(self.sizes == size), max(1, _ROWS_PER_SLAB // size)
+        for size in np.unique(self.sizes[self.sizes > 0]):
+            alike, step = np.flatnonzero(self.sizes == size), max(1, _ROWS_PER_SLAB // max(size, least_room))
             for targets in np.split(alike, range(step, len(alike), step)):
                 yield targets, self.rows[self.picks[starts[targets, None] + np.arange(size)]]
 
+    def _summed_slabs(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Yield a few of the targets without rows at a time, with their sums as a stack of square matrices."""
+        targets, step = np.flatnonzero(self.sizes == 0), max(1, _ROWS_PER_SLAB // self.rows.shape[1])
+        for start in range(0, len(targets), step):
+            yield targets[start : start + step], self._unfolded(self.sums[start : start + step])
 
-def about_products(baskets: pa.Table, user_vectors: np.ndarray) -> pa.Table:
-    """What baskets ``(products, whole_size)`` with these vectors say about their products, and about ``EVERYONE``."""
-    sizes = pc.list_value_length(baskets["products"]).to_numpy()
-    rows, places = with_ones(user_vectors), np.arange(len(baskets))
-    linked = Evidence.of_links(pc.list_flatten(baskets["products"]).to_numpy(), np.repeat(places, sizes), rows)
-    # Weighted so that the parts of a split user, who alone has a whole size, together count once.
-    shares = sizes / np.maximum(baskets["whole_size"].fill_null(0).to_numpy(), sizes)
-    everyone = Evidence.of_links(np.full(len(baskets), EVERYONE), places, rows * np.sqrt(shares)[:, None])
-    return pa.Table.from_batches([linked.condensed(), everyone.condensed()])
+    def _unfolded(self, triangles: np.ndarray) -> np.ndarray:
+        width = self.rows.shape[1]
+        places = np.zeros((width, width), np.intp)
+        places[np.triu_indices(width)] = np.arange(triangles.shape[-1])
+        return triangles.take(np.maximum(places, places.T), axis=-1)
+
+
+class _Tally:
+    """Gathers evidence about the targets ``ids``, named by their places there. Summed targets keep no rows."""
+
+    def __init__(self, ids: np.ndarray, is_summed: np.ndarray, n_factors: int):
+        width = n_factors + 1
+        self._ids, self._is_summed, self._slots = ids, is_summed, np.cumsum(is_summed) - 1
+        self._triangle = np.ravel_multi_index(np.triu_indices(width), (width, width))
+        self._sums = _no_sums(is_summed.sum(), width)
+        self._owners, self._rows = [], []
+
+    def add_rows(self, places: np.ndarray, picks: np.ndarray, rows: np.ndarray) -> None:
+        """Give ``rows[picks[i]]`` to the target at ``places[i]``."""
+        is_summed = self._is_summed[places]
+        self._owners.append(places[~is_summed])
+        self._rows.append(rows[picks[~is_summed]])
+        summed = Evidence.of_links(self._slots[places[is_summed]], picks[is_summed], rows)
+        for targets, stacked in summed.slabs(least_room=rows.shape[1]):
+            squares = (stacked.mT @ stacked).reshape(len(targets), -1)
+            self._sums[summed.ids[targets]] += squares.take(self._triangle, axis=1)
+
+    def add_sums(self, places: np.ndarray, sums: np.ndarray) -> None:
+        """Give one of the ``sums`` to each of the summed targets at ``places``, which may repeat."""
+        for slot, triangle in zip(self._slots[places], sums.reshape(-1, self._sums.shape[1]), strict=True):
+            self._sums[slot] += triangle
+
+    def evidence(self) -> Evidence:
+        self._rows = [np.concatenate(self._rows)]
+        owners = np.concatenate(self._owners)
+        sizes = np.bincount(owners, minlength=len(self._ids))
+        return Evidence(self._ids, sizes, np.argsort(owners, kind="stable"), self._rows[0], self._sums)
+
+
+def portions(baskets: pa.Table) -> Iterator[pa.Table]:
+    """Cut baskets into runs with a bounded number of ``products``; only one run's user vectors exist at a time."""
+    ends = np.cumsum(pc.list_value_length(baskets["products"]).to_numpy())
+    start = 0
+    while start < len(baskets):
+        stop = np.searchsorted(ends, ends[start] + _LINKS_PER_PORTION)
+        yield baskets[start:stop]
+        start = stop
+
+
+def about_users(baskets: pa.Table, products: pa.Table) -> Iterator[tuple[pa.Table, Evidence]]:
+    """Each portion of ``(id, products)`` with the evidence about its users, given the products' ``(id, features)``."""
+    product_ids, rows = products["id"].combine_chunks(), with_ones(to_matrix(products["features"]))
+    for portion in portions(baskets):
+        picks = pc.index_in(pc.list_flatten(portion["products"]), product_ids).to_numpy()
+        sizes = pc.list_value_length(portion["products"]).to_numpy()
+        yield portion, Evidence(portion["id"].to_numpy(), sizes, picks, rows, _no_sums(0, rows.shape[1]))
+
+
+def about_products(baskets: pa.Table, solved: Iterable[tuple[pa.Table, np.ndarray]], n_factors: int) -> pa.Table:
+    """What baskets ``(products, whole_size)`` say about their products, and about ``EVERYONE``.
+
+    ``solved`` yields the baskets in portions, each with its users' vectors.
+    """
+    counted = pc.value_counts(pc.list_flatten(baskets["products"])).sort(by="values")
+    ids = np.append(EVERYONE, counted.field("values").to_numpy())
+    tally = _Tally(ids, np.append(True, counted.field("counts").to_numpy() > rows_per_sum(n_factors)), n_factors)
+    for portion, user_vectors in solved:
+        sizes = pc.list_value_length(portion["products"]).to_numpy()
+        rows, users = with_ones(user_vectors), np.arange(len(portion))
+        places = np.searchsorted(ids, pc.list_flatten(portion["products"]).to_numpy())
+        tally.add_rows(places, np.repeat(users, sizes), rows)
+        # Weighted so that the parts of a split user, who alone has a whole size, together count once.
+        shares = sizes / np.maximum(portion["whole_size"].fill_null(0).to_numpy(), sizes)
+        tally.add_rows(np.zeros_like(users), users, rows * np.sqrt(shares)[:, None])
+    return pa.table(tally.evidence().condensed())
 
 
 def signed(evidence: pa.Table, block: int) -> pa.Table:

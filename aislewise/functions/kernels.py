@@ -1,5 +1,6 @@
 """Moving vectors between Arrow and NumPy, and ranking one tile of bounded size inside a task."""
 
+import ctypes
 import sys
 from collections.abc import Iterator
 
@@ -28,6 +29,13 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
+def release_freed_memory() -> None:
+    """Python workers outlive their tasks, and their allocators would hold on to the most that any task has used."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 def _best_columns(scores: np.ndarray, depths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Row and column of each row's ``depth`` highest finite scores; ties go to the lower column."""
     found = []

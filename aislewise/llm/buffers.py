@@ -1,6 +1,5 @@
 """Ragged data inside a task: Arrow columns of texts or lists as one flat NumPy array plus offsets."""
 
-import ctypes
 from collections.abc import Iterator
 from itertools import pairwise
 
@@ -8,6 +7,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from aislewise.functions.kernels import release_freed_memory
+
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of a string or binary column, and the ``len(values) + 1`` offsets into them. Null is empty."""
@@ -45,10 +46,3 @@ def portions(values: pa.Array, n_bytes: int) -> Iterator[slice]:
     """Cut a string or binary column into runs of about ``n_bytes``, which bounds a task's working memory."""
     yield from runs_within(pc.binary_length(values).fill_null(0).to_numpy(), n_bytes)
     release_freed_memory()
-
-
-def release_freed_memory() -> None:
-    """Python workers outlive their tasks, and their allocators would hold on to the most that any task has used."""
-    pa.default_memory_pool().release_unused()
-    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
-        trim(0)

@@ -2,8 +2,8 @@
 
 Users are hashed into blocks of bounded size. One iteration is one Spark plan with two grouped steps:
 
-1. A user block receives the vectors of its products, solves its users, and condenses their vectors into
-   evidence of bounded size per product. User vectors, by far the larger side, are never shuffled.
+1. A user block receives the vectors of its products, solves its users a portion at a time, and condenses their
+   vectors into evidence of bounded size per product. User vectors, by far the larger side, are never shuffled.
 2. A product block merges the evidence from all user blocks and solves its products. It lists the blocks that
    spoke of each product, so that the new vector goes back to just those, without a join.
 
@@ -26,15 +26,19 @@ from pyspark.sql import functions as F
 from aislewise.functions.evidence import (
     EVERYONE,
     EVIDENCE_COLUMNS,
+    EVIDENCE_SCHEMA,
     SIGNED_EVIDENCE_COLUMNS,
     Evidence,
     about_products,
+    about_users,
     merge_signed,
+    portions,
     random_directions,
+    rows_per_sum,
     signed,
 )
 from aislewise.functions.hashing import bucket
-from aislewise.functions.kernels import to_lists, to_matrix
+from aislewise.functions.kernels import release_freed_memory, to_lists, to_matrix
 from aislewise.operators.placement import deal_out, place_evenly
 from aislewise.runtime.scratch import materialize, materialize_counted, materialize_measured
 
@@ -51,6 +55,11 @@ class BlockLimits:
     links: int = 1_000_000
     fan_in: int = 256
 
+    @property
+    def vectors(self) -> int:
+        """How many rows of evidence one place may hold; each takes far more room than a link."""
+        return max(1, self.links // 8)
+
 
 def gram_matrix(vectors: DataFrame) -> np.ndarray:
     """The sum of each ``features`` vector's outer product with itself; empty if there are none."""
@@ -96,15 +105,15 @@ class UserBlocks:
     ):
         cores = links.sparkSession.sparkContext.defaultParallelism
 
-        def blocks_for(n_rows: int) -> int:
-            return max(1, math.ceil(n_rows / limits.links), min(cores, n_rows // _MIN_LINKS_PER_BLOCK))
+        def blocks_for(n_rows: int, most: int) -> int:
+            return max(1, math.ceil(n_rows / most), min(cores, n_rows // _MIN_LINKS_PER_BLOCK))
 
         self._n_factors = n_factors
         self._regularization = regularization
         self._fan_in = limits.fan_in
-        self._n_user_blocks = blocks_for(n_links)
+        self._n_user_blocks = blocks_for(n_links, limits.links)
 
-        part_size = max(1, limits.links // 8)
+        part_size = limits.vectors
         sizes = links.groupBy("user_id").agg(F.count("*").alias("whole_size"))
         split_users, self._n_split_users = materialize_counted(sizes.where(F.col("whole_size") > part_size))
         part = bucket(F.ceil(F.col("whole_size") / part_size), "product_id")
@@ -116,9 +125,9 @@ class UserBlocks:
         )
         self._baskets = place_evenly(baskets, "block", self._n_user_blocks).sortWithinPartitions("block")
         routes = baskets.select("block", F.explode("products").alias("id")).groupBy("block", "id").count()
-        evidence_rows = F.sum(F.least("count", F.lit(n_factors + 1)))
+        evidence_rows = F.sum(F.least("count", F.lit(rows_per_sum(n_factors))))
         self._routes, measured = materialize_measured(routes, evidence_rows=evidence_rows)
-        self._n_product_blocks = blocks_for(measured["evidence_rows"] or 0)
+        self._n_product_blocks = blocks_for(measured["evidence_rows"] or 0, limits.vectors)
 
     @contextmanager
     def held_in_place(self) -> Iterator[None]:
@@ -134,8 +143,12 @@ class UserBlocks:
         gram, regularization = products.gram, self._regularization
 
         def solve(baskets: pa.Table, vectors: pa.Table) -> pa.Table:
-            users = Evidence.of_baskets(baskets, vectors)
-            return pa.table({"id": users.ids, "features": to_lists(users.solve(gram, regularization))})
+            schema = pa.schema({"id": pa.int64(), "features": pa.list_(pa.float64())})
+            batches = (
+                pa.record_batch([users.ids, to_lists(users.solve(gram, regularization))], schema=schema)
+                for _, users in about_users(baskets, vectors)
+            )
+            return pa.Table.from_batches(batches, schema)
 
         solved = self._per_block(self._baskets.where("whole_size IS NULL"), products, solve, _VECTORS)
         return solved.unionByName(self._solve_split_users(products)) if self._n_split_users else solved
@@ -149,8 +162,8 @@ class UserBlocks:
         n_factors = self._n_factors
 
         def draw_and_condense(baskets: pa.Table) -> pa.Table:
-            drawn = random_directions(baskets["id"].to_numpy(), n_factors, seed)
-            return signed(about_products(baskets, drawn), baskets["block"][0].as_py())
+            drawn = ((some, random_directions(some["id"].to_numpy(), n_factors, seed)) for some in portions(baskets))
+            return signed(about_products(baskets, drawn, n_factors), baskets["block"][0].as_py())
 
         blocks = self._baskets.groupBy("block")
         return self._solve_products(blocks.applyInArrow(draw_and_condense, SIGNED_EVIDENCE_COLUMNS))[0]
@@ -161,6 +174,8 @@ class UserBlocks:
         def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             merged, senders = merge_signed(batches, n_factors)
             user_gram, evidence = merged.split_off_first()
+            if not len(evidence.ids):
+                return
             vectors = evidence.solve(user_gram, regularization)
             # The block's two totals ride on its first row.
             blanks = [None] * (len(vectors) - 1)
@@ -192,12 +207,16 @@ class UserBlocks:
         """Per user block, what its freshly solved users say about each of its products."""
         gram, regularization = products.gram, self._regularization
 
+        def solve(baskets: pa.Table, vectors: pa.Table) -> Iterator[tuple[pa.Table, np.ndarray]]:
+            for portion, users in about_users(baskets, vectors):
+                solved = users.solve(gram, regularization)
+                is_part = portion["whole_size"].is_valid().to_numpy()
+                if is_part.any():
+                    solved[is_part] = to_matrix(portion["features"].drop_null())
+                yield portion, solved
+
         def solve_and_condense(baskets: pa.Table, vectors: pa.Table) -> pa.Table:
-            solved = Evidence.of_baskets(baskets, vectors).solve(gram, regularization)
-            is_part = baskets["whole_size"].is_valid().to_numpy()
-            if is_part.any():
-                solved[is_part] = to_matrix(baskets["features"].drop_null())
-            return signed(about_products(baskets, solved), baskets["block"][0].as_py())
+            return signed(about_products(baskets, solve(baskets, vectors), len(gram)), baskets["block"][0].as_py())
 
         baskets = self._baskets
         if self._n_split_users:
@@ -224,7 +243,8 @@ class UserBlocks:
         gram, regularization = products.gram, self._regularization
 
         def condense(baskets: pa.Table, vectors: pa.Table) -> pa.Table:
-            return pa.table(Evidence.of_baskets(baskets, vectors).condensed())
+            batches = (users.condensed() for _, users in about_users(baskets, vectors))
+            return pa.Table.from_batches(batches, EVIDENCE_SCHEMA)
 
         def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             user = Evidence.of_batches(batches, len(gram))
@@ -237,9 +257,15 @@ class UserBlocks:
         self, baskets: DataFrame, products: ProductSide, task: Callable[[pa.Table, pa.Table], pa.Table], schema: str
     ) -> DataFrame:
         """Apply ``task`` to each block's baskets and the vectors of the products in that block."""
+
+        def run(baskets: pa.Table, vectors: pa.Table) -> pa.Table:
+            result = task(baskets, vectors)
+            release_freed_memory()
+            return result
+
         if products.solved_for is self:
             routed = products.vectors.withColumn("block", F.explode("senders"))
         else:
             routed = self._routes.join(products.vectors, "id")
         needed = deal_out(routed.select("block", "id", "features"), "block", self._n_user_blocks)
-        return baskets.groupBy("block").cogroup(needed).applyInArrow(task, schema)
+        return baskets.groupBy("block").cogroup(needed).applyInArrow(run, schema)

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.functions.hashing import bucket
-from aislewise.functions.kernels import rank_tile
+from aislewise.functions.kernels import rank_tile, release_freed_memory
 from aislewise.functions.vectors import norm_in
 from aislewise.operators.least_squares import gram_matrix
 from aislewise.operators.placement import deal_out, spread_for_copying
@@ -238,6 +238,7 @@ def _match_tiles(
 
     def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from rank_tile(pa.Table.from_batches(batches), decimals)
+        release_freed_memory()
 
     types = dict(rows.dtypes)
     schema = f"query {types['query']}, rank INT, item {types['item']}, score DOUBLE, depth BIGINT"
