@@ -20,7 +20,8 @@ def norm_in(basis: np.ndarray, vector: Column | str) -> Column:
     def length(vectors: pa.Array) -> pa.Array:
         return pa.array(np.linalg.norm(to_matrix(vectors) @ basis, axis=1))
 
-    return length(vector)
+    # Or Spark copies the call into filters on its result, and each copy in a task needs a Python worker of its own.
+    return length.asNondeterministic()(vector)
 
 
 def divided(vector: Column | str, divisor: str) -> Column:

@@ -6,11 +6,13 @@ import numpy as np
 import pyarrow as pa
 
 from aislewise.functions import evidence
+from aislewise.functions.vectors import norm_in
 from aislewise.operators.factorization import TrainingSet, alternate
 from aislewise.operators.least_squares import BlockLimits, ProductSide, UserBlocks
+from aislewise.runtime.scratch import materialize
 from aislewise.settings import FactorSettings
 from tests import brute_force
-from tests.support import interactions_of, vectors_in, vectors_of
+from tests.support import assert_same_rows, interactions_of, vectors_in, vectors_of
 
 
 def links_of(spark, n_users, n_products=200):
@@ -68,3 +70,11 @@ def test_solving_a_block_in_portions_keeps_the_iteration_exact(spark, monkeypatc
 
 def test_a_product_block_may_be_empty(spark):
     assert_one_exact_iteration(spark, dict.fromkeys(range(24), {"only"}), BlockLimits(links=8))
+
+
+def test_filtering_by_length_takes_one_python_worker_per_task(spark, capsys):
+    vectors = materialize(vectors_of(spark, "id", {1: [3.0, 4.0], 2: [0.0, 1.0]}))
+    long_ones = vectors.select("id", norm_in(np.eye(2), "features").alias("length")).where("length > 2")
+    long_ones.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    assert_same_rows(long_ones, [(1, 5.0)])
