@@ -17,6 +17,7 @@ import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -57,7 +58,7 @@ class BlockLimits:
 
     @property
     def vectors(self) -> int:
-        """How many rows of evidence one place may hold; each takes far more room than a link."""
+        """How many vectors or rows of evidence one place may hold; each takes far more room than a link."""
         return max(1, self.links // 8)
 
 
@@ -117,13 +118,14 @@ class UserBlocks:
         sizes = links.groupBy("user_id").agg(F.count("*").alias("whole_size"))
         split_users, self._n_split_users = materialize_counted(sizes.where(F.col("whole_size") > part_size))
         part = bucket(F.ceil(F.col("whole_size") / part_size), "product_id")
-        baskets = materialize(
+        baskets, n_baskets = materialize_counted(
             links.join(split_users, "user_id", "left")
             .groupBy(F.col("user_id").alias("id"), "whole_size", part.alias("part"))
             .agg(F.collect_list(F.col("product_id").cast("bigint")).alias("products"))
             .withColumn("block", bucket(self._n_user_blocks, "id", "part"))
         )
         self._baskets = place_evenly(baskets, "block", self._n_user_blocks).sortWithinPartitions("block")
+        self._n_passes = max(1, math.ceil(n_baskets / self._n_user_blocks / limits.vectors))
         routes = baskets.select("block", F.explode("products").alias("id")).groupBy("block", "id").count()
         evidence_rows = F.sum(F.least("count", F.lit(rows_per_sum(n_factors))))
         self._routes, measured = materialize_measured(routes, evidence_rows=evidence_rows)
@@ -150,7 +152,10 @@ class UserBlocks:
             )
             return pa.Table.from_batches(batches, schema)
 
-        solved = self._per_block(self._baskets.where("whole_size IS NULL"), products, solve, _VECTORS)
+        # A task returns all its vectors at once, so a block with many users is solved in several passes.
+        whole, own_pass = self._baskets.where("whole_size IS NULL"), bucket(self._n_passes, "block", "id")
+        passes = (whole.where(own_pass == number) for number in range(self._n_passes))
+        solved = reduce(DataFrame.unionByName, (self._per_block(some, products, solve, _VECTORS) for some in passes))
         return solved.unionByName(self._solve_split_users(products)) if self._n_split_users else solved
 
     def iterate(self, products: ProductSide) -> tuple[ProductSide, float]:

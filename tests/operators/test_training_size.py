@@ -78,3 +78,20 @@ def test_filtering_by_length_takes_one_python_worker_per_task(spark, capsys):
     long_ones.explain()
     assert capsys.readouterr().out.count("ArrowEvalPython") == 1
     assert_same_rows(long_ones, [(1, 5.0)])
+
+
+def test_a_task_returns_a_bounded_number_of_user_vectors_at_once(spark, monkeypatch):
+    per_block, limits = UserBlocks._per_block, BlockLimits(links=4_000)
+
+    def with_size_as_id(self, baskets, products, task, schema):
+        def sized(baskets, vectors):
+            solved = task(baskets, vectors)
+            return solved.set_column(0, "id", pa.repeat(len(solved), len(solved)))
+
+        return per_block(self, baskets, products, sized, schema)
+
+    monkeypatch.setattr(UserBlocks, "_per_block", with_size_as_id)
+    links = spark.range(3_600).selectExpr("id AS user_id", "id % 7 AS product_id")
+    sizes = UserBlocks(links, 3_600, 2, 0.01, limits).solve_users(product_side(spark, 7, 2)).toArrow()["id"].to_numpy()
+    assert len(sizes) == 3_600
+    assert sizes.max() < 600
