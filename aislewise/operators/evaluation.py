@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from aislewise.operators.factorization import FactorModel, TrainingSet, fit
 from aislewise.operators.interactions import INTERACTION, usable_events
+from aislewise.operators.least_squares import BlockLimits
 from aislewise.operators.recommendations import as_lists, demand_of, rank_products
 from aislewise.runtime.scratch import materialize, materialize_counted
-from aislewise.runtime.session import run_together
+from aislewise.runtime.session import MAX_CONCURRENT_JOBS, run_together
 from aislewise.settings import FactorSettings
 
 
@@ -76,7 +77,7 @@ def try_factor_counts(
 
     def attempt(n_factors: int) -> Trial:
         candidate = replace(settings, n_factors=n_factors)
-        model = fit(training, candidate)
+        model = fit(training, candidate, BlockLimits(core_share=1 / min(len(factor_counts), MAX_CONCURRENT_JOBS)))
         return Trial(candidate, model, holdout.hit_rate(holdout.recommend(model, n)))
 
     trials = run_together(training.spark, [partial(attempt, n_factors) for n_factors in factor_counts])

@@ -61,8 +61,12 @@ class TrainingSet:
         self.n_ratings = sizes["total"] or 0
 
     def model(self, user_vectors: DataFrame, product_vectors: DataFrame) -> FactorModel:
-        """Name two sets of ``(id, features)`` and write them down, which also cuts their lineage."""
-        users = self.users.join(user_vectors.withColumnRenamed("id", "user_id"), "user_id")
+        """Name two sets of ``(id, features)`` and write them down, which also cuts their lineage.
+
+        The users bring their ``n_links`` along, so that their vectors are written where they are solved.
+        """
+        user_id = F.col("id").cast(self.users.schema["user_id"].dataType).alias("user_id")
+        users = user_vectors.select(user_id, F.col("n_links").alias("n_interactions"), "features")
         products = self.products.join(product_vectors.withColumnRenamed("id", "product_id"), "product_id")
         return FactorModel(*run_together(self.spark, [lambda: materialize(users), lambda: materialize(products)]))
 
@@ -109,11 +113,12 @@ def fit(
     _log.info("training on %d interactions of %d users", training.n_ratings, training.n_users)
     if not training.n_ratings:
         no_vectors = training.spark.createDataFrame([], "id BIGINT, features ARRAY<FLOAT>").limit(0)
-        return training.model(no_vectors, no_vectors)
+        return training.model(no_vectors.withColumn("n_links", F.lit(0).cast("bigint")), no_vectors)
     blocks = UserBlocks(training.ratings, training.n_ratings, settings.n_factors, settings.regularization, limits)
     with blocks.held_in_place():
         _, products = _iterate(blocks, blocks.first_products(settings.seed), range(2, settings.n_iterations + 1))
-        model = training.model(blocks.solve_users(products), products.vectors.select("id", "features"))
+        users = blocks.solve_users(products).withColumn("features", F.col("features").cast("array<float>"))
+        model = training.model(users, products.vectors.select("id", "features"))
     return model.in_single_precision()
 
 
@@ -149,7 +154,7 @@ class FoldIn:
         known = interactions.join(self._products.vectors, "product")
         links, n_links = materialize_counted(known.select("user_id", F.col("id").alias("product_id")))
         blocks = UserBlocks(links, n_links, len(self._products.gram), self._regularization)
-        return materialize(blocks.solve_users(self._products).toDF("user_id", "features"))
+        return materialize(blocks.solve_users(self._products).select(F.col("id").alias("user_id"), "features"))
 
 
 def loss_per_user(model: FactorModel, interactions: DataFrame) -> DataFrame:

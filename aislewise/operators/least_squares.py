@@ -46,15 +46,23 @@ from aislewise.runtime.scratch import materialize, materialize_counted, material
 # Small inputs get smaller blocks, down to this size, so that all cores have work.
 _MIN_LINKS_PER_BLOCK = 25_000
 
+# A block whose evidence stays small may hold up to this many times the usual links.
+_MOST_ENLARGEMENT = 4
+
 _VECTORS = "id BIGINT, features ARRAY<DOUBLE>"
+_USERS = f"{_VECTORS}, n_links BIGINT"
 
 
 @dataclass(frozen=True)
 class BlockLimits:
-    """The ``links`` in one block, and from how many blocks one place may gather. They affect only speed."""
+    """The ``links`` in one block, and from how many blocks one place may gather. They affect only speed.
+
+    ``core_share`` is the part of the cores that the blocks should keep busy; fits that run side by side divide them.
+    """
 
     links: int = 1_000_000
     fan_in: int = 256
+    core_share: float = 1.0
 
     @property
     def vectors(self) -> int:
@@ -93,6 +101,17 @@ class ProductSide:
         return cls(written, gram_matrix(written))
 
 
+def _fewest_blocks(links: DataFrame, n_usual: int, cores: int, n_factors: int, limits: BlockLimits) -> int:
+    """How few user blocks will do in place of ``n_usual``. Each ships a matrix per common product and iteration."""
+    whole_waves = {cores * math.ceil(n_usual / times / cores) for times in range(2, _MOST_ENLARGEMENT + 1)}
+    fewer = sorted(n_blocks for n_blocks in whole_waves if n_blocks < n_usual)
+    if not fewer:
+        return n_usual
+    per_block = (F.sum(F.least(F.col("count") / n_blocks, F.lit(rows_per_sum(n_factors)))) for n_blocks in fewer)
+    evidence_rows = links.groupBy("product_id").count().agg(*per_block).first()
+    return next((n_blocks for n_blocks, n_rows in zip(fewer, evidence_rows) if n_rows <= limits.vectors), n_usual)
+
+
 class UserBlocks:
     """``n_links`` rows of ``(user_id, product_id)``, laid out once and then solved any number of times."""
 
@@ -104,7 +123,7 @@ class UserBlocks:
         regularization: float,
         limits: BlockLimits = BlockLimits(),
     ):
-        cores = links.sparkSession.sparkContext.defaultParallelism
+        cores = math.ceil(links.sparkSession.sparkContext.defaultParallelism * limits.core_share)
 
         def blocks_for(n_rows: int, most: int) -> int:
             return max(1, math.ceil(n_rows / most), min(cores, n_rows // _MIN_LINKS_PER_BLOCK))
@@ -112,17 +131,18 @@ class UserBlocks:
         self._n_factors = n_factors
         self._regularization = regularization
         self._fan_in = limits.fan_in
-        self._n_user_blocks = blocks_for(n_links, limits.links)
+        self._n_user_blocks = _fewest_blocks(links, blocks_for(n_links, limits.links), cores, n_factors, limits)
 
         part_size = limits.vectors
         sizes = links.groupBy("user_id").agg(F.count("*").alias("whole_size"))
-        split_users, self._n_split_users = materialize_counted(sizes.where(F.col("whole_size") > part_size))
+        self._split_users, self._n_split_users = materialize_counted(sizes.where(F.col("whole_size") > part_size))
         part = bucket(F.ceil(F.col("whole_size") / part_size), "product_id")
         baskets, n_baskets = materialize_counted(
-            links.join(split_users, "user_id", "left")
+            links.join(self._split_users, "user_id", "left")
             .groupBy(F.col("user_id").alias("id"), "whole_size", part.alias("part"))
-            .agg(F.collect_list(F.col("product_id").cast("bigint")).alias("products"))
+            .agg(F.collect_list("product_id").alias("products"))
             .withColumn("block", bucket(self._n_user_blocks, "id", "part"))
+            .drop("part")
         )
         self._baskets = place_evenly(baskets, "block", self._n_user_blocks).sortWithinPartitions("block")
         self._n_passes = max(1, math.ceil(n_baskets / self._n_user_blocks / limits.vectors))
@@ -141,13 +161,13 @@ class UserBlocks:
             self._baskets.unpersist()
 
     def solve_users(self, products: ProductSide) -> DataFrame:
-        """``(id, features)``: every user's best vector, given the products'."""
+        """``(id, features, n_links)``: every user's best vector, given the products'."""
         gram, regularization = products.gram, self._regularization
 
         def solve(baskets: pa.Table, vectors: pa.Table) -> pa.Table:
-            schema = pa.schema({"id": pa.int64(), "features": pa.list_(pa.float64())})
+            schema = pa.schema({"id": pa.int64(), "features": pa.list_(pa.float64()), "n_links": pa.int64()})
             batches = (
-                pa.record_batch([users.ids, to_lists(users.solve(gram, regularization))], schema=schema)
+                pa.record_batch([users.ids, to_lists(users.solve(gram, regularization)), users.sizes], schema=schema)
                 for _, users in about_users(baskets, vectors)
             )
             return pa.Table.from_batches(batches, schema)
@@ -155,8 +175,10 @@ class UserBlocks:
         # A task returns all its vectors at once, so a block with many users is solved in several passes.
         whole, own_pass = self._baskets.where("whole_size IS NULL"), bucket(self._n_passes, "block", "id")
         passes = (whole.where(own_pass == number) for number in range(self._n_passes))
-        solved = reduce(DataFrame.unionByName, (self._per_block(some, products, solve, _VECTORS) for some in passes))
-        return solved.unionByName(self._solve_split_users(products)) if self._n_split_users else solved
+        solved = reduce(DataFrame.unionByName, (self._per_block(some, products, solve, _USERS) for some in passes))
+        if not self._n_split_users:
+            return solved
+        return solved.unionByName(self._solve_split_users(products).join(self._split_users.toDF("id", "n_links"), "id"))
 
     def iterate(self, products: ProductSide) -> tuple[ProductSide, float]:
         """Solve the users and then the products; return the new product vectors and the model's loss."""

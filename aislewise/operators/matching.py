@@ -90,12 +90,14 @@ def best_matches(
     matches = _match_tiles(queries, first.of(items), excluded, [(n_queries, first.n_items)], decimals, tile)
     found = materialize(_merge(matches, deepest, decimals) if first.n_items > tile.items else matches)
 
-    queries = queries.withColumn("length", norm_in(query_basis, "features"))
+    # Most queries are done after a tier, so their lengths are checked without moving their vectors.
+    still_open = queries.select("query", norm_in(query_basis, "features").alias("length"))
     for tier in later:
-        members, still_open = tier.of(items), _still_open(queries, found, tier, decimals)
-        queries, n_open = materialize_counted(_with_kind(still_open, members, excluded))
+        still_open, n_open = materialize_counted(_still_open(still_open, found, tier, decimals))
         if not n_open:
             break
+        members, with_floor = tier.of(items), queries.drop("floor").join(still_open.drop("length"), "query")
+        queries = materialize(_with_kind(with_floor, members, excluded))
         delegates, n_delegates = materialize_counted(_one_per_kind(queries))
         matches = _match_tiles(delegates, members, excluded, [(n_delegates, tier.n_items)], decimals, tile)
         gained, n_gained = materialize_counted(_merge(matches, deepest, decimals))

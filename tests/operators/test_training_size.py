@@ -4,10 +4,13 @@ import tracemalloc
 
 import numpy as np
 import pyarrow as pa
+import pytest
+from pyspark.sql import functions as F
 
 from aislewise.functions import evidence
 from aislewise.functions.vectors import norm_in
-from aislewise.operators.factorization import TrainingSet, alternate
+from aislewise.operators import factorization
+from aislewise.operators.factorization import TrainingSet, alternate, fit
 from aislewise.operators.least_squares import BlockLimits, ProductSide, UserBlocks
 from aislewise.runtime.scratch import materialize
 from aislewise.settings import FactorSettings
@@ -95,3 +98,26 @@ def test_a_task_returns_a_bounded_number_of_user_vectors_at_once(spark, monkeypa
     sizes = UserBlocks(links, 3_600, 2, 0.01, limits).solve_users(product_side(spark, 7, 2)).toArrow()["id"].to_numpy()
     assert len(sizes) == 3_600
     assert sizes.max() < 600
+
+
+@pytest.mark.parametrize(("n_products", "n_blocks"), [(20, 1), (4_000, 4)])
+def test_fewer_blocks_send_evidence_only_if_it_stays_small(spark, n_products, n_blocks):
+    limits = BlockLimits(links=1_000, core_share=1 / spark.sparkContext.defaultParallelism)
+    products = UserBlocks(links_of(spark, 800, n_products), 4_000, 2, 0.01, limits).first_products(seed=1)
+    assert products.vectors.agg(F.max(F.size("senders"))).first()[0] == n_blocks
+
+
+def test_user_vectors_are_written_without_a_join_and_in_single_precision(spark, monkeypatch, capsys):
+    written = []
+    monkeypatch.setattr(factorization, "materialize", lambda rows: written.append(rows) or materialize(rows))
+    fit(TrainingSet(interactions_of(spark, {1: "ab", 2: "a"})), FactorSettings(n_factors=2, n_iterations=1))
+    (users,) = (rows for rows in written if {"user_id", "features"} <= set(rows.columns))
+    users.explain()
+    assert "Join" not in capsys.readouterr().out
+    assert users.dtypes == [("user_id", "bigint"), ("n_interactions", "bigint"), ("features", "array<float>")]
+
+
+def test_a_split_user_counts_all_their_interactions(spark):
+    training = TrainingSet(interactions_of(spark, {1: "abcdefg", 2: "a", 3: "bc"}))
+    model = fit(training, FactorSettings(n_factors=2, n_iterations=1), BlockLimits(links=24))
+    assert_same_rows(model.users.drop("features"), [(1, 7), (2, 1), (3, 2)])
