@@ -49,6 +49,9 @@ _MIN_LINKS_PER_BLOCK = 25_000
 # A block whose evidence stays small may hold up to this many times the usual links.
 _MOST_ENLARGEMENT = 4
 
+# A user block's evidence may take this many doubles for each of the usual links: 64 MB by default.
+_EVIDENCE_VALUES_PER_LINK = 8
+
 _VECTORS = "id BIGINT, features ARRAY<DOUBLE>"
 _USERS = f"{_VECTORS}, n_links BIGINT"
 
@@ -69,6 +72,10 @@ class BlockLimits:
         """How many vectors or rows of evidence one place may hold; each takes far more room than a link."""
         return max(1, self.links // 8)
 
+    def user_block_rows(self, n_factors: int) -> int:
+        """How many rows of evidence a user block may give before it has to hold fewer than the usual links."""
+        return max(1, _EVIDENCE_VALUES_PER_LINK * self.links // (n_factors + 1))
+
 
 def gram_matrix(vectors: DataFrame) -> np.ndarray:
     """The sum of each ``features`` vector's outer product with itself; empty if there are none."""
@@ -101,15 +108,23 @@ class ProductSide:
         return cls(written, gram_matrix(written))
 
 
-def _fewest_blocks(links: DataFrame, n_usual: int, cores: int, n_factors: int, limits: BlockLimits) -> int:
-    """How few user blocks will do in place of ``n_usual``. Each ships a matrix per common product and iteration."""
+def _fewest_blocks(
+    links: DataFrame, n_links: int, n_usual: int, cores: int, n_factors: int, limits: BlockLimits
+) -> int:
+    """How few user blocks will do in place of ``n_usual``. Each ships a matrix per common product and iteration.
+
+    A link to a rare product costs its block a vector and a row of evidence, so a long tail needs more than usual.
+    """
+    most_rows = limits.user_block_rows(n_factors)
+    n_enough = max(n_usual, math.ceil(n_links / most_rows))
     whole_waves = {cores * math.ceil(n_usual / times / cores) for times in range(2, _MOST_ENLARGEMENT + 1)}
-    fewer = sorted(n_blocks for n_blocks in whole_waves if n_blocks < n_usual)
-    if not fewer:
-        return n_usual
-    per_block = (F.sum(F.least(F.col("count") / n_blocks, F.lit(rows_per_sum(n_factors)))) for n_blocks in fewer)
+    room = {n_blocks: min(most_rows, limits.vectors) for n_blocks in sorted(whole_waves) if n_blocks < n_usual}
+    room |= dict.fromkeys(range(n_usual, n_enough, n_usual), most_rows)
+    if not room:
+        return n_enough
+    per_block = (F.sum(F.least(F.col("count") / n_blocks, F.lit(rows_per_sum(n_factors)))) for n_blocks in room)
     evidence_rows = links.groupBy("product_id").count().agg(*per_block).first()
-    return next((n_blocks for n_blocks, n_rows in zip(fewer, evidence_rows) if n_rows <= limits.vectors), n_usual)
+    return next((n_blocks for n_blocks, n_rows in zip(room, evidence_rows) if n_rows <= room[n_blocks]), n_enough)
 
 
 class UserBlocks:
@@ -131,7 +146,8 @@ class UserBlocks:
         self._n_factors = n_factors
         self._regularization = regularization
         self._fan_in = limits.fan_in
-        self._n_user_blocks = _fewest_blocks(links, blocks_for(n_links, limits.links), cores, n_factors, limits)
+        n_usual = blocks_for(n_links, limits.links)
+        self._n_user_blocks = _fewest_blocks(links, n_links, n_usual, cores, n_factors, limits)
 
         part_size = limits.vectors
         sizes = links.groupBy("user_id").agg(F.count("*").alias("whole_size"))

@@ -107,6 +107,25 @@ def test_fewer_blocks_send_evidence_only_if_it_stays_small(spark, n_products, n_
     assert products.vectors.agg(F.max(F.size("senders"))).first()[0] == n_blocks
 
 
+@pytest.mark.parametrize("n_users", [200, 800])
+def test_a_long_tail_of_rare_products_does_not_overfill_a_block(spark, n_users):
+    n_links, n_factors = 5 * n_users, 30
+    blocks = UserBlocks(links_of(spark, n_users, n_links), n_links, n_factors, 0.01, BlockLimits(links=1_000))
+    products = blocks.first_products(seed=1).vectors
+    per_block = products.select(F.explode("senders").alias("block")).groupBy("block").count()
+    assert products.count() == 4 * n_users + 1
+    assert per_block.agg(F.max("count")).first()[0] < 350
+
+
+def test_blocks_cut_down_for_a_long_tail_give_the_same_model(spark):
+    baskets = {user: {"hit", f"rare{user // 2}", f"own{user}"} for user in range(40)}
+    training, shape = TrainingSet(interactions_of(spark, baskets)), FactorSettings(n_iterations=2)
+    whole, cut = (vectors_in(fit(training, shape, limits)) for limits in (BlockLimits(), BlockLimits(links=120)))
+    for solved, expected in zip(cut, whole):
+        assert solved.keys() == expected.keys()
+        np.testing.assert_allclose([solved[key] for key in expected], list(expected.values()), atol=1e-6)
+
+
 def test_user_vectors_are_written_without_a_join_and_in_single_precision(spark, monkeypatch, capsys):
     written = []
     monkeypatch.setattr(factorization, "materialize", lambda rows: written.append(rows) or materialize(rows))
