@@ -2,7 +2,7 @@
 
 import ctypes
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +13,7 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _SCORES_PER_SLAB = 1 << 19
+_ROWS_PER_PORTION = 1 << 16
 
 # Up to this list length, taking the maximum repeatedly is cheaper than sorting.
 _SHALLOW_DEPTH = 64
@@ -55,6 +56,25 @@ def _best_columns(scores: np.ndarray, depths: np.ndarray) -> tuple[np.ndarray, n
     return np.concatenate([rows for rows, _ in found]), np.concatenate([cols for _, cols in found])
 
 
+def tile_portions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Cut a tile that arrives ordered by query, items first, into small tiles that each have all of its items.
+
+    A query stays with its exclusions, of which it has at most one per item. Only one portion exists at a time.
+    """
+    items, held = [], []
+    for batch in batches:
+        if n_items := batch["query"].null_count:
+            items.append(batch[:n_items])
+        held.append(batch[n_items:])
+        if sum(map(len, held)) >= _ROWS_PER_PORTION:
+            rows = pa.Table.from_batches(held)
+            # The rows of the last query may go on in the next batch.
+            if n_whole := pc.index(rows["query"], rows["query"][-1]).as_py():
+                yield pa.Table.from_batches(items + rows[:n_whole].to_batches())
+                held = rows[n_whole:].to_batches()
+    yield pa.Table.from_batches(items + held)
+
+
 def rank_tile(tile: pa.Table, decimals: int | None) -> Iterator[pa.RecordBatch]:
     """Yield ``(query, rank, item, score, depth)`` for the best items of each query in a tile.
 

@@ -3,7 +3,8 @@
 No row is ever made for a (query, item) pair that is not among the best. Queries are cut into blocks
 and items into shards, both of bounded size; a task multiplies one block by one shard and keeps each
 query's best. Exclusions go straight to the tile they concern, so nobody's history is gathered in one
-place, and no vector is collected or broadcast.
+place, and no vector is collected or broadcast. A task reads its queries and their exclusions a portion at
+a time, so its memory does not grow with the length of the histories.
 
 A large item set is searched in tiers of falling vector length. A dot product cannot exceed the product
 of the lengths, so a query stops as soon as no remaining item could enter its list. Lengths are measured
@@ -26,10 +27,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.functions.hashing import bucket
-from aislewise.functions.kernels import rank_tile, release_freed_memory
+from aislewise.functions.kernels import rank_tile, release_freed_memory, tile_portions
 from aislewise.functions.vectors import norm_in
 from aislewise.operators.least_squares import gram_matrix
-from aislewise.operators.placement import deal_out, spread_for_copying
+from aislewise.operators.placement import place_evenly, spread_for_copying
 from aislewise.operators.ranking import top_per_group
 from aislewise.runtime.scratch import materialize, materialize_counted, materialize_measured
 from aislewise.runtime.session import run_together
@@ -46,7 +47,7 @@ _MIN_BLOCK = 256
 
 @dataclass(frozen=True)
 class TileSize:
-    """How many queries and items one task holds at most, up to the scatter of hashing."""
+    """How many queries and items one tile has at most, up to the scatter of hashing."""
 
     queries: int = 32_768
     items: int = 8_192
@@ -239,9 +240,11 @@ def _match_tiles(
         rows = rows.unionByName(exclusion_rows, allowMissingColumns=True)
 
     def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from rank_tile(pa.Table.from_batches(batches), decimals)
+        for portion in tile_portions(batches):
+            yield from rank_tile(portion, decimals)
         release_freed_memory()
 
     types = dict(rows.dtypes)
     schema = f"query {types['query']}, rank INT, item {types['item']}, score DOUBLE, depth BIGINT"
-    return deal_out(rows, "tile", n_tasks).applyInArrow(rank, schema)
+    ordered = place_evenly(rows, "tile", n_tasks).sortWithinPartitions("tile", F.asc_nulls_first("query"))
+    return ordered.groupBy("tile").applyInArrow(rank, schema)
