@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 
 from aislewise.functions import kernels
 from aislewise.operators import matching
+from aislewise.operators.evaluation import Holdout
+from aislewise.operators.factorization import FactorModel
 from aislewise.plans import retraining
 from aislewise.settings import FactorSettings, RetrainSettings
 from tests.brute_force import Catalogue
@@ -70,3 +72,19 @@ def test_ranking_in_portions_is_exact_wherever_batches_end(spark, monkeypatch, k
 def test_retraining_ranks_a_few_histories_at_a_time(spark, small_workers, tmp_path):
     retraining.retrain(long_histories(spark), str(tmp_path), BRIEF_TRAINING)
     assert_three_unseen_for_everyone(spark, str(tmp_path))
+
+
+def highest_first(spark):
+    """A model in which each product's score is its number."""
+    return FactorModel(
+        spark.range(N_USERS).selectExpr("id AS user_id", "array(1D) AS features"),
+        spark.range(N_PRODUCTS).selectExpr("string(id) AS product", "array(double(id)) AS features"),
+    )
+
+
+def test_a_holdout_ranks_a_few_histories_at_a_time(spark, small_workers):
+    holdout = Holdout(long_histories(spark))
+    outcomes = holdout.outcomes(holdout.recommend(highest_first(spark), 3))
+    best = [str(N_PRODUCTS - rank) for rank in (1, 2, 3)]
+    newest = {user: str(N_PRODUCTS - N_TASTES + user % N_TASTES) for user in range(N_USERS)}
+    assert_same_rows(outcomes, [(user, code, best, code in best) for user, code in newest.items()])
