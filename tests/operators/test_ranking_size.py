@@ -8,6 +8,8 @@ from aislewise.functions import kernels
 from aislewise.operators import matching
 from aislewise.operators.evaluation import Holdout
 from aislewise.operators.factorization import FactorModel
+from aislewise.operators.interactions import distinct_interactions
+from aislewise.operators.recommendations import rank_products
 from aislewise.plans import retraining
 from aislewise.settings import FactorSettings, RetrainSettings
 from tests.brute_force import Catalogue
@@ -88,3 +90,14 @@ def test_a_holdout_ranks_a_few_histories_at_a_time(spark, small_workers):
     best = [str(N_PRODUCTS - rank) for rank in (1, 2, 3)]
     newest = {user: str(N_PRODUCTS - N_TASTES + user % N_TASTES) for user in range(N_USERS)}
     assert_same_rows(outcomes, [(user, code, best, code in best) for user, code in newest.items()])
+
+
+def highest_unseen(user):
+    return [product for product in reversed(range(N_PRODUCTS)) if (product - user) % N_TASTES][:3]
+
+
+def test_views_and_carts_are_excluded_a_few_histories_at_a_time(spark, small_workers):
+    views, carts = (long_histories(spark).where(f"int(p_id) % 3 != {left_out}") for left_out in (0, 1))
+    ranking = rank_products(highest_first(spark), 3, distinct_interactions(views.unionByName(carts)))
+    places = ((user, *place) for user in range(N_USERS) for place in enumerate(highest_unseen(user), 1))
+    assert_same_rows(ranking, [(user, rank, str(product), float(product)) for user, rank, product in places])
