@@ -12,6 +12,7 @@ from aislewise.operators.interactions import distinct_interactions
 from aislewise.operators.recommendations import rank_products
 from aislewise.plans import retraining
 from aislewise.settings import FactorSettings, RetrainSettings
+from aislewise.sources.exports import ResultFiles
 from tests.brute_force import Catalogue
 from tests.support import assert_same_rows, rows, vectors_of
 
@@ -101,3 +102,10 @@ def test_views_and_carts_are_excluded_a_few_histories_at_a_time(spark, small_wor
     ranking = rank_products(highest_first(spark), 3, distinct_interactions(views.unionByName(carts)))
     places = ((user, *place) for user in range(N_USERS) for place in enumerate(highest_unseen(user), 1))
     assert_same_rows(ranking, [(user, rank, str(product), float(product)) for user, rank, product in places])
+
+
+def test_the_recommendation_file_is_ranked_a_few_histories_at_a_time(spark, small_workers, tmp_path):
+    files = ResultFiles(spark, str(tmp_path))
+    retraining.write_recommendations(highest_first(spark), distinct_interactions(long_histories(spark)), files)
+    written = files.read_recommendations().select("user_id", "products")
+    assert_same_rows(written, [(user, list(map(str, highest_unseen(user)))) for user in range(N_USERS)])
