@@ -14,7 +14,7 @@ from aislewise.plans import retraining
 from aislewise.settings import FactorSettings, RetrainSettings
 from aislewise.sources.exports import ResultFiles
 from tests.brute_force import Catalogue
-from tests.support import assert_same_rows, rows, vectors_of
+from tests.support import assert_same_rows, day, deliver, log_line, rows, vectors_of
 
 N_USERS, N_PRODUCTS, N_TASTES = 250, 4_000, 10
 BRIEF_TRAINING = RetrainSettings(FactorSettings(n_factors=2, n_iterations=1))
@@ -109,3 +109,11 @@ def test_the_recommendation_file_is_ranked_a_few_histories_at_a_time(spark, smal
     retraining.write_recommendations(highest_first(spark), distinct_interactions(long_histories(spark)), files)
     written = files.read_recommendations().select("user_id", "products")
     assert_same_rows(written, [(user, list(map(str, highest_unseen(user)))) for user in range(N_USERS)])
+
+
+def test_the_nightly_run_ranks_a_few_histories_at_a_time(spark, small_workers, tmp_path):
+    lines = (log_line(user, product) for user, product in rows(long_histories(spark).select("u_id", "p_id")))
+    deliver(tmp_path / "log" / "events.tsv", lines, day(1))
+    log, tables, output, archive = (str(tmp_path / name) for name in ("log", "tables", "output", "archive"))
+    retraining.nightly(spark, log, tables, output, archive, BRIEF_TRAINING)
+    assert_three_unseen_for_everyone(spark, output)
